@@ -21,7 +21,7 @@ def charted_pairs(picks: DataFrame) -> DataFrame:
     thousands, its pairs are formed in slices, by many tasks.
     """
     distinct = picks.select(*PICK).distinct()
-    salting = Salting(picks, "view_id", ROWS_PER_SLICE)
+    salting = Salting(picks, ["view_id"], ROWS_PER_SLICE)
     first = salting.deal(distinct, by=["indicator_id"]).withColumnRenamed("indicator_id", "id_a")
     second = salting.copy(distinct).withColumnRenamed("indicator_id", "id_b")
     return (
@@ -44,7 +44,7 @@ def _change_vectors(observations: DataFrame) -> DataFrame:
 def _with_vector(pairs: DataFrame, all_pairs: DataFrame, vectors: DataFrame, side: str) -> DataFrame:
     """Add the change vector of one side of each pair. One series may be in most of the pairs."""
     key = f"id_{side}"
-    salting = Salting(all_pairs, key, ROWS_PER_SLICE)
+    salting = Salting(all_pairs, [key], ROWS_PER_SLICE)
     named = vectors.selectExpr(f"indicator_id AS {key}", f"vector AS {side}")
     joined = expanding_join(salting.deal(pairs, by=["id_a", "id_b"]), salting.copy(named), [key, "salt"], "left")
     return joined.drop("salt")

@@ -4,37 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.labels import series_label
-from seriesmill.operators.ordering import ChunkedWindow, latest, number_rows
+from seriesmill.operators.ordering import latest, number_rows
 from seriesmill.schemas import INDICATORS, SERIES_KEY
 
 
 def merge_config(config: DataFrame, indicators: DataFrame) -> DataFrame:
     """The indicators table after upserting the config, with the ``action`` taken on each row.
 
-    Known series keep their id and take the entry's source and unit ('updated' or 'unchanged'). New
-    ones are numbered in config order after the greatest stored id ('inserted'). Series without an
-    entry stay as they are ('unlisted').
+    Known series keep their id and take the entry's source and unit ('updated' or 'unchanged'). Series
+    without an entry stay as they are ('unlisted'). A new one ('inserted') gets the greatest stored id
+    plus its place in the config, which is unique without any counting; should that overflow, a hash
+    of its symbol and name stands in.
     """
     entries = latest(config, SERIES_KEY, ["config_pos"]).selectExpr(
         "config_pos", *SERIES_KEY, "indicator_source AS source", "indicator_unit AS unit"
     )
-    known = indicators.join(entries, SERIES_KEY, "left").selectExpr(
-        "indicator_id",
-        *SERIES_KEY,
-        "coalesce(source, indicator_source) AS indicator_source",
-        "coalesce(unit, indicator_unit) AS indicator_unit",
-        """CASE WHEN config_pos IS NULL THEN 'unlisted'
-                WHEN source = indicator_source AND unit = indicator_unit THEN 'unchanged'
-                ELSE 'updated' END AS action""",
-    )
-
-    unknown = entries.join(indicators, SERIES_KEY, "left_anti").withColumn("chunk", F.shiftright("config_pos", 16))
-    numbered = ChunkedWindow(["action"], ["config_pos"]).row_number(
-        unknown.withColumn("action", F.lit("inserted")), "serial"
+    next_id = indicators.selectExpr("try_add(coalesce(max(indicator_id), 0), 1)").scalar()
+    place = F.try_subtract("config_pos", config.selectExpr("min(config_pos)").scalar())
+    return (
+        indicators.join(entries, SERIES_KEY, "full")
+        .withColumn("new_id", F.coalesce(F.try_add(next_id, place), F.xxhash64(*SERIES_KEY)))
+        .selectExpr(
+            "coalesce(indicator_id, new_id) AS indicator_id",
+            *SERIES_KEY,
+            "coalesce(source, indicator_source) AS indicator_source",
+            "coalesce(unit, indicator_unit) AS indicator_unit",
+            """CASE WHEN indicator_id IS NULL THEN 'inserted'
+                    WHEN config_pos IS NULL THEN 'unlisted'
+                    WHEN source = indicator_source AND unit = indicator_unit THEN 'unchanged'
+                    ELSE 'updated' END AS action""",
+        )
     )
-    last_id = indicators.agg(F.coalesce(F.max("indicator_id"), F.lit(0))).scalar()
-    new = numbered.select(last_id + F.col("serial"), *SERIES_KEY, "source", "unit", "action")
-    return known.union(new)
 
 
 def resolve_ids(config: DataFrame, indicators: DataFrame) -> DataFrame:

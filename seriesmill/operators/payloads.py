@@ -44,7 +44,7 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 def spread(payloads: DataFrame) -> DataFrame:
     """Deal a small input out to all cores: it is read by one task, yet takes long to parse."""
-    if fits_broadcast(payloads):
+    if not payloads.isStreaming and fits_broadcast(payloads):
         return payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
     return payloads
 

@@ -18,6 +18,17 @@ def _with_steps(observations: DataFrame) -> DataFrame:
     return with_previous.withColumn("step", F.datediff("date", "previous_date"))
 
 
+def control_totals(observations: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Every series with its row count, first and last day and exact sum, for reconciling two stores."""
+    totals = observations.groupBy("indicator_id").agg(
+        F.count("*").alias("n_rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("value").alias("value_sum"),
+    )
+    return indicators.join(totals, "indicator_id", "left").fillna(0, ["n_rows"])
+
+
 def coverage(observations: DataFrame, indicators: DataFrame, today: date) -> DataFrame:
     """Per series, empty ones included: size, span, value range, usual spacing and days since its last row."""
     profiles = _with_steps(observations).groupBy("indicator_id").agg(

@@ -3,14 +3,16 @@
 A route is the ``(source, series_key)`` under which a series' payloads are landed.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant, seconds_between
 from seriesmill.operators.ordering import latest, number_rows
 from seriesmill.operators.payloads import newest_payloads
+from seriesmill.operators.skew import Salting, expanding_join
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE, SERIES_KEY
 from seriesmill.sources.providers import (
     ALPHA_VANTAGE,
@@ -18,16 +20,25 @@ from seriesmill.sources.providers import (
     METALS_SUFFIX,
     METALS_SYMBOL,
     PROVIDERS,
+    Provider,
 )
 
+SERIES_PER_SLICE = 256
+
+
+def per_source(attribute: Callable[[Provider], int | str | None]) -> Column:
+    """An attribute of the provider that the column ``source`` names; null for an unknown source."""
+    return F.coalesce(*[F.when(F.col("source") == name, attribute(provider)) for name, provider in PROVIDERS.items()])
+
 
 def with_route(config: DataFrame) -> DataFrame:
-    """Add ``source`` and ``series_key``; the key is null for an entry that cannot be fetched."""
+    """Add ``source``, ``is_known_source`` and ``series_key``, which is null if the entry cannot be fetched."""
     source, symbol = F.col("indicator_source"), F.col("indicator_symbol")
     is_metal = (source == ALPHA_VANTAGE.name) & (symbol == METALS_SYMBOL)
     metal_key = F.concat("request_symbol", F.lit(METALS_SUFFIX))
-    series_key = F.when(is_metal, metal_key).when(source.isin(*PROVIDERS), symbol)
-    return config.withColumns({"source": source, "series_key": series_key})
+    is_known = source.isin(*PROVIDERS)
+    series_key = F.when(is_metal, metal_key).when(is_known, symbol)
+    return config.withColumns({"source": source, "is_known_source": is_known, "series_key": series_key})
 
 
 def configured_series(config: DataFrame) -> DataFrame:
@@ -35,10 +46,14 @@ def configured_series(config: DataFrame) -> DataFrame:
     return with_route(latest(config, SERIES_KEY, ["config_pos"]))
 
 
-def stored_routes(config: DataFrame, indicators: DataFrame) -> DataFrame:
-    """``indicator_id`` and route of every series that is configured, routable and stored."""
-    routable = configured_series(config).where("series_key IS NOT NULL")
-    return routable.join(indicators, SERIES_KEY).select("indicator_id", *ROUTE)
+def for_each_series(rows: DataFrame, config: DataFrame, indicators: DataFrame) -> DataFrame:
+    """A route's rows once for every stored series that is configured with it, with its ``indicator_id``.
+
+    Any number of series may share a route, so those of a crowded one are served in slices.
+    """
+    routes = configured_series(config).join(indicators, SERIES_KEY).select("indicator_id", *ROUTE)
+    salting = Salting(with_route(config), ROUTE, SERIES_PER_SLICE)
+    return expanding_join(salting.deal(routes, by=["indicator_id"]), salting.copy(rows), [*ROUTE, "salt"]).drop("salt")
 
 
 def _with_cache_state(routes: DataFrame, payloads: DataFrame, now: datetime, lifetime: int) -> DataFrame:
@@ -72,6 +87,6 @@ def fetch_plan(config: DataFrame, payloads: DataFrame, now: datetime, lifetime:
     routes = with_route(config).select(*ROUTE).distinct()
     due = _with_cache_state(routes, payloads, now, lifetime).where("state IN ('missing', 'stale')")
     calls = number_rows(due, ["fetched_at", "series_key"], "call_no", keys=["source"])
-    budget = F.coalesce(*[F.when(F.col("source") == p.name, p.calls_per_day) for p in PROVIDERS.values()])
+    budget = per_source(lambda provider: provider.calls_per_day)
     day_offset = F.coalesce(F.floor((F.col("call_no") - 1) / budget), F.lit(0))
     return calls.select(*ROUTE, F.col("state").alias("reason"), "call_no", day_offset.alias("day_offset"))

@@ -30,11 +30,11 @@ class Salting:
     each of them. Joining on the key and ``salt`` then gives the same rows as joining on the key.
     """
 
-    def __init__(self, crowded: DataFrame, key: str, rows_per_slice: int):
-        self.key = key
-        hot = _hottest(crowded.groupBy(key).agg(F.count("*").alias("_rows")), rows_per_slice)
+    def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_slice: int):
+        self.keys = list(keys)
+        hot = _hottest(crowded.groupBy(*keys).agg(F.count("*").alias("_rows")), rows_per_slice)
         slices = F.ceil(F.col("_rows") / rows_per_slice).cast("int")
-        self._slices = F.broadcast(hot.select(key, slices.alias("_slices")))
+        self._slices = F.broadcast(hot.select(*keys, slices.alias("_slices")))
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``salt``: one slice for each row, chosen by the hash of the columns ``by``."""
@@ -45,7 +45,7 @@ class Salting:
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self._slices, self.key, "left").withColumn("salt", salt).drop("_slices")
+        return rows.join(self._slices, self.keys, "left").withColumn("salt", salt).drop("_slices")
 
     @staticmethod
     def _count() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DAY = T.DateType()
@@ -46,6 +47,9 @@ INDICATORS = columns(
     indicator_unit=TEXT,
 )
 
+# In the store every series remembers what the latest upsert of the config did to it.
+STORED_INDICATORS = T.StructType([*INDICATORS, T.StructField("action", TEXT)])
+
 OBSERVATIONS = columns(indicator_id=LONG, date=DAY, value=VALUE)
 
 # In the store every value remembers its fetch. Rows without one count as older than any fetch.

@@ -1,5 +1,10 @@
-"""Spark session settings for the command line, and what a job may ask about its session."""
+"""Spark session settings for the command line, and what a job may ask of its session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Tuning only: every job gives the same results in a session without these settings.
@@ -25,3 +30,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a step whose work far outweighs its input, and so must not be coalesced."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, and return their results once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seriesmill import schemas
-from seriesmill.sources.files import read_parquet
+from seriesmill.sources.files import read_parquet, stream_parquet
 from seriesmill.sources.landing import read_payloads
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.store import Store
@@ -44,6 +44,12 @@ class DataFolder:
     def view_picks(self) -> DataFrame:
         return self._read("view_picks", schemas.VIEW_PICKS)
 
+    def payload_stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self.location("payloads"), schemas.PAYLOADS)
+
+    def staged_stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self.location("staged_observations"), schemas.STAGED_OBSERVATIONS)
+
     def scratch_store(self) -> Store:
         """A new store in scratch space that starts as this folder's indicators and observations."""
         store = Store(self.spark, scratch_path(self.spark, "store"))

@@ -34,7 +34,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.indicators = Table(spark, f"{self.path}/indicators", schemas.INDICATORS)
+        self.indicators = Table(spark, f"{self.path}/indicators", schemas.STORED_INDICATORS)
         self.observations = KeyedTable(
             spark,
             f"{self.path}/observations",
@@ -65,6 +65,10 @@ class Store:
     def tables(self) -> list[Table]:
         return [table for table in vars(self).values() if isinstance(table, Table)]
 
+    def read_indicators(self) -> DataFrame:
+        """Every stored series."""
+        return self.indicators.read().select(*schemas.INDICATORS.names)
+
     def read_observations(self, with_fetch: bool = False) -> DataFrame:
         """The current value of every series and day; ``with_fetch`` adds where it came from."""
         # Open fetches are read first: if they are settled meanwhile, they are seen twice, not never.
@@ -78,7 +82,7 @@ class Store:
         """Make the open fetches final. Call it when no more rows of theirs can arrive."""
         streamed = self._streamed_rows()
         if streamed is not None:
-            self.observations.merge(streamed)
+            self.observations.stage_merge(streamed).publish()
             self.open_fetches.clear()
 
     def _streamed_rows(self) -> DataFrame | None:

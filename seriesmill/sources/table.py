@@ -15,14 +15,16 @@ leaves only a folder that nobody reads. A table has one writer at a time.
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.operators.ordering import latest
+from seriesmill.operators.skew import fits_broadcast
 from seriesmill.schemas import require_columns
+from seriesmill.session import run_together
 from seriesmill.sources.files import Folder
 
 FULL = "full"
@@ -35,12 +37,29 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Draft:
-    """A version that has a place to be written to, but that readers cannot see yet."""
+    """The next version of a table, which readers cannot see until it is published."""
 
+    table: "Table"
     name: str
-    path: str
     parent: str | None
 
+    @property
+    def path(self) -> str:
+        return f"{self.table.path}/{self.name}"
+
+    def write(self, rows: DataFrame) -> "Draft":
+        self.table.conform(rows).write.parquet(self.path)
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows as written, for checking them before anyone else sees them."""
+        return self.table.scan([self.path])
+
+    def publish(self) -> None:
+        if self.table.version() != self.parent:
+            raise ConcurrentWriteError(f"{self.table.path} changed during the write; run the job again")
+        self.table.notes.write_note(self.name, self.name)
+
 
 class Table:
     """A table that is replaced as a whole. Without ``schema``, it has that of its files."""
@@ -49,7 +68,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._notes = Folder(spark, f"{self.path}/_published")
+        self.notes = Folder(spark, f"{self.path}/_published")
 
     def version(self) -> str | None:
         """Name of the newest published version, or None if the table does not exist."""
@@ -64,13 +83,13 @@ class Table:
         Adopted data is neither copied nor changed; it must stay in place until the next full write.
         """
         if not self.exists():
-            self._notes.write_note(self.draft().name, Folder(self.spark, adopt).uri() if adopt else "")
+            self.notes.write_note(self.draft().name, Folder(self.spark, adopt).uri() if adopt else "")
 
     def locations(self) -> list[str]:
         """Where the current rows lie: the newest full version, then the parts published after it."""
         found = []
         for name in self._versions():
-            target = self._notes.read_note(name)
+            target = self.notes.read_note(name)
             if target:
                 found.append(f"{self.path}/{name}" if target == name else target)
             if name.split("-")[1] == FULL:
@@ -79,33 +98,20 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current version. It stays the same for this DataFrame whatever is published later."""
-        return self._scan(self._existing_locations())
+        return self.scan(self._existing_locations())
 
     def draft(self, kind: str = FULL) -> Draft:
         """Reserve a place for the next version."""
         parent = self.version()
         number = int(parent.split("-")[0]) + 1 if parent else 1
-        name = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
-        return Draft(name, f"{self.path}/{name}", parent)
-
-    def stage(self, rows: DataFrame, draft: Draft | None = None) -> Draft:
-        """Write rows as the next version without publishing it, so that it can be checked first."""
-        draft = draft or self.draft()
-        self._conform(rows).write.parquet(draft.path)
-        return draft
-
-    def publish(self, draft: Draft) -> None:
-        """Make a written draft the current version."""
-        if self.version() != draft.parent:
-            raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
-        self._notes.write_note(draft.name, draft.name)
+        return Draft(self, f"{number:010d}-{kind}-{uuid.uuid4().hex}", parent)
 
     def replace(self, rows: DataFrame) -> None:
-        self.publish(self.stage(rows))
+        self.draft().write(rows).publish()
 
     def clear(self) -> None:
         """Publish a version without rows."""
-        self._notes.write_note(self.draft().name, "")
+        self.notes.write_note(self.draft().name, "")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention policy to remove."""
@@ -113,29 +119,31 @@ class Table:
         folders = {f"{self.path}/{name}" for name in names if name[0].isdigit()}
         return sorted(folders - set(self.locations()))
 
-    def _versions(self) -> Iterator[str]:
-        return (name for name in self._notes.names_descending() if name[0].isdigit())
-
-    def _existing_locations(self) -> list[str]:
-        locations = self.locations()
-        if not locations and not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
-        return locations
-
-    def _scan(self, locations: Sequence[str]) -> DataFrame:
+    def scan(self, locations: Sequence[str]) -> DataFrame:
+        """The rows at these locations, as they lie there."""
         if self.schema is None:
             return self.spark.read.parquet(*locations)
         if locations:
             return self.spark.read.schema(self.schema).parquet(*locations)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(*nulls).limit(0)
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows in this table's columns and types. Raises if any column is absent."""
         if self.schema is None:
             return rows
         require_columns(rows, self.schema.names)
         return rows.to(self.schema)
 
+    def _versions(self) -> Iterator[str]:
+        return (name for name in self.notes.names_descending() if name[0].isdigit())
+
+    def _existing_locations(self) -> list[str]:
+        locations = self.locations()
+        if not locations and not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return locations
+
 
 class KeyedTable(Table):
     """A table with one row per ``key`` that takes upserts and never deletes.
@@ -163,38 +171,48 @@ class KeyedTable(Table):
         self.cluster_by = list(cluster_by or key)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files even when parts are merged."""
+        """The current rows. Filters on key columns reach the files even when parts are merged.
+
+        Small parts over a large table are merged with only the groups that they touch, and the rest of
+        the table is not shuffled.
+        """
         locations = self._existing_locations()
         if len(locations) <= 1:
-            return self._scan(locations)
-        return self.overlay([self._scan([location]) for location in locations])
+            return self.scan(locations)
+        base, *parts = [self.scan([location]) for location in locations]
+        touched = self.scan(locations[1:]).select(*self.cluster_by)
+        if fits_broadcast(base) or not fits_broadcast(touched):
+            return self.overlay([base, *parts])
+        touched = F.broadcast(touched.distinct())
+        merged = self.overlay([base.join(touched, self.cluster_by, "left_semi"), *parts])
+        return merged.unionByName(base.join(touched, self.cluster_by, "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Upsert a few rows: write only them, and leave the merging to readers."""
-        if len(self.locations()) > self.MAX_PARTS:
-            self.merge(rows)
-        else:
-            self.publish(self.stage(rows, self.draft(PART)))
+        self.stage_upsert(rows).publish()
 
-    def merge(self, rows: DataFrame) -> None:
-        """Upsert many rows: write the merged table, which readers then scan as it is."""
-        self.publish(self.stage_merge(rows))
+    def stage_upsert(self, rows: DataFrame) -> Draft:
+        """For a few rows: write only them, and leave the merging to readers."""
+        if len(self.locations()) > self.MAX_PARTS:
+            return self.stage_merge(rows)
+        return self.draft(PART).write(rows)
 
     def stage_merge(self, *incoming: DataFrame) -> Draft:
-        """Write the merged table without publishing it."""
+        """For many rows: write the merged table, which readers then scan as it is."""
         draft = self.draft()
-        stored = [self._scan([location]) for location in self.locations()]
-        return self.stage(self.overlay([*stored, *incoming]), draft)
+        stored = [self.scan([location]) for location in self.locations()]
+        return draft.write(self.overlay([*stored, *incoming]))
 
     def compact(self) -> None:
         """Fold the parts into one full version. The table's rows stay the same."""
         if len(self.locations()) > 1:
-            self.publish(self.stage_merge())
+            self.stage_merge().publish()
 
     def overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The winning row of every key, in key order, among layers given from oldest to newest."""
-        numbered = [self._conform(rows).withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)]
+        numbered = [self.conform(rows).withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)]
         together = reduce(DataFrame.unionByName, numbered).repartition(*self.cluster_by)
+        if len(layers) == 1:
+            return together.drop("_layer").sortWithinPartitions(*self.key)
         return latest(together, self.key, [*self.order, "_layer"]).drop("_layer")
 
 
@@ -203,3 +221,17 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def publish_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish each frame as ``<folder>/<name>``, but none before all are written. Returns them read back."""
+    spark = next(iter(tables.values())).sparkSession
+    drafts = {name: Table(spark, f"{folder}/{name}", rows.schema).draft() for name, rows in tables.items()}
+    for draft in run_together(spark, *[partial(drafts[name].write, rows) for name, rows in tables.items()]):
+        draft.publish()
+    return {name: draft.read() for name, draft in drafts.items()}
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that ``publish_table`` or ``publish_tables`` wrote."""
+    return Table(spark, path).read()
