@@ -1,46 +1,36 @@
 """Order-aware operations on the records of one payload, done inside its row.
 
 A payload arrives as one value, so its records are already together and in order. Working on them
-as arrays spares the shuffle and sort that a window over exploded records would need.
+as arrays spares the shuffle and sort that a window over exploded records would need. The argument
+``values`` is always the name of an array column.
 """
 
-from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def first_present(values: Column) -> Column:
+def first_present(values: str) -> str:
     """Index of the first element that is not null, or the array's size if there is none."""
-    place = F.array_position(F.transform(values, lambda value: value.isNotNull()), True)
-    return F.pmod(place - 1, F.size(values) + 1).cast("int")
+    place = f"array_position(transform({values}, item -> item IS NOT NULL), true)"
+    return f"IF(get({values}, 0) IS NOT NULL, 0, int(pmod({place} - 1, size({values}) + 1)))"
 
 
-def carried_from(values: Column) -> Column:
-    """For each element from the first non-null on, the index of the nearest non-null at or before it.
+def forward_filled(values: str) -> str:
+    """Each null replaced by the nearest earlier element: ``[null, 7, null, 8]`` gives ``[null, 7, 7, 8]``.
 
-    ``[null, 7, null, null, 8]`` gives ``[1, 1, 1, 4]``. Takes linear time however long the gaps are.
+    Every element is repeated up to the next one, which takes linear time however long the gaps are.
     """
-    present = F.array_compact(F.transform(values, lambda value, i: F.when(value.isNotNull(), i)))
-
-    def repeat_until_next(indexes: Column) -> Column:
-        def run(index: Column, k: Column) -> Column:
-            return F.array_repeat(index, F.coalesce(F.get(indexes, k + 1), F.size(values)) - index)
-
-        return F.flatten(F.transform(indexes, run))
-
-    return let(present, repeat_until_next)
-
-
-def last_of_each(structs: Column, field: str) -> Column:
-    """The greatest struct for each value of ``field``, which must be the structs' first field."""
-
-    def drop_followed(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, i: ~item[field].eqNullSafe(F.get(ordered, i + 1)[field]))
-
-    return let(F.sort_array(structs), drop_followed)
+    starts = f"array_compact(transform({values}, (item, i) -> IF(i = 0 OR item IS NOT NULL, i, NULL)))"
+    run = f"array_repeat({values}[start], coalesce(get(starts, k + 1), size({values})) - start)"
+    filled = let("starts", starts, f"flatten(transform(starts, (start, k) -> {run}))")
+    return f"IF(exists({values}, item -> item IS NULL), {filled}, {values})"
+
+
+def last_occurrences(values: str) -> str:
+    """Null in place of each element that comes again later: ``[7, 8, 7]`` gives ``[null, 8, 7]``."""
+    ordered = f"sort_array(transform({values}, (item, i) -> named_struct('item', item, 'i', i)))"
+    kept = "named_struct('i', entry.i, 'item', IF(entry.item = get(ordered, k + 1).item, NULL, entry.item))"
+    thinned = let("ordered", ordered, f"sort_array(transform(ordered, (entry, k) -> {kept})).item")
+    return f"IF(size(array_distinct({values})) < size({values}), {thinned}, {values})"

@@ -5,53 +5,41 @@ rewrites values that are read as text: ``1.50`` becomes ``1.5`` by way of a doub
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from seriesmill.functions.arrays import let
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                  'columnNameOfCorruptRecord', 'unreadable')"""
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 
-STRING_MARK = "'"
+STRING_MARK = "~"
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The text as a struct of ``fields`` (DDL), or null unless it is exactly one object that fits.
+def parse_object(text: str, fields: str) -> str:
+    """The text as a struct of ``fields`` (DDL) and ``_seal``; null unless it is exactly one object that fits.
 
     The text is read as the head of a two-element list. The closing element carries the text's own
     hash and arrives in second place only if the text is one complete value and nothing more.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"sealed":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    schema = f"sealed array<struct<{fields}, _seal string>>, unreadable string"
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.get(parsed["sealed"], 1)["_seal"] == seal.cast("string")
-        return F.when(parsed["unreadable"].isNull() & intact, F.get(parsed["sealed"], 0))
-
-    return let(F.from_json(sealed, schema, _OPTIONS), unseal)
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"sealed":[', {text}, ',{{"_seal":', {seal}, '}}]}}')"""
+    parsed = f"from_json({sealed}, 'sealed array<struct<{fields}, _seal string>>, unreadable string', {_OPTIONS})"
+    is_intact = f"parsed.unreadable IS NULL AND get(parsed.sealed, 1)._seal = {seal}"
+    return let("parsed", parsed, f"IF({is_intact}, get(parsed.sealed, 0), NULL)")
 
 
-def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
+def quote_numbers(text: str, keys: Sequence[str]) -> str:
     """Put the bare numbers under ``keys`` in quotes, so that parsing keeps every digit.
 
     Valid JSON stays valid and invalid JSON stays invalid. Searching for each key by itself is
     several times faster than the rewrite, which most texts do not need.
     """
-    has_numbers = reduce(or_, (text.rlike(rf'"{key}"\s*+:\s*+[-0-9]') for key in keys))
+    has_numbers = " OR ".join(rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-0-9]'""" for key in keys)
     pair = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})'
-    return F.when(has_numbers, F.regexp_replace(text, pair, '$1"$2"')).otherwise(text)
+    return f"""IF({has_numbers}, regexp_replace({text}, r'{pair}', '$1"$2"'), {text})"""
 
 
-def mark_strings(text: Column) -> Column:
+def mark_strings(text: str) -> str:
     """Start every key and string with ``STRING_MARK``, to tell ``"1"`` from ``1`` after parsing."""
-    return F.regexp_replace(text, f'(?s)\\G([^"]*+")({_STRING_REST})', f"$1{STRING_MARK}$2")
+    return rf"""regexp_replace({text}, r'(?s)\G([^"]*+")({_STRING_REST})', '$1{STRING_MARK}$2')"""

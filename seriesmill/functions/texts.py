@@ -1,13 +1,10 @@
-"""Date and value texts as sources send them, turned into typed columns. No text raises an error.
+"""Date and value texts as sources send them, turned into typed values. No text raises an error.
 
 A date text is valid, blank or invalid. A value text is a number, unstorable (a real quantity that
 the store cannot hold) or missing (everything else, such as the usual mark ``.``). ASCII white space
 at either end never matters.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from seriesmill.schemas import VALUE
 
 # Spark's casts are more lenient than these patterns: they read "2024" as a date, and "7d" or
@@ -20,43 +17,42 @@ _INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
 _BLANK = r"\A\s*+\z"
 
 
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """Whether the text is null, empty or only ASCII white space."""
-    return text.isNull() | text.rlike(_BLANK)
+    return f"({text} IS NULL OR {text} RLIKE r'{_BLANK}')"
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: str) -> str:
     """The day named by a year-month-day text, ignoring any time of day; otherwise null."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), NULL)"
+
 
+def parse_number(text: str) -> str:
+    """The numeral as a stored value, rounded half away from zero; null if it is none or too large.
 
-def parse_number(text: Column) -> Column:
-    """The numeral as a stored value, rounded half away from zero; null if it is none or too large."""
-    exact = text.try_cast(VALUE)
-    size = F.abs(text.try_cast("double"))
-    # An extreme exponent would make the decimal cast build a number with billions of digits.
-    with_exponent = F.when(size < 1e-5, F.lit(0).cast(VALUE)).when(size < 1e12, exact)
-    return F.when(text.rlike(_PLAIN_NUMERAL), exact).when(text.rlike(_NUMERAL), with_exponent)
+    A numeral with an exponent is sized up first, or the cast might build a number with billions of digits.
+    """
+    exact = f"try_cast({text} AS {VALUE.simpleString()})"
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMERAL}' THEN {exact}
+                    WHEN {text} NOT RLIKE r'{_NUMERAL}' THEN NULL
+                    WHEN {size} < 1e-5 THEN 0
+                    WHEN {size} < 1e12 THEN {exact} END"""
 
 
-def is_unstorable(text: Column, number: Column) -> Column:
+def is_unstorable(text: str, number: str) -> str:
     """Whether a text, whose ``parse_number`` is ``number``, is infinite or too large to store."""
-    return (
-        F.when(number.isNotNull() | text.isNull(), False)
-        .when(text.rlike(_NUMERAL), F.abs(text.try_cast("double")) < float("inf"))
-        .otherwise(text.rlike(_INFINITY))
-    )
+    return f"""CASE WHEN {number} IS NOT NULL OR {text} IS NULL THEN false
+                    WHEN {text} RLIKE r'{_NUMERAL}' THEN abs(try_cast({text} AS DOUBLE)) < double('Infinity')
+                    ELSE {text} RLIKE r'{_INFINITY}' END"""
 
 
-def date_class(text: Column, day: Column) -> Column:
+def date_class(text: str, day: str) -> str:
     """'valid', 'blank' or 'invalid', for a text whose ``parse_day`` is ``day``."""
-    return F.when(day.isNotNull(), "valid").when(is_blank(text), "blank").otherwise("invalid")
+    return f"CASE WHEN {day} IS NOT NULL THEN 'valid' WHEN {is_blank(text)} THEN 'blank' ELSE 'invalid' END"
 
 
-def value_class(text: Column, number: Column) -> Column:
+def value_class(text: str, number: str) -> str:
     """'number', 'unstorable' or 'missing', for a text whose ``parse_number`` is ``number``."""
-    return (
-        F.when(number.isNotNull(), "number")
-        .when(is_unstorable(text, number), "unstorable")
-        .otherwise("missing")
-    )
+    return f"""CASE WHEN {number} IS NOT NULL THEN 'number'
+                    WHEN {is_unstorable(text, number)} THEN 'unstorable' ELSE 'missing' END"""

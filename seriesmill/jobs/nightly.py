@@ -12,6 +12,7 @@ from seriesmill.jobs.upserts import upsert_indicators
 from seriesmill.operators.loading import outcomes, payloads_to_load, series_values
 from seriesmill.operators.payloads import rejects
 from seriesmill.operators.revisions import compare_with_store
+from seriesmill.operators.routing import stored_routes
 from seriesmill.schemas import OBSERVATION_KEY
 from seriesmill.session import run_together
 from seriesmill.sources.catalog import read_config
@@ -40,11 +41,12 @@ def load(store: Store, config: DataFrame, payloads: DataFrame, on_step: Callable
         lambda: materialize(payloads_to_load(config, payloads), "parsed-payloads"),
     )
     on_step(REGISTERED)
+    routes = store.read_routes()
     drafts = run_together(
         store.spark,
-        lambda: store.observations.stage_merge(series_values(parsed, config, store.read_indicators())),
+        lambda: store.observations.stage_merge(series_values(parsed, routes)),
         lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
-        lambda: store.load_report.draft().write(outcomes(config, parsed)),
+        lambda: store.load_report.draft().write(outcomes(routes, parsed)),
     )
     on_step(WRITTEN)
     for draft in drafts:
@@ -76,7 +78,7 @@ def backfill(store: Store, config: DataFrame, payloads: DataFrame, start: date,
     """
     in_range = F.col("date").between(start, end)
     before = store.read_observations().where(in_range)
-    incoming = series_values(payloads_to_load(config, payloads), config, store.read_indicators())
+    incoming = series_values(payloads_to_load(config, payloads), stored_routes(config, store.read_indicators()))
     store.observations.upsert(incoming.where(in_range))
     changes = compare_with_store(store.read_observations().where(in_range), before)
     return changes.selectExpr(*OBSERVATION_KEY, "old_value", "value AS new_value")

@@ -5,27 +5,28 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.ratios import varies
 from seriesmill.operators.components import connected_components
-from seriesmill.operators.skew import Salting, expanding_join
+from seriesmill.operators.skew import Lanes
 from seriesmill.operators.transforms import monthly_changes, with_empty_periods
 from seriesmill.operators.views import PICK
+from seriesmill.session import run_together
 from seriesmill.sources.scratch import materialize
 
 MIN_MONTHS = 24
-ROWS_PER_SLICE = 512
+ROWS_PER_LANE = 512
 
 
 def charted_pairs(picks: DataFrame) -> DataFrame:
     """Every pair ``id_a < id_b`` that some view picks together, and in how many views.
 
     The pairs are the result itself, and a view usually has under ten series. Should one have
-    thousands, its pairs are formed in slices, by many tasks.
+    thousands, its pairs are formed by many tasks.
     """
     distinct = picks.select(*PICK).distinct()
-    salting = Salting(picks, ["view_id"], ROWS_PER_SLICE)
-    first = salting.deal(distinct, by=["indicator_id"]).withColumnRenamed("indicator_id", "id_a")
-    second = salting.copy(distinct).withColumnRenamed("indicator_id", "id_b")
+    lanes = Lanes(picks, ["view_id"], ROWS_PER_LANE)
+    first = lanes.deal(distinct, by=["indicator_id"]).withColumnRenamed("indicator_id", "id_a")
+    second = lanes.copy(distinct).withColumnRenamed("indicator_id", "id_b")
     return (
-        expanding_join(first, second, ["view_id", "salt"])
+        lanes.join(first, second)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("n_views"))
@@ -44,10 +45,9 @@ def _change_vectors(observations: DataFrame) -> DataFrame:
 def _with_vector(pairs: DataFrame, all_pairs: DataFrame, vectors: DataFrame, side: str) -> DataFrame:
     """Add the change vector of one side of each pair. One series may be in most of the pairs."""
     key = f"id_{side}"
-    salting = Salting(all_pairs, [key], ROWS_PER_SLICE)
+    lanes = Lanes(all_pairs, [key], ROWS_PER_LANE)
     named = vectors.selectExpr(f"indicator_id AS {key}", f"vector AS {side}")
-    joined = expanding_join(salting.deal(pairs, by=["id_a", "id_b"]), salting.copy(named), [key, "salt"], "left")
-    return joined.drop("salt")
+    return lanes.join(lanes.deal(pairs.drop("lane"), by=["id_a", "id_b"]), lanes.copy(named), "left")
 
 
 def pair_correlations(picks: DataFrame, observations: DataFrame) -> DataFrame:
@@ -56,22 +56,26 @@ def pair_correlations(picks: DataFrame, observations: DataFrame) -> DataFrame:
     It is null with fewer than ``MIN_MONTHS`` such months, or if either series is constant in them.
     Each series travels as one packed vector, so the shuffle holds a row per pair, not per pair and month.
     """
-    pairs = materialize(charted_pairs(picks), "charted-pairs")
     picked = observations.join(picks.select("indicator_id").distinct(), "indicator_id", "left_semi")
-    vectors = materialize(_change_vectors(picked), "change-vectors")
+    pairs, vectors = run_together(
+        picks.sparkSession,
+        lambda: materialize(charted_pairs(picks), "charted-pairs"),
+        lambda: materialize(_change_vectors(picked), "change-vectors"),
+    )
     both = _with_vector(_with_vector(pairs, pairs, vectors, "a"), pairs, vectors, "b")
 
     start = "greatest(a.first, b.first)"
     length = f"greatest(least(a.first + size(a.changes), b.first + size(b.changes)) - {start}, 0)"
     overlaps = [f"slice({side}.changes, {start} - {side}.first + 1, {length})" for side in "ab"]
-    months = both.selectExpr("id_a", "id_b", "n_views", f"inline_outer(arrays_zip({', '.join(overlaps)})) AS (x, y)")
+    months = both.selectExpr("id_a", "id_b", "n_views", "lane", f"inline_outer(arrays_zip({', '.join(overlaps)})) AS (x, y)")
     shared = months.withColumns({"x": F.expr("IF(y IS NULL, NULL, x)"), "y": F.expr("IF(x IS NULL, NULL, y)")})
 
     measurable = (F.count("x") >= MIN_MONTHS) & varies("x") & varies("y")
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return shared.groupBy("id_a", "id_b", "n_views").agg(
+    correlations = shared.groupBy("id_a", "id_b", "n_views", "lane").agg(
         F.count("x").alias("n_months"), F.when(measurable, pearson).alias("correlation")
     )
+    return correlations.drop("lane")
 
 
 def comovement_groups(

@@ -19,21 +19,21 @@ SECTION_BITS = 24
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    parsed = records.select(
+    parsed = records.selectExpr(
         "series_key",
         "pos",
-        F.col("date").alias("date_text"),
-        F.col("value").alias("value_text"),
-        texts.parse_day(F.col("date")).alias("date"),
-        texts.parse_number(F.col("value")).alias("value"),
+        "date AS date_text",
+        "value AS value_text",
+        f"{texts.parse_day('date')} AS date",
+        f"{texts.parse_number('value')} AS value",
     )
-    return parsed.select(
+    return parsed.selectExpr(
         "series_key",
         "pos",
         "date",
-        texts.date_class(F.col("date_text"), F.col("date")).alias("date_class"),
+        f"{texts.date_class('date_text', 'date')} AS date_class",
         "value",
-        texts.value_class(F.col("value_text"), F.col("value")).alias("value_class"),
+        f"{texts.value_class('value_text', 'value')} AS value_class",
     )
 
 

@@ -4,21 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.labels import series_label
-from seriesmill.operators.ordering import latest, number_rows
-from seriesmill.schemas import INDICATORS, SERIES_KEY
+from seriesmill.operators.ordering import number_rows
+from seriesmill.operators.routing import configured_series
+from seriesmill.schemas import INDICATORS, ROUTE, SERIES_KEY
 
 
 def merge_config(config: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The indicators table after upserting the config, with the ``action`` taken on each row.
+    """The indicators table after upserting the config, with each row's ``action`` and ``series_key``.
 
     Known series keep their id and take the entry's source and unit ('updated' or 'unchanged'). Series
     without an entry stay as they are ('unlisted'). A new one ('inserted') gets the greatest stored id
     plus its place in the config, which is unique without any counting; should that overflow, a hash
     of its symbol and name stands in.
     """
-    entries = latest(config, SERIES_KEY, ["config_pos"]).selectExpr(
-        "config_pos", *SERIES_KEY, "indicator_source AS source", "indicator_unit AS unit"
-    )
+    entries = configured_series(config).selectExpr("config_pos", *SERIES_KEY, *ROUTE, "indicator_unit AS unit")
     next_id = indicators.selectExpr("try_add(coalesce(max(indicator_id), 0), 1)").scalar()
     place = F.try_subtract("config_pos", config.selectExpr("min(config_pos)").scalar())
     return (
@@ -33,6 +32,7 @@ def merge_config(config: DataFrame, indicators: DataFrame) -> DataFrame:
                     WHEN config_pos IS NULL THEN 'unlisted'
                     WHEN source = indicator_source AND unit = indicator_unit THEN 'unchanged'
                     ELSE 'updated' END AS action""",
+            "series_key",
         )
     )
 

@@ -3,40 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.payloads import daily_values, kept_days, newest_payloads, parse
-from seriesmill.operators.routing import configured_series, for_each_series, with_route
+from seriesmill.operators.payloads import KEPT_DAYS, KNOWN_SOURCES, daily_values, newest_payloads, parse
+from seriesmill.operators.routing import for_each_series, stored_routes, with_route
 from seriesmill.schemas import OBSERVATION_KEY, ROUTE, SERIES_KEY
 
 
 def payloads_to_load(config: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The newest payload of every route in the config, parsed. Older payloads are never tried."""
-    return parse(newest_payloads(payloads).join(with_route(config).select(*ROUTE).distinct(), ROUTE, "left_semi"))
+    """The newest payload of every route in the config, parsed, with ``n_days``, the days that it gives.
 
+    Older payloads are never tried.
+    """
+    newest = newest_payloads(payloads).join(with_route(config).select(*ROUTE).distinct(), ROUTE, "left_semi")
+    return parse(newest).selectExpr("*", f"array_size(array_distinct({KEPT_DAYS})) AS n_days")
 
-def series_values(parsed: DataFrame, config: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The rows that sound payloads give to the stored series on their routes, in the store's columns."""
-    sound = parsed.where("flaw IS NULL").select(*ROUTE, "payload_id", "fetched_at", "days", "numbers")
-    routed = for_each_series(sound, config, indicators)
-    return daily_values(routed, "indicator_id", "fetched_at", F.col("payload_id").alias("fetch_id"))
 
+def series_values(parsed: DataFrame, routes: DataFrame) -> DataFrame:
+    """The rows that sound payloads give to the series on their routes, in the store's columns."""
+    sound = parsed.where("flaw IS NULL").selectExpr(*ROUTE, "payload_id AS fetch_id", "fetched_at", "days", "numbers")
+    return daily_values(for_each_series(sound, routes), "indicator_id", "fetched_at", "fetch_id")
 
-def outcomes(config: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per configured series: its payload, its ``status``, the flaw if rejected, and the days it loads."""
-    judged = parsed.select(*ROUTE, "payload_id", "flaw", F.size(F.array_distinct(kept_days())).alias("n_days"))
-    return (
-        configured_series(config)
-        .join(judged, ROUTE, "left")
-        .selectExpr(
-            *SERIES_KEY,
-            "payload_id",
-            """CASE WHEN NOT is_known_source THEN 'unknown_source'
-                    WHEN payload_id IS NULL THEN 'no_payload'
-                    WHEN flaw IS NOT NULL THEN 'rejected'
-                    WHEN n_days = 0 THEN 'empty'
-                    ELSE 'loaded' END AS status""",
-            "flaw AS reason",
-            "bigint(greatest(n_days, 0)) AS n_rows",
-        )
+
+def outcomes(series: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per routed series: its payload, its ``status``, the flaw if rejected, and the days that it loads."""
+    return series.join(parsed.select(*ROUTE, "payload_id", "flaw", "n_days"), ROUTE, "left").selectExpr(
+        *SERIES_KEY,
+        "payload_id",
+        f"""CASE WHEN source NOT IN ({KNOWN_SOURCES}) THEN 'unknown_source'
+                 WHEN payload_id IS NULL THEN 'no_payload'
+                 WHEN flaw IS NOT NULL THEN 'rejected'
+                 WHEN n_days = 0 THEN 'empty'
+                 ELSE 'loaded' END AS status""",
+        "flaw AS reason",
+        "bigint(coalesce(n_days, 0)) AS n_rows",
     )
 
 
@@ -47,7 +45,7 @@ def vanished(observations: DataFrame, indicators: DataFrame, config: DataFrame,
     'before', 'inside' or 'after' the span that the source still sends.
     """
     sound = payloads_to_load(config, payloads).where("flaw IS NULL").select(*ROUTE, "days")
-    sent = for_each_series(sound, config, indicators).selectExpr(
+    sent = for_each_series(sound, stored_routes(config, indicators)).selectExpr(
         "indicator_id", "explode(array_compact(days)) AS date", "true AS is_sent"
     )
     days = (

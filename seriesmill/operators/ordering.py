@@ -5,14 +5,22 @@ bounds, but not for raw records, fetches or a whole catalog. The operations here
 group before it is shuffled or split it into chunks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.sources.scratch import materialize
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    """The SQL window over each group of ``keys``, or over all rows if there are none."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The ``count`` rows of each group that are greatest in ``order``; nulls are least.
@@ -20,8 +28,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
     Spark applies such a rank limit within each input partition first, so a hot group sends at most
     ``count`` rows per partition through the shuffle.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    ranked = rows.selectExpr("*", f"row_number() {over(keys, [f'{name} DESC' for name in order])} AS _rank")
     return ranked.where(f"_rank <= {count}").drop("_rank")
 
 
@@ -29,65 +36,64 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: in
 class ChunkedWindow:
     """Window functions over groups that are split into chunks, with the results of a whole window.
 
-    The column ``chunk`` must never fall as ``order`` rises within a group. It may be null throughout
-    a group that is small enough to stay whole. Each chunk is summed up in one row, a window over
-    those rows tells every chunk what lies outside it, and the rest happens inside the chunks.
-    The input is read twice.
+    Each chunk is summed up in one row, a window over those rows tells every chunk what lies outside it,
+    and the rest happens inside the chunks. Rows must pass through ``arrange`` first. Where no group is
+    large, ``split=False`` gives the same results from plain windows.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: str = "chunk"
+    split: bool = True
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into even chunks, the partitions of a distributed sort.
+
+        Their bounds come from a random sample, so they are written down before anything relies on them.
+        """
+        if not self.split:
+            return rows
+        ranges = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "chunks")
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
-        rows = self._with_outside(rows, F.count("*"), lambda size: F.sum(size).over(self._earlier_chunks()))
-        place = F.coalesce("_outside", F.lit(0)) + F.row_number().over(self._inside())
-        return rows.withColumn(name, place).drop("_outside")
+        place = f"bigint(row_number() {self._inside()})"
+        if self.split:
+            rows = self._with_outside(rows, "count(*)", f"sum(_summary) {self._across(_EARLIER)}")
+            place = f"{place} + coalesce(_outside, 0)"
+        return rows.selectExpr("*", f"{place} AS {name}").drop("_outside")
 
     def last_before(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the nearest non-null ``column`` among the earlier rows of each row's group."""
-        last_in_chunk = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*self.order)))
-        rows = self._with_outside(
-            rows, last_in_chunk, lambda last: F.last(last, ignorenulls=True).over(self._earlier_chunks())
-        )
-        earlier_rows = self._inside().rowsBetween(Window.unboundedPreceding, -1)
-        nearest = F.coalesce(F.last(column, ignorenulls=True).over(earlier_rows), "_outside")
-        return rows.withColumn(name, nearest).drop("_outside")
+        nearest = f"last({column}, true) {self._inside(_EARLIER)}"
+        if self.split:
+            last_in_chunk = f"max_by({column}, struct({', '.join(self.order)})) FILTER (WHERE {column} IS NOT NULL)"
+            rows = self._with_outside(rows, last_in_chunk, f"last(_summary, true) {self._across(_EARLIER)}")
+            nearest = f"coalesce({nearest}, _outside)"
+        return rows.selectExpr("*", f"{nearest} AS {name}").drop("_outside")
 
     def lead(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the next row's ``column``, which must never be null."""
-        first_in_chunk = F.min_by(column, F.struct(*self.order))
-        rows = self._with_outside(rows, first_in_chunk, lambda first: F.lead(first).over(self._across()))
-        following = F.coalesce(F.lead(column).over(self._inside()), "_outside")
-        return rows.withColumn(name, following).drop("_outside")
-
-    def _with_outside(self, rows: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
-        chunk_key = [*self.keys, self.chunk]
-        outside = (
-            rows.where(F.col(self.chunk).isNotNull())
-            .groupBy(*chunk_key)
-            .agg(summary.alias("_summary"))
-            .select(*chunk_key, combine("_summary").alias("_outside"))
-        )
-        return rows.join(outside, chunk_key, "left")
+        following = f"lead({column}) {self._inside()}"
+        if self.split:
+            first_in_chunk = f"min_by({column}, struct({', '.join(self.order)}))"
+            rows = self._with_outside(rows, first_in_chunk, f"lead(_summary) {self._across()}")
+            following = f"coalesce({following}, _outside)"
+        return rows.selectExpr("*", f"{following} AS {name}").drop("_outside")
 
-    def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, self.chunk).orderBy(*self.order)
+    def _with_outside(self, rows: DataFrame, summary: str, outside: str) -> DataFrame:
+        chunk_key = [*self.keys, "_chunk"]
+        summaries = rows.groupBy(*chunk_key).agg(F.expr(f"{summary} AS _summary"))
+        return rows.join(summaries.selectExpr(*chunk_key, f"{outside} AS _outside"), chunk_key, "left")
 
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.chunk)
+    def _inside(self, frame: str = "") -> str:
+        return over([*self.keys, "_chunk"] if self.split else self.keys, self.order, frame)
 
-    def _earlier_chunks(self) -> WindowSpec:
-        return self._across().rowsBetween(Window.unboundedPreceding, -1)
+    def _across(self, frame: str = "") -> str:
+        return over(self.keys, ["_chunk"], frame)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group, or all rows, from 1 in ascending ``order``, nulls first.
-
-    The chunks are the partitions of a distributed sort. Their bounds come from a random sample, so
-    they are written down before anything relies on them.
-    """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    window = ChunkedWindow(keys, order, chunk="_range")
-    return window.row_number(materialize(ranges, "ranges"), name).drop("_range")
+    """Number the rows of each group, or all rows, from 1 in ascending ``order``, nulls first."""
+    window = ChunkedWindow(keys, order)
+    return window.row_number(window.arrange(rows), name).drop("_chunk")

@@ -5,24 +5,16 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import seconds_between
 from seriesmill.functions.strict_json import STRING_MARK, mark_strings
-from seriesmill.operators.payloads import (
-    computed_once,
-    distinct_payloads,
-    envelope,
-    kept_days,
-    parse,
-    shape_flaw,
-    sound_payloads,
-    spread,
-)
-from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
+from seriesmill.operators.columns import computed_once
+from seriesmill.operators.payloads import KEPT_DAYS, SHAPE_FLAW, distinct_payloads, envelope, parse, spread
+from seriesmill.schemas import ROUTE
 from seriesmill.sources.scratch import materialize
 
 
 def cleaning_metrics(payloads: DataFrame) -> DataFrame:
     """Per sound payload: records read, dropped, filled and overwritten, and the days that remain."""
-    sound = computed_once(parse(payloads).where("flaw IS NULL"), kept=kept_days())
-    metrics = computed_once(sound, n_rows=F.expr("bigint(size(array_distinct(kept)))")).selectExpr(
+    sound = computed_once(parse(payloads).where("flaw IS NULL"), kept=KEPT_DAYS)
+    metrics = computed_once(sound, n_rows="bigint(size(array_distinct(kept)))").selectExpr(
         "payload_id",
         "declared_interval",
         "bigint(size(days)) AS n_records",
@@ -97,9 +89,9 @@ def fill_directions(payloads: DataFrame) -> DataFrame:
     ``looks_ahead`` marks gaps filled from a later day, as happens when a source sends newest first.
     A window here spans one payload, which already fitted in a single row.
     """
-    with_gaps = sound_payloads(payloads).where("exists(numbers, number -> number IS NULL)")
-    records = with_gaps.select("*", F.posexplode("days").alias("pos", "date")).selectExpr(
-        "payload_id", "pos", "date", "numbers[pos] AS number"
+    with_gaps = distinct_payloads(parse(payloads).where("exists(numbers, number -> number IS NULL)"))
+    records = with_gaps.selectExpr("payload_id", "posexplode(arrays_zip(days, numbers)) AS (pos, record)").selectExpr(
+        "payload_id", "pos", "record.days AS date", "record.numbers AS number"
     )
     payload = Window.partitionBy("payload_id").rowsBetween(Window.unboundedPreceding, 0)
     as_sent = payload.orderBy("pos")
@@ -125,8 +117,8 @@ def field_census(payloads: DataFrame) -> DataFrame:
     ``is_new`` marks a field's first day. Each payload is counted up within its own row, so only one
     row per payload and field is shuffled.
     """
-    marked = computed_once(spread(payloads), marked=mark_strings(F.col("body")))
-    readable = computed_once(marked, envelope=envelope(F.col("marked"), STRING_MARK)).where(shape_flaw().isNull())
+    opened = computed_once(spread(payloads), envelope=envelope(mark_strings("body"), STRING_MARK))
+    readable = opened.where(f"({SHAPE_FLAW}) IS NULL")
     fields = readable.selectExpr(
         "payload_id",
         "source",

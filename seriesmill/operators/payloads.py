@@ -17,18 +17,30 @@ The flaw is the first of these that applies, or null for a sound payload:
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from seriesmill.functions import texts
-from seriesmill.functions.arrays import carried_from, first_present, last_of_each, let
+from seriesmill.functions.arrays import first_present, forward_filled, last_occurrences, let
 from seriesmill.functions.strict_json import parse_object, quote_numbers
+from seriesmill.operators.columns import computed_once
 from seriesmill.operators.ordering import latest
 from seriesmill.operators.skew import fits_broadcast
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
 from seriesmill.sources.providers import DEFAULT_INTERVAL, PROVIDERS
 
+KNOWN_SOURCES = ", ".join(f"'{name}'" for name in PROVIDERS)
 VALUE_FIELDS = sorted({field for provider in PROVIDERS.values() for field in provider.value_fields})
+
+# The days of a parsed payload's records from its first number on, repeats included.
+KEPT_DAYS = f"slice(days, {first_present('numbers')} + 1, size(days))"
+
+# What keeps a payload, whose body was read as ``envelope``, from having records.
+SHAPE_FLAW = f"""
+    CASE WHEN source NOT IN ({KNOWN_SOURCES}) THEN 'unknown_source'
+         WHEN envelope IS NULL AND {texts.is_blank("body")} THEN 'empty_payload'
+         WHEN envelope IS NULL OR exists(envelope.records, record -> record IS NULL) THEN 'malformed_json'
+         WHEN envelope.records IS NULL OR size(envelope.records) = 0 THEN 'missing_array' END"""
+
 _RECORDS = "array<map<string,string>>"
 
 
@@ -49,52 +61,35 @@ def spread(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
-
-    The optimizer copies ordinary column expressions into every filter and lambda that uses them. It
-    does not look through a generator, even one that yields a single row.
-    """
-    fields = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(fields)))
-
-
-def envelope(body: Column, key_prefix: str = "") -> Column:
-    """The ``records`` and ``interval`` of a body, read in its source's shape; null if malformed."""
+def envelope(text: str, key_prefix: str = "") -> str:
+    """SQL for the ``records`` and ``interval`` of a body, read in its source's shape; null if malformed."""
     shape = f"struct<records: {_RECORDS}, interval: string, seal: string>"
-    by_source = []
+    cases = []
     for provider in PROVIDERS.values():
         fields = f"`{key_prefix}{provider.records_key}` {_RECORDS}, `{key_prefix}interval` string"
-        by_source.append(F.when(F.col("source") == provider.name, parse_object(body, fields).cast(shape)))
-    return F.coalesce(*by_source)
-
-
-def shape_flaw() -> Column:
-    """What keeps a payload with an ``envelope`` column from having records, if anything."""
-    records = F.col("envelope.records")
-    return (
-        F.when(~F.col("source").isin(*PROVIDERS), "unknown_source")
-        .when(F.col("envelope").isNull() & texts.is_blank(F.col("body")), "empty_payload")
-        .when(F.col("envelope").isNull() | F.exists(records, F.isnull), "malformed_json")
-        .when(records.isNull() | (F.size(records) == 0), "missing_array")
-    )
-
-
-def _value_field() -> Column:
-    """The provider's first value field that any record has, even if it only ever holds null."""
-
-    def if_present(source: str, field: str) -> Column:
-        present = F.exists("envelope.records", lambda record: F.map_contains_key(record, field))
-        return F.when((F.col("source") == source) & present, field)
+        cases.append(f"WHEN '{provider.name}' THEN CAST({parse_object('text', fields)} AS {shape})")
+    return let("text", text, f"CASE source {' '.join(cases)} END")
 
-    return F.coalesce(*[if_present(p.name, field) for p in PROVIDERS.values() for field in p.value_fields])
 
+def _open(payloads: DataFrame, text: str) -> DataFrame:
+    """Read each body as ``text``, and add its ``shape_flaw``, interval, ``value_field`` and the records' texts.
 
-def _open(payloads: DataFrame, text: Column) -> DataFrame:
-    """Add ``envelope``, ``shape_flaw`` and ``value_field``, reading each body as ``text``."""
-    prepared = computed_once(spread(payloads), _text=text)
-    opened = computed_once(prepared, envelope=envelope(F.col("_text")))
-    return computed_once(opened, shape_flaw=shape_flaw(), value_field=_value_field())
+    The value field is the provider's first one that any record has, even if it only ever holds null.
+    """
+    choices = " ".join(
+        f"""WHEN source = '{provider.name}' AND exists(envelope.records, record -> map_contains_key(record, '{field}'))
+            THEN '{field}'"""
+        for provider in PROVIDERS.values()
+        for field in provider.value_fields
+    )
+    columns = f"""named_struct(
+        'shape_flaw', {SHAPE_FLAW},
+        'declared_interval', coalesce(envelope.interval, '{DEFAULT_INTERVAL}'),
+        'value_field', field,
+        'date_texts', transform(envelope.records, record -> record['date']),
+        'value_texts', transform(envelope.records, record -> record[field]))"""
+    opened = let("envelope", envelope(text), let("field", f"CASE {choices} END", columns))
+    return spread(payloads).selectExpr("*", f"inline(array({opened}))")
 
 
 def raw_records(payloads: DataFrame) -> DataFrame:
@@ -102,17 +97,11 @@ def raw_records(payloads: DataFrame) -> DataFrame:
 
     ``pos`` counts from 0. Nothing is validated or filled.
     """
-    opened = _open(payloads, quote_numbers(F.col("body"), ["date", *VALUE_FIELDS]))
-    readable = opened.where("shape_flaw IS NULL AND value_field IS NOT NULL").selectExpr(
-        "payload_id",
-        "value_field",
-        "transform(envelope.records, record -> record['date']) AS date_texts",
-        "transform(envelope.records, record -> record[value_field]) AS value_texts",
-    )
+    opened = _open(payloads, quote_numbers("body", ["date", *VALUE_FIELDS]))
     return (
-        distinct_payloads(readable)
-        .select("*", F.posexplode("date_texts").alias("pos", "date_text"))
-        .selectExpr("payload_id", "pos", "value_field", "date_text", "value_texts[pos] AS value_text")
+        distinct_payloads(opened.where("shape_flaw IS NULL AND value_field IS NOT NULL"))
+        .selectExpr("payload_id", "value_field", "posexplode(arrays_zip(date_texts, value_texts)) AS (pos, record)")
+        .selectExpr("payload_id", "pos", "value_field", "record.date_texts date_text", "record.value_texts value_text")
     )
 
 
@@ -122,46 +111,28 @@ def parse(payloads: DataFrame) -> DataFrame:
     The arrays hold one element per record, in the order sent, with null for a blank date or a
     missing value. They are null for a flawed payload, and ``body`` is null for a sound one.
     """
-    opened = _open(payloads, quote_numbers(F.col("body"), VALUE_FIELDS))
-    records, field = F.col("envelope.records"), F.col("value_field")
     typed = computed_once(
-        opened,
-        days=F.transform(records, lambda record: texts.parse_day(record["date"])),
-        numbers=F.transform(records, lambda record: texts.parse_number(record[field])),
-    )
-    flaw = F.coalesce(
-        "shape_flaw",
-        F.when(field.isNull(), "missing_value_field")
-        .when(_has_bad_date(records), "bad_date")
-        .when(_has_bad_value(records, field), "bad_value"),
+        _open(payloads, quote_numbers("body", VALUE_FIELDS)),
+        days=f"transform(date_texts, text -> {texts.parse_day('text')})",
+        numbers=f"transform(value_texts, text -> {texts.parse_number('text')})",
     )
-    sound = F.col("flaw").isNull()
-    return computed_once(typed, flaw=flaw).select(
+    # A blank date is harmless before the first number, because such records are dropped anyway.
+    bad_days = f"filter(days, (day, i) -> day IS NULL AND (i >= start OR NOT {texts.is_blank('date_texts[i]')}))"
+    bad_numbers = f"filter(numbers, (number, i) -> {texts.is_unstorable('value_texts[i]', 'number')})"
+    flaw = f"""CASE WHEN shape_flaw IS NOT NULL THEN shape_flaw
+                    WHEN value_field IS NULL THEN 'missing_value_field'
+                    WHEN size({let("start", first_present("numbers"), bad_days)}) > 0 THEN 'bad_date'
+                    WHEN size({bad_numbers}) > 0 THEN 'bad_value' END"""
+    return computed_once(typed, flaw=flaw).selectExpr(
         *[name for name in payloads.columns if name != "body"],
         "flaw",
-        F.when(~sound, F.col("body")).alias("body"),
-        F.coalesce("envelope.interval", F.lit(DEFAULT_INTERVAL)).alias("declared_interval"),
-        F.when(sound, F.col("days")).alias("days"),
-        F.when(sound, F.col("numbers")).alias("numbers"),
+        "IF(flaw IS NULL, NULL, body) AS body",
+        "declared_interval",
+        "IF(flaw IS NULL, days, NULL) AS days",
+        "IF(flaw IS NULL, numbers, NULL) AS numbers",
     )
 
 
-def _has_bad_date(records: Column) -> Column:
-    """A blank date is harmless before the first number, because such records are dropped anyway."""
-
-    def any_bad(first_number: Column) -> Column:
-        def bad(day: Column, i: Column) -> Column:
-            return day.isNull() & ((i >= first_number) | ~texts.is_blank(records[i]["date"]))
-
-        return F.size(F.filter("days", bad)) > 0
-
-    return F.exists("days", F.isnull) & let(first_present(F.col("numbers")), any_bad)
-
-
-def _has_bad_value(records: Column, field: Column) -> Column:
-    return F.size(F.filter("numbers", lambda number, i: texts.is_unstorable(records[i][field], number))) > 0
-
-
 def sound_payloads(payloads: DataFrame) -> DataFrame:
     """Every distinct payload without a flaw, parsed."""
     return distinct_payloads(parse(payloads).where("flaw IS NULL"))
@@ -169,45 +140,28 @@ def sound_payloads(payloads: DataFrame) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Every distinct flawed payload, with its body and the flaw as ``reason``."""
-    flawed = parsed.where("flaw IS NOT NULL").withColumnRenamed("flaw", "reason")
-    return distinct_payloads(flawed.select("payload_id", *ROUTE, "fetched_at", "body", "reason"))
-
-
-def kept_days() -> Column:
-    """The days of a parsed payload's records from its first number on, repeats included."""
-    return F.slice("days", first_present(F.col("numbers")) + 1, F.size("days"))
+    flawed = parsed.where("flaw IS NOT NULL")
+    return distinct_payloads(flawed.selectExpr("payload_id", *ROUTE, "fetched_at", "body", "flaw AS reason"))
 
 
 def since(parsed: DataFrame, start: date) -> DataFrame:
     """Parsed payloads as if the source had sent nothing dated before ``start``."""
-    first = F.lit(start)
     return computed_once(
         parsed.withColumnsRenamed({"days": "_days", "numbers": "_numbers"}),
-        days=F.filter("_days", lambda day: day >= first),
-        numbers=F.filter("_numbers", lambda _, i: F.col("_days")[i] >= first),
+        days=f"filter(_days, day -> day >= DATE '{start.isoformat()}')",
+        numbers=f"filter(_numbers, (number, i) -> _days[i] >= DATE '{start.isoformat()}')",
     ).drop("_days", "_numbers")
 
 
-def daily_values(parsed: DataFrame, *keep: str | Column) -> DataFrame:
+def daily_values(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per sound payload and day: the columns ``keep``, ``date``, ``pos``, ``value``, ``filled``.
 
     Records are taken in the order sent, never in date order. A missing value takes the nearest
     earlier number, records before the first number are dropped, and a day's last record wins.
     """
-    days, numbers = F.col("days"), F.col("numbers")
-
-    def filled_records(origins: Column) -> Column:
-        def record(origin: Column, k: Column) -> Column:
-            pos = F.size(numbers) - F.size(origins) + k
-            return F.struct(days[pos].alias("date"), pos.alias("pos"), origin.alias("origin"))
-
-        return F.transform(origins, record)
-
-    winners = last_of_each(let(carried_from(numbers), filled_records), "date")
-    return parsed.select("*", F.inline(winners)).select(
-        *keep,
-        "date",
-        "pos",
-        numbers[F.col("origin")].alias("value"),
-        F.expr("origin < pos").alias("filled"),
+    return (
+        computed_once(parsed, date=last_occurrences("days"), value=forward_filled("numbers"))
+        .selectExpr(*keep, "posexplode(arrays_zip(date, value, numbers)) AS (pos, record)")
+        .where("record.date IS NOT NULL AND record.value IS NOT NULL")
+        .selectExpr(*keep, "record.date", "pos", "record.value", "record.numbers IS NULL AS filled")
     )

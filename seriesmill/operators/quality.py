@@ -1,11 +1,14 @@
 """Checks on the stored series: coverage, holes, flat stretches, copies and spikes."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.ratios import from_ticks, to_ticks
+from seriesmill.operators.columns import computed_once
+from seriesmill.operators.ordering import over
 from seriesmill.operators.transforms import by_date
 from seriesmill.sources.scratch import materialize
 
@@ -113,15 +116,19 @@ def spikes(observations: DataFrame, reach: int = 5, threshold: int = 10) -> Data
     The spread is the window's median absolute deviation. Rows without a full window, or with a
     spread of zero, are never flagged.
     """
-    size = 2 * reach + 1
-    around = by_date().rowsBetween(-reach, reach)
-    deviations = ", ".join(f"abs(window[{i}] - window[{reach}])" for i in range(size))
+    series = over(["indicator_id"], ["date"])
+    neighbours = {f"ticks_{reach + offset}": f"lead(ticks, {offset}) {series}" for offset in range(-reach, reach + 1)}
+
+    def middle(values: Iterable[str]) -> str:
+        # Spark sorts an array much faster if it knows that there is no null in it.
+        return f"sort_array(array({', '.join(f'coalesce({value}, 0)' for value in values)}))[{reach}]"
+
     return (
         observations.withColumn("ticks", to_ticks(F.col("value")))
-        .withColumn("window", F.collect_list("ticks").over(around))
-        .where(f"size(window) = {size}")
-        .withColumn("window", F.explode(F.array(F.sort_array("window"))))
-        .selectExpr("*", f"window[{reach}] AS median", f"sort_array(array({deviations}))[{reach}] AS spread")
+        .selectExpr("*", *[f"{neighbour} AS {name}" for name, neighbour in neighbours.items()])
+        .where(f"ticks_0 IS NOT NULL AND ticks_{2 * reach} IS NOT NULL")
+        .transform(computed_once, median=middle(neighbours))
+        .transform(computed_once, spread=middle(f"abs({name} - median)" for name in neighbours))
         .where(f"spread > 0 AND abs(ticks - median) > {threshold} * spread")
         .select(
             "indicator_id",

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant, seconds_between
 from seriesmill.operators.ordering import latest, number_rows
-from seriesmill.operators.payloads import newest_payloads
-from seriesmill.operators.skew import Salting, expanding_join
+from seriesmill.operators.payloads import KNOWN_SOURCES, newest_payloads
+from seriesmill.operators.skew import Lanes
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE, SERIES_KEY
 from seriesmill.sources.providers import (
     ALPHA_VANTAGE,
@@ -23,7 +23,7 @@ from seriesmill.sources.providers import (
     Provider,
 )
 
-SERIES_PER_SLICE = 256
+SERIES_PER_LANE = 256
 
 
 def per_source(attribute: Callable[[Provider], int | str | None]) -> Column:
@@ -32,13 +32,14 @@ def per_source(attribute: Callable[[Provider], int | str | None]) -> Column:
 
 
 def with_route(config: DataFrame) -> DataFrame:
-    """Add ``source``, ``is_known_source`` and ``series_key``, which is null if the entry cannot be fetched."""
-    source, symbol = F.col("indicator_source"), F.col("indicator_symbol")
-    is_metal = (source == ALPHA_VANTAGE.name) & (symbol == METALS_SYMBOL)
-    metal_key = F.concat("request_symbol", F.lit(METALS_SUFFIX))
-    is_known = source.isin(*PROVIDERS)
-    series_key = F.when(is_metal, metal_key).when(is_known, symbol)
-    return config.withColumns({"source": source, "is_known_source": is_known, "series_key": series_key})
+    """Add ``source`` and ``series_key``; the key is null for an entry that cannot be fetched."""
+    return config.selectExpr(
+        "*",
+        "indicator_source AS source",
+        f"""CASE WHEN indicator_source = '{ALPHA_VANTAGE.name}' AND indicator_symbol = '{METALS_SYMBOL}'
+                     THEN request_symbol || '{METALS_SUFFIX}'
+                 WHEN indicator_source IN ({KNOWN_SOURCES}) THEN indicator_symbol END AS series_key""",
+    )
 
 
 def configured_series(config: DataFrame) -> DataFrame:
@@ -46,14 +47,19 @@ def configured_series(config: DataFrame) -> DataFrame:
     return with_route(latest(config, SERIES_KEY, ["config_pos"]))
 
 
-def for_each_series(rows: DataFrame, config: DataFrame, indicators: DataFrame) -> DataFrame:
-    """A route's rows once for every stored series that is configured with it, with its ``indicator_id``.
+def stored_routes(config: DataFrame, indicators: DataFrame) -> DataFrame:
+    """``indicator_id`` and route of every series that is both configured and stored."""
+    return configured_series(config).join(indicators, SERIES_KEY).select("indicator_id", *ROUTE)
+
+
+def for_each_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """A route's rows once for every series that ``routes`` puts on it, with its ``indicator_id``.
 
-    Any number of series may share a route, so those of a crowded one are served in slices.
+    Any number of series may share a route, so those of a crowded one are served by several tasks.
     """
-    routes = configured_series(config).join(indicators, SERIES_KEY).select("indicator_id", *ROUTE)
-    salting = Salting(with_route(config), ROUTE, SERIES_PER_SLICE)
-    return expanding_join(salting.deal(routes, by=["indicator_id"]), salting.copy(rows), [*ROUTE, "salt"]).drop("salt")
+    lanes = Lanes(routes, ROUTE, SERIES_PER_LANE)
+    dealt = lanes.deal(routes.select("indicator_id", *ROUTE), by=["indicator_id"])
+    return lanes.join(dealt, lanes.copy(rows)).drop("lane")
 
 
 def _with_cache_state(routes: DataFrame, payloads: DataFrame, now: datetime, lifetime: int) -> DataFrame:

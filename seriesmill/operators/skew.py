@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.periods import seconds_between
 from seriesmill.session import shuffle_width
 
 # Lists of hot keys are broadcast, and this bounds their size. It limits no result: a key that
 # misses the list is processed whole, and holds at most one part in this many of all rows.
 MAX_HOT_KEYS = 20_000
 
+# A task gets through this many rows in a second or two, so a smaller surplus is not worth splitting.
+TOLERATED_SURPLUS = 1_000_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size is within the session's threshold for broadcast joins."""
@@ -19,69 +21,47 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hottest(counted: DataFrame, above: int) -> DataFrame:
-    return counted.where(F.col("_rows") > above).orderBy(F.desc("_rows"), *counted.columns).limit(MAX_HOT_KEYS)
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by ``keys`` would give some task far more than its share. Reads only the keys."""
+    width = shuffle_width(rows.sparkSession)
+    loads = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {width})")).count()
+    share = f"sum(count) / {width}"
+    return bool(loads.selectExpr(f"max(count) - {share} > greatest({share}, {TOLERATED_SURPLUS})").first()[0])
 
 
-class Salting:
-    """Splits the hot values of a join key into slices of about ``rows_per_slice`` rows.
+class Lanes:
+    """A salted equi-join for cases where the output, or the work on it, is far larger than the inputs.
 
-    The crowded side of the join is dealt out over its key's slices and the other side is copied to
-    each of them. Joining on the key and ``salt`` then gives the same rows as joining on the key.
+    Spark sizes and splits a join by its inputs, and would run such a join in a few tasks. Here every
+    shuffle partition is a ``lane``. A key gets one lane, or several if it has more than ``rows_per_lane``
+    rows on the crowded side: those rows are dealt out over its lanes, and the other side's rows are
+    copied to each. Windows and aggregates whose keys include ``lane`` then need no further shuffle.
     """
 
-    def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_slice: int):
-        self.keys = list(keys)
-        hot = _hottest(crowded.groupBy(*keys).agg(F.count("*").alias("_rows")), rows_per_slice)
-        slices = F.ceil(F.col("_rows") / rows_per_slice).cast("int")
-        self._slices = F.broadcast(hot.select(*keys, slices.alias("_slices")))
+    def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_lane: int):
+        self._keys = list(keys)
+        self._width = shuffle_width(crowded.sparkSession)
+        # Equal numbers of different types hash differently, so both sides use the crowded side's types.
+        types = dict(crowded.dtypes)
+        self._first_lane = f"hash({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
+        hot = crowded.groupBy(*keys).count().where(f"count > {rows_per_lane}")
+        n_lanes = f"least(ceil(count / {rows_per_lane}), {self._width}) AS _n_lanes"
+        self._hot = F.broadcast(hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, n_lanes))
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Add ``salt``: one slice for each row, chosen by the hash of the columns ``by``."""
-        return self._with_salt(rows, F.pmod(F.xxhash64(*by), self._count()).cast("int"))
+        """Add ``lane``: one of its key's lanes for each row, chosen by the hash of the columns ``by``."""
+        return self._with_lane(rows, f"pmod(xxhash64({', '.join(by)}), coalesce(_n_lanes, 1))")
 
     def copy(self, rows: DataFrame) -> DataFrame:
-        """Add ``salt``: each row once for every slice of its key."""
-        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), self._count() - 1)))
-
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self._slices, self.keys, "left").withColumn("salt", salt).drop("_slices")
-
-    @staticmethod
-    def _count() -> Column:
-        return F.coalesce("_slices", F.lit(1))
-
-
-def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose output, or the work on it, is far larger than its inputs.
-
-    Spark sizes a join by its inputs and would run this one in a few tasks. Here it runs at full width.
-    """
-    width = shuffle_width(left.sparkSession)
-    return left.repartition(width, *keys).join(right.repartition(width, *keys).hint("merge"), list(keys), how)
-
-
-class TimeChunks:
-    """Cuts the time line of each hot key into stretches of about ``events_per_chunk`` events.
-
-    ``events`` has the key and a column ``at``. The result suits a ``ChunkedWindow`` ordered by time.
-    """
-
-    def __init__(self, events: DataFrame, key: str, events_per_chunk: int):
-        self.key = key
-        spans = events.groupBy(key).agg(
-            F.count("*").alias("_rows"), F.min("at").alias("_origin"), F.max("at").alias("_end")
-        )
-        span = seconds_between(F.col("_origin"), F.col("_end")).cast("double")
-        seconds = F.greatest(span * events_per_chunk / F.col("_rows"), F.lit(1e-6))
-        hot = _hottest(spans, events_per_chunk)
-        self._stretches = F.broadcast(hot.select(key, "_origin", seconds.alias("_seconds")))
-
-    def assign(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add ``chunk``: the stretch that holds ``time``, or null for a key that is not hot."""
-        elapsed = seconds_between(F.col("_origin"), F.col(time)).cast("double")
-        return (
-            rows.join(self._stretches, self.key, "left")
-            .withColumn("chunk", F.floor(elapsed / F.col("_seconds")))
-            .drop("_origin", "_seconds")
-        )
+        """Add ``lane``, with each row once in every lane of its key, and move the rows there."""
+        copies = self._with_lane(rows, "explode(sequence(0L, coalesce(_n_lanes, 1) - 1))")
+        return copies.repartitionById(self._width, "lane")
+
+    def join(self, dealt: DataFrame, copied: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows that an inner or left join on the keys would give, with their ``lane``."""
+        return dealt.repartitionById(self._width, "lane").join(copied.hint("merge"), [*self._keys, "lane"], how)
+
+    def _with_lane(self, rows: DataFrame, salt: str) -> DataFrame:
+        lane = f"int(pmod({self._first_lane} + _salt, {self._width})) AS lane"
+        salted = rows.join(self._hot, self._keys, "left").selectExpr("*", f"{salt} AS _salt")
+        return salted.selectExpr("* EXCEPT (_n_lanes, _salt)", lane)

@@ -86,7 +86,8 @@ def rolling(observations: DataFrame, days: int = 365) -> DataFrame:
     depend on the frame's length. Each row therefore also appears in the next block, as its tail.
     """
     day = F.unix_date("date")
-    placed = observations.withColumn("is_tail", F.explode(F.lit([False, True]))).select(
+    doubled = observations.repartition("indicator_id").withColumn("is_tail", F.explode(F.lit([False, True])))
+    placed = doubled.select(
         "*",
         to_ticks(F.col("value")).alias("ticks"),
         (F.floor(day / days) + F.col("is_tail").cast("int")).alias("block"),

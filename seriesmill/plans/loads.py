@@ -8,6 +8,7 @@ from seriesmill.jobs import nightly, upserts
 from seriesmill.operators import loading
 from seriesmill.operators.indicators import resolve_ids
 from seriesmill.operators.quality import control_totals
+from seriesmill.operators.routing import configured_series
 from seriesmill.operators.views import DEFAULT_START
 from seriesmill.plans.defaults import AS_OF_DAY
 from seriesmill.schemas import SERIES_KEY
@@ -36,7 +37,7 @@ def nightly_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every configured series what the nightly load does with it, or why it does nothing."""
     data = DataFolder(spark, data_dir)
     config = data.series_config()
-    report = loading.outcomes(config, loading.payloads_to_load(config, data.payloads()))
+    report = loading.outcomes(configured_series(config), loading.payloads_to_load(config, data.payloads()))
     return publish_table(report, scratch_path(spark, "load-report"))
 
 

@@ -47,8 +47,8 @@ INDICATORS = columns(
     indicator_unit=TEXT,
 )
 
-# In the store every series remembers what the latest upsert of the config did to it.
-STORED_INDICATORS = T.StructType([*INDICATORS, T.StructField("action", TEXT)])
+# In the store every series remembers what the latest config did to it, and the route that it gave it.
+STORED_INDICATORS = T.StructType([*INDICATORS, *columns(action=TEXT, series_key=TEXT)])
 
 OBSERVATIONS = columns(indicator_id=LONG, date=DAY, value=VALUE)
 

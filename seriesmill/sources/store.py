@@ -69,6 +69,11 @@ class Store:
         """Every stored series."""
         return self.indicators.read().select(*schemas.INDICATORS.names)
 
+    def read_routes(self) -> DataFrame:
+        """Every series of the latest registered config, with the route of its payloads."""
+        configured = self.indicators.read().where("action <> 'unlisted'")
+        return configured.selectExpr("indicator_id", *schemas.SERIES_KEY, "indicator_source AS source", "series_key")
+
     def read_observations(self, with_fetch: bool = False) -> DataFrame:
         """The current value of every series and day; ``with_fetch`` adds where it came from."""
         # Open fetches are read first: if they are settled meanwhile, they are seen twice, not never.

@@ -5,7 +5,6 @@ all the state there is: no watermark is needed, nothing is too late, and a repla
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesmill.jobs.upserts import upsert_indicators
@@ -25,12 +24,12 @@ def ingest_payloads(
 ) -> StreamingQuery:
     """Register the configured series, then load every sound payload of the stream and set the others aside."""
     upsert_indicators(store, config)
-    indicators = store.read_indicators()
+    routes = store.read_routes()
 
     def apply(batch: DataFrame) -> None:
         parsed = materialize(parse(batch), "parsed-payloads")
-        values = daily_values(parsed, *ROUTE, "fetched_at", F.col("payload_id").alias("fetch_id")).drop("filled")
-        incoming = for_each_series(latest(values, ["date", *ROUTE], FETCH_ORDER), config, indicators)
+        values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
+        incoming = for_each_series(latest(values, ["series_key", "date", "source"], FETCH_ORDER), routes)
         drafts = run_together(
             store.spark,
             lambda: store.observations.stage_upsert(incoming),
