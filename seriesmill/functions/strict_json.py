@@ -15,6 +15,9 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 
 STRING_MARK = "~"
 
+# A value that is nested deeper than this is still read whole, but in Spark's compact spelling.
+MAX_SPELLED_DEPTH = 16
+
 
 def parse_object(text: str, fields: str) -> str:
     """The text as a struct of ``fields`` (DDL) and ``_seal``; null unless it is exactly one object that fits.
@@ -32,12 +35,32 @@ def parse_object(text: str, fields: str) -> str:
 def quote_numbers(text: str, keys: Sequence[str]) -> str:
     """Put the bare numbers under ``keys`` in quotes, so that parsing keeps every digit.
 
-    Valid JSON stays valid and invalid JSON stays invalid. Searching for each key by itself is
-    several times faster than the rewrite, which most texts do not need.
+    Valid JSON stays valid and invalid JSON stays invalid.
     """
-    has_numbers = " OR ".join(rf"""{text} RLIKE r'"{key}"\s*+:\s*+[-0-9]'""" for key in keys)
-    pair = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_NUMBER})'
-    return f"""IF({has_numbers}, regexp_replace({text}, r'{pair}', '$1"$2"'), {text})"""
+    pair = f"({_key(keys)})({_NUMBER})"
+    return f"""IF({_has_value(text, keys, "[-0-9]")}, regexp_replace({text}, r'{pair}', '$1"$2"'), {text})"""
+
+
+def quote_containers(text: str, keys: Sequence[str]) -> str:
+    """Like ``quote_numbers``, for the arrays and objects under ``keys``. One that is not valid stays as it is."""
+    container = "(?!)"
+    for _ in range(MAX_SPELLED_DEPTH):
+        container = rf'[\[{{](?:"{_STRING_REST}|[^"\[\]{{}}]++|{container})*+[\]}}]'
+    pair = f"r'({_key(keys)})({container})'"
+    is_valid = parse_object("""concat('{"held":', held, '}')""", "held string") + " IS NOT NULL"
+    pairs = f"""zip_with(regexp_extract_all({text}, {pair}, 1), regexp_extract_all({text}, {pair}, 2),
+                         (key, held) -> key || IF({is_valid}, btrim(to_json(array(held)), '[]'), held))"""
+    quoted = f"array_join(zip_with(split({text}, {pair}), {pairs}, (rest, pair) -> concat_ws('', rest, pair)), '')"
+    return f"IF({_has_value(text, keys, r'[\[{]')}, {quoted}, {text})"
+
+
+def _key(keys: Sequence[str]) -> str:
+    return rf'"(?:{"|".join(keys)})"\s*+:\s*+'
+
+
+def _has_value(text: str, keys: Sequence[str], opening: str) -> str:
+    """Searching for each key by itself is several times faster than a rewrite, which most texts do not need."""
+    return " OR ".join(rf"""{text} RLIKE r'"{key}"\s*+:\s*+{opening}'""" for key in keys)
 
 
 def mark_strings(text: str) -> str:

@@ -78,3 +78,10 @@ def observation_violations(observations: DataFrame, indicators: DataFrame) -> Da
         .select(*OBSERVATION_KEY, _broken_rules(rules))
         .where("rule IS NOT NULL")
     )
+
+
+def store_violations(indicators: DataFrame, observations: DataFrame) -> DataFrame:
+    """The violations of both stored tables, each with its ``table``. A sound store has none."""
+    in_catalog = indicator_violations(indicators).selectExpr("'indicators' AS table", "*")
+    in_values = observation_violations(observations, indicators).selectExpr("'observations' AS table", "*")
+    return in_values.unionByName(in_catalog, allowMissingColumns=True)

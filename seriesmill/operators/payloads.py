@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from seriesmill.functions import texts
 from seriesmill.functions.arrays import first_present, forward_filled, last_occurrences, let
-from seriesmill.functions.strict_json import parse_object, quote_numbers
+from seriesmill.functions.strict_json import parse_object, quote_containers, quote_numbers
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.ordering import latest
 from seriesmill.operators.skew import fits_broadcast
@@ -97,7 +97,8 @@ def raw_records(payloads: DataFrame) -> DataFrame:
 
     ``pos`` counts from 0. Nothing is validated or filled.
     """
-    opened = _open(payloads, quote_numbers("body", ["date", *VALUE_FIELDS]))
+    keys = ["date", *VALUE_FIELDS]
+    opened = _open(payloads, let("flat", quote_containers("body", keys), quote_numbers("flat", keys)))
     return (
         distinct_payloads(opened.where("shape_flaw IS NULL AND value_field IS NOT NULL"))
         .selectExpr("payload_id", "value_field", "posexplode(arrays_zip(date_texts, value_texts)) AS (pos, record)")

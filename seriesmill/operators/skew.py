@@ -11,8 +11,9 @@ from seriesmill.session import shuffle_width
 # misses the list is processed whole, and holds at most one part in this many of all rows.
 MAX_HOT_KEYS = 20_000
 
-# A task gets through this many rows in a second or two, so a smaller surplus is not worth splitting.
-TOLERATED_SURPLUS = 1_000_000
+# A task is overloaded if it gets more than this many rows, and more than this many even shares of all.
+TOLERATED_ROWS = 1_000_000
+TOLERATED_SHARES = 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,8 +26,8 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a shuffle by ``keys`` would give some task far more than its share. Reads only the keys."""
     width = shuffle_width(rows.sparkSession)
     loads = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {width})")).count()
-    share = f"sum(count) / {width}"
-    return bool(loads.selectExpr(f"max(count) - {share} > greatest({share}, {TOLERATED_SURPLUS})").first()[0])
+    tolerated = f"greatest({TOLERATED_SHARES} * sum(count) / {width}, {TOLERATED_ROWS})"
+    return bool(loads.selectExpr(f"max(count) > {tolerated}").first()[0])
 
 
 class Lanes:

@@ -4,6 +4,8 @@ Every stored value remembers its fetch, and the newest fetch wins whenever it ar
 all the state there is: no watermark is needed, nothing is too late, and a replay changes nothing.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +24,18 @@ from seriesmill.streaming.runner import start
 def ingest_payloads(
     payloads: DataFrame, config: DataFrame, store: Store, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Register the configured series, then load every sound payload of the stream and set the others aside."""
-    upsert_indicators(store, config)
-    routes = store.read_routes()
+    """Load every sound payload of the stream, and set the others aside.
+
+    The configured series are registered along with the run's first batch, so an idle run writes nothing.
+    """
+
+    @cache
+    def register() -> DataFrame:
+        upsert_indicators(store, config)
+        return store.read_routes()
 
     def apply(batch: DataFrame) -> None:
-        parsed = materialize(parse(batch), "parsed-payloads")
+        routes, parsed = run_together(store.spark, register, lambda: materialize(parse(batch), "parsed-payloads"))
         values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
         incoming = for_each_series(latest(values, ["series_key", "date", "source"], FETCH_ORDER), routes)
         drafts = run_together(
