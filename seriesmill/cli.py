@@ -18,14 +18,15 @@ from seriesmill.jobs.fetch import due_calls, fetch
 from seriesmill.jobs.serving import publish_dashboard
 from seriesmill.jobs.upserts import upsert_observations
 from seriesmill.operators.charts import chart
-from seriesmill.operators.constraints import store_violations
+from seriesmill.operators.constraints import store_audit
 from seriesmill.operators.indicators import picker_list
+from seriesmill.operators.loading import Cleaning
 from seriesmill.operators.views import DEFAULT_START, Views
 from seriesmill.plans import dashboard, history, loads, models, payloads, quality, series, staging, streams
 from seriesmill.session import build_session
+from seriesmill.sources import landing
 from seriesmill.sources.catalog import read_config
-from seriesmill.sources.files import read_parquet, stream_parquet
-from seriesmill.sources.landing import land, open_landing, read_json_files, read_payloads
+from seriesmill.sources.files import read_parquet
 from seriesmill.sources.providers import DEFAULT_INTERVAL, FULL_HISTORY_START, PROVIDERS
 from seriesmill.sources.store import Store
 from seriesmill.sources.web import HttpClient
@@ -54,37 +55,38 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
         if not config.where(config.indicator_source == name).isEmpty():
             raise SystemExit(f"set {name}_API_KEY")
     now = utc_now()
-    calls = due_calls(config, open_landing(spark, args.landing), now, args.since, args.source_interval)
+    calls = due_calls(config, landing.open_landing(spark, args.landing), now, args.since, args.source_interval)
     return fetch(calls, HttpClient(keys), args.landing, now)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Land loose JSON files that are laid out as <files>/<source>/<series key>.json."""
-    land(read_json_files(spark, args.files), args.landing)
+    """Land loose JSON files that are laid out as <files>/<source>/<series key>[@<suffix>].json."""
+    landing.land(landing.read_json_files(spark, args.files), args.landing)
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the nightly load, creating the store if need be, and count the series by outcome."""
-    store = nightly.bootstrap(spark, args.config, args.landing, args.store)
+    store = nightly.bootstrap(spark, args.config, args.landing, args.store, _cleaning(args))
     return store.load_report.read().groupBy("status", "reason").count().orderBy("status", "reason")
 
 
 def _start(spark: SparkSession, args: Namespace) -> None:
     """Create the store, load it, and publish <store>/monthly_index."""
-    nightly.refresh_and_serve(spark, args.config, args.landing, args.store, args.start, args.end or utc_now().date())
+    nightly.refresh_and_serve(spark, args.config, args.landing, args.store, args.start, args.end, _cleaning(args))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load the payloads that have landed since the last run, or keep doing so with --every."""
-    landed = stream_parquet(spark, args.landing, schemas.PAYLOADS)
+    stream = landing.stream_json_files if args.json else landing.stream_payloads
+    landed = stream(spark, args.landing, args.files_per_batch)
     store = Store(spark, args.store).create()
     ingest_payloads(landed, read_config(spark, args.config), store, args.checkpoint, args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reload one range of days from the newest payloads, and list what changed."""
-    config, landed = read_config(spark, args.config), read_payloads(spark, args.landing)
-    return nightly.backfill(Store(spark, args.store), config, landed, args.start, args.end or utc_now().date())
+    config, landed = read_config(spark, args.config), landing.read_payloads(spark, args.landing)
+    return nightly.backfill(Store(spark, args.store), config, landed, args.start, args.end, _cleaning(args))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -123,8 +125,7 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Fail if the store breaks any of its not-null, unique or foreign key rules."""
     store = Store(spark, args.store)
-    counts = store_violations(store.read_indicators(), store.read_observations()).groupBy("table", "rule").count()
-    if broken := counts.collect():
+    if broken := store_audit(store.read_indicators(), store.read_observations()).where("n_keys > 0").collect():
         raise SystemExit("\n".join(f"{table}: {count} keys break {rule}" for table, rule, count in broken))
 
 
@@ -144,12 +145,22 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _cleaning(args: Namespace) -> Cleaning:
+    return Cleaning(args.date_format, args.fill_by_date)
+
+
+def _day(text: str) -> date:
+    return utc_now().date() if text == "today" else date.fromisoformat(text)
+
+
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder with the input tables, each as <name>.parquet"},
     "--store": {"required": True, "help": "folder of the store"},
     "--landing": {"required": True, "help": "folder of the landed payloads"},
     "--config": {"help": "series to load, as .csv, .jsonl or Parquet (default: the built-in list)"},
+    "--date-format": {"help": "a date format to accept besides year-month-day, such as MM/dd/yyyy"},
+    "--fill-by-date": {"action": "store_true", "help": "fill gaps in date order instead of the order sent"},
     "--indicators": {"help": "Parquet data to start the indicators table from"},
     "--observations": {"help": "Parquet data to start the observations table from"},
     "--files": {"required": True, "help": "folder of JSON files"},
@@ -159,10 +170,12 @@ _OPTIONS = {
     "--since": {"default": FULL_HISTORY_START, "help": "first day to ask for (default: all history)"},
     "--source-interval": {"default": DEFAULT_INTERVAL, "help": "spacing to ask for (default: %(default)s)"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--json": {"action": "store_true", "help": "the landing folder holds loose JSON files, as 'land' reads them"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "--every": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--ids": {"required": True, "type": int, "nargs": "+", "help": "indicator ids, as 'list' shows them"},
-    "--start": {"type": date.fromisoformat, "default": DEFAULT_START, "help": "first day (default: %(default)s)"},
-    "--end": {"type": date.fromisoformat, "help": "last day (default: today)"},
+    "--start": {"type": _day, "default": DEFAULT_START, "help": "first day (default: %(default)s)"},
+    "--end": {"type": _day, "default": "today", "help": "last day (default: %(default)s)"},
     "--interval": {"choices": labels.INTERVALS, "default": labels.DAILY},
     "--transformation": {"choices": labels.TRANSFORMATIONS, "default": labels.ABSOLUTE},
     "--settle": {"action": "store_true", "help": "also make streamed fetches final"},
@@ -170,6 +183,7 @@ _OPTIONS = {
     "--show": {"type": int, "default": 40, "help": "number of rows to show (default: %(default)s)"},
 }
 _LOAD = ("--config", "--landing", "--store")
+_CLEANING = ("--date-format", "--fill-by-date")
 _RANGE = ("--start", "--end")
 _RESULT = ("--out", "--show")
 
@@ -177,10 +191,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "init": (_init, ("--store", "--indicators", "--observations")),
     "fetch": (_fetch, ("--config", "--landing", "--since", "--source-interval", *_RESULT)),
     "land": (_land, ("--files", "--landing")),
-    "load": (_load, (*_LOAD, *_RESULT)),
-    "start": (_start, (*_LOAD, *_RANGE)),
-    "follow": (_follow, (*_LOAD, "--checkpoint", "--every")),
-    "backfill": (_backfill, (*_LOAD, *_RANGE, *_RESULT)),
+    "load": (_load, (*_LOAD, *_CLEANING, *_RESULT)),
+    "start": (_start, (*_LOAD, *_CLEANING, *_RANGE)),
+    "follow": (_follow, (*_LOAD, "--checkpoint", "--json", "--every", "--files-per-batch")),
+    "backfill": (_backfill, (*_LOAD, *_CLEANING, *_RANGE, *_RESULT)),
     "upsert": (_upsert, ("--store", "--rows")),
     "list": (_list, ("--store", *_RESULT)),
     "chart": (_chart, ("--store", "--ids", *_RANGE, "--interval", "--transformation", *_RESULT)),

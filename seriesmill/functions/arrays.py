@@ -7,8 +7,11 @@ as arrays spares the shuffle and sort that a window over exploded records would
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body`` with ``name`` standing for ``value``, which is computed once however often it is used.
+
+    A fold over no elements hands its start value to the finishing function, and copies neither.
+    """
+    return f"aggregate(array(), {value}, (start, item) -> start, {name} -> {body})"
 
 
 def first_present(values: str) -> str:

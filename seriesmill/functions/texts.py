@@ -14,6 +14,7 @@ _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMERAL = rf"\A\s*+{_DIGITS}\s*+\z"
 _NUMERAL = rf"\A\s*+{_DIGITS}(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 _INFINITY = r"(?i)\A\s*+[+-]?inf(?:inity)?\s*+\z"
+_PADDING = r"\A\s++|\s++\z"
 _BLANK = r"\A\s*+\z"
 
 
@@ -22,9 +23,16 @@ def is_blank(text: str) -> str:
     return f"({text} IS NULL OR {text} RLIKE r'{_BLANK}')"
 
 
-def parse_day(text: str) -> str:
-    """The day named by a year-month-day text, ignoring any time of day; otherwise null."""
-    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), NULL)"
+def parse_day(text: str, other_format: str | None = None) -> str:
+    """The day named by a year-month-day text, ignoring any time of day; otherwise null.
+
+    Formats are never guessed. ``other_format``, a Spark pattern such as ``MM/dd/yyyy``, admits one more.
+    """
+    other = "NULL"
+    if other_format:
+        pattern = other_format.replace("\\", "\\\\").replace("'", "\\'")
+        other = f"try_to_date(regexp_replace({text}, r'{_PADDING}', ''), '{pattern}')"
+    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), {other})"
 
 
 def parse_number(text: str) -> str:

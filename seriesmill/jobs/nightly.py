@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.jobs.serving import publish_monthly_index
 from seriesmill.jobs.upserts import upsert_indicators
-from seriesmill.operators.loading import outcomes, payloads_to_load, series_values
+from seriesmill.operators.loading import AS_SENT, Cleaning, outcomes, payloads_to_load, series_values
 from seriesmill.operators.payloads import rejects
 from seriesmill.operators.revisions import compare_with_store
 from seriesmill.operators.routing import stored_routes
@@ -28,17 +28,25 @@ WRITTEN = "observations written"
 PUBLISHED = "load published"
 
 
-def load(store: Store, config: DataFrame, payloads: DataFrame, on_step: Callable[[str], None] = log.info) -> None:
+def load(
+    store: Store,
+    config: DataFrame,
+    payloads: DataFrame,
+    cleaning: Cleaning = AS_SENT,
+    on_step: Callable[[str], None] = log.info,
+) -> None:
     """Register the configured series and upsert each one's newest payload, if that is sound.
 
     Flawed payloads go to ``store.rejected_payloads`` and cost only their own series; every series'
     outcome goes to ``store.load_report``. New values appear all at once, so a load that stops at any
     point is put right by running it again. Payloads carry whole histories, so the table is rewritten.
     """
+    # Adopted data may hold values without a series, which a new series must not inherit along with their id.
+    stored = store.observations.scan(store.observations.locations())
     _, parsed = run_together(
         store.spark,
-        lambda: upsert_indicators(store, config),
-        lambda: materialize(payloads_to_load(config, payloads), "parsed-payloads"),
+        lambda: upsert_indicators(store, config, taken=stored),
+        lambda: materialize(payloads_to_load(config, payloads, cleaning), "parsed-payloads"),
     )
     on_step(REGISTERED)
     routes = store.read_routes()
@@ -54,23 +62,33 @@ def load(store: Store, config: DataFrame, payloads: DataFrame, on_step: Callable
     on_step(PUBLISHED)
 
 
-def bootstrap(spark: SparkSession, config_path: str | None, landing_path: str, store_path: str) -> Store:
+def bootstrap(
+    spark: SparkSession, config_path: str | None, landing_path: str, store_path: str, cleaning: Cleaning = AS_SENT
+) -> Store:
     """Create the store's tables where they are absent, then load. Serves first and later runs alike."""
     store = Store(spark, store_path).create()
-    load(store, read_config(spark, config_path), read_payloads(spark, landing_path))
+    load(store, read_config(spark, config_path), read_payloads(spark, landing_path), cleaning)
     return store
 
 
 def refresh_and_serve(
-    spark: SparkSession, config_path: str | None, landing_path: str, store_path: str, start: date, end: date
+    spark: SparkSession,
+    config_path: str | None,
+    landing_path: str,
+    store_path: str,
+    start: date,
+    end: date,
+    cleaning: Cleaning = AS_SENT,
 ) -> DataFrame:
     """Set the store up, load it, and publish ``<store>/monthly_index`` from what it then holds."""
-    store = bootstrap(spark, config_path, landing_path, store_path)
+    store = bootstrap(spark, config_path, landing_path, store_path, cleaning)
     observations, indicators = store.read_observations(), store.read_indicators()
     return publish_monthly_index(observations, indicators, start, end, f"{store.path}/monthly_index")
 
 
-def backfill(store: Store, config: DataFrame, payloads: DataFrame, start: date, end: date) -> DataFrame:
+def backfill(
+    store: Store, config: DataFrame, payloads: DataFrame, start: date, end: date, cleaning: Cleaning = AS_SENT
+) -> DataFrame:
     """Reconcile the days from ``start`` to ``end`` with the newest payloads, and return what changed.
 
     Payloads are cleaned whole first, so a gap inside the range can be filled from outside it. No series
@@ -78,7 +96,7 @@ def backfill(store: Store, config: DataFrame, payloads: DataFrame, start: date,
     """
     in_range = F.col("date").between(start, end)
     before = store.read_observations().where(in_range)
-    incoming = series_values(payloads_to_load(config, payloads), stored_routes(config, store.read_indicators()))
-    store.observations.upsert(incoming.where(in_range))
+    routes = stored_routes(config, store.read_indicators())
+    store.observations.upsert(series_values(payloads_to_load(config, payloads, cleaning), routes).where(in_range))
     changes = compare_with_store(store.read_observations().where(in_range), before)
     return changes.selectExpr(*OBSERVATION_KEY, "old_value", "value AS new_value")

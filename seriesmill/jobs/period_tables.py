@@ -24,7 +24,8 @@ def publish_period_tables(observations: DataFrame, folder: str) -> DataFrame:
     The observations are read once; the coarser tables are rolled up from the written months.
     """
     months = publish_table(resample(observations, "month"), f"{folder}/month")
-    tables = {"month": months} | publish_tables(folder, quarter=resample(months, "quarter"), year=resample(months, "year"))
+    coarser = publish_tables(folder, quarter=resample(months, "quarter"), year=resample(months, "year"))
+    tables = {"month": months} | coarser
     return reduce(DataFrame.union, [rows.select(F.lit(name).alias("period"), "*") for name, rows in tables.items()])
 
 

@@ -18,13 +18,14 @@ class ConstraintError(ValueError):
     """A write was abandoned because it would have broken one of the store's rules."""
 
 
-def upsert_indicators(store: Store, config: DataFrame) -> DataFrame:
+def upsert_indicators(store: Store, config: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Register the configured series, and return all stored ones with the ``action`` taken on each.
 
-    The merged table is checked for nulls and repeated keys before readers get to see it.
+    No new series gets an ``indicator_id`` that occurs in ``taken``. The merged table is checked for nulls
+    and repeated keys before readers get to see it.
     """
     require_columns(config, SERIES_CONFIG.names)
-    draft = store.indicators.draft().write(merge_config(config, store.read_indicators()))
+    draft = store.indicators.draft().write(merge_config(config, store.read_indicators(), taken))
     if violation := indicator_violations(draft.read()).first():
         raise ConstraintError(f"indicator {violation.indicator_id} breaks the rule {violation.rule}")
     draft.publish()

@@ -39,9 +39,8 @@ def autoregression(observations: DataFrame) -> DataFrame:
         )
         .where(f"n_samples >= {MIN_SAMPLES} AND varies")
         .withColumn("intercept", F.expr("mean_y - slope * mean_x"))
-        .selectExpr(
-            "indicator_id", "n_samples", "slope", "intercept", "last_date", "intercept + slope * last_change AS next_change"
-        )
+        .withColumn("next_change", F.expr("intercept + slope * last_change"))
+        .select("indicator_id", "n_samples", "slope", "intercept", "last_date", "next_change")
     )
 
 

@@ -44,6 +44,8 @@ def similar_series(shapes: DataFrame, count: int = 5, recall: float = 0.97) -> D
     n_series = shapes.count()
     if n_series < 2:
         return _best(spark.createDataFrame([], _MATCHES), count)
+    if n_series <= TILE_ROWS:
+        return _best(_search_single_tile(shapes, count), count)
 
     n_cells = min(math.isqrt(n_series), MAX_CELLS)
     sample = sample_shapes(shapes, min(16 * n_cells, MAX_SAMPLE))
@@ -108,6 +110,18 @@ def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _search_single_tile(shapes: DataFrame, count: int) -> DataFrame:
+    """Series that fit in one tile, under 10 MB, need no cells: every task gets them all, and misses nothing."""
+    context = shapes.sparkSession.sparkContext
+    members = context.broadcast(shapes.toArrow().sort_by("indicator_id"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _top_matches(batch, members.value, count).drop_columns("member").to_batches()
+
+    return shapes.repartition(context.defaultParallelism, "indicator_id").mapInArrow(search, _MATCHES)
+
+
 def _probes_needed(shapes: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
     """The number of nearest cells that hold a ``recall`` share of the audited series' true neighbours."""
     audited = shapes.orderBy(F.hash("indicator_id"), "indicator_id").limit(AUDITED_SERIES).toArrow()
@@ -156,7 +170,9 @@ def _visit_cells(shapes: DataFrame, centres: Broadcast, sizes: np.ndarray, probe
     return visiting.select("indicator_id", "shape", F.explode("cells").alias("cell"))
 
 
-def _search(visits: DataFrame, members: DataFrame, n_visits: np.ndarray, n_members: np.ndarray, count: int) -> DataFrame:
+def _search(
+    visits: DataFrame, members: DataFrame, n_visits: np.ndarray, n_members: np.ndarray, count: int
+) -> DataFrame:
     """Match visitors with members cell by cell. The tiles of a large cell cover all of it."""
     spark = visits.sparkSession
     tiling = pa.table(

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.operators.skew import look_up
 from seriesmill.sources.scratch import materialize
 
-# Arrow batches that a task contracts at a time: half a million edges at the default batch size.
+# Arrow batches that a task holds at a time: half a million edges at the default batch size.
 BATCHES_PER_STEP = 50
 
 
@@ -23,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's least node, for the nodes of a two-column edge list."""
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(edges.mapInArrow(_contract_locally, "high long, low long").distinct(), "edges")
+        # Sorting makes a task that is run again give the very same edges.
+        contracted = edges.sortWithinPartitions("low", "high").mapInArrow(_contract_locally, "high long, low long")
+        edges = materialize(contracted.distinct(), "edges")
         if _is_star_forest(edges):
             return edges.union(edges.select("low", "low").distinct()).toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -32,13 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every node's larger neighbours to the least of itself and its neighbours."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    return look_up(edges, least, ["low"], by="high", how="left").selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low")
+    with_least = look_up(edges, least, ["high"], by="low")
+    return with_least.selectExpr("IF(low = least, high, low) AS high", "least AS low")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -3,15 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.operators.ordering import ChunkedWindow
+from seriesmill.operators.skew import has_hot_group
 from seriesmill.operators.staging import ROW_RULES
 from seriesmill.schemas import INDICATORS, OBSERVATION_KEY, SERIES_KEY
 
 _STAGED_RULES = ROW_RULES | {
     "unknown_id": "indicator_id IS NOT NULL AND is_known IS NULL",
-    "repeated_key": "is_repeated",
+    "repeated_key": "indicator_id IS NOT NULL AND day IS NOT NULL AND batch_seq IN (previous_run, next_run)",
     "stored_key": "is_stored",
 }
 
+_STORED_RULES = {
+    "indicators": {
+        "null_column": "is_id AND has_null",
+        "repeated_id": "is_id AND n_rows > 1",
+        "repeated_series": "NOT is_id AND n_rows > 1",
+    },
+    "observations": {
+        "null_column": "indicator_id IS NULL OR date IS NULL OR n_values < n_rows",
+        "repeated_key": "n_rows > 1",
+        "unknown_id": _STAGED_RULES["unknown_id"],
+    },
+}
+
 
 def _broken_rules(rules: dict[str, str]) -> Column:
     """One output row, ``rule``, for every rule whose condition holds."""
@@ -25,18 +40,13 @@ def staged_violations(staged: DataFrame, indicators: DataFrame, observations: Da
     Beyond a row's own faults these are 'repeated_key' (its run has another row for that series and
     day) and 'stored_key' (the store has one).
     """
-    rows = staged.withColumn("day", F.col("date").cast("date"))
-    run_key = ["batch_seq", "indicator_id", "day"]
-    repeated = (
-        rows.groupBy(*run_key)
-        .agg(F.expr("min(fetch_id) < max(fetch_id) OR min(pos) < max(pos) AS is_repeated"))
-        .where("is_repeated")
-    )
-    stored = observations.selectExpr("indicator_id", "date AS day", "true AS is_stored")
+    rows = staged.selectExpr("*", "date(date) AS day")
+    key = ["indicator_id", "day"]
+    window = ChunkedWindow(key, ["batch_seq", "fetch_id", "pos"], split=has_hot_group(rows, key))
+    neighboured = window.last_before(window.arrange(rows, distinct=True), "batch_seq", "previous_run")
     return (
-        rows.distinct()
-        .join(stored, ["indicator_id", "day"], "left")
-        .join(repeated, run_key, "left")
+        window.lead(neighboured, "batch_seq", "next_run")
+        .join(observations.selectExpr("indicator_id", "date AS day", "true AS is_stored"), key, "left")
         .join(indicators.selectExpr("indicator_id", "true AS is_known"), "indicator_id", "left")
         .select(*staged.columns, _broken_rules(_STAGED_RULES))
         .where("rule IS NOT NULL")
@@ -55,33 +65,41 @@ def violation_counts(staged: DataFrame, violations: DataFrame) -> DataFrame:
 def indicator_violations(indicators: DataFrame) -> DataFrame:
     """``indicator_id`` and ``rule`` wherever the catalog has a null, an id twice or a series twice."""
     has_null = " OR ".join(f"{name} IS NULL" for name in INDICATORS.names)
-    nulls = indicators.where(has_null).selectExpr("indicator_id", "'null_column' AS rule")
-
-    def repeated(key: list[str], rule: str) -> DataFrame:
-        groups = indicators.groupBy(*key).agg(F.min("indicator_id").alias("least_id"), F.count("*").alias("n"))
-        return groups.where("n > 1").select("least_id", F.lit(rule))
-
-    return nulls.union(repeated(["indicator_id"], "repeated_id")).union(repeated(SERIES_KEY, "repeated_series"))
+    # Every row makes two claims, to its id and to its series, and one grouping finds those made twice.
+    claims = indicators.selectExpr(
+        "indicator_id",
+        f"{has_null} AS has_null",
+        f"stack(2, true, indicator_id, NULL, NULL, false, NULL, {', '.join(SERIES_KEY)}) AS (is_id, id, symbol, name)",
+    )
+    return (
+        claims.groupBy("is_id", "id", "symbol", "name")
+        .agg(F.expr("min(indicator_id) indicator_id"), F.expr("count(*) n_rows"), F.expr("bool_or(has_null) has_null"))
+        .select("indicator_id", _broken_rules(_STORED_RULES["indicators"]))
+        .where("rule IS NOT NULL")
+    )
 
 
 def observation_violations(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """``indicator_id``, ``date`` and ``rule`` for every stored key that is repeated, orphaned or has a null."""
-    rules = {
-        "null_column": "indicator_id IS NULL OR date IS NULL OR n_values < n_rows",
-        "repeated_key": "n_rows > 1",
-        "unknown_id": _STAGED_RULES["unknown_id"],
-    }
     return (
         observations.groupBy(*OBSERVATION_KEY)
         .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"))
         .join(indicators.selectExpr("indicator_id", "true AS is_known").distinct(), "indicator_id", "left")
-        .select(*OBSERVATION_KEY, _broken_rules(rules))
+        .select(*OBSERVATION_KEY, _broken_rules(_STORED_RULES["observations"]))
         .where("rule IS NOT NULL")
     )
 
 
 def store_violations(indicators: DataFrame, observations: DataFrame) -> DataFrame:
-    """The violations of both stored tables, each with its ``table``. A sound store has none."""
-    in_catalog = indicator_violations(indicators).selectExpr("'indicators' AS table", "*")
-    in_values = observation_violations(observations, indicators).selectExpr("'observations' AS table", "*")
+    """The violations of both stored tables, each with its ``table_name``. A sound store has none."""
+    in_catalog = indicator_violations(indicators).selectExpr("'indicators' AS table_name", "*")
+    in_values = observation_violations(observations, indicators).selectExpr("'observations' AS table_name", "*")
     return in_values.unionByName(in_catalog, allowMissingColumns=True)
+
+
+def store_audit(indicators: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per stored ``table_name`` and ``rule``, zero counts included: ``n_keys``, the keys that break it."""
+    rules = ", ".join(f"('{table}', '{rule}', 0)" for table, rules in _STORED_RULES.items() for rule in rules)
+    found = store_violations(indicators, observations).selectExpr("table_name", "rule", "1 AS n_keys")
+    every_rule = indicators.sparkSession.sql(f"VALUES {rules}")
+    return found.union(every_rule).groupBy("table_name", "rule").agg(F.expr("sum(n_keys) AS n_keys"))

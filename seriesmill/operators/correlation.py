@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.ratios import varies
 from seriesmill.operators.components import connected_components
-from seriesmill.operators.skew import Lanes
+from seriesmill.operators.skew import Lanes, look_up
 from seriesmill.operators.transforms import monthly_changes, with_empty_periods
 from seriesmill.operators.views import PICK
 from seriesmill.session import run_together
@@ -35,10 +35,11 @@ def charted_pairs(picks: DataFrame) -> DataFrame:
 
 def _change_vectors(observations: DataFrame) -> DataFrame:
     """Per series: its ``first`` month with a change, and its ``changes`` for every month from then on."""
+    changes = "sort_array(collect_list((period, change))).change"
     return (
         with_empty_periods(monthly_changes(observations))
         .groupBy("indicator_id")
-        .agg(F.expr("struct(min(period) AS first, sort_array(collect_list((period, change))).change AS changes) AS vector"))
+        .agg(F.expr(f"struct(min(period) AS first, {changes} AS changes) AS vector"))
     )
 
 
@@ -66,8 +67,8 @@ def pair_correlations(picks: DataFrame, observations: DataFrame) -> DataFrame:
 
     start = "greatest(a.first, b.first)"
     length = f"greatest(least(a.first + size(a.changes), b.first + size(b.changes)) - {start}, 0)"
-    overlaps = [f"slice({side}.changes, {start} - {side}.first + 1, {length})" for side in "ab"]
-    months = both.selectExpr("id_a", "id_b", "n_views", "lane", f"inline_outer(arrays_zip({', '.join(overlaps)})) AS (x, y)")
+    overlaps = ", ".join(f"slice({side}.changes, {start} - {side}.first + 1, {length})" for side in "ab")
+    months = both.selectExpr("id_a", "id_b", "n_views", "lane", f"inline_outer(arrays_zip({overlaps})) AS (x, y)")
     shared = months.withColumns({"x": F.expr("IF(y IS NULL, NULL, x)"), "y": F.expr("IF(x IS NULL, NULL, y)")})
 
     measurable = (F.count("x") >= MIN_MONTHS) & varies("x") & varies("y")
@@ -91,12 +92,10 @@ def comovement_groups(
     degrees = links.selectExpr("explode(array(id_a, id_b)) AS indicator_id").groupBy("indicator_id").count()
     members = connected_components(links).toDF("indicator_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return (
-        indicators.join(members.join(sizes, "group_id").join(degrees, "indicator_id"), "indicator_id", "left")
-        .selectExpr(
-            "indicator_id",
-            "coalesce(group_id, indicator_id) AS group_id",
-            "coalesce(group_size, 1) AS group_size",
-            "coalesce(count, 0) AS n_links",
-        )
+    linked = look_up(members, sizes, ["group_id"], by="indicator_id").join(degrees, "indicator_id")
+    return indicators.join(linked, "indicator_id", "left").selectExpr(
+        "indicator_id",
+        "coalesce(group_id, indicator_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(count, 0) AS n_links",
     )

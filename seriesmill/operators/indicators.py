@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from seriesmill.functions.labels import series_label
 from seriesmill.operators.ordering import number_rows
 from seriesmill.operators.routing import configured_series
+from seriesmill.operators.skew import look_up
 from seriesmill.schemas import INDICATORS, ROUTE, SERIES_KEY
 
 
-def merge_config(config: DataFrame, indicators: DataFrame) -> DataFrame:
+def merge_config(config: DataFrame, indicators: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """The indicators table after upserting the config, with each row's ``action`` and ``series_key``.
 
     Known series keep their id and take the entry's source and unit ('updated' or 'unchanged'). Series
-    without an entry stay as they are ('unlisted'). A new one ('inserted') gets the greatest stored id
-    plus its place in the config, which is unique without any counting; should that overflow, a hash
-    of its symbol and name stands in.
+    without an entry stay as they are ('unlisted'). A new one ('inserted') gets the greatest id in
+    ``indicators`` or ``taken`` plus its place in the config, which is unique without any counting;
+    should that overflow, a hash of its symbol and name stands in.
     """
     entries = configured_series(config).selectExpr("config_pos", *SERIES_KEY, *ROUTE, "indicator_unit AS unit")
-    next_id = indicators.selectExpr("try_add(coalesce(max(indicator_id), 0), 1)").scalar()
+    ids = indicators if taken is None else indicators.unionByName(taken, allowMissingColumns=True)
+    next_id = ids.selectExpr("try_add(coalesce(max(indicator_id), 0), 1)").scalar()
     place = F.try_subtract("config_pos", config.selectExpr("min(config_pos)").scalar())
     return (
         indicators.join(entries, SERIES_KEY, "full")
@@ -46,19 +48,16 @@ def resolve_ids(config: DataFrame, indicators: DataFrame) -> DataFrame:
     by_name = indicators.groupBy("indicator_name").agg(
         F.count("*").alias("n_name_matches"), F.min("indicator_id").alias("named_id")
     )
-    return (
-        config.join(indicators.select("indicator_id", *SERIES_KEY), SERIES_KEY, "left")
-        .join(by_name, "indicator_name", "left")
-        .selectExpr(
-            "config_pos",
-            "indicator_id",
-            "coalesce(n_name_matches, 0) AS n_name_matches",
-            """CASE WHEN n_name_matches IS NULL THEN 'unknown'
-                    WHEN n_name_matches > 1 THEN 'ambiguous'
-                    WHEN named_id = indicator_id THEN 'same'
-                    ELSE 'other_series' END AS name_lookup""",
-            "IF(n_name_matches = 1, named_id, NULL) AS id_by_name",
-        )
+    with_id = config.join(indicators.select("indicator_id", *SERIES_KEY), SERIES_KEY, "left")
+    return look_up(with_id, by_name, ["indicator_name"], by="config_pos", how="left").selectExpr(
+        "config_pos",
+        "indicator_id",
+        "coalesce(n_name_matches, 0) AS n_name_matches",
+        """CASE WHEN n_name_matches IS NULL THEN 'unknown'
+                WHEN n_name_matches > 1 THEN 'ambiguous'
+                WHEN named_id = indicator_id THEN 'same'
+                ELSE 'other_series' END AS name_lookup""",
+        "IF(n_name_matches = 1, named_id, NULL) AS id_by_name",
     )
 
 

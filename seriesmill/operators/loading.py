@@ -1,20 +1,41 @@
 """What a load takes from the landed payloads, and how it accounts for every configured series."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.payloads import KEPT_DAYS, KNOWN_SOURCES, daily_values, newest_payloads, parse
+from seriesmill.operators.payloads import KEPT_DAYS, KNOWN_SOURCES, daily_values, in_date_order, newest_payloads, parse
 from seriesmill.operators.routing import for_each_series, stored_routes, with_route
+from seriesmill.operators.skew import look_up
 from seriesmill.schemas import OBSERVATION_KEY, ROUTE, SERIES_KEY
 
 
-def payloads_to_load(config: DataFrame, payloads: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Cleaning:
+    """How a load reads payloads.
+
+    ``date_format`` admits one date format besides year-month-day. With ``fill_by_date`` a gap takes the
+    nearest earlier day's value, instead of the one sent before it.
+    """
+
+    date_format: str | None = None
+    fill_by_date: bool = False
+
+
+AS_SENT = Cleaning()
+
+
+def payloads_to_load(config: DataFrame, payloads: DataFrame, cleaning: Cleaning = AS_SENT) -> DataFrame:
     """The newest payload of every route in the config, parsed, with ``n_days``, the days that it gives.
 
     Older payloads are never tried.
     """
     newest = newest_payloads(payloads).join(with_route(config).select(*ROUTE).distinct(), ROUTE, "left_semi")
-    return parse(newest).selectExpr("*", f"array_size(array_distinct({KEPT_DAYS})) AS n_days")
+    parsed = parse(newest, cleaning.date_format)
+    if cleaning.fill_by_date:
+        parsed = in_date_order(parsed)
+    return parsed.selectExpr("*", f"array_size(array_distinct({KEPT_DAYS})) AS n_days")
 
 
 def series_values(parsed: DataFrame, routes: DataFrame) -> DataFrame:
@@ -25,7 +46,8 @@ def series_values(parsed: DataFrame, routes: DataFrame) -> DataFrame:
 
 def outcomes(series: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per routed series: its payload, its ``status``, the flaw if rejected, and the days that it loads."""
-    return series.join(parsed.select(*ROUTE, "payload_id", "flaw", "n_days"), ROUTE, "left").selectExpr(
+    judged = parsed.select(*ROUTE, "payload_id", "flaw", "n_days")
+    return look_up(series, judged, ROUTE, by="indicator_name", how="left").selectExpr(
         *SERIES_KEY,
         "payload_id",
         f"""CASE WHEN source NOT IN ({KNOWN_SOURCES}) THEN 'unknown_source'

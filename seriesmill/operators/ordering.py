@@ -45,15 +45,19 @@ class ChunkedWindow:
     order: Sequence[str]
     split: bool = True
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
         """Cut the rows into even chunks, the partitions of a distributed sort.
 
         Their bounds come from a random sample, so they are written down before anything relies on them.
+        Rows that tie in ``order`` must be copies, and ``distinct`` keeps one of each.
         """
-        if not self.split:
-            return rows
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "chunks")
+        if self.split:
+            ranges = (rows.distinct() if distinct else rows).repartitionByRange(*self.keys, *self.order)
+            return materialize(ranges.withColumn("_chunk", F.spark_partition_id()), "chunks")
+        if distinct:
+            is_copy = f"row_number() {self._inside()} > rank() {self._inside()}"
+            return rows.selectExpr("*", f"{is_copy} AS _is_copy").where("NOT _is_copy").drop("_is_copy")
+        return rows
 
     def row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, from 1."""

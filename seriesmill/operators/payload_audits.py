@@ -7,6 +7,7 @@ from seriesmill.functions.periods import seconds_between
 from seriesmill.functions.strict_json import STRING_MARK, mark_strings
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.payloads import KEPT_DAYS, SHAPE_FLAW, distinct_payloads, envelope, parse, spread
+from seriesmill.operators.skew import look_up
 from seriesmill.schemas import ROUTE
 from seriesmill.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def last_usable(payloads: DataFrame) -> DataFrame:
     )
     lag = seconds_between(F.col("usable.fetched_at"), F.col("newest.fetched_at"))
     return (
-        judged.join(ends, ROUTE)
+        look_up(judged, ends, ROUTE, by="payload_id")
         .groupBy(*ROUTE, "newest", "usable")
         .agg(F.expr("count_if(usable IS NULL OR stamp > usable) AS n_skipped"))
         .select(
@@ -58,7 +59,7 @@ def last_usable(payloads: DataFrame) -> DataFrame:
 def pruning_savings(payloads: DataFrame, kept: DataFrame) -> DataFrame:
     """Per route: the size of its ``kept`` payload, and the number and size of its other ones.
 
-    ``n_identical`` counts refetches that brought nothing new. Bodies are compared by length and
+    ``n_identical`` counts refetches that brought nothing new. Bodies are compared by their
     SHA-256 digest, so none of them is shuffled.
     """
 
@@ -71,14 +72,13 @@ def pruning_savings(payloads: DataFrame, kept: DataFrame) -> DataFrame:
         )
 
     return (
-        distinct_payloads(digests(payloads, "payload"))
-        .join(digests(kept, "kept"), ROUTE)
+        look_up(distinct_payloads(digests(payloads, "payload")), digests(kept, "kept"), ROUTE, by="payload_id")
         .withColumn("removed", F.expr("payload_id <> kept_id"))
         .groupBy(*ROUTE, "kept_id", "kept_bytes")
         .agg(
             F.expr("count_if(removed) AS n_removed"),
             F.expr("sum(IF(removed, payload_bytes, 0)) AS removed_bytes"),
-            F.expr("count_if(removed AND payload_bytes = kept_bytes AND payload_digest = kept_digest) AS n_identical"),
+            F.expr("count_if(removed AND payload_digest = kept_digest) AS n_identical"),
         )
     )
 
@@ -114,36 +114,24 @@ def fill_directions(payloads: DataFrame) -> DataFrame:
 def field_census(payloads: DataFrame) -> DataFrame:
     """Per source, fetch day and record field: how often it came, how often null or not as text.
 
-    ``is_new`` marks a field's first day. Each payload is counted up within its own row, so only one
-    row per payload and field is shuffled.
+    ``is_new`` marks a field's first day. Fields are counted up where their payload is read, so only one row
+    per payload and field is shuffled. Repeated rows are then divided out again.
     """
     opened = computed_once(spread(payloads), envelope=envelope(mark_strings("body"), STRING_MARK))
-    readable = opened.where(f"({SHAPE_FLAW}) IS NULL")
-    fields = readable.selectExpr(
-        "payload_id",
-        "source",
-        "date(fetched_at) AS fetch_date",
-        "envelope.records AS records",
-        """inline(transform(
-               array_distinct(flatten(transform(envelope.records, record -> map_keys(record)))),
-               field -> named_struct(
-                   'field', field,
-                   'held', transform(filter(envelope.records, record -> map_contains_key(record, field)),
-                                     record -> record[field]))))""",
+    fields = (
+        opened.where(f"({SHAPE_FLAW}) IS NULL")
+        .selectExpr("payload_id", "explode(envelope.records) AS record")
+        .selectExpr("*", "posexplode(record) AS (place, field, text)")
+        .where("array_position(map_keys(record), field) = place + 1")
     )
-    per_payload = fields.select(
-        "payload_id",
-        "source",
-        "fetch_date",
-        F.substr("field", F.lit(len(STRING_MARK) + 1)).alias("field"),
-        F.size("held").alias("n_records"),
-        F.size(F.filter("held", F.isnull)).alias("n_null"),
-        F.size(F.filter("held", lambda text: ~text.startswith(STRING_MARK))).alias("n_not_text"),
-    ).distinct()
-    sums = [F.sum(name).alias(name) for name in ("n_records", "n_null", "n_not_text")]
-    first_day = F.min("fetch_date").over(Window.partitionBy("source", "field"))
+    counts = {"n_records": "true", "n_null": "text IS NULL", "n_not_text": f"NOT startswith(text, '{STRING_MARK}')"}
+    per_payload = fields.groupBy("payload_id", "field").agg(
+        *[F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()]
+    )
+    copies = payloads.groupBy("payload_id", "source", F.expr("date(fetched_at) AS fetch_date")).count()
     return (
-        per_payload.groupBy("source", "fetch_date", "field")
-        .agg(F.count("*").alias("n_payloads"), *sums)
-        .withColumn("is_new", F.col("fetch_date") == first_day)
+        per_payload.join(copies, "payload_id")
+        .groupBy("source", "fetch_date", F.expr(f"substr(field, {len(STRING_MARK) + 1}) AS field"))
+        .agg(F.expr("count(*) AS n_payloads"), *[F.expr(f"sum({name} DIV count) AS {name}") for name in counts])
+        .selectExpr("*", "fetch_date = min(fetch_date) OVER (PARTITION BY source, field) AS is_new")
     )

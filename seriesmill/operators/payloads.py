@@ -106,7 +106,7 @@ def raw_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse(payloads: DataFrame) -> DataFrame:
+def parse(payloads: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add ``flaw``, ``declared_interval``, ``days`` and ``numbers`` to every row. Never raises.
 
     The arrays hold one element per record, in the order sent, with null for a blank date or a
@@ -114,7 +114,7 @@ def parse(payloads: DataFrame) -> DataFrame:
     """
     typed = computed_once(
         _open(payloads, quote_numbers("body", VALUE_FIELDS)),
-        days=f"transform(date_texts, text -> {texts.parse_day('text')})",
+        days=f"transform(date_texts, text -> {texts.parse_day('text', date_format)})",
         numbers=f"transform(value_texts, text -> {texts.parse_number('text')})",
     )
     # A blank date is harmless before the first number, because such records are dropped anyway.
@@ -154,6 +154,13 @@ def since(parsed: DataFrame, start: date) -> DataFrame:
     ).drop("_days", "_numbers")
 
 
+def in_date_order(parsed: DataFrame) -> DataFrame:
+    """Parsed payloads as if sent oldest first, so that no gap is filled from a later day."""
+    records = "transform(days, (day, i) -> named_struct('day', day, 'i', i, 'number', numbers[i]))"
+    ordered = computed_once(parsed, _records=f"sort_array({records})")
+    return ordered.selectExpr("* EXCEPT (days, numbers, _records)", "_records.day days", "_records.number numbers")
+
+
 def daily_values(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per sound payload and day: the columns ``keep``, ``date``, ``pos``, ``value``, ``filled``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.ratios import from_ticks, to_ticks
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.ordering import over
+from seriesmill.operators.skew import look_up
 from seriesmill.operators.transforms import by_date
 from seriesmill.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def flat_runs(observations: DataFrame, min_rows: int = 5) -> DataFrame:
 def _shared(series: DataFrame, identity: list[str]) -> DataFrame:
     """The series that agree with another one in ``identity``, with their group's least id and size."""
     groups = series.groupBy(*identity).agg(F.min("indicator_id").alias("original_id"), F.count("*").alias("n_copies"))
-    return series.join(groups.where("n_copies > 1"), identity)
+    return look_up(series, groups.where("n_copies > 1"), identity, by="indicator_id")
 
 
 def duplicates(observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.periods import instant, seconds_between
 from seriesmill.operators.ordering import latest, number_rows
 from seriesmill.operators.payloads import KNOWN_SOURCES, newest_payloads
-from seriesmill.operators.skew import Lanes
+from seriesmill.operators.skew import Lanes, look_up
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE, SERIES_KEY
 from seriesmill.sources.providers import (
     ALPHA_VANTAGE,
@@ -62,36 +62,32 @@ def for_each_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return lanes.join(dealt, lanes.copy(rows)).drop("lane")
 
 
-def _with_cache_state(routes: DataFrame, payloads: DataFrame, now: datetime, lifetime: int) -> DataFrame:
+def _with_cache_state(entries: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     newest = newest_payloads(payloads.select(*ROUTE, *PAYLOAD_ORDER))
     age = F.floor(seconds_between(F.col("fetched_at"), instant(now))).cast("long")
-    state = (
-        F.when(F.isnull("series_key"), "unroutable")
-        .when(F.isnull("payload_id"), "missing")
-        .when(F.col("age_seconds") < lifetime, "fresh")
-        .otherwise("stale")
-    )
-    return routes.join(newest, ROUTE, "left").withColumn("age_seconds", age).withColumn("state", state)
+    state = f"""CASE WHEN series_key IS NULL THEN 'unroutable' WHEN payload_id IS NULL THEN 'missing'
+                     WHEN age_seconds < {CACHE_SECONDS} THEN 'fresh' ELSE 'stale' END AS state"""
+    return look_up(entries, newest.withColumn("age_seconds", age), ROUTE, "config_pos", "left").selectExpr("*", state)
 
 
-def freshness(config: DataFrame, payloads: DataFrame, now: datetime, lifetime: int = CACHE_SECONDS) -> DataFrame:
+def freshness(config: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     """For every config entry: its newest payload, that payload's age, and the state of the cache.
 
-    ``state`` is 'unroutable', 'missing', 'fresh' (younger than ``lifetime`` seconds) or 'stale'.
+    ``state`` is 'unroutable', 'missing', 'fresh' (younger than a day) or 'stale'.
     Bodies are not read.
     """
-    states = _with_cache_state(with_route(config), payloads, now, lifetime)
+    states = _with_cache_state(with_route(config), payloads, now)
     return states.select("config_pos", "series_key", "payload_id", "age_seconds", "state")
 
 
-def fetch_plan(config: DataFrame, payloads: DataFrame, now: datetime, lifetime: int = CACHE_SECONDS) -> DataFrame:
+def fetch_plan(config: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     """One call for every route whose payload is missing or stale, the most overdue first.
 
     ``call_no`` numbers each source's calls, and ``day_offset`` tells how many days a call has to
     wait for the source's daily budget.
     """
-    routes = with_route(config).select(*ROUTE).distinct()
-    due = _with_cache_state(routes, payloads, now, lifetime).where("state IN ('missing', 'stale')")
+    routes = with_route(config).groupBy(*ROUTE).agg(F.expr("min(config_pos) AS config_pos"))
+    due = _with_cache_state(routes, payloads, now).where("state IN ('missing', 'stale')")
     calls = number_rows(due, ["fetched_at", "series_key"], "call_no", keys=["source"])
     budget = per_source(lambda provider: provider.calls_per_day)
     day_offset = F.coalesce(F.floor((F.col("call_no") - 1) / budget), F.lit(0))

@@ -66,3 +66,15 @@ class Lanes:
         lane = f"int(pmod({self._first_lane} + _salt, {self._width})) AS lane"
         salted = rows.join(self._hot, self._keys, "left").selectExpr("*", f"{salt} AS _salt")
         return salted.selectExpr("* EXCEPT (_n_lanes, _salt)", lane)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to a ``table`` that has one row per key.
+
+    Spark splits a skewed join by itself, but not if either side comes straight from an aggregate or a
+    window. So unless one side is small, the hot keys are salted here, by the column ``by``.
+    """
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return rows.join(table, list(keys), how)
+    lanes = Lanes(rows, keys, TOLERATED_ROWS)
+    return lanes.join(lanes.deal(rows, [by]), lanes.copy(table), how).drop("lane")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import MONTHS_IN, period_end, period_number
 from seriesmill.functions.ratios import indexed, percent_change
+from seriesmill.operators.ordering import over
 
 SERIES = ("indicator_id",)
 
@@ -32,14 +33,10 @@ def period_values(
 
 def with_empty_periods(periods: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add a row of nulls for every ``period`` that is absent between a series' first and last."""
-    following = F.lead("period").over(Window.partitionBy(*keys).orderBy("period"))
-    spans = periods.withColumn("_through", F.coalesce(following - 1, "period"))
-    slots = spans.withColumn("_slot", F.explode(F.sequence("period", "_through")))
-    is_own = F.col("_slot") == F.col("period")
+    spans = periods.selectExpr("*", f"coalesce(lead(period) {over(keys, ['period'])} - 1, period) AS _through")
+    slots = spans.selectExpr("*", "explode(sequence(period, _through)) AS _slot")
     others = [name for name in periods.columns if name not in (*keys, "period")]
-    return slots.select(
-        *keys, F.col("_slot").alias("period"), *[F.when(is_own, F.col(name)).alias(name) for name in others]
-    )
+    return slots.selectExpr(*keys, "_slot AS period", *[f"IF(_slot = period, {name}, NULL) {name}" for name in others])
 
 
 def resample(rows: DataFrame, period: str | Column, keys: Sequence[str] = SERIES, value: str = "value") -> DataFrame:

@@ -69,11 +69,13 @@ FROM dated"""
 MONTH_END_ALIGNMENT = f"""
 WITH {VIEWS},
 calendar AS (
-    SELECT view_id, last_day(unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS date
+    SELECT view_id,
+        last_day(unnest(generate_series(date_trunc('month', min(date)), max(date), INTERVAL 1 MONTH))) AS date
     FROM view_rows GROUP BY view_id),
 grid AS (SELECT * FROM (SELECT DISTINCT {_PICK} FROM view_rows) JOIN calendar USING (view_id))
 SELECT g.*, r.value, r.date AS observed_on
-FROM grid g ASOF LEFT JOIN view_rows r ON r.view_id = g.view_id AND r.indicator_id = g.indicator_id AND r.date <= g.date"""
+FROM grid g
+ASOF LEFT JOIN view_rows r ON r.view_id = g.view_id AND r.indicator_id = g.indicator_id AND r.date <= g.date"""
 
 THINNED_ROWS = f"""
 WITH {VIEWS},

@@ -61,7 +61,9 @@ def nightly_load_restart(spark: SparkSession, data_dir: str, stop_after: str = n
     return totals.select(*SERIES_KEY, "n_rows", "last_date", "value_sum")
 
 
-def refresh_and_serve(spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = AS_OF_DAY) -> DataFrame:
+def refresh_and_serve(
+    spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = AS_OF_DAY
+) -> DataFrame:
     """Set up, load and serve in one go: every series by month, indexed to 100."""
     data = DataFolder(spark, data_dir)
     config_path, landing_path = data.location("series_config"), data.location("payloads")

@@ -75,7 +75,8 @@ as_sent AS (
         OVER (PARTITION BY payload_id ORDER BY pos) AS source_day
     FROM sound_records),
 day_numbers AS (
-    SELECT payload_id, day, arg_max(number, pos) AS dated_value FROM sound_records WHERE number IS NOT NULL GROUP BY ALL)
+    SELECT payload_id, day, arg_max(number, pos) AS dated_value
+    FROM sound_records WHERE number IS NOT NULL GROUP BY ALL)
 SELECT g.payload_id, pos, g.day AS date, carried AS sent_value, dated_value,
     coalesce(source_day > g.day, false) AS looks_ahead
 FROM (FROM as_sent WHERE number IS NULL AND day IS NOT NULL) g

@@ -5,10 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.operators import quality
+from seriesmill.operators.constraints import store_audit
 from seriesmill.plans.defaults import AS_OF_DAY
 from seriesmill.sources.data_folder import DataFolder
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored keys break each not-null, unique and foreign key rule, which Parquet does not enforce."""
+    data = DataFolder(spark, data_dir)
+    return store_audit(data.indicators(), data.observations())
+
+
 def series_coverage(spark: SparkSession, data_dir: str, today: date = AS_OF_DAY) -> DataFrame:
     """A profile of every series: size, span, value range, usual spacing and idle time."""
     data = DataFolder(spark, data_dir)

@@ -10,6 +10,20 @@ rhythms AS (
     SELECT indicator_id, list(step ORDER BY step)[(count(*) + 1) // 2] AS usual_step
     FROM steps WHERE step IS NOT NULL GROUP BY indicator_id)"""
 
+BROKEN_RULE_COUNTS = """
+SELECT 'indicators' AS table_name, 'null_column' AS rule, count(DISTINCT [indicator_id]) AS n_keys FROM indicators
+    WHERE indicator_id IS NULL OR indicator_symbol || indicator_name || indicator_source || indicator_unit IS NULL
+UNION ALL SELECT 'indicators', 'repeated_id', count(*)
+    FROM (SELECT 1 FROM indicators GROUP BY indicator_id HAVING count(*) > 1)
+UNION ALL SELECT 'indicators', 'repeated_series', count(*)
+    FROM (SELECT 1 FROM indicators GROUP BY indicator_symbol, indicator_name HAVING count(*) > 1)
+UNION ALL SELECT 'observations', 'null_column', count(DISTINCT (indicator_id, date)) FROM observations
+    WHERE indicator_id IS NULL OR date IS NULL OR value IS NULL
+UNION ALL SELECT 'observations', 'repeated_key', count(*)
+    FROM (SELECT 1 FROM observations GROUP BY indicator_id, date HAVING count(*) > 1)
+UNION ALL SELECT 'observations', 'unknown_id', count(DISTINCT (indicator_id, date))
+    FROM observations ANTI JOIN indicators USING (indicator_id) WHERE indicator_id IS NOT NULL"""
+
 SERIES_COVERAGE = f"""
 WITH {_STEPS}
 SELECT indicator_id, count(date) AS n_rows, min(date) AS first_date, max(date) AS last_date, min(value) AS low,
@@ -39,7 +53,8 @@ FROM histories WINDOW copies AS (PARTITION BY history) QUALIFY n_copies > 1"""
 
 VALUE_SPIKES = """
 WITH windows AS (
-    SELECT *, list(value) OVER (PARTITION BY indicator_id ORDER BY date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS around
+    SELECT *,
+        list(value) OVER (PARTITION BY indicator_id ORDER BY date ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS around
     FROM observations),
 medians AS (SELECT *, list_sort(around)[6] AS local_median FROM windows WHERE len(around) = 11)
 SELECT indicator_id, date, value, local_median, list_sort([abs(x - local_median) FOR x IN around])[6] AS spread

@@ -12,7 +12,8 @@ SELECT *, first_value(date) OVER series AS base_date, {_BASE_100} FROM observati
 PERCENT_CHANGES = f"SELECT *, lag(date) OVER series AS previous_date, {_CHANGE} FROM observations {_BY_DATE}"
 
 PERIOD_END_VALUES = " UNION ALL ".join(
-    f"SELECT '{period}' AS period, * FROM {resampled('observations', period)}" for period in ("month", "quarter", "year")
+    f"SELECT '{period}' AS period, * FROM {resampled('observations', period)}"
+    for period in ("month", "quarter", "year")
 )
 
 YEARLY_BASE_100_INDEX = f"""
@@ -62,9 +63,8 @@ links AS (
     SELECT indicator_unit, month AS date, count(*) AS n, geomean(value::DOUBLE / previous_value::DOUBLE) AS step
     FROM month_pairs JOIN indicators USING (indicator_id) WHERE value > 0 AND previous_value > 0 GROUP BY ALL),
 grid AS (
-    SELECT indicator_unit,
-        last_day(unnest(generate_series(date_trunc('month', min(date)) - INTERVAL 1 MONTH, max(date), INTERVAL 1 MONTH)))
-            AS date
+    SELECT indicator_unit, last_day(unnest(generate_series(
+        date_trunc('month', min(date)) - INTERVAL 1 MONTH, max(date), INTERVAL 1 MONTH))) AS date
     FROM links GROUP BY indicator_unit)
 SELECT indicator_unit, date, coalesce(n, 0) AS n_series,
     100 * product(coalesce(step, 1)) OVER (PARTITION BY indicator_unit ORDER BY date) AS index_value

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from seriesmill import schemas
 from seriesmill.sources.files import read_parquet, stream_parquet
-from seriesmill.sources.landing import read_payloads
+from seriesmill.sources.landing import read_payloads, stream_payloads
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.store import Store
 
@@ -45,7 +45,7 @@ class DataFolder:
         return self._read("view_picks", schemas.VIEW_PICKS)
 
     def payload_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.location("payloads"), schemas.PAYLOADS)
+        return stream_payloads(self.spark, self.location("payloads"))
 
     def staged_stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.location("staged_observations"), schemas.STAGED_OBSERVATIONS)

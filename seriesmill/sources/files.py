@@ -40,9 +40,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._to_path(self.path))
 
-    def is_directory(self) -> bool:
-        return self._fs.isDirectory(self._to_path(self.path))
-
     def create(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.schemas import PAYLOADS, require_columns
-from seriesmill.sources.files import Folder, read_parquet
+from seriesmill.sources.files import Folder, read_parquet, stream_parquet
+
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -32,9 +34,9 @@ def land(payloads: DataFrame, path: str) -> None:
     """
     require_columns(payloads, PAYLOADS.names)
     landed = open_landing(payloads.sparkSession, path)
-    new = payloads.select(*PAYLOADS.names).repartition("payload_id").dropDuplicates(["payload_id"])
+    new = payloads.select(*PAYLOADS.names).dropDuplicates(["payload_id"])
     # The exact source stays in the rows; the subfolder only needs a name that is safe everywhere.
-    subfolder = F.lower(F.regexp_replace(F.left("source", F.lit(64)), "[^A-Za-z_]", "_"))
+    subfolder = F.expr(r"IF(source RLIKE r'\A[A-Z_]{1,64}\z', source, 'other-' || md5(source))")
     (
         new.join(landed, "payload_id", "left_anti")
         .withColumn("provider", subfolder)
@@ -44,19 +46,33 @@ def land(payloads: DataFrame, path: str) -> None:
     )
 
 
+def stream_payloads(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The payloads of a landing folder as a stream."""
+    return stream_parquet(spark, path, PAYLOADS, files_per_batch)
+
+
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Payloads from loose files laid out as ``<path>/<source>/<series_key>.json``.
+    """Payloads from loose files laid out as ``<path>/<source>/<series_key>[@<suffix>].json``.
 
     The source is its folder's name in upper case, and the fetch time is the file's modification
     time. The id is a hash of all four, so a file that was fetched again is a new payload.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    place = r"([^/]+)/([^/]+)\.json\z"
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
-    payloads = files.load(path).select(
-        F.upper(F.regexp_extract("path", place, 1)).alias("source"),
-        F.regexp_extract("path", place, 2).alias("series_key"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
+    return _as_payloads(spark.read.load(path, "binaryFile", **_JSON_FILES))
+
+
+def stream_json_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_json_files`` as a stream. It reads each path once, so every fetch needs its own suffix."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _as_payloads(spark.readStream.load(path, "binaryFile", schema, **_JSON_FILES, **limit))
+
+
+def _as_payloads(files: DataFrame) -> DataFrame:
+    place = r"r'([^/]+)/([^/@]+)(?:@[^/]*)?\.json\z'"
+    payloads = files.selectExpr(
+        f"upper(regexp_extract(path, {place}, 1)) AS source",
+        f"regexp_extract(path, {place}, 2) AS series_key",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL '0.000001' SECOND AS fetched_at",
+        "string(content) AS body",
     )
-    return payloads.select(F.xxhash64(*payloads.columns).alias("payload_id"), "*")
+    return payloads.selectExpr("xxhash64(*) AS payload_id", "*")

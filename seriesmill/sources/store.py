@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill import schemas
 from seriesmill.operators.ordering import latest
 from seriesmill.schemas import FETCH_ORDER, INT, LONG, OBSERVATION_KEY, TEXT, TIME, columns
-from seriesmill.sources.table import KeyedTable, Table
+from seriesmill.sources.table import KeyedTable, LogTable, Table
 
 REJECTED_PAYLOADS = columns(
     payload_id=LONG, source=TEXT, series_key=TEXT, fetched_at=TIME, body=TEXT, reason=TEXT
@@ -43,13 +43,7 @@ class Store:
             order=FETCH_ORDER,
             cluster_by=["indicator_id"],
         )
-        self.open_fetches = KeyedTable(
-            spark,
-            f"{self.path}/open_fetches",
-            schemas.STORED_OBSERVATIONS,
-            key=[*OBSERVATION_KEY, "fetch_id"],
-            order=FETCH_ORDER,
-        )
+        self.open_fetches = LogTable(spark, f"{self.path}/open_fetches", schemas.STORED_OBSERVATIONS)
         self.rejected_payloads = rejected_payloads_table(spark, f"{self.path}/rejected_payloads")
         self.refused_fetches = KeyedTable(
             spark, f"{self.path}/refused_fetches", REFUSED_FETCHES, key=["fetch_id"]

@@ -30,6 +30,9 @@ from seriesmill.sources.files import Folder
 FULL = "full"
 PART = "part"
 
+# Every part makes reads a little slower, so a table is rewritten once it has this many.
+MAX_PARTS = 32
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version while this one was being written."""
@@ -145,6 +148,16 @@ class Table:
         return locations
 
 
+class LogTable(Table):
+    """A table that only grows, for rows whose copies mean nothing."""
+
+    def stage_append(self, rows: DataFrame) -> Draft:
+        """Write the rows as they are, without a shuffle."""
+        if len(self.locations()) > MAX_PARTS:
+            return self.draft().write(self.read().union(self.conform(rows)).distinct())
+        return self.draft(PART).write(rows)
+
+
 class KeyedTable(Table):
     """A table with one row per ``key`` that takes upserts and never deletes.
 
@@ -152,9 +165,6 @@ class KeyedTable(Table):
     later. Writing the same rows twice therefore changes nothing. Incoming rows must be unique by key.
     """
 
-    # Reads merge every part, so the table is rewritten once it has this many.
-    MAX_PARTS = 32
-
     def __init__(
         self,
         spark: SparkSession,
@@ -192,7 +202,7 @@ class KeyedTable(Table):
 
     def stage_upsert(self, rows: DataFrame) -> Draft:
         """For a few rows: write only them, and leave the merging to readers."""
-        if len(self.locations()) > self.MAX_PARTS:
+        if len(self.locations()) > MAX_PARTS:
             return self.stage_merge(rows)
         return self.draft(PART).write(rows)
 

@@ -13,21 +13,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from seriesmill.schemas import LONG, TEXT, columns
 from seriesmill.sources.providers import ALPHA_VANTAGE, DEFAULT_INTERVAL, FRED, FULL_HISTORY_START, METALS_SYMBOL
 
 # Takes one call's columns and returns the response text, or raises ``OSError``.
 Client = Callable[[Mapping[str, Any]], str]
 
-_RESPONSES = pa.schema(
-    [
-        ("payload_id", pa.int64()),
-        ("source", pa.string()),
-        ("series_key", pa.string()),
-        ("body", pa.string()),
-        ("error", pa.string()),
-    ]
-)
+_RESPONSES = columns(payload_id=LONG, source=TEXT, series_key=TEXT, body=TEXT, error=TEXT)
 
 
 def request_url(start: str = FULL_HISTORY_START, interval: str = DEFAULT_INTERVAL) -> Column:
@@ -69,10 +63,10 @@ def download(calls: DataFrame, client: Client, pause_seconds: float = 0.5, conne
         for call in (call for batch in batches for call in batch.to_pylist()):
             time.sleep(max(next_turn[call["source"]] - time.monotonic(), 0))
             next_turn[call["source"]] = time.monotonic() + pause_seconds * connections
-            yield pa.RecordBatch.from_pylist([call | _answer(client, call)], _RESPONSES)
+            yield pa.RecordBatch.from_pylist([call | _answer(client, call)], to_arrow_schema(_RESPONSES))
 
     in_turn = calls.repartition(connections, "payload_id").sortWithinPartitions("payload_id")
-    return in_turn.mapInArrow(call_in_turn, "payload_id long, source string, series_key string, body string, error string")
+    return in_turn.mapInArrow(call_in_turn, _RESPONSES)
 
 
 def _answer(client: Client, call: Mapping[str, Any]) -> dict[str, str | None]:

@@ -16,7 +16,9 @@ from seriesmill.streaming.runner import start
 _DAY = StructType([STORED_OBSERVATIONS[name] for name in ("date", *FETCH_ORDER, "value")])
 
 
-def follow_month_ends(staged: DataFrame, table: MonthTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def follow_month_ends(
+    staged: DataFrame, table: MonthTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep every series' month-end values. No month ever closes to revisions; empty months get no row."""
     table.create()
     return start(storable_rows(staged), lambda batch: table.upsert(month_ends(batch)), checkpoint, every)
@@ -37,7 +39,7 @@ class LatestChangeBoard:
 
     def read(self) -> DataFrame:
         board = self._table.read().selectExpr(
-            "indicator_id", "last.date", "last.value", "previous.date AS previous_date", "previous.value AS previous_value"
+            "indicator_id", "last.date", "last.value", "previous.date previous_date", "previous.value previous_value"
         )
         return board.withColumn("pct_change_value", percent_change(F.col("value"), F.col("previous_value")))
 

@@ -7,14 +7,16 @@ all the state there is: no watermark is needed, nothing is too late, and a repla
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesmill.jobs.upserts import upsert_indicators
 from seriesmill.operators.ordering import latest
 from seriesmill.operators.payloads import daily_values, parse, rejects
 from seriesmill.operators.routing import for_each_series
+from seriesmill.operators.skew import fits_broadcast
 from seriesmill.operators.staging import refused_fetches, storable_rows
-from seriesmill.schemas import FETCH_ORDER, ROUTE, STORED_OBSERVATIONS
+from seriesmill.schemas import FETCH_ORDER, ROUTE
 from seriesmill.session import run_together
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
@@ -37,7 +39,12 @@ def ingest_payloads(
     def apply(batch: DataFrame) -> None:
         routes, parsed = run_together(store.spark, register, lambda: materialize(parse(batch), "parsed-payloads"))
         values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
-        incoming = for_each_series(latest(values, ["series_key", "date", "source"], FETCH_ORDER), routes)
+        newest = latest(values, ["series_key", "date", "source"], FETCH_ORDER)
+        if fits_broadcast(routes):
+            # A route's days are spread over all tasks by now, so this is even however many series share it.
+            incoming = newest.join(F.broadcast(routes), ROUTE)
+        else:
+            incoming = for_each_series(newest, routes)
         drafts = run_together(
             store.spark,
             lambda: store.observations.stage_upsert(incoming),
@@ -57,11 +64,10 @@ def upsert_rows(staged: DataFrame, store: Store, checkpoint: str, every: str | N
     """
 
     def apply(batch: DataFrame) -> None:
-        rows = storable_rows(batch).select(*STORED_OBSERVATIONS.names)
         drafts = run_together(
             store.spark,
             lambda: store.refused_fetches.stage_upsert(refused_fetches(batch, store.read_indicators())),
-            lambda: store.open_fetches.stage_upsert(latest(rows, store.open_fetches.key, FETCH_ORDER)),
+            lambda: store.open_fetches.stage_append(storable_rows(batch)),
         )
         # Refusals come first, so that no reader sees rows that their own batch has voided.
         for draft in drafts:

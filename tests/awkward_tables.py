@@ -117,7 +117,8 @@ def _staged(rng):
             if rng.random() < 0.1:
                 run, time, key = rng.randrange(4), _time(rng), rng.choice([key, 1])
             dated = datetime.fromisoformat(f"{_day(rng)} {rng.choice(['00:00', '23:59:59.999999'])}")
-            row = [fetch_id, pos, run, time, key, dated, rng.choice([0.0, 1.0, 1.0, 2.00005, -2.00015, 99999999999.9999])]
+            value = rng.choice([0.0, 1.0, 1.0, 2.00005, -2.00015, 99999999999.9999])
+            row = [fetch_id, pos, run, time, key, dated, value]
             if rng.random() < 0.04:
                 column, fault = rng.choice(
                     [(4, None), (4, UNSTORED_ID), (5, None), (6, None), (6, math.nan), (6, -math.inf), (6, 1e11 - 3e-5)]

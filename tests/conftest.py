@@ -47,7 +47,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(views, "PICKS_PER_LANE", 2)
     monkeypatch.setattr(routing, "SERIES_PER_LANE", 1)
     monkeypatch.setattr(correlation, "ROWS_PER_LANE", 2)
-    monkeypatch.setattr(skew, "TOLERATED_ROWS", 0)
+    monkeypatch.setattr(skew, "TOLERATED_ROWS", 1)
     monkeypatch.setattr(skew, "TOLERATED_SHARES", 0)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

@@ -49,8 +49,10 @@ def test_from_json_files_to_charts(spark, run, landing, tmp_path):
     assert by_series(read_table(spark, f"{tmp_path}/store/chart_rows"), value="y") == {2: {D1: None, D2: 25, D3: 20}}
 
 
-def test_following_a_landing_folder(spark, run, landing, tmp_path):
-    run("follow", "--landing", landing, "--store", tmp_path / "store", "--checkpoint", tmp_path / "progress")
+@pytest.mark.parametrize("loose_files", [False, True])
+def test_following_a_landing_folder(spark, run, landing, tmp_path, loose_files):
+    source = ("--json", "--landing", tmp_path / "raw") if loose_files else ("--landing", landing)
+    run("follow", *source, "--files-per-batch", 1, "--store", tmp_path / "store", "--checkpoint", tmp_path / "progress")
     assert by_series(Store(spark, f"{tmp_path}/store").read_observations()) == {2: {D1: 4, D2: 5}}
 
 

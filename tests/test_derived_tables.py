@@ -78,7 +78,8 @@ def test_each_period_table_can_be_read_alone(spark, data, tmp_path):
 def test_rejected_payloads_are_kept_once_with_their_bodies(spark, data, tmp_path):
     for _ in range(2):
         verdicts = quarantine.validate_payloads(data.payloads(), str(tmp_path))
-    expected = data.payloads().distinct().join(verdicts.where("NOT accepted").select("payload_id", "reason"), "payload_id")
+    reasons = verdicts.where("NOT accepted").select("payload_id", "reason")
+    expected = data.payloads().distinct().join(reasons, "payload_id")
     assert rows_of(rejected_payloads_table(spark, str(tmp_path)).read()) == rows_of(expected)
 
 

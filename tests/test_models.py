@@ -58,7 +58,7 @@ def shapes(levels):
     return pd.DataFrame({key: (change - change.mean()) / change.std() for key, change in changes.items()}).T
 
 
-@pytest.mark.parametrize("tile_rows", [similarity.TILE_ROWS, 16])
+@pytest.mark.parametrize("tile_rows", [similarity.TILE_ROWS, 500, 16])
 def test_similar_series_are_nearly_always_the_true_nearest(spark, data_dir, shapes, tile_rows, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", tile_rows)
     found = models.similar_series(spark, data_dir).toPandas().sort_values(["indicator_id", "place"])
@@ -127,7 +127,8 @@ def test_the_trend_solves_the_dense_smoothing_problem(spark, request, folder):
 def test_forecasts_beat_assuming_no_change_on_held_out_months(spark, request, folder, tmp_path):
     stored = DataFolder(spark, request.getfixturevalue(folder)).observations()
     found = backtest(stored, *HELD_OUT, str(tmp_path)).toPandas().astype({"actual": float, "previous_value": float})
-    errors = [np.log(found[guess] / found.actual).abs().clip(upper=0.1).mean() for guess in ("forecast", "previous_value")]
+    guesses = (found.forecast, found.previous_value)
+    errors = [np.log(guess / found.actual).abs().clip(upper=0.1).mean() for guess in guesses]
     assert np.isfinite(found.forecast).all() and (found.forecast > 0).all()
     assert errors[0] <= 0.97 * errors[1]
     np.testing.assert_allclose(read_table(spark, str(tmp_path)).first(), [len(found), *errors])
@@ -135,8 +136,8 @@ def test_forecasts_beat_assuming_no_change_on_held_out_months(spark, request, fo
 
 def test_every_positive_month_is_forecast_from_earlier_months_only(spark, data_dir, levels, tmp_path):
     changed = {key: values * np.where(np.arange(len(values)) >= 90, 3, 1) for key, values in levels.items()}
-    folders = (data_dir, write_levels(tmp_path, changed))
-    before, after = [rows_of(models.forecast_monthly_values(spark, f), "date", "indicator_id", "forecast") for f in folders]
+    runs = [models.forecast_monthly_values(spark, folder) for folder in (data_dir, write_levels(tmp_path, changed))]
+    before, after = [rows_of(run, "date", "indicator_id", "forecast") for run in runs]
     assert len(before) == sum(((values[84:] > 0) & (values[83:-1] > 0)).sum() for values in levels.values())
     known = [row for row in before if row[0] < MONTHS[91]]
     assert known[-1][0] > MONTHS[90] and after[: len(known)] == known

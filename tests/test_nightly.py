@@ -1,8 +1,12 @@
+from decimal import Decimal
+
 import pytest
 
 from seriesmill.jobs import nightly
 from seriesmill.operators.constraints import store_violations
-from seriesmill.schemas import PAYLOADS, SERIES_CONFIG
+from seriesmill.operators.loading import Cleaning
+from seriesmill.schemas import OBSERVATIONS, PAYLOADS, SERIES_CONFIG
+from seriesmill.sources.store import Store
 from seriesmill.sources.table import read_table
 from tests.helpers import at, body, by_series, day, frame, rows_of, write_parquet
 
@@ -98,3 +102,18 @@ def test_a_backfill_touches_only_its_range_and_adds_no_series(spark, store):
     assert content(store) == AFTER_FIRST | {"Rate": {D1: 1, D2: 2, D3: 2.5}}
     assert store.read_indicators().count() == 2
     assert nightly.backfill(*inputs).isEmpty()
+
+
+def test_other_date_formats_and_filling_by_date_have_to_be_asked_for(store):
+    newest_first = [(1, "FRED", "RATE", at(0), body([(" 03/31/2024", "3"), ("02/29/2024", "."), (D1, "1")]))]
+    run(store, newest_first)
+    assert content(store) == {}
+    run(store, newest_first, cleaning=Cleaning(date_format="MM'/'dd/yyyy", fill_by_date=True))
+    assert content(store) == {"Rate": {D1: 1, D2: 1, D3: 3}}
+
+
+def test_a_new_series_does_not_inherit_values_that_had_no_series(spark, tmp_path):
+    orphans = write_parquet(tmp_path / "orphans.parquet", [(1, day(D3), Decimal(9))], OBSERVATIONS)
+    store = Store(spark, f"{tmp_path}/store").create(observations=orphans)
+    run(store, FIRST_NIGHT)
+    assert content(store) == AFTER_FIRST

@@ -92,7 +92,8 @@ def test_the_value_field_is_chosen_once_per_payload(spark, first, second, expect
 
 
 def test_values_that_are_not_strings_keep_their_spelling(spark):
-    spellings = ["1.50", "-0", "1E+2", "12345678901234567890.123456789", "true", '{"a": 1.0, "b": "]}"}', "[ 1.50,\n[] ]"]
+    spellings = ["1.50", "-0", "1E+2", "12345678901234567890.123456789", "true"]
+    spellings += ['{"a": 1.0, "b": "]}"}', "[ 1.50,\n[] ]"]
     records = ", ".join(f'{{"date": " x ", "value" : {spelling}}}' for spelling in spellings)
     found = raw_records(payloads(spark, [f'{{"data": [{records}]}}']))
     assert rows_of(found, "pos", "date_text", "value_text") == [(k, " x ", text) for k, text in enumerate(spellings)]
@@ -118,8 +119,9 @@ def test_the_census_tells_text_from_other_values(spark):
 
 def test_garbled_bodies_are_read_as_plain_python_reads_them(spark):
     rng = random.Random(2)
-    sound = '{"n":[1,{"value":2}],"data":[{"date":"2024-1-2","price":-1.5e1,"x":"\\""},{"date":"2024-1-1","price":null}]}'
-    pieces = [*'{}[]",:\\ \t\n\x00\'/.-e0', "", "", "null", "NaN", "true", '"value":', '"value":3,', "{},", "﻿"]
+    sound = '{"n":[1,{"value":2}],'
+    sound += '"data":[{"date":"2024-1-2","price":-1.5e1,"x":"\\""},{"date":"2024-1-1","price":null}]}'
+    pieces = [*'{}[]",:\\ \t\n\x00\'/.-e0', "", "", "null", "NaN", "true", '"value":', '"value":3,', "{},", "\ufeff"]
     texts = []
     for _ in range(6_000):
         text = sound

@@ -70,7 +70,9 @@ def test_chunked_windows_split_a_hot_group_and_equal_plain_ones(spark):
 
 def test_a_gap_is_filled_across_many_chunks(spark):
     size = 5 << CHUNK_BITS
-    records = spark.range(size).selectExpr("'S' series_key", "id pos", "'2024-01-01' date", "IF(id = 3, '7', '.') value")
+    records = spark.range(size).selectExpr(
+        "'S' AS series_key", "id AS pos", "'2024-01-01' AS date", "IF(id = 3, '7', '.') AS value"
+    )
     assert rows_of(Delivery(records).filled().groupBy("value", "from_pos").count()) == [(7, 3, size - 3)]
 
 
@@ -100,7 +102,8 @@ def test_base_100_and_percentage_change_share_one_shuffle(spark, sample_dir, pla
 
 def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "partial_max_by" in plan_of(series.resample_year_base_100(spark, sample_dir))
-    assert "Partial" in plan_of(latest(DataFolder(spark, sample_dir).staged_observations(), OBSERVATION_KEY, FETCH_ORDER))
+    staged = DataFolder(spark, sample_dir).staged_observations()
+    assert "Partial" in plan_of(latest(staged, OBSERVATION_KEY, FETCH_ORDER))
 
 
 def test_freshness_reads_no_bodies(spark, sample_dir, plan_of):

@@ -1,10 +1,8 @@
 """The config, the landing folder and the web sources. No test opens a connection."""
 
-import io
 import os
 import time
 import urllib.error
-import urllib.request
 from datetime import datetime
 from urllib.parse import parse_qs, urlsplit
 
@@ -102,10 +100,12 @@ def test_calls_to_a_source_are_spaced_out(spark):
     assert min(later - earlier for earlier, later in zip(times, times[1:])) >= 0.19
 
 
-def test_the_api_key_is_added_only_to_the_request(monkeypatch):
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
-    # The key is made up for the test.
+def test_tasks_add_the_api_key_to_the_request_and_keep_it_out_of_errors(spark, tmp_path):
+    # The key is made up for the test, and a file of the requested name stands in for the source.
     client = HttpClient({"FRED": "made up"})
-    call = {"source": "FRED", "url": "https://example.invalid/?a=1", "key_parameter": "api_key"}
-    assert client(call) == "https://example.invalid/?a=1&api_key=made+up"
+    (tmp_path / "0&api_key=made+up").write_text("answer")
+    calls = spark.range(2).selectExpr(
+        "id payload_id", "'FRED' source", "'S' series_key", "'api_key' key_parameter", f"'file://{tmp_path}/' || id url"
+    )
+    assert rows_of(download(calls, client, pause_seconds=0), "body", "error") == [(None, "URLError"), ("answer", None)]
     assert "made up" not in repr(client)

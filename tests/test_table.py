@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from seriesmill.schemas import LONG, TEXT, columns
 from seriesmill.sources.scratch import scratch_path
-from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, Table, publish_tables, read_table
+from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, LogTable, Table, publish_tables, read_table
 from tests.helpers import frame, rows_of, setting, write_parquet
 
 SCHEMA = columns(key=LONG, age=LONG, text=TEXT)
@@ -72,10 +72,13 @@ def test_the_greater_row_wins_and_then_the_later_one(keyed, rows):
 
 
 def test_parts_are_folded_before_there_are_too_many(keyed, rows, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 2)
+    monkeypatch.setattr("seriesmill.sources.table.MAX_PARTS", 2)
+    log = LogTable(keyed.spark, f"{keyed.path}-log", SCHEMA)
     for age in range(5):
         keyed.upsert(rows((age % 2, age, "x")))
-        assert len(keyed.locations()) <= 3
+        log.stage_append(rows((age % 2, age, "x"))).publish()
+        assert len(keyed.locations()) <= 3 and len(log.locations()) <= 3
+    assert rows_of(log.read(), "age") == [(age,) for age in range(5)]
     assert rows_of(keyed.read(), "key", "age") == [(0, 4), (1, 3)]
 
 

@@ -26,7 +26,8 @@ NUMBERS = {
     "0" * 60 + "7": "7",
     "99999999999.99994": "99999999999.9999",
 }
-MISSING = [None, "", ".", "1,000", "1_000", "N/A", "null", "True", "0x1A", "1.5%", "nan", "1d", "1f", "1e400", "１", "\xa01"]
+MISSING = [None, "", ".", "1,000", "1_000", "N/A", "null", "True", "0x1A", "1.5%"]
+MISSING += ["nan", "1d", "1f", "1e400", "１", "\xa01"]
 UNSTORABLE = ["inf", "-Infinity", "+INF ", "1e12", "1e308", "-100000000000", "99999999999.99995"]
 
 DAYS = {
@@ -38,7 +39,8 @@ DAYS = {
     "1582-10-10": date(1582, 10, 10),
     "9999-12-31": date(9999, 12, 31),
 }
-INVALID = ["2023-02-29", "2024-13-01", "0000-01-01", "2024", "2024-01", "20240105", "01/05/2024", "2024-01-05t1", "+2024-1-5"]
+INVALID = ["2023-02-29", "2024-13-01", "0000-01-01", "2024", "2024-01"]
+INVALID += ["20240105", "01/05/2024", "2024-01-05t1", "+2024-1-5"]
 
 
 def coerced(spark, texts):

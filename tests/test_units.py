@@ -35,5 +35,6 @@ def test_spellings_and_scales_lead_to_common_units(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_every_value_converts_back_exactly(spark, request, folder):
     data = DataFolder(spark, request.getfixturevalue(folder))
-    back = harmonize_units(spark, data.path).selectExpr("indicator_id", "date", "(common_value / factor)::decimal(15,4)")
+    harmonized = harmonize_units(spark, data.path)
+    back = harmonized.selectExpr("indicator_id", "date", "(common_value / factor)::decimal(15,4)")
     assert rows_of(back) == rows_of(data.observations().join(data.indicators(), "indicator_id", "left_semi"))

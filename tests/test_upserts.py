@@ -12,7 +12,8 @@ D1, D2 = "2024-01-01", "2024-01-02"
 
 
 def store_with(spark, folder, *ids):
-    series = write_parquet(folder / "series.parquet", [(key, "S", str(key), "FRED", "Index") for key in ids], INDICATORS)
+    rows = [(key, "S", str(key), "FRED", "Index") for key in ids]
+    series = write_parquet(folder / "series.parquet", rows, INDICATORS)
     return Store(spark, f"{folder}/store").create(indicators=series)
 
 
@@ -57,8 +58,8 @@ def test_upserts_can_be_repeated_and_arrive_in_any_order(spark, tmp_path):
 
 def test_one_bad_row_refuses_its_fetch_and_no_other(spark, tmp_path):
     store = store_with(spark, tmp_path, 1, 2)
-    fetches = [staged_rows(1, 0, 1, {D1: 1.0, D2: 1e11}), staged_rows(2, 0, 2, {D1: 5.0}), staged_rows(3, 0, 9, {D1: 1.0})]
-    assert upsert(store, *fetches) == {2: {D1: 5}}
+    too_large, unknown = staged_rows(1, 0, 1, {D1: 1.0, D2: 1e11}), staged_rows(3, 0, 9, {D1: 1.0})
+    assert upsert(store, too_large, staged_rows(2, 0, 2, {D1: 5.0}), unknown) == {2: {D1: 5}}
     assert rows_of(store.refused_fetches.read()) == [(1, 1, "value_range"), (3, 0, "unknown_id")]
 
 
@@ -77,7 +78,7 @@ def test_every_broken_rule_of_a_store_is_found(spark):
     series = [(1, "A", "a", "FRED", "x"), (1, "B", "b", "FRED", "x"), (2, "B", "b", "FRED", None)]
     values = [(1, day(D1), Decimal(1)), (1, day(D1), Decimal(2)), (2, day(D1), None), (3, day(D1), Decimal(1))]
     found = store_violations(frame(spark, series, INDICATORS), frame(spark, values, OBSERVATIONS))
-    assert rows_of(found, "table", "rule", "indicator_id") == [
+    assert rows_of(found, "table_name", "rule", "indicator_id") == [
         ("indicators", "null_column", 2),
         ("indicators", "repeated_id", 1),
         ("indicators", "repeated_series", 1),
