@@ -18,6 +18,11 @@ _PADDING = r"\A\s++|\s++\z"
 _BLANK = r"\A\s*+\z"
 
 
+def literal(value: str) -> str:
+    """Any Python text as a SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only ASCII white space."""
     return f"({text} IS NULL OR {text} RLIKE r'{_BLANK}')"
@@ -28,10 +33,8 @@ def parse_day(text: str, other_format: str | None = None) -> str:
 
     Formats are never guessed. ``other_format``, a Spark pattern such as ``MM/dd/yyyy``, admits one more.
     """
-    other = "NULL"
-    if other_format:
-        pattern = other_format.replace("\\", "\\\\").replace("'", "\\'")
-        other = f"try_to_date(regexp_replace({text}, r'{_PADDING}', ''), '{pattern}')"
+    trimmed = f"regexp_replace({text}, r'{_PADDING}', '')"
+    other = f"try_to_date({trimmed}, {literal(other_format)})" if other_format else "NULL"
     return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), {other})"
 
 

@@ -13,6 +13,7 @@ from seriesmill.operators.loading import AS_SENT, Cleaning, outcomes, payloads_t
 from seriesmill.operators.payloads import rejects
 from seriesmill.operators.revisions import compare_with_store
 from seriesmill.operators.routing import stored_routes
+from seriesmill.operators.skew import size_in_bytes
 from seriesmill.schemas import OBSERVATION_KEY
 from seriesmill.session import run_together
 from seriesmill.sources.catalog import read_config
@@ -27,6 +28,9 @@ REGISTERED = "series registered"
 WRITTEN = "observations written"
 PUBLISHED = "load published"
 
+# A load that brings more than this share of the store's size rewrites it; a smaller one adds a part.
+REWRITE_SHARE = 0.1
+
 
 def load(
     store: Store,
@@ -39,7 +43,7 @@ def load(
 
     Flawed payloads go to ``store.rejected_payloads`` and cost only their own series; every series'
     outcome goes to ``store.load_report``. New values appear all at once, so a load that stops at any
-    point is put right by running it again. Payloads carry whole histories, so the table is rewritten.
+    point is put right by running it again.
     """
     # Adopted data may hold values without a series, which a new series must not inherit along with their id.
     stored = store.observations.scan(store.observations.locations())
@@ -50,9 +54,11 @@ def load(
     )
     on_step(REGISTERED)
     routes = store.read_routes()
+    is_bulk = size_in_bytes(parsed) > REWRITE_SHARE * size_in_bytes(stored)
+    stage = store.observations.stage_merge if is_bulk else store.observations.stage_upsert
     drafts = run_together(
         store.spark,
-        lambda: store.observations.stage_merge(series_values(parsed, routes)),
+        lambda: stage(series_values(parsed, routes)),
         lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
         lambda: store.load_report.draft().write(outcomes(routes, parsed)),
     )

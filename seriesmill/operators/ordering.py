@@ -86,9 +86,17 @@ class ChunkedWindow:
         return rows.selectExpr("*", f"{following} AS {name}").drop("_outside")
 
     def _with_outside(self, rows: DataFrame, summary: str, outside: str) -> DataFrame:
-        chunk_key = [*self.keys, "_chunk"]
-        summaries = rows.groupBy(*chunk_key).agg(F.expr(f"{summary} AS _summary"))
-        return rows.join(summaries.selectExpr(*chunk_key, f"{outside} AS _outside"), chunk_key, "left")
+        # Only one group can reach across a given end of a chunk, so at most one row per chunk is broadcast.
+        group = f"struct({', '.join(self.keys)})"
+        crossings = (
+            rows.groupBy(*self.keys, "_chunk")
+            .agg(F.expr(f"{summary} AS _summary"))
+            .selectExpr("_chunk", f"{group} AS _group", f"{outside} AS _found")
+            .where("_found IS NOT NULL")
+        )
+        return rows.join(F.broadcast(crossings), "_chunk", "left").selectExpr(
+            "* EXCEPT (_group, _found)", f"IF(_group <=> {group}, _found, NULL) AS _outside"
+        )
 
     def _inside(self, frame: str = "") -> str:
         return over([*self.keys, "_chunk"] if self.split else self.keys, self.order, frame)

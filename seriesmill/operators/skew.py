@@ -16,10 +16,14 @@ TOLERATED_ROWS = 1_000_000
 TOLERATED_SHARES = 2
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins: for a table, that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size is within the session's threshold for broadcast joins."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -72,9 +72,7 @@ class Store:
         """The current value of every series and day; ``with_fetch`` adds where it came from."""
         # Open fetches are read first: if they are settled meanwhile, they are seen twice, not never.
         streamed = self._streamed_rows()
-        rows = self.observations.read()
-        if streamed is not None:
-            rows = self.observations.overlay([rows, streamed])
+        rows = self.observations.read() if streamed is None else self.observations.read_with(streamed)
         return rows if with_fetch else rows.select(*schemas.OBSERVATIONS.names)
 
     def settle(self) -> None:

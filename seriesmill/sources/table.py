@@ -12,19 +12,20 @@ Files are never changed or removed, so a running reader keeps its version and a
 leaves only a folder that nobody reads. A table has one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.operators.ordering import latest
-from seriesmill.operators.skew import fits_broadcast
+from seriesmill.operators.skew import size_in_bytes
 from seriesmill.schemas import require_columns
 from seriesmill.session import run_together
+from seriesmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from seriesmill.sources.files import Folder
 
 FULL = "full"
@@ -163,6 +164,9 @@ class KeyedTable(Table):
 
     Of two rows with one key, the one that is greater in ``order`` wins, and on a tie the one written
     later. Writing the same rows twice therefore changes nothing. Incoming rows must be unique by key.
+
+    Once it is large, the table is written in buckets. From then on a merge shuffles only the incoming
+    rows, work per group needs no shuffle, and a read of a few groups opens only their files.
     """
 
     def __init__(
@@ -181,21 +185,15 @@ class KeyedTable(Table):
         self.cluster_by = list(cluster_by or key)
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files even when parts are merged.
+        """The current rows. Filters on key columns reach the files even when parts are merged."""
+        return self.read_with()
 
-        Small parts over a large table are merged with only the groups that they touch, and the rest of
-        the table is not shuffled.
-        """
+    def read_with(self, *incoming: DataFrame) -> DataFrame:
+        """The rows that the table would have after upserting these."""
         locations = self._existing_locations()
-        if len(locations) <= 1:
-            return self.scan(locations)
-        base, *parts = [self.scan([location]) for location in locations]
-        touched = self.scan(locations[1:]).select(*self.cluster_by)
-        if fits_broadcast(base) or not fits_broadcast(touched):
-            return self.overlay([base, *parts])
-        touched = F.broadcast(touched.distinct())
-        merged = self.overlay([base.join(touched, self.cluster_by, "left_semi"), *parts])
-        return merged.unionByName(base.join(touched, self.cluster_by, "left_anti"))
+        if len(locations) <= 1 and not incoming:
+            return self._layer(locations[0]) if locations else self.scan([])
+        return self._merged(locations, incoming, _buckets_at(locations[0]) if locations else None)
 
     def upsert(self, rows: DataFrame) -> None:
         self.stage_upsert(rows).publish()
@@ -208,24 +206,45 @@ class KeyedTable(Table):
 
     def stage_merge(self, *incoming: DataFrame) -> Draft:
         """For many rows: write the merged table, which readers then scan as it is."""
-        draft = self.draft()
-        stored = [self.scan([location]) for location in self.locations()]
-        return draft.write(self.overlay([*stored, *incoming]))
+        draft, locations = self.draft(), self.locations()
+        buckets = bucket_count(size_in_bytes(self.scan(locations)))
+        merged = self._merged(locations, incoming, buckets)
+        if not buckets:
+            return draft.write(merged)
+        draft = Draft(self, f"{draft.name}-{buckets}-buckets", draft.parent)
+        write_bucketed(merged, Folder(self.spark, draft.path).uri(), buckets, self.cluster_by, self.key)
+        return draft
 
     def compact(self) -> None:
         """Fold the parts into one full version. The table's rows stay the same."""
         if len(self.locations()) > 1:
             self.stage_merge().publish()
 
-    def overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """The winning row of every key, in key order, among layers given from oldest to newest."""
-        numbered = [self.conform(rows).withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)]
-        together = reduce(DataFrame.unionByName, numbered).repartition(*self.cluster_by)
-        if len(layers) == 1:
-            return together.drop("_layer").sortWithinPartitions(*self.key)
+    def _layer(self, location: str) -> DataFrame:
+        if buckets := _buckets_at(location):
+            return read_bucketed(self.spark, Folder(self.spark, location).uri(), self.schema, buckets, self.cluster_by)
+        return self.scan([location])
+
+    def _merged(self, locations: Sequence[str], incoming: Sequence[DataFrame], buckets: int | None) -> DataFrame:
+        """The winning row of every key, with each group in one partition and in key order."""
+        layers = [*map(self._layer, locations), *map(self.conform, incoming)]
+        first, *later = [rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(layers)]
+        partitioning = [buckets, *self.cluster_by] if buckets else self.cluster_by
+        if not later:
+            return layers[0].repartition(*partitioning).sortWithinPartitions(*self.key)
+        if buckets and buckets == _buckets_at(locations[0]):
+            # A union of equally partitioned sides stays so, once the columns have shed their table's name.
+            together = first.union(reduce(DataFrame.union, later).repartition(*partitioning)).toDF(*first.columns)
+        else:
+            together = reduce(DataFrame.union, later, first).repartition(*partitioning)
         return latest(together, self.key, [*self.order, "_layer"]).drop("_layer")
 
 
+def _buckets_at(location: str) -> int | None:
+    found = re.search(rf"-{FULL}-[0-9a-f]{{32}}-([0-9]+)-buckets\Z", location)
+    return int(found[1]) if found else None
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read back from it."""
     table = Table(rows.sparkSession, path, rows.schema)

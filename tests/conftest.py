@@ -5,19 +5,21 @@ import pytest
 
 from seriesmill.operators import correlation, routing, skew, views
 from seriesmill.session import build_session
+from seriesmill.sources import buckets
 from seriesmill.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import setting
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -43,11 +45,12 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
-    """Make small inputs take the paths of huge, skewed ones: nothing is broadcast, and most keys are hot."""
+    """Make small inputs take the paths of huge, skewed ones: no broadcasts, hot keys, bucketed tables."""
     monkeypatch.setattr(views, "PICKS_PER_LANE", 2)
     monkeypatch.setattr(routing, "SERIES_PER_LANE", 1)
     monkeypatch.setattr(correlation, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(skew, "TOLERATED_ROWS", 1)
     monkeypatch.setattr(skew, "TOLERATED_SHARES", 0)
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 1_000)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

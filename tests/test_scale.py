@@ -11,10 +11,11 @@ from seriesmill.operators import components
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
 from seriesmill.operators.skew import Lanes, has_hot_group
-from seriesmill.operators.transforms import base_100, pct_change
+from seriesmill.operators.transforms import base_100, pct_change, resample
 from seriesmill.operators.views import read_range
 from seriesmill.plans import dashboard, payloads, series
 from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, columns
+from seriesmill.sources import buckets
 from seriesmill.sources.data_folder import DataFolder
 from tests.helpers import frame, rows_of, setting
 
@@ -96,6 +97,18 @@ def test_a_range_read_pushes_its_filters_into_every_part_of_the_store(spark, sam
     assert sum("GreaterThanOrEqual(date,2020-01-01)" in scan for scan in scans) == 2
 
 
+def test_a_large_store_is_merged_and_transformed_without_being_shuffled(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 8_000)
+    store = DataFolder(spark, sample_dir).scratch_store()
+    store.observations.stage_merge().publish()
+    assert count_shuffles(plan_of(base_100(resample(store.read_observations(), "month")))) == 0
+    assert "SelectedBucketsCount: 1 out of" in plan_of(pct_change(store.read_observations().where("indicator_id = 1")))
+
+    store.observations.upsert(store.observations.read().limit(1))
+    plan = plan_of(pct_change(store.read_observations()))
+    assert count_shuffles(plan) == 1 and "Bucketed: true" in plan
+
+
 def test_base_100_and_percentage_change_share_one_shuffle(spark, sample_dir, plan_of):
     assert count_shuffles(plan_of(base_100(pct_change(DataFolder(spark, sample_dir).observations())))) == 1
 

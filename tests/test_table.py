@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from seriesmill.schemas import LONG, TEXT, columns
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, LogTable, Table, publish_tables, read_table
-from tests.helpers import frame, rows_of, setting, write_parquet
+from tests.helpers import frame, rows_of, write_parquet
 
 SCHEMA = columns(key=LONG, age=LONG, text=TEXT)
 
@@ -82,12 +82,19 @@ def test_parts_are_folded_before_there_are_too_many(keyed, rows, monkeypatch):
     assert rows_of(keyed.read(), "key", "age") == [(0, 4), (1, 3)]
 
 
-def test_small_parts_over_a_large_adopted_table(spark, tmp_path, keyed, rows):
-    stored = [(key, 5, f"text {key}") for key in range(20_000)]
+def test_a_growing_table_moves_into_buckets_and_keeps_its_rows(spark, tmp_path, keyed, rows, monkeypatch):
+    stored = [(key, 5, f"text {key}") for key in range(200)]
     keyed.create(adopt=write_parquet(tmp_path / "given.parquet", stored, SCHEMA))
-    keyed.upsert(rows((0, 6, "newer"), (1, 4, "older"), (-1, 1, "added")).coalesce(1))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"):
-        assert rows_of(keyed.read()) == [(-1, 1, "added"), (0, 6, "newer"), *stored[1:]]
+    for age, count in enumerate([None, 4, 4, 8], 6):
+        monkeypatch.setattr("seriesmill.sources.table.bucket_count", lambda _, count=count: count)
+        keyed.upsert(rows((0, age, "newer"), (1, 4, "older"), (-1, age, "added")))
+        expected = [(-1, age, "added"), (0, age, "newer"), *stored[1:]]
+        assert rows_of(keyed.read()) == expected
+        keyed.compact()
+        assert rows_of(keyed.read()) == expected
+        assert rows_of(keyed.read().where("key IN (0, 7)")) == [expected[1], expected[8]]
+        assert len(keyed.read().inputFiles()) == (count or 1)
+    assert spark.catalog.listTables() == []
 
 
 def session_on_a_cluster(settings):
