@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import period_end
 from seriesmill.functions.ratios import ratio, varies
+from seriesmill.operators.ordering import EARLIER_ROWS, over
 from seriesmill.operators.transforms import month_steps, monthly_changes
 
 MIN_SAMPLES = 24
@@ -50,30 +51,32 @@ def growth_features(observations: DataFrame) -> DataFrame:
     They are the growth a month and a year before, the series' mean growth so far, and its mean growth
     in this calendar month and the one before. Means of few months are shrunk towards zero.
     """
-    growth = F.ln(ratio(F.col("value"), F.col("previous_value")))
-    in_order = Window.partitionBy("indicator_id").orderBy("period")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_years = earlier.partitionBy("indicator_id", "month")
+    months, years = over(["indicator_id"], ["period"]), over(["indicator_id", "month"], ["period"])
+    follows = f"lag(period) {months} = period - 1"
+
+    def mean_before(window: str, shrinkage: int) -> str:
+        return f"coalesce(sum(growth) {window} / (count(*) {window} + {shrinkage}), 0)"
+
     return (
         month_steps(observations)
         .where("value > 0 AND previous_value > 0")
-        .withColumns(
-            {
-                "date": period_end(F.col("period")),
-                "month": F.pmod("period", 12),
-                "growth": F.greatest(F.least(growth, F.lit(GROWTH_CAP)), F.lit(-GROWTH_CAP)),
-            }
+        .selectExpr(
+            "*",
+            "pmod(period, 12) AS month",
+            f"greatest(least(ln(double(value) / double(previous_value)), {GROWTH_CAP}), -{GROWTH_CAP}) AS growth",
+        )
+        .selectExpr(
+            "*",
+            f"IF(lag(period) {years} = period - 12, lag(growth) {years}, 0) AS year_ago",
+            f"{mean_before(over(['indicator_id', 'month'], ['period'], EARLIER_ROWS), 2)} AS season",
         )
-        .withColumn("season", F.sum("growth").over(earlier_years) / (F.count("*").over(earlier_years) + 2))
-        .withColumns(
-            {
-                "last_month": F.max("growth").over(in_order.rangeBetween(-1, -1)),
-                "last_season": F.max("season").over(in_order.rangeBetween(-1, -1)),
-                "year_ago": F.max("growth").over(in_order.rangeBetween(-12, -12)),
-                "drift": F.sum("growth").over(earlier) / (F.count("*").over(earlier) + 6),
-            }
+        .selectExpr(
+            "*",
+            f"IF({follows}, lag(growth) {months}, 0) AS last_month",
+            f"IF({follows}, lag(season) {months}, 0) AS last_season",
+            f"{mean_before(over(['indicator_id'], ['period'], EARLIER_ROWS), 6)} AS drift",
         )
-        .fillna(0.0, list(FEATURES))
+        .withColumn("date", period_end(F.col("period")))
         .drop("period", "month")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.sources.scratch import materialize
 
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -63,16 +63,16 @@ class ChunkedWindow:
         """Add each row's place in its group, from 1."""
         place = f"bigint(row_number() {self._inside()})"
         if self.split:
-            rows = self._with_outside(rows, "count(*)", f"sum(_summary) {self._across(_EARLIER)}")
+            rows = self._with_outside(rows, "count(*)", f"sum(_summary) {self._across(EARLIER_ROWS)}")
             place = f"{place} + coalesce(_outside, 0)"
         return rows.selectExpr("*", f"{place} AS {name}").drop("_outside")
 
     def last_before(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the nearest non-null ``column`` among the earlier rows of each row's group."""
-        nearest = f"last({column}, true) {self._inside(_EARLIER)}"
+        nearest = f"last({column}, true) {self._inside(EARLIER_ROWS)}"
         if self.split:
             last_in_chunk = f"max_by({column}, struct({', '.join(self.order)})) FILTER (WHERE {column} IS NOT NULL)"
-            rows = self._with_outside(rows, last_in_chunk, f"last(_summary, true) {self._across(_EARLIER)}")
+            rows = self._with_outside(rows, last_in_chunk, f"last(_summary, true) {self._across(EARLIER_ROWS)}")
             nearest = f"coalesce({nearest}, _outside)"
         return rows.selectExpr("*", f"{nearest} AS {name}").drop("_outside")
 

@@ -61,7 +61,9 @@ def top_movers(observations: DataFrame, indicators: DataFrame, places: int = 10)
     Sizes are compared at six decimals, so that float noise does not break ties; the smaller id wins.
     The rank limit applies within each partition first, so a source's month never meets in one task.
     """
-    size = F.round(F.abs("change"), 6)
+    # Whole millionths, rounded in doubles: ``round`` would make a decimal of every change.
+    millionths = F.abs("change") * 1e6 + 0.5
+    size = millionths - millionths % 1
     ranking = Window.partitionBy("indicator_source", "period").orderBy(size.desc(), "indicator_id")
     return (
         monthly_changes(observations)
