@@ -1,5 +1,5 @@
 """Expressions: text parsing, calendar arithmetic, ratios, labels and units.
 
-``texts``, ``arrays`` and ``strict_json`` take and return SQL text, because they are nested inside
+``texts``, ``arrays``, ``strict_json`` and ``units`` take and return SQL text, because they are nested in
 lambda functions, where SQL is both shorter and much quicker to hand to Spark. The others work on columns.
 """

@@ -5,8 +5,7 @@ by fixed factors. Currencies never do, since that takes an exchange rate, and ne
 are not listed here, such as bales or casks: their spelling is normalized and nothing else.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from seriesmill.functions.arrays import let
 
 SCALES = {"hundred": 1e2, "thousand": 1e3, "million": 1e6, "billion": 1e9, "trillion": 1e12}
 
@@ -31,21 +30,21 @@ QUANTITIES = (
 _SCALE = rf"\A({'|'.join(SCALES)})s? (?:of )?"
 
 
-def _term(text: Column) -> tuple[Column, Column]:
-    """The common name of one side of a unit, and the factor that converts to it."""
-    word = F.regexp_extract(text, _SCALE, 1)
-    scale = F.coalesce(*[F.when(word == name, size) for name, size in SCALES.items()], F.lit(1.0))
-    quantity = F.regexp_replace(text, _SCALE, "")
-    matches = [(quantity.rlike(rf"\A(?:{spelling})\z"), name, size) for spelling, name, size in QUANTITIES]
-    name = F.coalesce(*[F.when(found, name) for found, name, _ in matches], quantity)
-    size = F.coalesce(*[F.when(found, size) for found, _, size in matches], F.lit(1.0))
-    return name, scale * size
-
-
-def common_unit(unit: Column) -> tuple[Column, Column]:
-    """The common unit for a unit text, and the factor by which to multiply its values."""
-    tidy = F.regexp_replace(F.trim(F.regexp_replace(F.lower(unit), r"\s+", " ")), r"\bper cent\b", "percent")
-    sides = F.split(tidy, " per | ?/ ?", 2)
-    name, factor = _term(sides[0])
-    per_name, per_factor = _term(F.get(sides, 1))
-    return F.concat_ws(" per ", name, per_name), factor / per_factor
+def common_unit(unit: str) -> str:
+    """A struct of the ``common_unit`` for a unit text, and the ``factor`` by which to multiply its values."""
+    tidy = rf"regexp_replace(trim(regexp_replace(lower({unit}), r'\s+', ' ')), r'\bper cent\b', 'percent')"
+    terms = f"transform(split({tidy}, ' per | ?/ ?', 2), term -> {_common_term('term')})"
+    name, factor = "array_join(terms.name, ' per ')", "terms[0].factor / coalesce(get(terms, 1).factor, 1)"
+    return let("terms", terms, f"named_struct('common_unit', {name}, 'factor', {factor})")
+
+
+def _common_term(text: str) -> str:
+    """The common ``name`` of one side of a unit, and the ``factor`` that converts to it."""
+    scales = " ".join(f"WHEN '{word}' THEN {size}D" for word, size in SCALES.items())
+    known = " ".join(
+        rf"WHEN quantity RLIKE r'\A(?:{spelling})\z' THEN named_struct('name', '{name}', 'factor', scale * {size}D)"
+        for spelling, name, size in QUANTITIES
+    )
+    term = f"CASE {known} ELSE named_struct('name', quantity, 'factor', scale) END"
+    scale = f"CASE regexp_extract({text}, r'{_SCALE}', 1) {scales} ELSE 1D END"
+    return let("scale", scale, let("quantity", f"regexp_replace({text}, r'{_SCALE}', '')", term))

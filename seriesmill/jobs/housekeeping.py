@@ -2,27 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesmill.operators.payload_audits import pruning_savings
 from seriesmill.operators.payloads import newest_payloads
 from seriesmill.operators.revisions import versions
 from seriesmill.operators.staging import StagedRows, conform, run_verdicts
-from seriesmill.schemas import (
-    DAY,
-    FETCH_ORDER,
-    FLAG,
-    INT,
-    LONG,
-    OBSERVATION_KEY,
-    STORED_OBSERVATIONS,
-    TIME,
-    VALUE,
-    columns,
-)
+from seriesmill.schemas import FETCH_ORDER, FLAG, LONG, OBSERVATION_KEY, STORED_OBSERVATIONS, columns
 from seriesmill.sources.files import read_parquet
 from seriesmill.sources.table import Table, publish_table
 
-SNAPSHOT = columns(indicator_id=LONG, date=DAY, value=VALUE, fetched_at=TIME, fetch_id=LONG, pos=INT, n_versions=LONG)
+SNAPSHOT = StructType([*STORED_OBSERVATIONS, *columns(n_versions=LONG)])
 _LEDGER = columns(batch_seq=LONG, fetch_id=LONG, is_faulty=FLAG, is_new=FLAG)
 
 
@@ -37,17 +27,19 @@ def compact_log(log: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
     spark = log.sparkSession
     snapshot = Table(spark, path, SNAPSHOT)
     draft = snapshot.draft()
-    new_runs, folded = log, snapshot.scan([])
-    ledger = run_verdicts(log, indicators).withColumn("is_new", F.lit(True))
-    if draft.parent:
-        earlier = read_parquet(spark, f"{path}/ledgers/{draft.parent}", _LEDGER).withColumn("is_new", F.lit(False))
-        new_runs, folded = log.join(earlier.select("batch_seq").distinct(), "batch_seq", "left_anti"), snapshot.read()
-        ledger = earlier.unionByName(run_verdicts(new_runs, indicators).withColumn("is_new", F.lit(True)))
-    ledger.write.parquet(f"{path}/ledgers/{draft.name}")
-    ledger = read_parquet(spark, f"{path}/ledgers/{draft.name}", _LEDGER)
-
-    if draft.parent and _spoils_folded_fetch(ledger):
-        if not ledger.join(log.select("batch_seq").distinct(), "batch_seq", "left_anti").isEmpty():
+    current = snapshot.locations()
+    earlier = read_parquet(spark, _ledger_path(current[0]), _LEDGER) if current else None
+    new_runs = _other_runs(log, earlier) if current else log
+
+    ledger = run_verdicts(new_runs, indicators).withColumn("is_new", F.lit(True))
+    if current:
+        ledger = ledger.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    ledger.write.parquet(_ledger_path(draft.path))
+    ledger = read_parquet(spark, _ledger_path(draft.path), _LEDGER)
+
+    folded = snapshot.scan(current)
+    if current and _spoils_folded_fetch(ledger):
+        if not _other_runs(ledger, log).isEmpty():
             raise ValueError("a new run spoils a fetch that is already compacted; pass the whole log")
         new_runs, folded = log, snapshot.scan([])
     accepted = conform(new_runs.join(ledger.where("is_faulty"), "fetch_id", "left_anti"))
@@ -56,6 +48,15 @@ def compact_log(log: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
     return snapshot.read()
 
 
+def _ledger_path(location: str) -> str:
+    table, _, name = location.rpartition("/")
+    return f"{table}/ledgers/{name}"
+
+
+def _other_runs(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.join(known.select("batch_seq").distinct(), "batch_seq", "left_anti")
+
+
 def _spoils_folded_fetch(ledger: DataFrame) -> bool:
     spoiled = "bool_or(is_faulty) AND NOT bool_or(is_faulty) FILTER (WHERE NOT is_new) AS is_spoiled"
     return not ledger.groupBy("fetch_id").agg(F.expr(spoiled)).where("is_spoiled").isEmpty()

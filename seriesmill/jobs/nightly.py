@@ -28,9 +28,6 @@ REGISTERED = "series registered"
 WRITTEN = "observations written"
 PUBLISHED = "load published"
 
-# A load that brings more than this share of the store's size rewrites it; a smaller one adds a part.
-REWRITE_SHARE = 0.1
-
 
 def load(
     store: Store,
@@ -54,11 +51,9 @@ def load(
     )
     on_step(REGISTERED)
     routes = store.read_routes()
-    is_bulk = size_in_bytes(parsed) > REWRITE_SHARE * size_in_bytes(stored)
-    stage = store.observations.stage_merge if is_bulk else store.observations.stage_upsert
     drafts = run_together(
         store.spark,
-        lambda: stage(series_values(parsed, routes)),
+        lambda: store.observations.stage_upsert(series_values(parsed, routes), size_in_bytes(parsed)),
         lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
         lambda: store.load_report.draft().write(outcomes(routes, parsed)),
     )

@@ -6,16 +6,18 @@ quotes. So nothing here gives a whole series to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions import texts
+from seriesmill.operators.ordering import EARLIER_ROWS, over
 from seriesmill.sources.scratch import materialize
 
 # Records are grouped by the high bits of their position: 2^16 positions to a chunk, 2^24 chunks to a
-# section, and 2^24 sections to a series. These are the greatest sizes any window can have.
+# section, and 2^24 sections to a series. That bounds every window, with some room for repeated rows.
 CHUNK_BITS = 16
 SECTION_BITS = 24
+MAX_CHUNK_ROWS = 4 << CHUNK_BITS
 
 
 def _typed(records: DataFrame) -> DataFrame:
@@ -52,6 +54,7 @@ class Delivery:
         if not check_dates:
             typed = typed.withColumn("date_class", F.lit("valid"))
         chunks = typed.groupBy("series_key", F.shiftright("pos", CHUNK_BITS).alias("chunk")).agg(
+            F.expr("count(*) AS n_rows"),
             F.expr("min(pos) FILTER (WHERE value IS NOT NULL) AS first_number_pos"),
             F.expr("max(pos) FILTER (WHERE value IS NOT NULL) AS last_number_pos"),
             F.expr("max_by(value, pos) FILTER (WHERE value IS NOT NULL) AS last_number"),
@@ -74,19 +77,19 @@ class Delivery:
         """
         chunk_key = ["series_key", "chunk"]
         seeds = self._seeds().join(self.rejected(), "series_key", "left_anti")
-        in_chunk = Window.partitionBy(*chunk_key).orderBy("pos")
-        so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-        number_pos = F.when(F.isnotnull("value"), F.col("pos"))
+        # Copies are dropped in passing by the window, unless there are enough to swamp their chunk.
+        is_swamped = not self._chunks.where(f"n_rows > {MAX_CHUNK_ROWS}").isEmpty()
+        in_chunk, so_far = over(chunk_key, ["pos"]), over(chunk_key, ["pos"], "ROWS UNBOUNDED PRECEDING")
         return (
-            _typed(self._records)
-            .withColumn("chunk", F.shiftright("pos", CHUNK_BITS))
-            .select(
+            _typed(self._records.distinct() if is_swamped else self._records)
+            .selectExpr("*", f"shiftright(pos, {CHUNK_BITS}) AS chunk")
+            .selectExpr(
                 *chunk_key,
                 "pos",
                 "date",
-                F.last("value", ignorenulls=True).over(so_far).alias("value"),
-                F.last(number_pos, ignorenulls=True).over(so_far).alias("from_pos"),
-                F.lag("pos").over(in_chunk).eqNullSafe(F.col("pos")).alias("is_copy"),
+                f"last(value, true) {so_far} AS value",
+                f"max(IF(value IS NULL, NULL, pos)) {so_far} AS from_pos",
+                f"lag(pos) {in_chunk} <=> pos AS is_copy",
             )
             .where("NOT is_copy")
             .join(seeds, chunk_key)
@@ -110,8 +113,7 @@ class Delivery:
         """For every chunk, ``seed``: the last number of its series before the chunk begins."""
 
         def last_before(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
-            earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            return rows.select(*group, order, F.max("last").over(earlier).alias(name))
+            return rows.selectExpr(*group, order, f"max(last) {over(group, [order], EARLIER_ROWS)} AS {name}")
 
         section_key = ["series_key", "section"]
         chunks = self._chunks.select(

@@ -17,9 +17,8 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """The SQL window over each group of ``keys``, or over all rows if there are none."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
+    """The SQL window over each group of ``keys``."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -107,5 +106,5 @@ class ChunkedWindow:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or all rows, from 1 in ascending ``order``, nulls first."""
-    window = ChunkedWindow(keys, order)
-    return window.row_number(window.arrange(rows), name).drop("_chunk")
+    window = ChunkedWindow(keys or ["_all"], order)
+    return window.row_number(window.arrange(rows.selectExpr("*", "0 AS _all")), name).drop("_chunk", "_all")

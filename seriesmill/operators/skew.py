@@ -11,6 +11,9 @@ from seriesmill.session import shuffle_width
 # misses the list is processed whole, and holds at most one part in this many of all rows.
 MAX_HOT_KEYS = 20_000
 
+# This much of a join's crowded side, a few thousand rows, can already keep a task busy.
+BYTES_PER_LANE = 8 << 10
+
 # A task is overloaded if it gets more than this many rows, and more than this many even shares of all.
 TOLERATED_ROWS = 1_000_000
 TOLERATED_SHARES = 2
@@ -45,7 +48,7 @@ class Lanes:
 
     def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_lane: int):
         self._keys = list(keys)
-        self._width = shuffle_width(crowded.sparkSession)
+        self._width = shuffle_width(crowded.sparkSession, size_in_bytes(crowded) / BYTES_PER_LANE)
         # Equal numbers of different types hash differently, so both sides use the crowded side's types.
         types = dict(crowded.dtypes)
         self._first_lane = f"hash({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"

@@ -1,7 +1,6 @@
 """Bringing series to common units, so that more of them can share an axis in absolute values."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seriesmill.functions.units import common_unit
 
@@ -11,8 +10,7 @@ def harmonize(observations: DataFrame, indicators: DataFrame) -> DataFrame:
 
     Unit texts are read once per series, not per observation.
     """
-    name, factor = common_unit(F.col("indicator_unit"))
-    units = indicators.select("indicator_id", "indicator_unit", name.alias("common_unit"), factor.alias("factor"))
+    units = indicators.selectExpr("indicator_id", "indicator_unit", f"inline(array({common_unit('indicator_unit')}))")
     return observations.join(units, "indicator_id").selectExpr(
         "indicator_id",
         "date",

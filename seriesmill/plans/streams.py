@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant
 from seriesmill.jobs.period_tables import MonthTable
+from seriesmill.operators.skew import size_in_bytes
 from seriesmill.plans.defaults import AS_OF
 from seriesmill.schemas import OBSERVATION_KEY, SERIES_KEY
+from seriesmill.session import session_for_state
 from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.store import Store
@@ -38,7 +40,8 @@ def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of payloads, series, rejects and records for each source and day."""
     health = FetchHealth(spark, scratch_path(spark, "fetch-health"))
-    health.follow(DataFolder(spark, data_dir).payload_stream(), scratch_path(spark, "progress")).awaitTermination()
+    session = session_for_state(spark, size_in_bytes(DataFolder(spark, data_dir).payloads()))
+    health.follow(DataFolder(session, data_dir).payload_stream(), scratch_path(spark, "progress")).awaitTermination()
     return health.read()
 
 

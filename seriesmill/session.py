@@ -1,5 +1,6 @@
 """Spark session settings for the command line, and what a job may ask of its session."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -22,6 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -29,10 +33,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a step whose work far outweighs its input, and so must not be coalesced."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def shuffle_width(spark: SparkSession, wanted: float = math.inf) -> int:
+    """Partitions for a step that Spark cannot size by itself.
+
+    It gets those it ``wanted``, but at least one per core and otherwise no more than the session's setting.
+    """
+    configured = int(spark.conf.get(_PARTITIONS))
+    return max(int(min(wanted, configured)), spark.sparkContext.defaultParallelism)
+
+
+def session_for_state(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A session for a stateful stream over this much input, since Spark never coalesces state partitions."""
+    session = spark.newSession()
+    session.conf.set(_PARTITIONS, shuffle_width(spark, input_bytes / _INPUT_BYTES_PER_STATE_PARTITION))
+    return session
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

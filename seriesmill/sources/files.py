@@ -1,17 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def escape_glob(path: str) -> str:
-    """A glob pattern that matches exactly this path."""
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, or a folder of them, with a declared schema."""
     return spark.read.schema(schema).parquet(path)
@@ -29,40 +28,41 @@ class Folder:
     """A folder on the file system that its path names: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The path in full, valid from any working directory."""
         return self._fs.makeQualified(self._to_path(self.path)).toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._to_path(self.path))
-
     def create(self) -> None:
-        self._fs.mkdirs(self._to_path(self.path))
+        """Create the folder unless something is there already."""
+        if not self._fs.exists(self._to_path(self.path)):
+            self._fs.mkdirs(self._to_path(self.path))
 
     def names_descending(self) -> Iterator[str]:
         """Names of the folder's entries, greatest first; none if the folder is absent."""
-        entries = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/*"))
+        exactly_here = re.sub(r"([\\*?\[\]{},])", r"\\\1", self.path)
+        entries = self._fs.globStatus(self._to_path(f"{exactly_here}/*"))
         for index in reversed(range(len(entries or ()))):
             yield entries[index].getPath().getName()
 
     def write_note(self, name: str, text: str) -> None:
         """Add a short text file, which appears complete or not at all."""
-        unfinished = self._to_path(f"{self.path}/_{name}")
-        stream = self._fs.create(unfinished, False)
-        try:
+        unfinished = self._to_path(f"{self.path}/_{name}-{uuid.uuid4().hex}")
+        with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if not self._fs.rename(unfinished, self._to_path(f"{self.path}/{name}")):
             raise OSError(f"could not write {self.path}/{name}")
 
     def read_note(self, name: str) -> str:
-        stream = self._fs.open(self._to_path(f"{self.path}/{name}"))
-        try:
+        with closing(self._fs.open(self._to_path(f"{self.path}/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    @cached_property
+    def _to_path(self) -> JavaClass:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._to_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -20,9 +20,7 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 def open_landing(spark: SparkSession, path: str) -> DataFrame:
     """All payloads in a landing folder, which is created if absent."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        folder.create()
+    Folder(spark, path).create()
     return read_payloads(spark, path)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill import schemas
 from seriesmill.operators.ordering import latest
 from seriesmill.schemas import FETCH_ORDER, INT, LONG, OBSERVATION_KEY, TEXT, TIME, columns
-from seriesmill.sources.table import KeyedTable, LogTable, Table
+from seriesmill.sources.table import KeyedTable, Table
 
 REJECTED_PAYLOADS = columns(
     payload_id=LONG, source=TEXT, series_key=TEXT, fetched_at=TIME, body=TEXT, reason=TEXT
@@ -43,7 +43,7 @@ class Store:
             order=FETCH_ORDER,
             cluster_by=["indicator_id"],
         )
-        self.open_fetches = LogTable(spark, f"{self.path}/open_fetches", schemas.STORED_OBSERVATIONS)
+        self.open_fetches = Table(spark, f"{self.path}/open_fetches", schemas.STORED_OBSERVATIONS)
         self.rejected_payloads = rejected_payloads_table(spark, f"{self.path}/rejected_payloads")
         self.refused_fetches = KeyedTable(
             spark, f"{self.path}/refused_fetches", REFUSED_FETCHES, key=["fetch_id"]
@@ -77,10 +77,10 @@ class Store:
 
     def settle(self) -> None:
         """Make the open fetches final. Call it when no more rows of theirs can arrive."""
-        streamed = self._streamed_rows()
+        version, streamed = self.open_fetches.version(), self._streamed_rows()
         if streamed is not None:
-            self.observations.stage_merge(streamed).publish()
-            self.open_fetches.clear()
+            self.observations.upsert(streamed)
+            self.open_fetches.publish(version + 1, [])
 
     def _streamed_rows(self) -> DataFrame | None:
         if not self.open_fetches.locations():

@@ -1,12 +1,13 @@
-"""Parquet tables whose writes become visible all at once.
+"""Parquet tables whose writes become visible all at once, which plain Parquet folders cannot offer.
 
-Every write goes to a new folder and is then published by a small numbered note that points to it::
+Every write goes to a new folder. It is then published by a small numbered note, which lists the
+folders that make up that version of the table::
 
     observations/
-        _published/0000000001-full-3f2a…    the whole table
-        _published/0000000002-part-9c41…    rows to merge over what came before
-        0000000001-full-3f2a…/part-*.parquet
-        0000000002-part-9c41…/part-*.parquet
+        _published/0000000001        lists 0000000001-3f2a…
+        _published/0000000002        lists 0000000001-3f2a… and 0000000002-9c41…
+        0000000001-3f2a…/*.parquet   the base
+        0000000002-9c41…/*.parquet   a part: the rows of one later upsert
 
 Files are never changed or removed, so a running reader keeps its version and a stopped writer
 leaves only a folder that nobody reads. A table has one writer at a time.
@@ -14,8 +15,8 @@ leaves only a folder that nobody reads. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,10 @@ from seriesmill.session import run_together
 from seriesmill.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from seriesmill.sources.files import Folder
 
-FULL = "full"
-PART = "part"
-
-# Every part makes reads a little slower, so a table is rewritten once it has this many.
+# Every part makes reads a little slower, so parts are merged once there are this many.
 MAX_PARTS = 32
+# Rewriting a table pays only for new rows that amount to this share of its size.
+REWRITE_SHARE = 0.1
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -41,15 +41,12 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Draft:
-    """The next version of a table, which readers cannot see until it is published."""
+    """The next version of a table: the folders that it ``keeps``, and a new one. Unseen until published."""
 
     table: "Table"
-    name: str
-    parent: str | None
-
-    @property
-    def path(self) -> str:
-        return f"{self.table.path}/{self.name}"
+    version: int
+    keeps: Sequence[str]
+    path: str
 
     def write(self, rows: DataFrame) -> "Draft":
         self.table.conform(rows).write.parquet(self.path)
@@ -60,67 +57,68 @@ class Draft:
         return self.table.scan([self.path])
 
     def publish(self) -> None:
-        if self.table.version() != self.parent:
-            raise ConcurrentWriteError(f"{self.table.path} changed during the write; run the job again")
-        self.table.notes.write_note(self.name, self.name)
+        self.table.publish(self.version, [*self.keeps, self.path])
 
 
 class Table:
-    """A table that is replaced as a whole. Without ``schema``, it has that of its files."""
+    """A table that is replaced or appended to. Without ``schema``, it has that of its files."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.notes = Folder(spark, f"{self.path}/_published")
+        self._notes = Folder(spark, f"{self.path}/_published")
 
-    def version(self) -> str | None:
-        """Name of the newest published version, or None if the table does not exist."""
-        return next(self._versions(), None)
+    def version(self) -> int:
+        """Number of the newest published version, or 0 if the table does not exist."""
+        return next((int(name) for name in self._notes.names_descending() if name.isdigit()), 0)
 
     def exists(self) -> bool:
-        return self.version() is not None
-
-    def create(self, adopt: str | None = None) -> None:
-        """Create the table unless it exists: empty, or over the Parquet data at ``adopt``.
-
-        Adopted data is neither copied nor changed; it must stay in place until the next full write.
-        """
-        if not self.exists():
-            self.notes.write_note(self.draft().name, Folder(self.spark, adopt).uri() if adopt else "")
+        return self.version() > 0
 
     def locations(self) -> list[str]:
-        """Where the current rows lie: the newest full version, then the parts published after it."""
-        found = []
-        for name in self._versions():
-            target = self.notes.read_note(name)
-            if target:
-                found.append(f"{self.path}/{name}" if target == name else target)
-            if name.split("-")[1] == FULL:
-                break
-        return found[::-1]
+        """Where the current rows lie: the base, then the parts from oldest to newest."""
+        version = self.version()
+        entries = self._notes.read_note(f"{version:010d}").splitlines() if version else []
+        return [entry if "/" in entry else f"{self.path}/{entry}" for entry in entries]
 
     def read(self) -> DataFrame:
         """The current version. It stays the same for this DataFrame whatever is published later."""
         return self.scan(self._existing_locations())
 
-    def draft(self, kind: str = FULL) -> Draft:
-        """Reserve a place for the next version."""
-        parent = self.version()
-        number = int(parent.split("-")[0]) + 1 if parent else 1
-        return Draft(self, f"{number:010d}-{kind}-{uuid.uuid4().hex}", parent)
+    def create(self, adopt: str | None = None) -> None:
+        """Create the table unless it exists: empty, or over the Parquet data at ``adopt``.
+
+        Adopted data is neither copied nor changed; it must stay in place until the table is rewritten.
+        """
+        if not self.exists():
+            self.publish(1, [Folder(self.spark, adopt).uri()] if adopt else [])
 
     def replace(self, rows: DataFrame) -> None:
         self.draft().write(rows).publish()
 
-    def clear(self) -> None:
-        """Publish a version without rows."""
-        self.notes.write_note(self.draft().name, "")
+    def stage_append(self, rows: DataFrame) -> Draft:
+        """Write the rows as they are, as one more part."""
+        return self.draft(keep=slice(None)).write(rows)
+
+    def draft(self, keep: slice = slice(0)) -> Draft:
+        """Reserve a place for the next version, which is to keep that slice of the current ``locations``."""
+        version = self.version() + 1
+        return Draft(self, version, self.locations()[keep], f"{self.path}/{version:010d}-{uuid.uuid4().hex}")
+
+    def publish(self, version: int, locations: Sequence[str]) -> None:
+        """Make these folders the table's content, provided that ``version`` is still the next one."""
+        if self.version() != version - 1:
+            raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
+        entries = [location.removeprefix(f"{self.path}/") for location in locations]
+        self._notes.write_note(f"{version:010d}", "\n".join(entries))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention policy to remove."""
         names = Folder(self.spark, self.path).names_descending()
-        folders = {f"{self.path}/{name}" for name in names if name[0].isdigit()}
+        # A folder with a number beyond the current version may be a draft that is still being written.
+        version = self.version()
+        folders = {f"{self.path}/{name}" for name in names if name[:10].isdigit() and int(name[:10]) <= version}
         return sorted(folders - set(self.locations()))
 
     def scan(self, locations: Sequence[str]) -> DataFrame:
@@ -130,7 +128,7 @@ class Table:
         if locations:
             return self.spark.read.schema(self.schema).parquet(*locations)
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's columns and types. Raises if any column is absent."""
@@ -139,9 +137,6 @@ class Table:
         require_columns(rows, self.schema.names)
         return rows.to(self.schema)
 
-    def _versions(self) -> Iterator[str]:
-        return (name for name in self.notes.names_descending() if name[0].isdigit())
-
     def _existing_locations(self) -> list[str]:
         locations = self.locations()
         if not locations and not self.exists():
@@ -149,16 +144,6 @@ class Table:
         return locations
 
 
-class LogTable(Table):
-    """A table that only grows, for rows whose copies mean nothing."""
-
-    def stage_append(self, rows: DataFrame) -> Draft:
-        """Write the rows as they are, without a shuffle."""
-        if len(self.locations()) > MAX_PARTS:
-            return self.draft().write(self.read().union(self.conform(rows)).distinct())
-        return self.draft(PART).write(rows)
-
-
 class KeyedTable(Table):
     """A table with one row per ``key`` that takes upserts and never deletes.
 
@@ -198,40 +183,52 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         self.stage_upsert(rows).publish()
 
-    def stage_upsert(self, rows: DataFrame) -> Draft:
-        """For a few rows: write only them, and leave the merging to readers."""
-        if len(self.locations()) > MAX_PARTS:
+    def stage_upsert(self, rows: DataFrame, expected_bytes: int = 0) -> Draft:
+        """Write the rows as a part, and leave the merging to readers.
+
+        The table is rewritten instead if the rows' ``expected_bytes`` are worth it. Too many parts are
+        merged into one, or into the base if they have grown to be worth that.
+        """
+        locations = self.locations()
+        is_crowded = len(locations) > MAX_PARTS
+        new_bytes = expected_bytes + (self._size(locations[1:]) if is_crowded else 0)
+        if new_bytes and new_bytes > REWRITE_SHARE * self._size(locations[:1]):
             return self.stage_merge(rows)
-        return self.draft(PART).write(rows)
+        if is_crowded:
+            return self.draft(keep=slice(1)).write(self._merged(self.locations()[1:], [rows]))
+        return self.stage_append(rows)
 
     def stage_merge(self, *incoming: DataFrame) -> Draft:
-        """For many rows: write the merged table, which readers then scan as it is."""
+        """Write the whole merged table, which readers then scan as it is."""
         draft, locations = self.draft(), self.locations()
-        buckets = bucket_count(size_in_bytes(self.scan(locations)))
+        buckets = bucket_count(self._size(locations))
         merged = self._merged(locations, incoming, buckets)
         if not buckets:
             return draft.write(merged)
-        draft = Draft(self, f"{draft.name}-{buckets}-buckets", draft.parent)
+        draft = replace(draft, path=f"{draft.path}-{buckets}-buckets")
         write_bucketed(merged, Folder(self.spark, draft.path).uri(), buckets, self.cluster_by, self.key)
         return draft
 
     def compact(self) -> None:
-        """Fold the parts into one full version. The table's rows stay the same."""
+        """Merge the parts into the base. The table's rows stay the same."""
         if len(self.locations()) > 1:
             self.stage_merge().publish()
 
+    def _size(self, locations: Sequence[str]) -> int:
+        return size_in_bytes(self.scan(locations)) if locations else 0
+
     def _layer(self, location: str) -> DataFrame:
         if buckets := _buckets_at(location):
             return read_bucketed(self.spark, Folder(self.spark, location).uri(), self.schema, buckets, self.cluster_by)
         return self.scan([location])
 
-    def _merged(self, locations: Sequence[str], incoming: Sequence[DataFrame], buckets: int | None) -> DataFrame:
+    def _merged(self, locations: Sequence[str], incoming: Sequence[DataFrame], buckets: int | None = None) -> DataFrame:
         """The winning row of every key, with each group in one partition and in key order."""
         layers = [*map(self._layer, locations), *map(self.conform, incoming)]
-        first, *later = [rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(layers)]
         partitioning = [buckets, *self.cluster_by] if buckets else self.cluster_by
-        if not later:
+        if len(layers) == 1:
             return layers[0].repartition(*partitioning).sortWithinPartitions(*self.key)
+        first, *later = [rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(layers)]
         if buckets and buckets == _buckets_at(locations[0]):
             # A union of equally partitioned sides stays so, once the columns have shed their table's name.
             together = first.union(reduce(DataFrame.union, later).repartition(*partitioning)).toDF(*first.columns)
@@ -241,7 +238,7 @@ class KeyedTable(Table):
 
 
 def _buckets_at(location: str) -> int | None:
-    found = re.search(rf"-{FULL}-[0-9a-f]{{32}}-([0-9]+)-buckets\Z", location)
+    found = re.search(r"-[0-9a-f]{32}-([0-9]+)-buckets\Z", location)
     return int(found[1]) if found else None
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,7 +60,8 @@ def download(calls: DataFrame, client: Client, pause_seconds: float = 0.5, conne
     """
 
     def call_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_turn: dict[str, float] = defaultdict(float)
+        first_turn = time.monotonic() + pause_seconds * TaskContext.get().partitionId()
+        next_turn = defaultdict(lambda: first_turn)
         for call in (call for batch in batches for call in batch.to_pylist()):
             time.sleep(max(next_turn[call["source"]] - time.monotonic(), 0))
             next_turn[call["source"]] = time.monotonic() + pause_seconds * connections

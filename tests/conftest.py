@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from seriesmill.operators import correlation, routing, skew, views
+from seriesmill.operators import correlation, history, routing, skew, views
 from seriesmill.session import build_session
 from seriesmill.sources import buckets
 from seriesmill.sources.store import Store
@@ -51,6 +51,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(correlation, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(skew, "TOLERATED_ROWS", 1)
     monkeypatch.setattr(skew, "TOLERATED_SHARES", 0)
+    monkeypatch.setattr(history, "MAX_CHUNK_ROWS", 1)
     monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 1_000)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

@@ -36,7 +36,8 @@ def test_from_json_files_to_charts(spark, run, landing, tmp_path):
 
     rows = write_parquet(tmp_path / "rows.parquet", staged_rows(1, 0, 2, {D3: 6.0}), schemas.STAGED_OBSERVATIONS)
     run("upsert", *store, "--rows", rows)
-    assert "-part-" in run("compact", *store)
+    in_use = Store(spark, f"{tmp_path}/store").observations.locations()
+    assert len(in_use) == 2 and run("compact", *store).split() == in_use
     run("check", *store)
 
     run("chart", *store, "--ids", 2, "--transformation", "Base 100", "--out", tmp_path / "chart")

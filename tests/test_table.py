@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 
 from seriesmill.schemas import LONG, TEXT, columns
 from seriesmill.sources.scratch import scratch_path
-from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, LogTable, Table, publish_tables, read_table
+from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, Table, publish_tables, read_table
 from tests.helpers import frame, rows_of, write_parquet
 
 SCHEMA = columns(key=LONG, age=LONG, text=TEXT)
@@ -40,6 +40,7 @@ def test_readers_keep_their_version_and_never_see_a_draft(spark, tmp_path, rows)
     reader, old_folders = table.read(), table.locations()
     draft = table.draft().write(rows((1, 2, "new")))
     assert rows_of(table.read(), "text") == [("old",)]
+    assert table.unused_folders() == []
     draft.publish()
     assert rows_of(table.read(), "text") == [("new",)]
     assert rows_of(reader, "text") == [("old",)]
@@ -71,15 +72,17 @@ def test_the_greater_row_wins_and_then_the_later_one(keyed, rows):
     assert len(keyed.locations()) == 1 and rows_of(keyed.read()) == expected
 
 
-def test_parts_are_folded_before_there_are_too_many(keyed, rows, monkeypatch):
+@pytest.mark.parametrize("n_rows, keeps_base", [(2, False), (50_000, True)])
+def test_too_many_parts_are_merged_but_not_into_a_much_larger_base(keyed, rows, monkeypatch, n_rows, keeps_base):
     monkeypatch.setattr("seriesmill.sources.table.MAX_PARTS", 2)
-    log = LogTable(keyed.spark, f"{keyed.path}-log", SCHEMA)
-    for age in range(5):
+    keyed.upsert(keyed.spark.range(n_rows).selectExpr("id AS key", "3 AS age", "md5(string(id)) AS text"))
+    [base] = keyed.locations()
+    for age in (4, 2, 1, 0, 2):
         keyed.upsert(rows((age % 2, age, "x")))
-        log.stage_append(rows((age % 2, age, "x"))).publish()
-        assert len(keyed.locations()) <= 3 and len(log.locations()) <= 3
-    assert rows_of(log.read(), "age") == [(age,) for age in range(5)]
-    assert rows_of(keyed.read(), "key", "age") == [(0, 4), (1, 3)]
+        assert len(keyed.locations()) <= 3
+    assert (keyed.locations()[0] == base) == keeps_base
+    assert rows_of(keyed.read().where("key < 2"), "key", "age") == [(0, 4), (1, 3)]
+    assert keyed.read().count() == n_rows
 
 
 def test_a_growing_table_moves_into_buckets_and_keeps_its_rows(spark, tmp_path, keyed, rows, monkeypatch):
