@@ -10,6 +10,7 @@ from seriesmill.schemas import VALUE
 # Spark's casts are more lenient than these patterns: they read "2024" as a date, and "7d" or
 # full-width digits as numbers. So a text is cast only after it has matched.
 _DATE = r"\A\s*+(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:\s*+\z|[ T])"
+_USUAL_DATES = r"\A(?:(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2},)*+\z"
 _DIGITS = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMERAL = rf"\A\s*+{_DIGITS}\s*+\z"
 _NUMERAL = rf"\A\s*+{_DIGITS}(?:[eE][+-]?+[0-9]++)?+\s*+\z"
@@ -38,6 +39,15 @@ def parse_day(text: str, other_format: str | None = None) -> str:
     return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS DATE), {other})"
 
 
+def parse_days(texts: str, other_format: str | None = None) -> str:
+    """``parse_day`` for an array of texts. Where all are written the usual way, one match covers them all."""
+    one_by_one = f"transform({texts}, text -> {parse_day('text', other_format)})"
+    if other_format:
+        return one_by_one
+    all_usual = f"concat(array_join({texts}, ','), ',') RLIKE r'{_USUAL_DATES}'"
+    return f"IF({all_usual}, try_cast({texts} AS ARRAY<DATE>), {one_by_one})"
+
+
 def parse_number(text: str) -> str:
     """The numeral as a stored value, rounded half away from zero; null if it is none or too large.
 

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 
 from seriesmill.operators.payload_audits import pruning_savings
 from seriesmill.operators.payloads import newest_payloads
-from seriesmill.operators.revisions import versions
+from seriesmill.operators.revisions import current_rows, fold, versions
 from seriesmill.operators.staging import StagedRows, conform, run_verdicts
-from seriesmill.schemas import FETCH_ORDER, FLAG, LONG, OBSERVATION_KEY, STORED_OBSERVATIONS, columns
+from seriesmill.schemas import FLAG, LONG, STORED_OBSERVATIONS, columns
 from seriesmill.sources.files import read_parquet
 from seriesmill.sources.table import Table, publish_table
 
@@ -37,14 +37,12 @@ def compact_log(log: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
     ledger.write.parquet(_ledger_path(draft.path))
     ledger = read_parquet(spark, _ledger_path(draft.path), _LEDGER)
 
-    folded = snapshot.scan(current)
-    if current and _spoils_folded_fetch(ledger):
-        if not _other_runs(ledger, log).isEmpty():
-            raise ValueError("a new run spoils a fetch that is already compacted; pass the whole log")
-        new_runs, folded = log, snapshot.scan([])
-    accepted = conform(new_runs.join(ledger.where("is_faulty"), "fetch_id", "left_anti"))
-    rows = accepted.select(*STORED_OBSERVATIONS.names).distinct().withColumn("n_versions", F.lit(1))
-    draft.write(_fold(folded.unionByName(rows))).publish()
+    rebuilds = not current or _spoils_folded_fetch(ledger)
+    if rebuilds and current and not _other_runs(ledger, log).isEmpty():
+        raise ValueError("a new run spoils a fetch that is already compacted; pass the whole log")
+    accepted = (log if rebuilds else new_runs).join(ledger.where("is_faulty"), "fetch_id", "left_anti")
+    rows = current_rows(conform(accepted))
+    draft.write(rows if rebuilds else fold(snapshot.read().unionByName(rows))).publish()
     return snapshot.read()
 
 
@@ -62,14 +60,6 @@ def _spoils_folded_fetch(ledger: DataFrame) -> bool:
     return not ledger.groupBy("fetch_id").agg(F.expr(spoiled)).where("is_spoiled").isEmpty()
 
 
-def _fold(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.struct(*FETCH_ORDER, "value")).alias("winner"), F.sum("n_versions").alias("n_versions"))
-        .select(*OBSERVATION_KEY, "winner.*", "n_versions")
-    )
-
-
 def keep_revisions(staged: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
     """Publish and return every value that each observation has had in the accepted fetches."""
     return publish_table(versions(StagedRows(staged, indicators).accepted()), path)
@@ -80,4 +70,5 @@ def prune_landing(payloads: DataFrame, cache_path: str) -> DataFrame:
 
     The cache is all that a load needs. The landing folder is left as it is, for its owner to expire.
     """
-    return pruning_savings(payloads, publish_table(newest_payloads(payloads), cache_path))
+    publish_table(newest_payloads(payloads), cache_path)
+    return pruning_savings(payloads)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import period_end, period_number
-from seriesmill.operators.ordering import latest
+from seriesmill.operators.ordering import latest, over
 from seriesmill.operators.transforms import resample, with_empty_periods
 from seriesmill.schemas import DAY, FETCH_ORDER, INT, LONG, OBSERVATION_KEY, TIME, VALUE, columns
 from seriesmill.sources.scratch import materialize
@@ -55,12 +55,24 @@ class MonthTable(KeyedTable):
 
     def refresh(self, accepted: DataFrame) -> DataFrame:
         """Merge in the conformed rows of an upsert, and return the months that were 'added' or 'updated'."""
-        order = f"struct({', '.join(_MONTH_ORDER)})"
-        stored = self.read().selectExpr(*OBSERVATION_KEY, "value AS old_value", f"{order} AS old_order")
-        both = month_ends(accepted).join(stored, OBSERVATION_KEY, "full")
-        months = with_empty_periods(both.withColumn("period", period_number("date")).drop("date"))
-        winners = _dated(months.where(f"old_order IS NULL OR {order} > old_order"))
-        updates = materialize(winners.withColumn("is_new", F.isnull("old_order")).drop("old_order"), "month-updates")
+        stored = self.read().selectExpr("*", "true AS is_stored")
+        # A month has at most two rows here. The winner sorts last, and on a tie that is the stored one.
+        series = over(["indicator_id"], ["period", *_MONTH_ORDER, "is_stored"])
+        winners = (
+            stored.unionByName(month_ends(accepted), allowMissingColumns=True)
+            .withColumn("period", period_number("date"))
+            .selectExpr(
+                "* EXCEPT (date)",
+                f"lead(period) {series} <=> period AS loses",
+                f"lag(period) {series} <=> period AS replaces",
+                f"lag(value) {series} AS value_before",
+            )
+            .where("NOT loses")
+        )
+        updates = _dated(with_empty_periods(winners).where("is_stored IS NULL")).selectExpr(
+            *MONTH_ENDS.names, "replaces IS NOT TRUE AS is_new", "IF(replaces, value_before, NULL) AS old_value"
+        )
+        updates = materialize(updates, "month-updates")
         self.upsert(updates)
         return updates.where("is_new OR NOT (value <=> old_value)").selectExpr(
             *OBSERVATION_KEY, "IF(is_new, 'added', 'updated') AS change_kind", "old_value", "value AS new_value"

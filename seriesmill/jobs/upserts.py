@@ -8,8 +8,8 @@ from seriesmill.operators.constraints import indicator_violations
 from seriesmill.operators.indicators import merge_config
 from seriesmill.operators.staging import StagedRows
 from seriesmill.schemas import SERIES_CONFIG, STORED_OBSERVATIONS, require_columns
-from seriesmill.session import run_together
 from seriesmill.sources.store import Store
+from seriesmill.sources.table import stage_and_publish
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,8 @@ def upsert_observations(store: Store, staged: DataFrame) -> None:
         log.warning("no rows to upsert into %s", store.path)
         return
     rows = StagedRows(staged, store.read_indicators())
-    drafts = run_together(
+    stage_and_publish(
         store.spark,
         lambda: store.refused_fetches.stage_upsert(rows.refused),
         lambda: store.observations.stage_upsert(rows.incoming()),
     )
-    for draft in drafts:
-        draft.publish()

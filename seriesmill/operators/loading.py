@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from seriesmill.operators.ordering import ALL_ROWS, EARLIER_ROWS, over
 from seriesmill.operators.payloads import KEPT_DAYS, KNOWN_SOURCES, daily_values, in_date_order, newest_payloads, parse
 from seriesmill.operators.routing import for_each_series, stored_routes, with_route
 from seriesmill.operators.skew import look_up
@@ -67,22 +67,20 @@ def vanished(observations: DataFrame, indicators: DataFrame, config: DataFrame,
     'before', 'inside' or 'after' the span that the source still sends.
     """
     sound = payloads_to_load(config, payloads).where("flaw IS NULL").select(*ROUTE, "days")
-    sent = for_each_series(sound, stored_routes(config, indicators)).selectExpr(
-        "indicator_id", "explode(array_compact(days)) AS date", "true AS is_sent"
-    )
-    days = (
-        observations.unionByName(sent, allowMissingColumns=True)
-        .repartition("indicator_id")
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max("value").alias("value"), F.expr("max(IF(is_sent, date, NULL)) AS sent_date"))
-    )
-    series = Window.partitionBy("indicator_id")
+    sent = for_each_series(sound, stored_routes(config, indicators)).selectExpr("indicator_id", "explode(days) AS date")
+    rows = observations.unionByName(sent.where("date IS NOT NULL"), allowMissingColumns=True)
+    # Sent days have no value and nulls sort first, so a stored day that is still sent comes right after it.
+    order, sent_date = ["date", "value"], "IF(value IS NULL, date, NULL)"
     return (
-        days.withColumns({"first": F.min("sent_date").over(series), "last": F.max("sent_date").over(series)})
-        .where("sent_date IS NULL AND first IS NOT NULL")
+        rows.selectExpr(
+            "*",
+            f"max({sent_date}) {over(['indicator_id'], order, EARLIER_ROWS)} AS sent_before",
+            f"max({sent_date}) {over(['indicator_id'], order, ALL_ROWS)} AS last_sent",
+        )
+        .where("value IS NOT NULL AND last_sent IS NOT NULL AND NOT (sent_before <=> date)")
         .selectExpr(
             *OBSERVATION_KEY,
             "value",
-            "CASE WHEN date < first THEN 'before' WHEN date > last THEN 'after' ELSE 'inside' END AS place",
+            "CASE WHEN sent_before IS NULL THEN 'before' WHEN date > last_sent THEN 'after' ELSE 'inside' END AS place",
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesmill.sources.scratch import materialize
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:

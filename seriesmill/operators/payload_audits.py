@@ -8,7 +8,7 @@ from seriesmill.functions.strict_json import STRING_MARK, mark_strings
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.payloads import KEPT_DAYS, SHAPE_FLAW, distinct_payloads, envelope, parse, spread
 from seriesmill.operators.skew import look_up
-from seriesmill.schemas import ROUTE
+from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
 from seriesmill.sources.scratch import materialize
 
 
@@ -56,29 +56,35 @@ def last_usable(payloads: DataFrame) -> DataFrame:
     )
 
 
-def pruning_savings(payloads: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per route: the size of its ``kept`` payload, and the number and size of its other ones.
+def digests(payloads: DataFrame) -> DataFrame:
+    """Payloads with ``n_bytes`` and ``sha256`` in place of their body. A null body counts as an empty one."""
+    body = "coalesce(body, '')"
+    return payloads.selectExpr("* EXCEPT (body)", f"bigint(octet_length({body})) n_bytes", f"sha2({body}, 256) sha256")
 
-    ``n_identical`` counts refetches that brought nothing new. Bodies are compared by their
-    SHA-256 digest, so none of them is shuffled.
-    """
 
-    def digests(rows: DataFrame, prefix: str) -> DataFrame:
-        return rows.selectExpr(
-            *ROUTE,
-            f"payload_id AS {prefix}_id",
-            f"bigint(octet_length(coalesce(body, ''))) AS {prefix}_bytes",
-            f"sha2(coalesce(body, ''), 256) AS {prefix}_digest",
-        )
+def pruning_savings(payloads: DataFrame) -> DataFrame:
+    """Per route: the size of its newest payload, which pruning keeps, and the number and size of the others.
 
+    ``n_identical`` counts refetches that brought nothing new. Bodies are compared by their SHA-256 digest,
+    so none of them is shuffled.
+    """
+    bodies = digests(payloads).distinct().groupBy(*ROUTE, "n_bytes", "sha256").agg(
+        F.max(F.struct(*PAYLOAD_ORDER)).alias("newest"), F.count("*").alias("n_payloads")
+    )
     return (
-        look_up(distinct_payloads(digests(payloads, "payload")), digests(kept, "kept"), ROUTE, by="payload_id")
-        .withColumn("removed", F.expr("payload_id <> kept_id"))
-        .groupBy(*ROUTE, "kept_id", "kept_bytes")
+        bodies.groupBy(*ROUTE)
         .agg(
-            F.expr("count_if(removed) AS n_removed"),
-            F.expr("sum(IF(removed, payload_bytes, 0)) AS removed_bytes"),
-            F.expr("count_if(removed AND payload_digest = kept_digest) AS n_identical"),
+            F.expr("max(struct(newest, n_bytes, n_payloads)) AS kept"),
+            F.expr("sum(n_payloads) AS n_payloads"),
+            F.expr("sum(n_payloads * n_bytes) AS n_bytes"),
+        )
+        .selectExpr(
+            *ROUTE,
+            "kept.newest.payload_id AS kept_id",
+            "kept.n_bytes AS kept_bytes",
+            "n_payloads - 1 AS n_removed",
+            "n_bytes - kept.n_bytes AS removed_bytes",
+            "kept.n_payloads - 1 AS n_identical",
         )
     )
 

@@ -114,7 +114,7 @@ def parse(payloads: DataFrame, date_format: str | None = None) -> DataFrame:
     """
     typed = computed_once(
         _open(payloads, quote_numbers("body", VALUE_FIELDS)),
-        days=f"transform(date_texts, text -> {texts.parse_day('text', date_format)})",
+        days=texts.parse_days("date_texts", date_format),
         numbers=f"transform(value_texts, text -> {texts.parse_number('text')})",
     )
     # A blank date is harmless before the first number, because such records are dropped anyway.

@@ -81,7 +81,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how
     Spark splits a skewed join by itself, but not if either side comes straight from an aggregate or a
     window. So unless one side is small, the hot keys are salted here, by the column ``by``.
     """
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(rows) or fits_broadcast(table):
         return rows.join(table, list(keys), how)
     lanes = Lanes(rows, keys, TOLERATED_ROWS)
     return lanes.join(lanes.deal(rows, [by]), lanes.copy(table), how).drop("lane")

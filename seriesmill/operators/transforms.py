@@ -33,9 +33,10 @@ def period_values(
 
 def with_empty_periods(periods: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Add a row of nulls for every ``period`` that is absent between a series' first and last."""
+    others = [f"`{name}`" for name in periods.columns if name not in (*keys, "period")]
+    keys = [f"`{name}`" for name in keys]
     spans = periods.selectExpr("*", f"coalesce(lead(period) {over(keys, ['period'])} - 1, period) AS _through")
     slots = spans.selectExpr("*", "explode(sequence(period, _through)) AS _slot")
-    others = [name for name in periods.columns if name not in (*keys, "period")]
     return slots.selectExpr(*keys, "_slot AS period", *[f"IF(_slot = period, {name}, NULL) {name}" for name in others])
 
 

@@ -17,13 +17,7 @@ def land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every payload, and return the size and digest of each body as it reads back."""
     landing = scratch_path(spark, "landing")
     land(DataFolder(spark, data_dir).payloads(), landing)
-    return read_payloads(spark, landing).selectExpr(
-        "payload_id",
-        *ROUTE,
-        "fetched_at",
-        "bigint(octet_length(coalesce(body, ''))) AS n_bytes",
-        "sha2(coalesce(body, ''), 256) AS sha256",
-    )
+    return payload_audits.digests(read_payloads(spark, landing))
 
 
 def prune_landing(spark: SparkSession, data_dir: str) -> DataFrame:

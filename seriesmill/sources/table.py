@@ -15,7 +15,7 @@ leaves only a folder that nobody reads. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -242,6 +242,12 @@ def _buckets_at(location: str) -> int | None:
     return int(found[1]) if found else None
 
 
+def stage_and_publish(spark: SparkSession, *stages: Callable[[], Draft]) -> None:
+    """Write several drafts side by side. Once all are written, publish them in the order given."""
+    for draft in run_together(spark, *stages):
+        draft.publish()
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read back from it."""
     table = Table(rows.sparkSession, path, rows.schema)
@@ -253,8 +259,7 @@ def publish_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Publish each frame as ``<folder>/<name>``, but none before all are written. Returns them read back."""
     spark = next(iter(tables.values())).sparkSession
     drafts = {name: Table(spark, f"{folder}/{name}", rows.schema).draft() for name, rows in tables.items()}
-    for draft in run_together(spark, *[partial(drafts[name].write, rows) for name, rows in tables.items()]):
-        draft.publish()
+    stage_and_publish(spark, *[partial(drafts[name].write, rows) for name, rows in tables.items()])
     return {name: draft.read() for name, draft in drafts.items()}
 
 

@@ -18,8 +18,8 @@ from seriesmill.operators.skew import fits_broadcast
 from seriesmill.operators.staging import refused_fetches, storable_rows
 from seriesmill.schemas import FETCH_ORDER, ROUTE
 from seriesmill.session import run_together
-from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
+from seriesmill.sources.table import stage_and_publish
 from seriesmill.streaming.runner import start
 
 
@@ -37,25 +37,31 @@ def ingest_payloads(
         return store.read_routes()
 
     def apply(batch: DataFrame) -> None:
-        routes, parsed = run_together(store.spark, register, lambda: materialize(parse(batch), "parsed-payloads"))
-        values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
-        newest = latest(values, ["series_key", "date", "source"], FETCH_ORDER)
-        if fits_broadcast(routes):
-            # A route's days are spread over all tasks by now, so this is even however many series share it.
-            incoming = newest.join(F.broadcast(routes), ROUTE)
-        else:
-            incoming = for_each_series(newest, routes)
-        drafts = run_together(
-            store.spark,
-            lambda: store.observations.stage_upsert(incoming),
-            lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
-        )
-        for draft in drafts:
-            draft.publish()
+        parsed = parse(batch).persist()
+        try:
+            routes, _ = run_together(store.spark, register, parsed.count)
+            _load_all(store, parsed, routes)
+        finally:
+            parsed.unpersist()
 
     return start(payloads, apply, checkpoint, every)
 
 
+def _load_all(store: Store, parsed: DataFrame, routes: DataFrame) -> None:
+    values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
+    newest = latest(values, ["series_key", "date", "source"], FETCH_ORDER)
+    if fits_broadcast(routes):
+        # A route's days are spread over all tasks by now, so this is even however many series share it.
+        incoming = newest.join(F.broadcast(routes), ROUTE)
+    else:
+        incoming = for_each_series(newest, routes)
+    stage_and_publish(
+        store.spark,
+        lambda: store.observations.stage_upsert(incoming),
+        lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
+    )
+
+
 def upsert_rows(staged: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of cleaned rows, ending where one batch upsert of them all would.
 
@@ -64,13 +70,11 @@ def upsert_rows(staged: DataFrame, store: Store, checkpoint: str, every: str | N
     """
 
     def apply(batch: DataFrame) -> None:
-        drafts = run_together(
+        # Refusals come first, so that no reader sees rows that their own batch has voided.
+        stage_and_publish(
             store.spark,
             lambda: store.refused_fetches.stage_upsert(refused_fetches(batch, store.read_indicators())),
             lambda: store.open_fetches.stage_append(storable_rows(batch)),
         )
-        # Refusals come first, so that no reader sees rows that their own batch has voided.
-        for draft in drafts:
-            draft.publish()
 
     return start(staged, apply, checkpoint, every)

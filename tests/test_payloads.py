@@ -120,7 +120,7 @@ def test_the_census_tells_text_from_other_values(spark):
 def test_garbled_bodies_are_read_as_plain_python_reads_them(spark):
     rng = random.Random(2)
     sound = '{"n":[1,{"value":2}],'
-    sound += '"data":[{"date":"2024-1-2","price":-1.5e1,"x":"\\""},{"date":"2024-1-1","price":null}]}'
+    sound += '"data":[{"date":"2024-01-02","price":-1.5e1,"x":"\\""},{"date":"2000-01-01","price":null}]}'
     pieces = [*'{}[]",:\\ \t\n\x00\'/.-e0', "", "", "null", "NaN", "true", '"value":', '"value":3,', "{},", "\ufeff"]
     texts = []
     for _ in range(6_000):

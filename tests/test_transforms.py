@@ -78,11 +78,11 @@ def test_changes_compound_to_the_index(spark):
 
 
 def test_other_keys_and_value_columns_can_be_named(spark):
-    rows = daily(spark, [2, 3], [5, 10]).selectExpr("string(indicator_id) AS name", "date", "value AS price")
-    result = base_100(pct_change(rows, ["name"], "price"), ["name"], "price")
+    rows = daily(spark, [2, 3], [5, 10]).selectExpr("string(indicator_id) AS name", "date", "value AS `bid $`")
+    result = base_100(pct_change(rows, ["name"], "bid $"), ["name"], "bid $")
     expected = [("1", 100, None), ("1", 150, 50), ("2", 100, None), ("2", 200, 100)]
     assert rows_of(result, "name", "base_100_value", "pct_change_value") == expected
-    assert rows_of(resample(rows, "year", ["name"], "price"), "name", "price") == [("1", 3), ("2", 10)]
+    assert rows_of(resample(rows, "year", ["name"], "bid $"), "name", "bid $") == [("1", 3), ("2", 10)]
 
 
 def test_empty_input_keeps_all_output_columns(spark):
