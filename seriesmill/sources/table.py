@@ -80,7 +80,8 @@ class Table:
         """Where the current rows lie: the base, then the parts from oldest to newest."""
         version = self.version()
         entries = self._notes.read_note(f"{version:010d}").splitlines() if version else []
-        return [entry if "/" in entry else f"{self.path}/{entry}" for entry in entries]
+        # Adopted data is listed by its URI, and the table's own folders by name, so that a table can be moved.
+        return [entry if ":" in entry else f"{self.path}/{entry}" for entry in entries]
 
     def read(self) -> DataFrame:
         """The current version. It stays the same for this DataFrame whatever is published later."""
