@@ -18,15 +18,17 @@ The flaw is the first of these that applies, or null for a sound payload:
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesmill.functions import texts
 from seriesmill.functions.arrays import first_present, forward_filled, last_occurrences, let
 from seriesmill.functions.strict_json import parse_object, quote_containers, quote_numbers
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.ordering import latest
-from seriesmill.operators.skew import fits_broadcast
+from seriesmill.operators.skew import fits_broadcast, size_in_bytes
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
 from seriesmill.sources.providers import DEFAULT_INTERVAL, PROVIDERS
+from seriesmill.sources.scratch import materialize
 
 KNOWN_SOURCES = ", ".join(f"'{name}'" for name in PROVIDERS)
 VALUE_FIELDS = sorted({field for provider in PROVIDERS.values() for field in provider.value_fields})
@@ -41,11 +43,24 @@ SHAPE_FLAW = f"""
          WHEN envelope IS NULL OR exists(envelope.records, record -> record IS NULL) THEN 'malformed_json'
          WHEN envelope.records IS NULL OR size(envelope.records) = 0 THEN 'missing_array' END"""
 
+LARGE_LANDING_BYTES = 1 << 30
+_ID_BLOCK_BITS = 8
+
 _RECORDS = "array<map<string,string>>"
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:
-    """The newest payload of every route, whatever its body holds."""
+    """The newest payload of every route, whatever its body holds.
+
+    In a large landing folder most bodies are stale. There the newest ids are found first, without reading
+    bodies, and the scan then drops every block of ids that has none. Ids are given in landing order, so
+    even for very many series the blocks are few enough to broadcast.
+    """
+    if size_in_bytes(payloads) > LARGE_LANDING_BYTES:
+        block = f"shiftright(payload_id, {_ID_BLOCK_BITS}) AS _block"
+        blocks = materialize(latest(payloads, ROUTE, PAYLOAD_ORDER).selectExpr(block).distinct(), "newest-blocks")
+        if fits_broadcast(blocks):
+            payloads = payloads.selectExpr("*", block).join(F.broadcast(blocks), "_block", "left_semi").drop("_block")
     return latest(payloads, ROUTE, PAYLOAD_ORDER)
 
 

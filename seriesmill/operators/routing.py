@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant, seconds_between
 from seriesmill.operators.ordering import latest, number_rows
-from seriesmill.operators.payloads import KNOWN_SOURCES, newest_payloads
+from seriesmill.operators.payloads import KNOWN_SOURCES
 from seriesmill.operators.skew import Lanes, look_up
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE, SERIES_KEY
 from seriesmill.sources.providers import (
@@ -63,7 +63,7 @@ def for_each_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _with_cache_state(entries: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
-    newest = newest_payloads(payloads.select(*ROUTE, *PAYLOAD_ORDER))
+    newest = latest(payloads.select(*ROUTE, *PAYLOAD_ORDER), ROUTE, PAYLOAD_ORDER)
     age = F.floor(seconds_between(F.col("fetched_at"), instant(now))).cast("long")
     state = f"""CASE WHEN series_key IS NULL THEN 'unroutable' WHEN payload_id IS NULL THEN 'missing'
                      WHEN age_seconds < {CACHE_SECONDS} THEN 'fresh' ELSE 'stale' END AS state"""

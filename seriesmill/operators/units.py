@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 
 from seriesmill.functions.units import common_unit
+from seriesmill.operators.skew import look_up
+from seriesmill.sources.scratch import materialize
 
 
 def harmonize(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Every observation with its ``common_unit``, the ``factor`` to it, and its ``common_value``.
 
-    Unit texts are read once per series, not per observation.
+    Each distinct unit text is read once, however many series have it.
     """
-    units = indicators.selectExpr("indicator_id", "indicator_unit", f"inline(array({common_unit('indicator_unit')}))")
+    distinct = indicators.select("indicator_unit").distinct()
+    conversions = distinct.selectExpr("*", f"inline(array({common_unit('indicator_unit')}))")
+    units = look_up(indicators, conversions, ["indicator_unit"], by="indicator_id")
+    # Written down so that Spark knows its size, and need not shuffle the observations if it is small.
+    units = materialize(units.select("indicator_id", *conversions.columns), "units")
     return observations.join(units, "indicator_id").selectExpr(
         "indicator_id",
         "date",

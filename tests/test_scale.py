@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.operators import components
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
+from seriesmill.operators.payloads import newest_payloads
 from seriesmill.operators.skew import Lanes, has_hot_group
 from seriesmill.operators.transforms import base_100, pct_change, resample
 from seriesmill.operators.views import read_range
@@ -119,6 +120,20 @@ def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "Partial" in plan_of(latest(staged, OBSERVATION_KEY, FETCH_ORDER))
 
 
+def test_stale_bodies_of_a_large_landing_are_dropped_in_the_scan(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("seriesmill.operators.payloads.LARGE_LANDING_BYTES", 0)
+    landed = spark.range(-5_000, 5_000).selectExpr(
+        "id AS payload_id",
+        "'FRED' AS source",
+        "IF(id = -4000, 'ended', string(pmod(id, 300))) AS series_key",
+        "TIMESTAMP_NTZ '2025-01-01' AS fetched_at",
+        "string(id) AS body",
+    )
+    newest = newest_payloads(landed.union(landed))
+    assert "LeftSemi" in plan_of(newest) and newest.columns == landed.columns
+    assert rows_of(newest, "payload_id", "body") == [(key, str(key)) for key in (-4_000, *range(4_700, 5_000))]
+
+
 def test_freshness_reads_no_bodies(spark, sample_dir, plan_of):
     assert "body" not in plan_of(payloads.payload_freshness(spark, sample_dir))
 
