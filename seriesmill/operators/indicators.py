@@ -19,12 +19,15 @@ def merge_config(config: DataFrame, indicators: DataFrame, taken: DataFrame | No
     should that overflow, a hash of its symbol and name stands in.
     """
     entries = configured_series(config).selectExpr("config_pos", *SERIES_KEY, *ROUTE, "indicator_unit AS unit")
-    ids = indicators if taken is None else indicators.unionByName(taken, allowMissingColumns=True)
-    next_id = ids.selectExpr("try_add(coalesce(max(indicator_id), 0), 1)").scalar()
-    place = F.try_subtract("config_pos", config.selectExpr("min(config_pos)").scalar())
+    greatest = "coalesce(max(indicator_id), 0)"
+    last_id = indicators.selectExpr(greatest).scalar()
+    if taken is not None:
+        # File statistics answer this filter, so nearly nothing of ``taken`` is read.
+        last_id = F.greatest(last_id, taken.where(F.col("indicator_id") > last_id).selectExpr(greatest).scalar())
+    place = F.try_subtract("config_pos", config.selectExpr("try_subtract(min(config_pos), 1)").scalar())
     return (
         indicators.join(entries, SERIES_KEY, "full")
-        .withColumn("new_id", F.coalesce(F.try_add(next_id, place), F.xxhash64(*SERIES_KEY)))
+        .withColumn("new_id", F.coalesce(F.try_add(last_id, place), F.xxhash64(*SERIES_KEY)))
         .selectExpr(
             "coalesce(indicator_id, new_id) AS indicator_id",
             *SERIES_KEY,

@@ -62,12 +62,15 @@ class Lanes:
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Add ``lane``, with each row once in every lane of its key, and move the rows there."""
-        copies = self._with_lane(rows, "explode(sequence(0L, coalesce(_n_lanes, 1) - 1))")
-        return copies.repartitionById(self._width, "lane")
+        return self.move(self._with_lane(rows, "explode(sequence(0L, coalesce(_n_lanes, 1) - 1))"))
+
+    def move(self, rows: DataFrame) -> DataFrame:
+        """Shuffle each row to the partition that its ``lane`` names."""
+        return rows.repartitionById(self._width, "lane")
 
     def join(self, dealt: DataFrame, copied: DataFrame, how: str = "inner") -> DataFrame:
         """The rows that an inner or left join on the keys would give, with their ``lane``."""
-        return dealt.repartitionById(self._width, "lane").join(copied.hint("merge"), [*self._keys, "lane"], how)
+        return self.move(dealt).join(copied.hint("merge"), [*self._keys, "lane"], how)
 
     def _with_lane(self, rows: DataFrame, salt: str) -> DataFrame:
         lane = f"int(pmod({self._first_lane} + _salt, {self._width})) AS lane"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.operators import components
+from seriesmill.operators.charts import view_bases, view_points
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
 from seriesmill.operators.payloads import newest_payloads
@@ -18,6 +19,7 @@ from seriesmill.plans import dashboard, payloads, series
 from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, columns
 from seriesmill.sources import buckets
 from seriesmill.sources.data_folder import DataFolder
+from seriesmill.sources.scratch import materialize
 from tests.helpers import frame, rows_of, setting
 
 
@@ -146,7 +148,15 @@ def test_payloads_are_parsed_once_in_the_jvm_and_bodies_are_not_shuffled(spark,
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("query", [dashboard.read_range, dashboard.common_base_100, dashboard.align_view_series])
+def chart_rows(spark, data_dir):
+    data = DataFolder(spark, data_dir)
+    views = dashboard.all_views(data)
+    return view_points(views, materialize(view_bases(views, data.observations()), "bases"), data.observations())
+
+
+@pytest.mark.parametrize(
+    "query", [chart_rows, dashboard.read_range, dashboard.common_base_100, dashboard.align_view_series]
+)
 def test_the_rows_of_views_are_never_shuffled(spark, sample_dir, plan_of, as_if_huge, query):
     plan = plan_of(query(spark, sample_dir))
     shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step]
