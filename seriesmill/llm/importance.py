@@ -20,6 +20,9 @@ from seriesmill.operators.ordering import number_rows
 # The size of either model, and so of all that is collected or sent to tasks.
 N_BUCKETS = 1 << 14
 
+# The target model departs from the raw one only where a bucket's count, or the count expected, is large beside this.
+PRIOR_COUNT = 8
+
 _SPACE, _WORD, _PUNCTUATION = range(3)
 _BYTE_CLASSES = bytes(
     _SPACE if is_white_space(byte) else _WORD if byte > 0x7F or chr(byte).isalnum() else _PUNCTUATION
@@ -34,8 +37,8 @@ def select_by_importance(
     """Draw ``k`` documents that resemble those labelled good (``labels``: ``doc_id``, ``quality``, ``toxic``).
 
     The target model is fitted on a seeded sample of at most ``max_target_docs`` documents that are labelled of
-    quality and not toxic; the raw model on all documents. By default ``k`` is the number of good documents, as
-    the larger of two estimates: from the labels' share, and from how many rejection sampling would accept.
+    quality and not toxic; the raw model on all documents. By default ``k`` is the number that rejection sampling
+    would accept, but at least the share that the labels call good, less two standard errors.
     Returns per document ``doc_id``, ``n_grams``, ``log_weight`` and the columns that ``gumbel_top_k`` adds.
 
     A null or blank text has no weight and is never selected. Null labels say nothing; without any target all
@@ -51,7 +54,8 @@ def select_by_importance(
     target = F.broadcast(trusted.limit(max_target_docs).selectExpr("doc_id", "true AS is_target"))
     weights = save_step(log_importance_weights(texts.join(target, "doc_id", "left")), "weights")
     if k is None:
-        good_share = verdicts.selectExpr("coalesce(avg(int(is_good)), 0)").first()[0]
+        at_least = "avg(int(is_good)) - 2 * sqrt(try_divide(var_pop(int(is_good)), count(is_good)))"
+        good_share = verdicts.selectExpr(f"coalesce({at_least}, 0)").first()[0]
         accepted = "sum(exp(least(log_weight, 0))) FILTER (WHERE log_weight IS NOT NULL)"
         k = round(weights.selectExpr(f"greatest({accepted}, {good_share}D * count(*))").first()[0])
     return gumbel_top_k(weights, k, seed)
@@ -65,9 +69,8 @@ def log_importance_weights(texts: DataFrame) -> DataFrame:
     raw, target = np.zeros((2, N_BUCKETS))
     raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
     raw_shares = (raw + 1) / (raw.sum() + N_BUCKETS)
-    # The target is smoothed towards the raw model, so a gram that is merely rare weighs nothing either way.
-    log_ratios = np.log((target / raw_shares + N_BUCKETS) / (target.sum() + N_BUCKETS))
-    weigh = partial(_weigh, log_ratios=log_ratios)
+    target_shares = raw_shares * (target + PRIOR_COUNT) / (target.sum() * raw_shares + PRIOR_COUNT)
+    weigh = partial(_weigh, log_ratios=np.log(target_shares / target_shares.sum() / raw_shares))
     return texts.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_grams long, log_weight double")
 
 
