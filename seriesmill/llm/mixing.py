@@ -67,12 +67,15 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], total_tokens: int |
         total_tokens = leaves.selectExpr("coalesce(sum(supply), 0)").first()[0]
     weights = [level.weight(F.col("path")[depth]) for depth, level in enumerate(levels)]
     capacity = F.when(F.array_min(F.array(*weights)) > 0, F.col("supply") * max_epochs).otherwise(0)
-    parents = leaves.sparkSession.sql(f"SELECT CAST(array() AS array<string>) AS path, {total_tokens}L AS budget")
+    parents = None
     for depth, weight in enumerate(weights):
         nodes = leaves.select(F.slice("path", 1, depth + 1).alias("path"), capacity.alias("capacity"))
         nodes = nodes.groupBy("path").agg(F.sum("capacity").alias("capacity")).where("capacity > 0")
         nodes = nodes.withColumns({"weight": weight, "parent": F.slice("path", 1, depth)})
-        parents = _share_out(nodes.join(parents.toDF("parent", "to_share"), "parent"))
+        if parents is None:
+            parents = _share_out(nodes.withColumn("to_share", F.lit(total_tokens)))
+        else:
+            parents = _share_out(nodes.join(parents.toDF("parent", "to_share"), "parent"))
     return leaves.join(parents, "path", "left").fillna({"budget": 0})
 
 
