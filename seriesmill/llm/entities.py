@@ -4,6 +4,8 @@ A *mention* is a stretch of text. Mentions that differ only in spelling, such as
 without brackets, have the same ``kind`` and ``value`` and so are one *entity*.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -74,23 +76,23 @@ _NAME_MARKS = [*(rf"{title}\.?" for title in SHORT_TITLES), *TITLES, *sum(GIVEN_
 _FULL_NAME = rf"(?=\p{{Lu}}\p{{L}}{{1,20}}+\.? \p{{Lu}})(?<!\p{{L}})(?:{'|'.join(_NAME_MARKS)}){_NAME_WORD}{{1,2}}"
 
 
+def has_mentions(text: Column) -> Column:
+    """Whether a text has anything to replace. Never null."""
+    may_have_format = reduce(or_, map(text.contains, _FORMAT_STARTS), text.rlike(_FORMAT_CHARACTERS))
+    return F.coalesce((may_have_format & text.rlike(_ANY_FORMAT)) | text.rlike(_FULL_NAME), F.lit(False))
+
+
 def with_mentions(texts: DataFrame) -> DataFrame:
-    """Add the ``mentions`` in each row's ``text``, in order, and the ``names`` from which ``mention_pattern`` works.
+    """Add the ``mentions`` in each row's ``text``, in order, and the ``gaps`` before, between and after them.
 
     Every word of a full name is a mention wherever it stands in that text, so "Ms Quill" also gives away "Quill".
     """
-    text = F.col("text")
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
+    full_names = F.array_join(F.regexp_extract_all("text", F.lit(_FULL_NAME), 0), " ")
     words = F.array_except(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0), F.lit(SHORT_TITLES + TITLES))
     named = texts.select("*", F.explode(F.array(F.array_join(words, "|"))).alias("names"))
-    is_suspect = (F.col("names") != "") | text.rlike(_FORMAT_CHARACTERS) | F.exists(F.lit([*_FORMAT_STARTS]), text.contains)
-    return named.withColumn("mentions", F.when(is_suspect, F.regexp_extract_all(text, mention_pattern("names"), 0)))
-
-
-def mention_pattern(names: str) -> Column:
-    """The pattern of all mentions in a text whose name words are in the column ``names``."""
-    with_names = F.concat(F.lit(rf"{_ANY_FORMAT}|(?<!\p{{L}})(?:"), names, F.lit("|"), F.upper(names), F.lit(r")(?!\p{L})"))
-    return F.when(F.col(names) != "", with_names).otherwise(_ANY_FORMAT)
+    any_name = F.format_string(r"|(?<!\p{L})(?:%s|%s)(?!\p{L})", "names", F.upper("names"))
+    pattern = F.concat(F.lit(_ANY_FORMAT), F.when(F.col("names") != "", any_name).otherwise(""))
+    return named.withColumns({"mentions": F.regexp_extract_all("text", pattern, 0), "gaps": F.split("text", pattern)})
 
 
 def with_entity(mentions: DataFrame) -> DataFrame:

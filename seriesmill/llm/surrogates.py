@@ -20,8 +20,8 @@ from seriesmill.llm.entities import (
     GIVEN_NAMES,
     NUMBER_KINDS,
     characters,
+    has_mentions,
     luhn_remainder,
-    mention_pattern,
     with_entity,
     with_mentions,
 )
@@ -55,22 +55,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     A listed given name becomes another of its gender and script; other names keep script, case and ending.
 
     Null texts stay null, and texts without mentions stay as they are. Texts may have any length. Each row gives
-    one row, also if its ``doc_id`` is null or repeated. Other columns pass through, and no rows give no rows.
+    one row, also if it is repeated; no id is needed. Other columns pass through, and no rows give no rows.
     """
-    keyed = docs.selectExpr("struct(doc_id, xxhash64(text) AS digest) AS id", "string(text) AS text", "struct(*) AS row")
-    found = with_mentions(keyed.drop("row")).select("id", "names", F.posexplode("mentions").alias("place", "mention"))
-    found = found.withColumn("names", F.when(F.col("place") == 0, F.col("names")))
-    mentions = save_step(with_entity(found), "mentions")
-    surrogates = assign_surrogates(mentions.where("value IS NOT NULL").select("kind", "value"), key)
+    rows = docs.selectExpr("string(text) AS text", "struct(*) AS row")
+    # Only texts with mentions are written down and joined; all others go straight through.
+    affected = with_mentions(rows.where(has_mentions(F.col("text"))))
+    emptied = F.col("row").withField("text", F.lit("")).alias("row")
+    affected = save_step(affected.select(F.monotonically_increasing_id().alias("id"), emptied, "mentions", "gaps"), "cut")
+    mentions = affected.select("id", F.posexplode("mentions").alias("place", "mention"))
+    mentions = save_step(with_entity(mentions), "mentions")
+    surrogates = assign_surrogates(mentions.where("value IS NOT NULL"), key)
 
     replaced = mentions.join(surrogates, ["kind", "value"], "left").withColumn("replacement", _in_mention_format())
-    edits = replaced.groupBy("id").agg(
-        F.max("names").alias("names"), F.expr("sort_array(collect_set((place, replacement))).replacement AS replacements")
-    )
-    rewritten = _interleave(F.split("text", mention_pattern("names")), F.col("replacements"))
-    text = F.when(F.col("replacements").isNull(), F.col("text")).otherwise(rewritten)
-    edited = keyed.join(save_step(edits, "edits"), "id", "left")
-    return edited.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    edits = replaced.groupBy("id").agg(F.expr("sort_array(collect_list((place, replacement))).replacement AS fillers"))
+    edited = affected.join(edits, "id").select(_interleave(F.col("gaps"), F.col("fillers")).alias("text"), "row")
+    result = rows.where(~has_mentions(F.col("text"))).select(F.col("row").withField("text", F.col("text")).alias("row"))
+    return result.union(edited.select(F.col("row").withField("text", F.col("text")))).select("row.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
