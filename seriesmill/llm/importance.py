@@ -5,6 +5,7 @@ ratio of its likelihoods under the two. Adding Gumbel noise to the log weights a
 documents without replacement, each in proportion to its weight.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -21,7 +22,7 @@ from seriesmill.operators.ordering import number_rows
 N_BUCKETS = 1 << 14
 
 # The target model departs from the raw one only where a bucket's count, or the count expected, is large beside this.
-PRIOR_COUNT = 8
+PRIOR_COUNT = 32
 
 _SPACE, _WORD, _PUNCTUATION = range(3)
 _BYTE_CLASSES = bytes(
@@ -30,6 +31,9 @@ _BYTE_CLASSES = bytes(
 )
 _DITTO = 1
 
+# Languages are hashed into this many groups, which bounds the counts that a task holds.
+_STRATA = 251
+
 
 def select_by_importance(
     docs: DataFrame, labels: DataFrame, k: int | None = None, max_target_docs: int = 50_000, seed: int = 0
@@ -45,7 +49,7 @@ def select_by_importance(
     weights are equal and by default all are selected. Texts may have any length. Rows become documents as in
     ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), utf8_bytes("text")))
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "lang", utf8_bytes("text")))
     verdicts = labels.groupBy("doc_id").agg(
         F.expr("min(int(quality)) = 1 AS is_good"), F.expr("max(int(toxic)) <=> 1 AS is_toxic")
     )
@@ -62,14 +66,24 @@ def select_by_importance(
 
 
 def log_importance_weights(texts: DataFrame) -> DataFrame:
-    """Weigh rows of ``doc_id`` and binary ``text`` by how much they resemble those with ``is_target``."""
-    marked = texts.selectExpr("text", "is_target <=> true AS is_target")
-    partial_counts = marked.mapInArrow(_count_grams, "bucket long, raw long, target long")
-    counts = partial_counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = np.zeros((2, N_BUCKETS))
-    raw[counts["bucket"]], target[counts["bucket"]] = counts["raw"], counts["target"]
+    """Weigh rows of ``doc_id``, ``lang`` and binary ``text`` by how much they resemble those with ``is_target``.
+
+    The target's counts are set against those of raw text in the same mix of languages. Otherwise every long
+    document would be rejected in a language that happens to have few labels.
+    """
+    marked = texts.selectExpr("text", f"pmod(hash(lang), {_STRATA}) AS stratum", "is_target <=> true AS is_target")
+    counts = (
+        marked.mapInArrow(_count_grams, "stratum long, bucket long, raw long, target long")
+        .groupBy("stratum", "bucket")
+        .agg(F.expr("sum(raw) AS raw"), F.expr("sum(target) AS target"))
+        .selectExpr("*", "sum(target) OVER (PARTITION BY stratum) / sum(raw) OVER (PARTITION BY stratum) AS rate")
+        .groupBy("bucket")
+        .agg(F.expr("sum(raw) AS raw"), F.expr("sum(target) AS target"), F.expr("sum(raw * rate) AS expected"))
+        .toArrow()
+    )
+    raw, target, expected = (np.bincount(counts["bucket"], column, N_BUCKETS) for column in counts.columns[1:])
     raw_shares = (raw + 1) / (raw.sum() + N_BUCKETS)
-    target_shares = raw_shares * (target + PRIOR_COUNT) / (target.sum() * raw_shares + PRIOR_COUNT)
+    target_shares = raw_shares * (target + PRIOR_COUNT) / (expected + PRIOR_COUNT)
     weigh = partial(_weigh, log_ratios=np.log(target_shares / target_shares.sum() / raw_shares))
     return texts.select("doc_id", "text").mapInArrow(weigh, "doc_id long, n_grams long, log_weight double")
 
@@ -107,13 +121,18 @@ def hashed_grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, N_BUCKETS), np.int64)
+    counts = defaultdict(int)
     for block in text_blocks(batches):
         buckets, rows = hashed_grams(block)
-        is_target = block.rows["is_target"].to_numpy(zero_copy_only=False)
-        raw += np.bincount(buckets, minlength=N_BUCKETS)
-        target += np.bincount(buckets[is_target[rows]], minlength=N_BUCKETS)
-    yield pa.record_batch({"bucket": np.arange(N_BUCKETS), "raw": raw, "target": target}).filter(raw > 0)
+        strata, stratum_of = np.unique(block.rows["stratum"], return_inverse=True)
+        table_of = 2 * stratum_of + block.rows["is_target"].to_numpy(zero_copy_only=False)
+        tables = np.bincount(table_of[rows] * N_BUCKETS + buckets, minlength=2 * len(strata) * N_BUCKETS)
+        for stratum, pair in zip(strata.tolist(), tables.reshape(-1, 2, N_BUCKETS), strict=True):
+            counts[stratum] += pair
+    for stratum, (others, target) in counts.items():
+        raw = others + target
+        columns = {"stratum": np.full(N_BUCKETS, stratum), "bucket": np.arange(N_BUCKETS), "raw": raw, "target": target}
+        yield pa.record_batch(columns).filter(raw > 0)
 
 
 def _weigh(batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
