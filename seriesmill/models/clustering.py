@@ -9,11 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.models.arrow import to_lists, to_matrix
-from seriesmill.models.shapes import nearest, refine, sample_shapes, sums_by_label
-
-SEED_SAMPLE = 2_048
-SEED_TRIALS = 5
-MAX_PASSES = 100
+from seriesmill.models.shapes import nearest, sums_by_label
 
 # Shapes closer than this, in squared distance, differ only by rounding.
 SAME_SHAPE = 1e-12
@@ -22,53 +18,41 @@ SAME_SHAPE = 1e-12
 def cluster_shapes(shapes: DataFrame, k: int = 8, tolerance: float = 0.01) -> DataFrame:
     """Every series' ``cluster_id`` and its ``distance`` from the mean shape of that cluster.
 
-    A small sample only suggests where to start. Passes over all series then move the centres until
-    at most a ``tolerance`` share of the series would change cluster. All ``k`` clusters are used if
-    there are that many distinct shapes, and neither row order nor partitioning affects the result.
+    Each new centre is drawn from all shapes, in proportion to their squared distance from the centres so far
+    (Arthur and Vassilvitskii, 2007). Passes over all series then move the centres until at most a ``tolerance``
+    share of them would change cluster; every pass lowers the sum of squares, so that always ends. All ``k``
+    clusters are used if there are that many distinct shapes, and neither row order nor partitioning matters.
     """
-    sample = sample_shapes(shapes, SEED_SAMPLE)
-    if not len(sample):
+    length = shapes.selectExpr("max(size(shape))").first()[0]
+    if length is None:
         return shapes.selectExpr("indicator_id", "0 AS cluster_id", "0D AS distance")
 
-    centres = _seeds(sample, k)
-    tally = _tally(shapes, centres, centres)
-    for _ in range(MAX_PASSES):
-        if len(tally.labels) < k and tally.outlier_distance > SAME_SHAPE:
-            centres = np.vstack([centres[tally.labels], tally.outlier])
-            tally = _tally(shapes, centres, centres)
+    # All shapes are equally far from the origin, so the first draw is uniform.
+    origin = np.zeros((1, length))
+    centres = _tally(shapes, origin, origin).drawn[None]
+    tally = _tally(shapes, centres, centres, seed=1)
+    while True:
+        if len(tally.labels) < k and tally.drawn is not None:
+            centres = np.vstack([centres[tally.labels], tally.drawn])
+            tally = _tally(shapes, centres, centres, seed=len(centres))
             continue
         following = _tally(shapes, tally.means, centres[tally.labels])
         if following.moved_share <= tolerance:
-            break
+            return _assign(shapes, centres[tally.labels], tally.means)
         centres, tally = tally.means, following
-    return _assign(shapes, centres[tally.labels], tally.means)
-
-
-def _seeds(sample: np.ndarray, k: int) -> np.ndarray:
-    """The best of a few k-means++ starts (Arthur and Vassilvitskii, 2007)."""
-    random = np.random.default_rng(0)
-
-    def trial() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k and (distances := nearest(sample, centres)[1]).max() > SAME_SHAPE:
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=distances / distances.sum())]])
-        return refine(sample, centres, steps=10)
-
-    return min((trial() for _ in range(SEED_TRIALS)), key=lambda centres: nearest(sample, centres)[1].sum())
 
 
 @dataclass(frozen=True)
 class _Tally:
-    """One pass: the centres that got members, their members' means, and the worst-served shape."""
+    """One pass: the centres that got members, their members' means, and a shape drawn for a further centre."""
 
     labels: np.ndarray
     means: np.ndarray
     moved_share: float
-    outlier: np.ndarray
-    outlier_distance: float
+    drawn: np.ndarray | None
 
 
-def _tally(shapes: DataFrame, centres: np.ndarray, previous: np.ndarray) -> _Tally:
+def _tally(shapes: DataFrame, centres: np.ndarray, previous: np.ndarray, seed: int = 0) -> _Tally:
     """Assign all shapes to ``centres``, counting those that ``previous`` would have put elsewhere."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,39 +62,41 @@ def _tally(shapes: DataFrame, centres: np.ndarray, previous: np.ndarray) -> _Tal
             counts, sums = sums_by_label(points, labels, len(centres))
             moved = np.bincount(labels[labels != nearest(points, previous)[0]], minlength=len(centres))
             used = np.flatnonzero(counts)
-            farthest = [np.where(labels == label, distances, -1).argmax() for label in used]
+            # The greatest of weights over exponential noise is a draw in proportion to the weights.
+            bids = np.where(distances > SAME_SHAPE, distances / batch["noise"].to_numpy(), 0)
+            winners = [np.where(labels == label, bids, -1).argmax() for label in used]
             yield pa.record_batch(
                 {
                     "label": used,
                     "size": counts[used],
                     "moved": moved[used],
                     "total": to_lists(sums[used]),
-                    "distance": distances[farthest],
-                    "shape": to_lists(points[farthest]),
+                    "bid": bids[winners],
+                    "shape": to_lists(points[winners]),
                 }
             )
 
-    schema = "label long, size long, moved long, total array<double>, distance double, shape array<double>"
+    schema = "label long, size long, moved long, total array<double>, bid double, shape array<double>"
     means = ", ".join(f"sum(total[{month}]) / sum(size)" for month in range(centres.shape[1]))
+    noise = f"-ln((shiftrightunsigned(xxhash64(indicator_id, {seed}), 12) + 0.5D) / {1 << 52}) AS noise"
     clusters = sorted(
-        shapes.select("shape")
+        shapes.selectExpr("shape", noise)
         .mapInArrow(partial_sums, schema)
         .groupBy("label")
         .agg(
             F.sum("size").alias("size"),
             F.sum("moved").alias("moved"),
             F.expr(f"array({means}) AS mean"),
-            F.max(F.struct("distance", "shape")).alias("farthest"),
+            F.max(F.struct("bid", "shape")).alias("winner"),
         )
         .collect()
     )
-    farthest = max(cluster.farthest for cluster in clusters)
+    winner = max(cluster.winner for cluster in clusters)
     return _Tally(
         labels=np.array([cluster.label for cluster in clusters]),
         means=np.array([cluster.mean for cluster in clusters]),
         moved_share=sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters),
-        outlier=np.array(farthest.shape),
-        outlier_distance=farthest.distance,
+        drawn=np.array(winner.shape) if winner.bid else None,
     )
 
 

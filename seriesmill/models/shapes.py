@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.ratios import varies
-from seriesmill.models.arrow import to_matrix
 from seriesmill.operators.transforms import monthly_changes
 from seriesmill.sources.scratch import materialize
 
@@ -36,12 +35,6 @@ def series_shapes(observations: DataFrame, first_year: int, last_year: int) -> D
     return materialize(shapes.where("takes_part").drop("takes_part"), "shapes")
 
 
-def sample_shapes(shapes: DataFrame, size: int) -> np.ndarray:
-    """At most ``size`` shapes as a matrix, chosen by a hash of their id, so the same on every run."""
-    chosen = shapes.orderBy(F.xxhash64("indicator_id"), "indicator_id").limit(size).toArrow()
-    return to_matrix(chosen["shape"]) if chosen.num_rows else np.empty((0, 0))
-
-
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the index of its nearest centre and its squared distance from it."""
     excess = (centres**2).sum(axis=1) - 2 * points @ centres.T
@@ -53,11 +46,3 @@ def sums_by_label(points: np.ndarray, labels: np.ndarray, n_labels: int) -> tupl
     """The number and the sum of the points with each label."""
     sums = np.stack([np.bincount(labels, weights=column, minlength=n_labels) for column in points.T], axis=1)
     return np.bincount(labels, minlength=n_labels), sums
-
-
-def refine(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    """Move each centre to the mean of its nearest points, ``steps`` times."""
-    for _ in range(steps):
-        counts, sums = sums_by_label(points, nearest(points, centres)[0], len(centres))
-        centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
-    return centres

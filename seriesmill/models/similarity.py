@@ -1,9 +1,10 @@
 """Finding every series' most similar others without comparing all pairs.
 
-This is an inverted-file search (Jégou et al., 2011). Shapes are filed in the cell of their nearest
-centre, and each series looks only into the few cells nearest to it. How many cells that takes
-depends on the data, so it is measured: a fixed number of series are searched exhaustively, and all
-series then probe as many cells as those needed to find nearly all their true neighbours.
+This is an inverted-file search (Jégou et al., 2011). The n shapes are filed in √n cells, around centres that
+are fitted to all of them. Each series looks into the cells nearest to it, and then into ever more of them,
+for as long as that still improves its own list. The method is the same at every size.
+
+Only the centres leave the cluster: √n rows of 480 bytes, so 15 MB for a billion series.
 """
 
 import math
@@ -15,50 +16,62 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.models.arrow import to_matrix
-from seriesmill.models.shapes import refine, sample_shapes
+from seriesmill.models.arrow import to_lists, to_matrix
+from seriesmill.models.shapes import sums_by_label
 from seriesmill.operators.ordering import latest
 from seriesmill.session import shuffle_width
 from seriesmill.sources.scratch import materialize
 
-# Bounds on what is collected and broadcast: 16 MB of centres, fitted to a sample of 64 MB.
-MAX_CELLS = 32_768
-MAX_SAMPLE = 131_072
-AUDITED_SERIES = 512
+FITTING_PASSES = 3
+
+# A series starts with this many cells, and each further look reaches this many times as far.
+WIDENING = 4
 
 # A cell with more members or visitors than this is searched in tiles, by several tasks.
 TILE_ROWS = 20_000
 # Entries of a score matrix that are held in memory at once.
 BLOCK_ENTRIES = 4_000_000
 
-_MATCHES = "indicator_id long, similar_id long, correlation double"
+_MATCHES = pa.schema({"indicator_id": "int64", "similar_id": "int64", "correlation": "float64"})
 
 
-def similar_series(shapes: DataFrame, count: int = 5, recall: float = 0.97) -> DataFrame:
+def similar_series(shapes: DataFrame, count: int = 5) -> DataFrame:
     """For every series, ``count`` others by falling ``correlation``, numbered by ``place``.
 
-    The correlations are exact. About a ``recall`` share of the true nearest series are found; the
-    rest are replaced by the next best. No series is left with fewer than it could have.
+    The correlations are exact. Where a true nearest series is missed, the next best takes its place.
+    No series is left with fewer than it could have.
     """
-    spark = shapes.sparkSession
-    n_series = shapes.count()
-    if n_series < 2:
-        return _best(spark.createDataFrame([], _MATCHES), count)
-    if n_series <= TILE_ROWS:
-        return _best(_search_single_tile(shapes, count), count)
-
-    n_cells = min(math.isqrt(n_series), MAX_CELLS)
-    sample = sample_shapes(shapes, min(16 * n_cells, MAX_SAMPLE))
-    centres = spark.sparkContext.broadcast(_unit_centres(sample, n_cells))
-    members = materialize(_file_in_cells(_without_surplus_copies(shapes, count), centres), "cells")
-    sizes = np.zeros(len(centres.value), dtype=np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
-
-    probes = _probes_needed(shapes, members, centres.value, count, recall)
-    visits = _visit_cells(shapes, centres, sizes, probes, count)
-    visit_shares = np.bincount(_cells_to_visit(sample, centres.value, sizes, probes, count)[1], minlength=len(sizes))
-    return _best(_search(visits, members, visit_shares * n_series / len(sample), sizes, count), count)
+    centres = fit_centres(shapes)
+    # Of series with exactly one shape any ``count`` others are as good as the rest, so one more will do for all.
+    findable = latest(shapes, ["shape"], ["indicator_id"], count + 1)
+    members = _in_cells(findable, centres, slice(1))
+    searching, found, ranks = shapes, None, slice(WIDENING)
+    while True:
+        matches = _search(_in_cells(searching, centres, ranks), members, count).withColumn("is_new", F.lit(True))
+        if found is not None:
+            matches = matches.unionByName(found.drop("place").withColumn("is_new", F.lit(False)))
+        found = materialize(_best(matches, count), "matches")
+        is_done = F.expr(f"count(*) = {count} AND NOT bool_or(is_new) AS is_done")
+        searching = shapes.join(found.groupBy("indicator_id").agg(is_done).where("is_done"), "indicator_id", "anti")
+        if ranks.stop >= len(centres.value) or searching.isEmpty():
+            return found.drop("is_new")
+        ranks = slice(ranks.stop, ranks.stop * WIDENING)
+
+
+def fit_centres(shapes: DataFrame) -> Broadcast:
+    """Unit vectors that start in random directions, and in each pass move to the mean of all shapes nearest them."""
+    context = shapes.sparkSession.sparkContext
+    n_series, length = shapes.selectExpr("count(*)", "coalesce(max(size(shape)), 1)").first()
+    directions = np.random.default_rng(0).normal(size=(math.isqrt(n_series), length))
+    totals = F.expr(f"array({', '.join(f'sum(total[{month}])' for month in range(length))}) AS total")
+    for _ in range(FITTING_PASSES if n_series else 0):
+        cells = _sums_by_cell(shapes, _unit(directions)).groupBy("cell").agg(totals)
+        directions = to_matrix(cells.toArrow().sort_by("cell")["total"])
+    return context.broadcast(_unit(directions))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 def _blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -66,151 +79,86 @@ def _blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def _unit_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    centres = np.unique(sample[:n_cells], axis=0)
-    if len(sample) * len(centres) <= 10 * BLOCK_ENTRIES:
-        centres = refine(sample, centres, steps=4)
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
+def _ranked_cells(points: np.ndarray, centres: np.ndarray, ranks: slice) -> np.ndarray:
+    """For each point, in no order, the cells with these ranks by nearness."""
+    cuts = [rank - 1 for rank in (ranks.start, ranks.stop) if rank and rank <= len(centres)] or [0]
+    return np.argpartition(-points @ centres.T, cuts, axis=1)[:, ranks].copy()
 
-def _without_surplus_copies(shapes: DataFrame, count: int) -> DataFrame:
-    """Of series with one shape, any ``count`` others will do, so only one more need be findable."""
-    keyed = shapes.withColumn("digits", F.expr("transform(shape, score -> int(score * 1e6))"))
-    return latest(keyed, ["digits"], ["indicator_id"], count + 1).drop("digits")
 
-
-def _file_in_cells(shapes: DataFrame, centres: Broadcast) -> DataFrame:
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sums_by_cell(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros_like(centres)
+        is_used = np.zeros(len(centres), bool)
         for batch in batches:
             points = to_matrix(batch["shape"])
-            cells = [(points[b] @ centres.value.T).argmax(axis=1) for b in _blocks(len(points), len(centres.value))]
-            yield batch.append_column("cell", pa.array(np.concatenate(cells)))
-
-    return shapes.mapInArrow(file, "indicator_id long, shape array<double>, cell long")
-
-
-def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """Each visitor's best ``count`` members other than itself, with the member's row as ``member``."""
-    ids, points = visitors["indicator_id"].to_numpy(), to_matrix(visitors["shape"])
-    member_ids, member_points = members["indicator_id"].to_numpy(), to_matrix(members["shape"])
-    found = []
-    for block in _blocks(len(ids), len(member_ids)):
-        scores = points[block] @ member_points.T / points.shape[1]
-        scores[ids[block, None] == member_ids] = -np.inf
-        kept = min(count, len(member_ids))
-        best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-        top = np.take_along_axis(scores, best, axis=1).ravel()
-        matches = {
-            "indicator_id": np.repeat(ids[block], kept),
-            "similar_id": member_ids[best.ravel()],
-            "correlation": top,
-            "member": best.ravel(),
-        }
-        found.append(pa.table(matches).filter(np.isfinite(top)))
-    return pa.concat_tables(found)
+            cells = np.concatenate([(points[b] @ centres.T).argmax(axis=1) for b in _blocks(len(points), len(centres))])
+            totals += sums_by_label(points, cells, len(centres))[1]
+            is_used[cells] = True
+        yield pa.record_batch({"cell": np.flatnonzero(is_used), "total": to_lists(totals[is_used])})
 
+    return shapes.select("shape").mapInArrow(add_up, "cell long, total array<double>")
 
-def _search_single_tile(shapes: DataFrame, count: int) -> DataFrame:
-    """Series that fit in one tile, under 10 MB, need no cells: every task gets them all, and misses nothing."""
-    context = shapes.sparkSession.sparkContext
-    members = context.broadcast(shapes.toArrow().sort_by("indicator_id"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _top_matches(batch, members.value, count).drop_columns("member").to_batches()
 
-    return shapes.repartition(context.defaultParallelism, "indicator_id").mapInArrow(search, _MATCHES)
+def _in_cells(shapes: DataFrame, centres: Broadcast, ranks: slice) -> DataFrame:
+    """Each shape once for every ``cell`` that has one of these ranks for it."""
 
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[block] for batch in batches for block in _blocks(len(batch), len(centres.value))):
+            yield rows.append_column("cells", to_lists(_ranked_cells(to_matrix(rows["shape"]), centres.value, ranks)))
 
-def _probes_needed(shapes: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """The number of nearest cells that hold a ``recall`` share of the audited series' true neighbours."""
-    audited = shapes.orderBy(F.hash("indicator_id"), "indicator_id").limit(AUDITED_SERIES).toArrow()
-    audited = audited.sort_by("indicator_id")
+    ranked = materialize(shapes.mapInArrow(rank, "indicator_id long, shape array<double>, cells array<long>"), "cells")
+    return ranked.select("indicator_id", "shape", F.explode("cells").alias("cell"))
 
-    def exhaustive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = pa.Table.from_batches([batch])
-            matches = _top_matches(audited, held, count)
-            cells = held["cell"].take(matches["member"])
-            yield from matches.drop_columns("member").append_column("cell", cells).to_batches()
-
-    truth = _best(members.mapInArrow(exhaustive, f"{_MATCHES}, cell long"), count).toArrow()
-    cell_rank = (-to_matrix(audited["shape"]) @ centres.T).argsort(axis=1).argsort(axis=1)
-    rows = np.searchsorted(audited["indicator_id"].to_numpy(), truth["indicator_id"].to_numpy())
-    return int(np.quantile(cell_rank[rows, truth["cell"].to_numpy()], recall, method="higher")) + 1
-
-
-def _cells_to_visit(
-    points: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of point and cell: its ``probes`` nearest cells with members, and more if they hold too few."""
-    filled = np.flatnonzero(sizes)
-    depth = min(max(probes, count + 1), len(filled))
-    all_rows, all_cells = [], []
-    for block in _blocks(len(points), len(filled)):
-        distances = -points[block] @ centres[filled].T
-        near = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
-        cells = filled[np.take_along_axis(near, np.take_along_axis(distances, near, axis=1).argsort(axis=1), axis=1)]
-        members_before = sizes[cells].cumsum(axis=1) - sizes[cells]
-        rows, ranks = np.nonzero((np.arange(depth) < probes) | (members_before <= count))
-        all_rows.append(rows + block.start)
-        all_cells.append(cells[rows, ranks])
-    return np.concatenate(all_rows), np.concatenate(all_cells)
-
-
-def _visit_cells(shapes: DataFrame, centres: Broadcast, sizes: np.ndarray, probes: int, count: int) -> DataFrame:
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = to_matrix(batch["shape"])
-            rows, cells = _cells_to_visit(points, centres.value, sizes, probes, count)
-            offsets = np.searchsorted(rows, np.arange(len(points) + 1)).astype(np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells))
 
-    visiting = shapes.mapInArrow(visit, "indicator_id long, shape array<double>, cells array<long>")
-    return visiting.select("indicator_id", "shape", F.explode("cells").alias("cell"))
-
-
-def _search(
-    visits: DataFrame, members: DataFrame, n_visits: np.ndarray, n_members: np.ndarray, count: int
-) -> DataFrame:
+def _search(visits: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Match visitors with members cell by cell. The tiles of a large cell cover all of it."""
-    spark = visits.sparkSession
-    tiling = pa.table(
-        {
-            "cell": np.arange(len(n_members)),
-            "visitor_tiles": (n_visits // TILE_ROWS + 1).astype(np.int64),
-            "member_tiles": n_members // TILE_ROWS + 1,
-        }
+    sides = visits.selectExpr("cell", "true AS visits").union(members.selectExpr("cell", "false"))
+    tiles = sides.groupBy("cell").agg(
+        F.expr(f"count_if(visits) DIV {TILE_ROWS} + 1 AS visitor_tiles"),
+        F.expr(f"count_if(NOT visits) DIV {TILE_ROWS} + 1 AS member_tiles"),
     )
-    tiles = F.broadcast(spark.createDataFrame(tiling))
     tile_key = ["cell", "visitor_tile", "member_tile"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.join(tiles, "cell").selectExpr(
+        placed = rows.join(F.broadcast(tiles), "cell").selectExpr(
             "indicator_id",
             "shape",
             "cell",
             f"pmod(xxhash64(indicator_id, cell), {own}_tiles) AS {own}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         )
-        return placed.repartition(shuffle_width(spark), *tile_key)
+        return placed.repartition(shuffle_width(rows.sparkSession), *tile_key)
 
     def search_tile(visitors: pa.Table, held: pa.Table) -> pa.Table:
-        if not visitors.num_rows or not held.num_rows:
-            ids = pa.array([], pa.int64())
-            return pa.table({"indicator_id": ids, "similar_id": ids, "correlation": pa.array([], pa.float64())})
-        return _top_matches(visitors, held, count).drop_columns("member")
+        return _top_matches(visitors, held, count) if len(visitors) and len(held) else _MATCHES.empty_table()
 
     return (
         tiled(visits, "visitor", "member")
         .groupBy(*tile_key)
         .cogroup(tiled(members, "member", "visitor").groupBy(*tile_key))
-        .applyInArrow(search_tile, _MATCHES)
+        .applyInArrow(search_tile, "indicator_id long, similar_id long, correlation double")
     )
 
 
+def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """Each visitor's best ``count`` members other than itself."""
+    members = members.sort_by("indicator_id")
+    ids, points = visitors["indicator_id"].to_numpy(), to_matrix(visitors["shape"])
+    member_ids, member_points = members["indicator_id"].to_numpy(), to_matrix(members["shape"])
+    found = []
+    for block in _blocks(len(ids), len(member_ids)):
+        scores = points[block] @ member_points.T / points.shape[1]
+        scores[ids[block, None] == member_ids] = -np.inf
+        kept = min(count, len(member_ids))
+        best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
+        top = np.take_along_axis(scores, best, axis=1).ravel()
+        matches = pa.table([np.repeat(ids[block], kept), member_ids[best.ravel()], top], schema=_MATCHES)
+        found.append(matches.filter(np.isfinite(top)))
+    return pa.concat_tables(found)
+
+
 def _best(matches: DataFrame, count: int) -> DataFrame:
-    ranking = Window.partitionBy("indicator_id").orderBy(F.desc("correlation"), "similar_id")
+    ranking = Window.partitionBy("indicator_id").orderBy(F.desc("correlation"), "is_new", "similar_id")
     others = [name for name in matches.columns if name != "indicator_id"]
     placed = matches.select("indicator_id", F.row_number().over(ranking).alias("place"), *others)
     return placed.where(F.col("place") <= count)

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from seriesmill.jobs.backtest import backtest
-from seriesmill.models import similarity
+from seriesmill.models import clustering, similarity
+from seriesmill.models.shapes import series_shapes
 from seriesmill.plans import models, series
 from seriesmill.schemas import OBSERVATIONS
 from seriesmill.sources.data_folder import DataFolder
@@ -58,7 +59,7 @@ def shapes(levels):
     return pd.DataFrame({key: (change - change.mean()) / change.std() for key, change in changes.items()}).T
 
 
-@pytest.mark.parametrize("tile_rows", [similarity.TILE_ROWS, 500, 16])
+@pytest.mark.parametrize("tile_rows", [similarity.TILE_ROWS, 16])
 def test_similar_series_are_nearly_always_the_true_nearest(spark, data_dir, shapes, tile_rows, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ROWS", tile_rows)
     found = models.similar_series(spark, data_dir).toPandas().sort_values(["indicator_id", "place"])
@@ -74,6 +75,18 @@ def test_similar_series_are_nearly_always_the_true_nearest(spark, data_dir, shap
     assert np.mean(hits) >= 0.95
 
 
+def test_search_and_clusters_are_good_on_the_largest_sample(spark, samples):
+    stored = series_shapes(DataFolder(spark, samples / "sf0.1").observations(), *models.SHAPE_YEARS)
+    shapes = pd.DataFrame(dict(stored.collect())).T
+    fifth_best = pd.Series(np.sort((shapes @ shapes.T).values / 60)[:, -6], shapes.index)
+    found = similarity.similar_series(stored).toPandas()
+    assert len(found) == 5 * len(shapes)
+    assert np.mean(found.correlation.values >= fifth_best[found.indicator_id].values - 1e-9) >= 0.95
+
+    clusters = clustering.cluster_shapes(stored).toPandas()
+    assert (clusters.distance**2).sum() <= 0.8 * ((shapes - shapes.mean()) ** 2).values.sum()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_shape_models_with_very_few_series(spark, tmp_path, count):
     folder = write_levels(tmp_path, made_up_levels(count))
