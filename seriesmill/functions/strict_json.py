@@ -9,15 +9,13 @@ from collections.abc import Sequence
 from seriesmill.functions.arrays import let
 
 _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                  'columnNameOfCorruptRecord', 'unreadable')"""
+                  'maxNestingDepth', '2147483647', 'columnNameOfCorruptRecord', 'unreadable')"""
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_ESCAPED_LETTER = r"\\u00[67]"
 
 STRING_MARK = "~"
 
-# A value that is nested deeper than this is still read whole, but in Spark's compact spelling.
-MAX_SPELLED_DEPTH = 16
-
 
 def parse_object(text: str, fields: str) -> str:
     """The text as a struct of ``fields`` (DDL) and ``_seal``; null unless it is exactly one object that fits.
@@ -32,35 +30,60 @@ def parse_object(text: str, fields: str) -> str:
     return let("parsed", parsed, f"IF({is_intact}, get(parsed.sealed, 0), NULL)")
 
 
+def is_json(text: str) -> str:
+    """Whether the text is exactly one JSON value of any kind: nothing else fits both after a key and in a list."""
+    both = f"""concat('{{"keyed":', {text}, ',"listed":[', {text}, ']}}')"""
+    return f"({parse_object(both, 'unused string')} IS NOT NULL)"
+
+
 def quote_numbers(text: str, keys: Sequence[str]) -> str:
     """Put the bare numbers under ``keys`` in quotes, so that parsing keeps every digit.
 
     Valid JSON stays valid and invalid JSON stays invalid.
     """
     pair = f"({_key(keys)})({_NUMBER})"
-    return f"""IF({_has_value(text, keys, "[-0-9]")}, regexp_replace({text}, r'{pair}', '$1"$2"'), {text})"""
+    return f"""IF({_may_have_value(text, keys, "[-0-9]")}, regexp_replace({text}, r'{pair}', '$1"$2"'), {text})"""
+
+
+def quote_values(text: str, keys: Sequence[str], depth: int) -> str:
+    """``quote_numbers``, and the same for arrays and objects under ``keys`` that lie inside ``depth`` others.
+
+    The text is cut after each bracket outside strings. If bracket number k is the j-th that opens, 2j - k are
+    open before it, so values are matched with their ends without recursion, however deeply they nest.
+    """
+    chunks = rf"""regexp_extract_all({text}, r'(?s)\G(?:[^"\[\]{{}}]++|"{_STRING_REST})*+(?:[\[\]{{}}]|.*+)', 0)"""
+
+    def brackets(kinds: str, at_depth: str) -> str:
+        numbers = f"filter(sequence(0, size(chunks) - 1), k -> right(chunks[k], 1) IN ({kinds}))"
+        return f"filter({numbers}, (k, j) -> {at_depth} = {depth})"
+
+    opens, closes = brackets("'[', '{'", "2 * j - k"), brackets("']', '}'", "k - 2 * j - 1")
+    cuts = f"array_distinct(sort_array(concat(array(-1, size(chunks) - 1), {opens}, {closes})))"
+    stretch = "array_join(transform(sequence(cut + 1, cuts[i + 1]), k -> chunks[k]), '')"
+    # Even stretches end with the bracket that opens a value, and odd ones are the rest of that value.
+    stretches = let("cuts", cuts, f"transform(slice(cuts, 1, size(cuts) - 1), (cut, i) -> {stretch})")
+    is_wanted = rf"lead RLIKE r'{_key(keys)}.\z' AND {is_json('held')}"
+    value = f"left(lead, length(lead) - 1) || IF(i + 1 < size(parts) AND {is_wanted}, {_as_string('held')}, held)"
+    pair = let("held", "concat_ws('', right(lead, 1), get(parts, i + 1))", value)
+    quoted = let("parts", stretches, f"array_join(transform(parts, (lead, i) -> IF(i % 2 = 0, {pair}, '')), '')")
+    flat = f"IF({_may_have_value(text, keys, r'[\[{]')}, {let('chunks', chunks, quoted)}, {text})"
+    return let("flat", flat, quote_numbers("flat", keys))
 
 
-def quote_containers(text: str, keys: Sequence[str]) -> str:
-    """Like ``quote_numbers``, for the arrays and objects under ``keys``. One that is not valid stays as it is."""
-    container = "(?!)"
-    for _ in range(MAX_SPELLED_DEPTH):
-        container = rf'[\[{{](?:"{_STRING_REST}|[^"\[\]{{}}]++|{container})*+[\]}}]'
-    pair = f"r'({_key(keys)})({container})'"
-    is_valid = parse_object("""concat('{"held":', held, '}')""", "held string") + " IS NOT NULL"
-    pairs = f"""zip_with(regexp_extract_all({text}, {pair}, 1), regexp_extract_all({text}, {pair}, 2),
-                         (key, held) -> key || IF({is_valid}, btrim(to_json(array(held)), '[]'), held))"""
-    quoted = f"array_join(zip_with(split({text}, {pair}), {pairs}, (rest, pair) -> concat_ws('', rest, pair)), '')"
-    return f"IF({_has_value(text, keys, r'[\[{]')}, {quoted}, {text})"
+def _as_string(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
 
 
 def _key(keys: Sequence[str]) -> str:
-    return rf'"(?:{"|".join(keys)})"\s*+:\s*+'
+    """Any of the keys and its colon. Each letter may be written as a Unicode escape."""
+    spellings = ("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys)
+    return rf'"(?:{"|".join(spellings)})"\s*+:\s*+'
 
 
-def _has_value(text: str, keys: Sequence[str], opening: str) -> str:
+def _may_have_value(text: str, keys: Sequence[str], opening: str) -> str:
     """Searching for each key by itself is several times faster than a rewrite, which most texts do not need."""
-    return " OR ".join(rf"""{text} RLIKE r'"{key}"\s*+:\s*+{opening}'""" for key in keys)
+    signs = [*(rf'"{key}"\s*+:\s*+{opening}' for key in keys), _ESCAPED_LETTER]
+    return " OR ".join(f"{text} RLIKE r'{sign}'" for sign in signs)
 
 
 def mark_strings(text: str) -> str:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from seriesmill.functions.periods import seconds_between
 from seriesmill.functions.strict_json import STRING_MARK, mark_strings
 from seriesmill.operators.columns import computed_once
-from seriesmill.operators.payloads import KEPT_DAYS, SHAPE_FLAW, distinct_payloads, envelope, parse, spread
+from seriesmill.operators.payloads import (
+    KEPT_DAYS,
+    SHAPE_FLAW,
+    distinct_payloads,
+    envelope,
+    parse,
+    spread,
+    with_interval_as_written,
+)
 from seriesmill.operators.skew import look_up
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
 from seriesmill.sources.scratch import materialize
@@ -14,7 +22,7 @@ from seriesmill.sources.scratch import materialize
 
 def cleaning_metrics(payloads: DataFrame) -> DataFrame:
     """Per sound payload: records read, dropped, filled and overwritten, and the days that remain."""
-    sound = computed_once(parse(payloads).where("flaw IS NULL"), kept=KEPT_DAYS)
+    sound = computed_once(parse(with_interval_as_written(payloads)).where("flaw IS NULL"), kept=KEPT_DAYS)
     metrics = computed_once(sound, n_rows="bigint(size(array_distinct(kept)))").selectExpr(
         "payload_id",
         "declared_interval",

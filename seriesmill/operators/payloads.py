@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions import texts
 from seriesmill.functions.arrays import first_present, forward_filled, last_occurrences, let
-from seriesmill.functions.strict_json import parse_object, quote_containers, quote_numbers
+from seriesmill.functions.strict_json import parse_object, quote_numbers, quote_values
 from seriesmill.operators.columns import computed_once
 from seriesmill.operators.ordering import latest
-from seriesmill.operators.skew import fits_broadcast, size_in_bytes
+from seriesmill.operators.skew import fits_broadcast, sized
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE
 from seriesmill.sources.providers import DEFAULT_INTERVAL, PROVIDERS
-from seriesmill.sources.scratch import materialize
 
 KNOWN_SOURCES = ", ".join(f"'{name}'" for name in PROVIDERS)
 VALUE_FIELDS = sorted({field for provider in PROVIDERS.values() for field in provider.value_fields})
@@ -43,25 +42,18 @@ SHAPE_FLAW = f"""
          WHEN envelope IS NULL OR exists(envelope.records, record -> record IS NULL) THEN 'malformed_json'
          WHEN envelope.records IS NULL OR size(envelope.records) = 0 THEN 'missing_array' END"""
 
-LARGE_LANDING_BYTES = 1 << 30
-_ID_BLOCK_BITS = 8
-
 _RECORDS = "array<map<string,string>>"
 
 
-def newest_payloads(payloads: DataFrame) -> DataFrame:
-    """The newest payload of every route, whatever its body holds.
+def newest_payloads(payloads: DataFrame, routes: DataFrame | None = None) -> DataFrame:
+    """The newest payload of every route, or of those in ``routes``, whatever its body holds.
 
-    In a large landing folder most bodies are stale. There the newest ids are found first, without reading
-    bodies, and the scan then drops every block of ids that has none. Ids are given in landing order, so
-    even for very many series the blocks are few enough to broadcast.
+    The winning ids are found without reading any body, and the payloads are then semi-joined to them.
     """
-    if size_in_bytes(payloads) > LARGE_LANDING_BYTES:
-        block = f"shiftright(payload_id, {_ID_BLOCK_BITS}) AS _block"
-        blocks = materialize(latest(payloads, ROUTE, PAYLOAD_ORDER).selectExpr(block).distinct(), "newest-blocks")
-        if fits_broadcast(blocks):
-            payloads = payloads.selectExpr("*", block).join(F.broadcast(blocks), "_block", "left_semi").drop("_block")
-    return latest(payloads, ROUTE, PAYLOAD_ORDER)
+    winners = latest(payloads.select(*ROUTE, *PAYLOAD_ORDER), ROUTE, PAYLOAD_ORDER)
+    if routes is not None:
+        winners = winners.join(routes.select(*ROUTE).distinct(), ROUTE, "left_semi")
+    return distinct_payloads(payloads.join(sized(winners.select("payload_id")), "payload_id", "left_semi"))
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -112,8 +104,7 @@ def raw_records(payloads: DataFrame) -> DataFrame:
 
     ``pos`` counts from 0. Nothing is validated or filled.
     """
-    keys = ["date", *VALUE_FIELDS]
-    opened = _open(payloads, let("flat", quote_containers("body", keys), quote_numbers("flat", keys)))
+    opened = _open(payloads, quote_values("body", ["date", *VALUE_FIELDS], depth=3))
     return (
         distinct_payloads(opened.where("shape_flaw IS NULL AND value_field IS NOT NULL"))
         .selectExpr("payload_id", "value_field", "posexplode(arrays_zip(date_texts, value_texts)) AS (pos, record)")
@@ -149,6 +140,12 @@ def parse(payloads: DataFrame, date_format: str | None = None) -> DataFrame:
     )
 
 
+def with_interval_as_written(payloads: DataFrame) -> DataFrame:
+    """Prepare bodies so that ``parse`` gives an interval that is no string in the source's own spelling."""
+    sent = payloads.withColumnRenamed("body", "_sent")
+    return computed_once(sent, body=quote_values("_sent", ["interval"], depth=1)).drop("_sent")
+
+
 def sound_payloads(payloads: DataFrame) -> DataFrame:
     """Every distinct payload without a flaw, parsed."""
     return distinct_payloads(parse(payloads).where("flaw IS NULL"))

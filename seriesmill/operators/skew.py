@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.session import shuffle_width
+from seriesmill.sources.scratch import materialize
 
 # Lists of hot keys are broadcast, and this bounds their size. It limits no result: a key that
 # misses the list is processed whole, and holds at most one part in this many of all rows.
@@ -29,6 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows, written down unless they are known to be small, so that joins and writes go by their true size."""
+    return rows if fits_broadcast(rows) else materialize(rows, "sized")
+
+
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a shuffle by ``keys`` would give some task far more than its share. Reads only the keys."""
     width = shuffle_width(rows.sparkSession)
@@ -54,7 +60,11 @@ class Lanes:
         self._first_lane = f"hash({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
         hot = crowded.groupBy(*keys).count().where(f"count > {rows_per_lane}")
         n_lanes = f"least(ceil(count / {rows_per_lane}), {self._width}) AS _n_lanes"
-        self._hot = F.broadcast(hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, n_lanes))
+        self._hot = hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, n_lanes)
+
+    def hot_keys(self) -> DataFrame:
+        """The keys that get several lanes, of which there are at most ``MAX_HOT_KEYS``."""
+        return self._hot.select(*self._keys)
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``lane``: one of its key's lanes for each row, chosen by the hash of the columns ``by``."""
@@ -74,7 +84,7 @@ class Lanes:
 
     def _with_lane(self, rows: DataFrame, salt: str) -> DataFrame:
         lane = f"int(pmod({self._first_lane} + _salt, {self._width})) AS lane"
-        salted = rows.join(self._hot, self._keys, "left").selectExpr("*", f"{salt} AS _salt")
+        salted = rows.join(F.broadcast(self._hot), self._keys, "left").selectExpr("*", f"{salt} AS _salt")
         return salted.selectExpr("* EXCEPT (_n_lanes, _salt)", lane)
 
 
@@ -82,7 +92,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how
     """Join rows, of which one key may hold any share, to a ``table`` that has one row per key.
 
     Spark splits a skewed join by itself, but not if either side comes straight from an aggregate or a
-    window. So unless one side is small, the hot keys are salted here, by the column ``by``.
+    window. So unless one side is small, the hot keys are salted here, by the columns listed in ``by``.
     """
     if fits_broadcast(rows) or fits_broadcast(table):
         return rows.join(table, list(keys), how)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from seriesmill.operators.payload_audits import field_census
+from seriesmill.operators.payload_audits import cleaning_metrics, field_census
 from seriesmill.operators.payloads import daily_values, parse, raw_records, since
 from seriesmill.schemas import PAYLOADS
 from tests import plain_python
@@ -99,6 +99,28 @@ def test_values_that_are_not_strings_keep_their_spelling(spark):
     assert rows_of(found, "pos", "date_text", "value_text") == [(k, " x ", text) for k, text in enumerate(spellings)]
 
 
+def test_values_of_any_depth_and_under_escaped_keys_keep_their_spelling(spark):
+    deep, deeper = ("[" * depth + '1.50, {"value": [2 ]}' + "]" * depth for depth in (40, 3_000))
+    records = rf"""{{"date": {deep}, "value": {deeper}}}, {{"d\u0061te": {{ }}, "va\u006Cue": 1.50, "x": [1.0]}}"""
+    found = raw_records(payloads(spark, [f'{{"data": [{records}]}} ']))
+    assert rows_of(found, "pos", "date_text", "value_text") == [(0, deep, deeper), (1, "{ }", "1.50")]
+    assert cleaned(spark, rf'{{"data": [{{"date": "{D1}", "\u0076alue": 1.000049999999999999999}}]}}') == {D1: 1}
+
+
+def test_keeping_spellings_makes_no_broken_body_readable(spark):
+    # The broken bodies are made up for the test.
+    values = ["[1,]", "[1}", "[[1]", "[1]]", '["a]', "[1] [2]", "{[1]: 2}", '1, [1]: "x", "date": []']
+    bodies = [*(f'{{"data": [{{"value": {value}}}]}}' for value in values), '{"data": [{"value": [', '"value": [']
+    assert raw_records(payloads(spark, bodies)).isEmpty()
+
+
+def test_an_interval_that_is_no_string_keeps_its_spelling(spark):
+    intervals = ["1.50", '{"value":5}', '[ {"interval": [1.0]} ]', "true"]
+    bodies = [f'{{"interval": {text}, "data": [{{"date": "{D1}", "value": 1}}]}}' for text in intervals]
+    found = cleaning_metrics(payloads(spark, bodies))
+    assert rows_of(found, "payload_id", "declared_interval") == list(enumerate(intervals))
+
+
 def test_nothing_is_carried_over_the_start_date(spark):
     parsed = parse(payloads(spark, [body([(D1, "1"), (D2, "."), (D3, "3")], "data")]))
     assert by_series(daily_values(since(parsed, day(D2)), "payload_id"), "payload_id") == {0: {D3: 3}}
