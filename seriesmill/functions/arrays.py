@@ -37,3 +37,10 @@ def last_occurrences(values: str) -> str:
     kept = "named_struct('i', entry.i, 'item', IF(entry.item = get(ordered, k + 1).item, NULL, entry.item))"
     thinned = let("ordered", ordered, f"sort_array(transform(ordered, (entry, k) -> {kept})).item")
     return f"IF(size(array_distinct({values})) < size({values}), {thinned}, {values})"
+
+
+def count_below(values: str, limit: str) -> str:
+    """How many elements of a sorted, non-empty array are less than ``limit``, by binary search."""
+    bits = f"sequence(int(log2(size({values}) + 0.5)), 0)"
+    further = "found + shiftleft(1, bit)"
+    return f"aggregate({bits}, 0, (found, bit) -> IF(get({values}, {further} - 1) < {limit}, {further}, found))"

@@ -14,6 +14,11 @@ def period_number(day: Column | str, months: Column | int = 1) -> Column:
     return F.floor(month / months).cast("int")
 
 
+def month_number(day: str) -> str:
+    """``period_number`` of months, as SQL."""
+    return f"(year({day}) * 12 + month({day}) - {1970 * 12 + 1})"
+
+
 def period_end(number: Column, months: Column | int = 1) -> Column:
     """Last day of the period with that ``period_number``."""
     return F.last_day(F.add_months(F.lit(date(1970, 1, 1)), (number + 1) * months - 1))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,9 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A stream works off a backlog in batches of this much input, so that a stop loses at most one of them.
+BYTES_PER_BATCH = 1 << 30
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file, or a folder of them, with a declared schema."""
@@ -18,10 +22,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream, in which every new file is read once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.load(path, "parquet", schema, recursiveFileLookup=True, **batch_size(files_per_batch))
+
+
+def batch_size(files_per_batch: int | None) -> dict[str, int]:
+    """The option that bounds a file stream's batches: by their files if a number is given, else by their bytes."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
 
 
 class Folder:
@@ -48,12 +54,21 @@ class Folder:
             yield entries[index].getPath().getName()
 
     def write_note(self, name: str, text: str) -> None:
-        """Add a short text file, which appears complete or not at all."""
+        """Add a short text file, which appears complete or not at all. Raises ``FileExistsError`` if it is there.
+
+        Of two writers of one name, only one succeeds on a local disk, on HDFS, and wherever else a rename is
+        atomic and refuses to overwrite. S3 is not among those.
+        """
         unfinished = self._to_path(f"{self.path}/_{name}-{uuid.uuid4().hex}")
+        final = self._to_path(f"{self.path}/{name}")
         with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(text.encode())
-        if not self._fs.rename(unfinished, self._to_path(f"{self.path}/{name}")):
-            raise OSError(f"could not write {self.path}/{name}")
+        if self._fs.getUri().getScheme() == "file":
+            # A local rename would overwrite, but a link does not.
+            os.link(*(self._fs.pathToFile(path).getPath() for path in (unfinished, final)))
+            self._fs.delete(unfinished, False)
+        elif not self._fs.rename(unfinished, final):
+            raise (FileExistsError if self._fs.exists(final) else OSError)(f"could not write {self.path}/{name}")
 
     def read_note(self, name: str) -> str:
         with closing(self._fs.open(self._to_path(f"{self.path}/{name}"))) as stream:

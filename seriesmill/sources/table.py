@@ -109,10 +109,11 @@ class Table:
 
     def publish(self, version: int, locations: Sequence[str]) -> None:
         """Make these folders the table's content, provided that ``version`` is still the next one."""
-        if self.version() != version - 1:
-            raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
         entries = [location.removeprefix(f"{self.path}/") for location in locations]
-        self._notes.write_note(f"{version:010d}", "\n".join(entries))
+        try:
+            self._notes.write_note(f"{version:010d}", "\n".join(entries))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again") from error
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention policy to remove."""
@@ -181,6 +182,12 @@ class KeyedTable(Table):
             return self._layer(locations[0]) if locations else self.scan([])
         return self._merged(locations, incoming, _buckets_at(locations[0]) if locations else None)
 
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """These rows, marked ``is_new``, and those of the base and all parts, with each group in one partition."""
+        locations = self._existing_locations()
+        stacked = self._stacked(locations, [rows], _buckets_at(locations[0]) if locations else None)
+        return stacked.selectExpr("*", f"_layer = {len(locations)} AS is_new").withColumnRenamed("_layer", "layer")
+
     def upsert(self, rows: DataFrame) -> None:
         self.stage_upsert(rows).publish()
 
@@ -194,15 +201,15 @@ class KeyedTable(Table):
         is_crowded = len(locations) > MAX_PARTS
         new_bytes = expected_bytes + (self._size(locations[1:]) if is_crowded else 0)
         if new_bytes and new_bytes > REWRITE_SHARE * self._size(locations[:1]):
-            return self.stage_merge(rows)
+            return self.stage_merge(rows, incoming_bytes=expected_bytes)
         if is_crowded:
             return self.draft(keep=slice(1)).write(self._merged(self.locations()[1:], [rows]))
         return self.stage_append(rows)
 
-    def stage_merge(self, *incoming: DataFrame) -> Draft:
+    def stage_merge(self, *incoming: DataFrame, incoming_bytes: int = 0) -> Draft:
         """Write the whole merged table, which readers then scan as it is."""
         draft, locations = self.draft(), self.locations()
-        buckets = bucket_count(self._size(locations))
+        buckets = bucket_count(self._size(locations) + incoming_bytes)
         merged = self._merged(locations, incoming, buckets)
         if not buckets:
             return draft.write(merged)
@@ -225,17 +232,19 @@ class KeyedTable(Table):
 
     def _merged(self, locations: Sequence[str], incoming: Sequence[DataFrame], buckets: int | None = None) -> DataFrame:
         """The winning row of every key, with each group in one partition and in key order."""
+        stacked = self._stacked(locations, incoming, buckets)
+        if len(locations) + len(incoming) == 1:
+            return stacked.drop("_layer").sortWithinPartitions(*self.key)
+        return latest(stacked, self.key, [*self.order, "_layer"]).drop("_layer")
+
+    def _stacked(self, locations: Sequence[str], incoming: Sequence[DataFrame], buckets: int | None) -> DataFrame:
         layers = [*map(self._layer, locations), *map(self.conform, incoming)]
         partitioning = [buckets, *self.cluster_by] if buckets else self.cluster_by
-        if len(layers) == 1:
-            return layers[0].repartition(*partitioning).sortWithinPartitions(*self.key)
         first, *later = [rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(layers)]
-        if buckets and buckets == _buckets_at(locations[0]):
+        if later and locations and buckets and buckets == _buckets_at(locations[0]):
             # A union of equally partitioned sides stays so, once the columns have shed their table's name.
-            together = first.union(reduce(DataFrame.union, later).repartition(*partitioning)).toDF(*first.columns)
-        else:
-            together = reduce(DataFrame.union, later, first).repartition(*partitioning)
-        return latest(together, self.key, [*self.order, "_layer"]).drop("_layer")
+            return first.union(reduce(DataFrame.union, later).repartition(*partitioning)).toDF(*first.columns)
+        return reduce(DataFrame.union, later, first).repartition(*partitioning)
 
 
 def _buckets_at(location: str) -> int | None:
@@ -249,11 +258,16 @@ def stage_and_publish(spark: SparkSession, *stages: Callable[[], Draft]) -> None
         draft.publish()
 
 
+def stage_table(rows: DataFrame, path: str) -> Draft:
+    """Write ``rows`` as the next content of the table at ``path``."""
+    return Table(rows.sparkSession, path, rows.schema).draft().write(rows)
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read back from it."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+    draft = stage_table(rows, path)
+    draft.publish()
+    return draft.read()
 
 
 def publish_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

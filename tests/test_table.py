@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from seriesmill.schemas import LONG, TEXT, columns
+from seriesmill.sources.files import Folder
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.table import ConcurrentWriteError, KeyedTable, Table, publish_tables, read_table
 from tests.helpers import frame, rows_of, write_parquet
@@ -55,6 +56,14 @@ def test_a_writer_that_was_overtaken_does_not_publish(keyed, rows):
     assert rows_of(keyed.read(), "text") == [("quick",)]
 
 
+def test_a_note_is_never_overwritten(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("1", "first")
+    with pytest.raises(FileExistsError):
+        folder.write_note("1", "second")
+    assert folder.read_note("1") == "first"
+
+
 def test_no_table_of_a_group_is_published_if_one_write_fails(spark, tmp_path, rows):
     good = rows((1, 1, "a"))
     with pytest.raises(SparkRuntimeException):
