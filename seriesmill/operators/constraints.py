@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.ordering import ChunkedWindow
-from seriesmill.operators.skew import has_hot_group
+from seriesmill.operators.skew import has_hot_group, look_up, sized
 from seriesmill.operators.staging import ROW_RULES
 from seriesmill.schemas import INDICATORS, OBSERVATION_KEY, SERIES_KEY
 
 _STAGED_RULES = ROW_RULES | {
-    "unknown_id": "indicator_id IS NOT NULL AND is_known IS NULL",
+    "unknown_id": "indicator_id IS NOT NULL AND is_unknown",
     "repeated_key": "indicator_id IS NOT NULL AND day IS NOT NULL AND batch_seq IN (previous_run, next_run)",
     "stored_key": "is_stored",
 }
@@ -23,7 +23,7 @@ _STORED_RULES = {
     "observations": {
         "null_column": "indicator_id IS NULL OR date IS NULL OR n_values < n_rows",
         "repeated_key": "n_rows > 1",
-        "unknown_id": _STAGED_RULES["unknown_id"],
+        "unknown_id": "indicator_id IS NOT NULL AND is_known IS NULL",
     },
 }
 
@@ -44,10 +44,12 @@ def staged_violations(staged: DataFrame, indicators: DataFrame, observations: Da
     key = ["indicator_id", "day"]
     window = ChunkedWindow(key, ["batch_seq", "fetch_id", "pos"], split=has_hot_group(rows, key))
     neighboured = window.last_before(window.arrange(rows, distinct=True), "batch_seq", "previous_run")
+    stored = observations.selectExpr("indicator_id", "date AS day", "true AS is_stored")
+    checked = window.lead(neighboured, "batch_seq", "next_run").join(stored, key, "left")
+    # Unknown ids are few even where the catalog is large, so the rows seldom have to move to meet them.
+    unknown = sized(staged.select("indicator_id").distinct().join(indicators, "indicator_id", "left_anti"))
     return (
-        window.lead(neighboured, "batch_seq", "next_run")
-        .join(observations.selectExpr("indicator_id", "date AS day", "true AS is_stored"), key, "left")
-        .join(indicators.selectExpr("indicator_id", "true AS is_known"), "indicator_id", "left")
+        look_up(checked, unknown.selectExpr("*", "true AS is_unknown"), ["indicator_id"], "fetch_id, pos", "left")
         .select(*staged.columns, _broken_rules(_STAGED_RULES))
         .where("rule IS NOT NULL")
     )

@@ -86,7 +86,7 @@ def comovement_groups(
 
     ``group_id`` is the family's least id, and ``n_links`` counts the series' own links.
     """
-    stored_picks = picks.join(indicators, "indicator_id", "left_semi")
+    stored_picks = look_up(picks, indicators.select("indicator_id"), ["indicator_id"], by="view_id")
     close = pair_correlations(stored_picks, observations).where(F.col("correlation") >= threshold)
     links = materialize(close.select("id_a", "id_b"), "links")
     degrees = links.selectExpr("explode(array(id_a, id_b)) AS indicator_id").groupBy("indicator_id").count()

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from seriesmill.sources.scratch import materialize
 
 # The lower median of the days between neighbouring observations.
 _USUAL_STEP = "percentile_disc(0.5) WITHIN GROUP (ORDER BY step)"
+_FINGERPRINT = "bit_xor(xxhash64(date, value))"
 
 
 def _with_steps(observations: DataFrame) -> DataFrame:
@@ -85,30 +87,36 @@ def flat_runs(observations: DataFrame, min_rows: int = 5) -> DataFrame:
     ).where(F.col("n_rows") >= min_rows)
 
 
-def _shared(series: DataFrame, identity: list[str]) -> DataFrame:
-    """The series that agree with another one in ``identity``, with their group's least id and size."""
-    groups = series.groupBy(*identity).agg(F.min("indicator_id").alias("original_id"), F.count("*").alias("n_copies"))
-    return look_up(series, groups.where("n_copies > 1"), identity, by="indicator_id")
-
-
 def duplicates(observations: DataFrame) -> DataFrame:
     """Series whose whole history is also stored under another id.
 
-    A cheap fingerprint rules out nearly all series. The rest are grouped by their actual histories,
-    so the result is exact, and however many copies there are, no pairs are formed.
+    A cheap fingerprint rules out nearly all series. Each of the rest is compared with the least series of its
+    fingerprint, so the result is exact, and however many copies there are, no pairs are formed. Should some
+    differ from it, they go round again. The observations are read twice.
     """
-    fingerprints = observations.groupBy("indicator_id").agg(
-        F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("date", "value")).alias("fingerprint")
-    )
-    suspects = materialize(_shared(fingerprints, ["n_rows", "fingerprint"]).select("indicator_id"), "suspects")
-    histories = (
-        observations.join(suspects, "indicator_id", "left_semi")
-        .groupBy("indicator_id")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("history"))
-    )
-    return _shared(histories, ["history"]).selectExpr(
-        "indicator_id", "original_id", "n_copies", "bigint(size(history)) AS n_rows"
-    )
+    identity = ["n_rows", "fingerprint"]
+    series = observations.groupBy("indicator_id").agg(F.expr("count(*) n_rows"), F.expr(f"{_FINGERPRINT} fingerprint"))
+    series = materialize(series, "fingerprints")
+    shared = series.groupBy(*identity).count().where("count > 1").drop("count")
+    suspects = materialize(look_up(series, shared, identity, by="indicator_id"), "suspects")
+    history = F.sort_array(F.collect_list(F.struct("date", "value"))).alias("history")
+    histories = observations.join(suspects, "indicator_id").groupBy("indicator_id", *identity).agg(history)
+    unsettled, settled = materialize(histories, "histories"), []
+    while True:
+        least = unsettled.groupBy(*identity).agg(F.min("indicator_id").alias("indicator_id"))
+        originals = unsettled.join(least.select("indicator_id"), "indicator_id", "left_semi")
+        originals = originals.selectExpr(*identity, "indicator_id AS original_id", "history AS original")
+        compared = look_up(unsettled, originals, identity, by="indicator_id")
+        compared = compared.selectExpr("indicator_id", "original_id", "n_rows", "history = original AS is_copy")
+        compared = materialize(compared, "copies")
+        settled.append(compared.where("is_copy"))
+        if compared.where("NOT is_copy").isEmpty():
+            break
+        unsettled = materialize(unsettled.join(settled[-1], "indicator_id", "left_anti"), "histories")
+    copies = reduce(DataFrame.union, settled)
+    groups = copies.groupBy("original_id").agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    counted = look_up(copies, groups, ["original_id"], by="indicator_id")
+    return counted.select("indicator_id", "original_id", "n_copies", "n_rows")
 
 
 def spikes(observations: DataFrame, reach: int = 5, threshold: int = 10) -> DataFrame:

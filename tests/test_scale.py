@@ -7,20 +7,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.operators import components
-from seriesmill.operators.charts import view_bases, view_points
+from seriesmill.operators import components, quality
+from seriesmill.operators.charts import view_bases, view_points, view_status
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
 from seriesmill.operators.payloads import newest_payloads
 from seriesmill.operators.skew import Lanes, has_hot_group
 from seriesmill.operators.transforms import base_100, pct_change, resample
-from seriesmill.operators.views import read_range
-from seriesmill.plans import dashboard, payloads, series
+from seriesmill.operators.views import Views, read_range
+from seriesmill.plans import dashboard, payloads, quality_sql, series, staging
 from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, columns
 from seriesmill.sources import buckets
 from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.scratch import materialize
-from tests.helpers import frame, rows_of, setting
+from tests.helpers import assert_same_table, frame, rows_of, run_sql, setting
 
 
 @pytest.fixture
@@ -122,8 +122,7 @@ def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "Partial" in plan_of(latest(staged, OBSERVATION_KEY, FETCH_ORDER))
 
 
-def test_stale_bodies_of_a_large_landing_are_dropped_in_the_scan(spark, plan_of, monkeypatch):
-    monkeypatch.setattr("seriesmill.operators.payloads.LARGE_LANDING_BYTES", 0)
+def test_stale_bodies_are_dropped_before_any_shuffle(spark, plan_of):
     landed = spark.range(-5_000, 5_000).selectExpr(
         "id AS payload_id",
         "'FRED' AS source",
@@ -132,7 +131,7 @@ def test_stale_bodies_of_a_large_landing_are_dropped_in_the_scan(spark, plan_of,
         "string(id) AS body",
     )
     newest = newest_payloads(landed.union(landed))
-    assert "LeftSemi" in plan_of(newest) and newest.columns == landed.columns
+    assert "BroadcastHashJoin LeftSemi" in plan_of(newest) and newest.columns == landed.columns
     assert rows_of(newest, "payload_id", "body") == [(key, str(key)) for key in (-4_000, *range(4_700, 5_000))]
 
 
@@ -151,14 +150,51 @@ def test_payloads_are_parsed_once_in_the_jvm_and_bodies_are_not_shuffled(spark,
 def chart_rows(spark, data_dir):
     data = DataFolder(spark, data_dir)
     views = dashboard.all_views(data)
-    return view_points(views, materialize(view_bases(views, data.observations()), "bases"), data.observations())
+    status = materialize(view_status(views, view_bases(views, data.observations())), "status")
+    return view_points(views, status, data.observations())
 
 
 @pytest.mark.parametrize(
-    "query", [chart_rows, dashboard.read_range, dashboard.common_base_100, dashboard.align_view_series]
+    "query",
+    [
+        chart_rows,
+        dashboard.read_range,
+        dashboard.common_base_100,
+        dashboard.align_view_series,
+        dashboard.downsample_chart_series,
+    ],
 )
-def test_the_rows_of_views_are_never_shuffled(spark, sample_dir, plan_of, as_if_huge, query):
+def test_the_rows_of_views_are_made_once_and_never_shuffled(spark, sample_dir, plan_of, as_if_huge, query):
     plan = plan_of(query(spark, sample_dir))
     shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step]
     assert shuffles and not any("view_id" in step and re.search(r"\bdate#", step) for step in shuffles)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+    over_picks = [step for step in plan.split("\n\n") if ") Generate" in step and "view_id" in step]
+    assert len([step for step in over_picks if "inline(filter(" not in step]) == 1
+
+
+def test_views_leave_the_cold_series_of_a_large_store_in_place(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_BUCKET", 8_000)
+    monkeypatch.setattr("seriesmill.operators.views.PICKS_PER_LANE", 30)
+    data = DataFolder(spark, sample_dir)
+    store = data.scratch_store()
+    store.observations.stage_merge().publish()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        views = Views(data.view_requests(), data.view_picks(), data.indicators())
+        plan = plan_of(views.read(store.read_observations()))
+    moving = [step for step in plan.split("\n\n") if ") Exchange" in step and re.search(r"\b(value|points|buf)#", step)]
+    assert len(moving) == 1 and "lane" in moving[0] and "SelectedBucketsCount" in plan
+
+
+def test_the_past_of_views_is_looked_up_without_shuffling_their_rows(spark, sample_dir, plan_of, as_if_huge):
+    shuffles = [step for step in plan_of(staging.read_range_as_of(spark, sample_dir)).split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("view_id" in step and re.search(r"\bdate#", step) for step in shuffles)
+
+
+def test_copies_are_told_apart_even_if_all_fingerprints_collide(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(quality, "_FINGERPRINT", "max(0)")
+    stored = DataFolder(spark, awkward_dir).observations()
+    lookalike = stored.where("indicator_id = 89").selectExpr("-99L AS indicator_id", "date", "-value AS value")
+    found = quality.duplicates(stored.union(lookalike))
+    assert_same_table(found.toArrow(), run_sql(quality_sql.DUPLICATE_SERIES, awkward_dir))
+    assert "observations.parquet" not in plan_of(found)
