@@ -1,8 +1,7 @@
 """Reading unit texts such as ``Billions of Marks`` or ``USD per Ounce``.
 
-A unit is read as ``[scale] quantity [per [scale] quantity]``. Scales and physical measures convert
-by fixed factors. Currencies never do, since that takes an exchange rate, and neither do words that
-are not listed here, such as bales or casks: their spelling is normalized and nothing else.
+A unit is read as ``[scale] quantity [per [scale] quantity]``. Scales and physical measures convert by fixed
+factors. Of any other word only the spelling is normalized, and indices with different stated bases stay apart.
 """
 
 from seriesmill.functions.arrays import let
@@ -10,41 +9,51 @@ from seriesmill.functions.arrays import let
 SCALES = {"hundred": 1e2, "thousand": 1e3, "million": 1e6, "billion": 1e9, "trillion": 1e12}
 
 # Spellings (patterns, in lower case), the common quantity they stand for, and how much of it they are.
+# Where a name has several sizes, it has that of commodity markets: the troy ounce, US bushel and oil barrel.
 QUANTITIES = (
-    (r"index( points?)?|points?(,? base.*)?|index,? .*= ?100", "index points", 1.0),
+    (r"index( points?)?|points?(,? base year 100)?", "index points", 1.0),
     (r"percent|pct|%", "percent", 1.0),
     (r"basis points?|bps?", "percent", 0.01),
+    (r"units?|number|count", "units", 1.0),
     (r"persons?|people", "persons", 1.0),
-    (r"usd|u\.?s\.? dollars?", "usd", 1.0),
+    (r"usd|(u\.?s\.? ?)?(dollars?|\$)", "usd", 1.0),
+    (r"(u\.?s\.? )?cents?", "usd", 0.01),
     (r"kilograms?|kg", "kg", 1.0),
     (r"tonnes?|metric tons?", "kg", 1_000.0),
     (r"grams?", "kg", 0.001),
     (r"grains?", "kg", 0.00006479891),
-    (r"troy ounces?", "kg", 0.0311034768),
+    (r"(troy )?(ounces?|oz)", "kg", 0.0311034768),
+    (r"lbs?", "kg", 0.45359237),
     (r"m³|m3|cubic met(re|er)s?", "m³", 1.0),
     (r"lit(re|er)s?", "m³", 0.001),
+    (r"gallons?", "m³", 0.003785411784),
+    (r"bushels?|bu", "m³", 0.03523907016688),
     (r"barrels?|bbl", "m³", 0.158987294928),
+    (r"gigajoules?|gj", "gj", 1.0),
+    (r"btus?", "gj", 1.05505585262e-6),
+    (r"mmbtu", "gj", 1.05505585262),
+    (r"megawatt[ -]hours?|mwh", "gj", 3.6),
     (r"years?|annum", "year", 1.0),
 )
 
-_SCALE = rf"\A({'|'.join(SCALES)})s? (?:of )?"
+_SCALE = rf"\A({'|'.join(SCALES)})s?(?: of | |\z)"
+_STATED_BASE = r"\A(?:index|points?)(?: points?)?[ ,(]+(?:base (?:year )?)?(.*[0-9].*?) ?= ?100\)?\z"
 
 
-def common_unit(unit: str) -> str:
-    """A struct of the ``common_unit`` for a unit text, and the ``factor`` by which to multiply its values."""
+def unit_terms(unit: str) -> str:
+    """The one or two sides of a unit text, each a struct of its ``scale`` and its ``term`` in lower case."""
     tidy = rf"regexp_replace(trim(regexp_replace(lower({unit}), r'\s+', ' ')), r'\bper cent\b', 'percent')"
-    terms = f"transform(split({tidy}, ' per | ?/ ?', 2), term -> {_common_term('term')})"
-    name, factor = "array_join(terms.name, ' per ')", "terms[0].factor / coalesce(get(terms, 1).factor, 1)"
-    return let("terms", terms, f"named_struct('common_unit', {name}, 'factor', {factor})")
+    scales = " ".join(f"WHEN '{word}' THEN {size}D" for word, size in SCALES.items())
+    scale = f"CASE regexp_extract(side, r'{_SCALE}', 1) {scales} ELSE 1D END"
+    term = let("rest", f"regexp_replace(side, r'{_SCALE}', '')", "IF(rest = '' AND side <> '', 'units', rest)")
+    return f"transform(split({tidy}, ' per | ?/ ?(?![0-9])', 2), side -> named_struct('scale', {scale}, 'term', {term}))"
 
 
-def _common_term(text: str) -> str:
-    """The common ``name`` of one side of a unit, and the ``factor`` that converts to it."""
-    scales = " ".join(f"WHEN '{word}' THEN {size}D" for word, size in SCALES.items())
+def common_quantity(term: str) -> str:
+    """A struct of the common ``name`` for a term, and the ``size`` of the term in it."""
     known = " ".join(
-        rf"WHEN quantity RLIKE r'\A(?:{spelling})\z' THEN named_struct('name', '{name}', 'factor', scale * {size}D)"
+        rf"WHEN {term} RLIKE r'\A(?:{spelling})\z' THEN named_struct('name', '{name}', 'size', {size}D)"
         for spelling, name, size in QUANTITIES
     )
-    term = f"CASE {known} ELSE named_struct('name', quantity, 'factor', scale) END"
-    scale = f"CASE regexp_extract({text}, r'{_SCALE}', 1) {scales} ELSE 1D END"
-    return let("scale", scale, let("quantity", f"regexp_replace({text}, r'{_SCALE}', '')", term))
+    name = f"regexp_replace({term}, r'{_STATED_BASE}', 'index points, $1=100')"
+    return f"CASE {known} ELSE named_struct('name', {name}, 'size', 1D) END"

@@ -1,28 +1,66 @@
 """Bringing series to common units, so that more of them can share an axis in absolute values."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seriesmill.functions.units import common_unit
+from seriesmill.functions.texts import literal
+from seriesmill.functions.units import common_quantity, unit_terms
+from seriesmill.operators.ordering import latest, over
 from seriesmill.operators.skew import look_up
 from seriesmill.sources.scratch import materialize
 
 
-def harmonize(observations: DataFrame, indicators: DataFrame) -> DataFrame:
+def harmonize(observations: DataFrame, indicators: DataFrame, glossary: DataFrame | None = None) -> DataFrame:
     """Every observation with its ``common_unit``, the ``factor`` to it, and its ``common_value``.
 
-    Each distinct unit text is read once, however many series have it.
+    A ``glossary`` gives the ``size`` of further terms in a ``base_unit``, and overrides the built-in sizes.
+    Its rows without a finite, positive size are ignored. Each distinct unit text is read once.
     """
     distinct = indicators.select("indicator_unit").distinct()
-    conversions = distinct.selectExpr("*", f"inline(array({common_unit('indicator_unit')}))")
+    sides = distinct.selectExpr("*", f"posexplode({unit_terms('indicator_unit')}) AS (place, side)")
+    sides = sides.select("indicator_unit", "place", "side.*")
+    if glossary is not None:
+        sides = sides.join(glossary.where(_is_usable("size")), "term", "left").selectExpr(
+            "indicator_unit", "place", "scale * coalesce(size, 1) AS scale", "coalesce(base_unit, term) AS term"
+        )
+    conversions = (
+        sides.selectExpr("*", f"inline(array({common_quantity('term')}))")
+        .groupBy("indicator_unit")
+        .agg(F.expr("sort_array(collect_list(struct(place, name, scale * size AS size))) AS sides"))
+        .selectExpr(
+            "indicator_unit",
+            "array_join(sides.name, ' per ') AS common_unit",
+            "try_divide(sides[0].size, coalesce(get(sides, 1).size, 1)) AS factor",
+        )
+    )
     units = look_up(indicators, conversions, ["indicator_unit"], by="indicator_id")
     # Written down so that Spark knows its size, and need not shuffle the observations if it is small.
     units = materialize(units.select("indicator_id", *conversions.columns), "units")
     return observations.join(units, "indicator_id").selectExpr(
-        "indicator_id",
-        "date",
-        "value",
-        "indicator_unit",
-        "common_unit",
-        "factor",
-        "double(value) * factor AS common_value",
+        "indicator_id", "date", "value", *conversions.columns, "double(value) * factor AS common_value"
+    )
+
+
+def in_home_currency(harmonized: DataFrame, rates: DataFrame, home: str) -> DataFrame:
+    """Add ``home_unit`` and ``home_value``: amounts of a quoted ``currency`` at the ``rate`` in force on their day.
+
+    That is the latest finite, positive rate by ``date`` and ``rate_id``, however old. Before a currency's
+    first one, ``home_value`` is null. Values in other units are carried over.
+    """
+    quotes = latest(rates.where(_is_usable("rate")), ["currency", "date"], ["rate_id"])
+    spans = quotes.selectExpr("*", f"coalesce(lead(date) {over(['currency'], ['date'])} - 1, date) AS through")
+    daily = materialize(spans.selectExpr("currency", "explode(sequence(date, through)) AS rate_day", "rate"), "rates")
+    currencies = rates.groupBy("currency").agg(F.expr(f"struct(max(date) FILTER (WHERE {_is_usable('rate')}) day) last"))
+    amounts = harmonized.selectExpr("*", "substring_index(common_unit, ' per ', 1) AS currency")
+    amounts = look_up(amounts, materialize(currencies, "currencies"), ["currency"], by="indicator_id", how="left")
+    amounts = amounts.selectExpr("*", "least(date, last.day) AS rate_day")
+    return look_up(amounts, daily, ["currency", "rate_day"], by="indicator_id", how="left").selectExpr(
+        *harmonized.columns,
+        f"IF(last IS NULL, common_unit, {literal(home)} || substr(common_unit, length(currency) + 1)) AS home_unit",
+        "common_value * IF(last IS NULL, 1, rate) AS home_value",
     )
+
+
+def _is_usable(column: str) -> str:
+    """Spark holds NaN to be greater than infinity."""
+    return f"{column} > 0 AND {column} < double('Infinity')"

@@ -87,7 +87,8 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.change_quantiles(data.observations(), data.indicators())
 
 
-def harmonize_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation converted to the common unit for its series' unit text."""
+def harmonize_units(spark: SparkSession, data_dir: str, home_currency: str = "crowns") -> DataFrame:
+    """Every observation in the common unit for its series' unit text, and foreign money also at the day's rate."""
     data = DataFolder(spark, data_dir)
-    return units.harmonize(data.observations(), data.indicators())
+    harmonized = units.harmonize(data.observations(), data.indicators(), data.unit_terms())
+    return units.in_home_currency(harmonized, data.exchange_rates(), home_currency)

@@ -82,6 +82,18 @@ VIEW_REQUESTS = columns(
 
 VIEW_PICKS = columns(view_id=LONG, indicator_id=LONG)
 
+FAILED_CALLS = columns(call_id=LONG, source=TEXT, series_key=TEXT, called_at=TIME, http_status=INT)
+
+SOURCE_RESPONSES = columns(response_id=LONG, source=TEXT, series_key=TEXT, http_status=INT, body=TEXT)
+
+UNIT_TERMS = columns(term_id=LONG, term=TEXT, base_unit=TEXT, size=T.DoubleType())
+
+EXCHANGE_RATES = columns(rate_id=LONG, currency=TEXT, date=DAY, rate=T.DoubleType())
+
+# In the export of another store, ``row_id`` is the order of writing.
+EXPORTED_INDICATORS = T.StructType([*columns(row_id=LONG), *INDICATORS])
+EXPORTED_OBSERVATIONS = T.StructType([*columns(row_id=LONG), *OBSERVATIONS])
+
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` naming every column that ``rows`` lacks, before any work starts."""

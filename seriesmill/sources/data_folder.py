@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from seriesmill import schemas
 from seriesmill.sources.files import read_parquet, stream_parquet
-from seriesmill.sources.landing import read_payloads, stream_payloads
+from seriesmill.sources.landing import Landing, read_payloads, stream_payloads
 from seriesmill.sources.scratch import scratch_path
 from seriesmill.sources.store import Store
 
@@ -44,6 +44,15 @@ class DataFolder:
     def view_picks(self) -> DataFrame:
         return self._read("view_picks", schemas.VIEW_PICKS)
 
+    def source_responses(self) -> DataFrame:
+        return self._read("source_responses", schemas.SOURCE_RESPONSES)
+
+    def unit_terms(self) -> DataFrame:
+        return self._read("unit_terms", schemas.UNIT_TERMS)
+
+    def exchange_rates(self) -> DataFrame:
+        return self._read("exchange_rates", schemas.EXCHANGE_RATES)
+
     def payload_stream(self) -> DataFrame:
         return stream_payloads(self.spark, self.location("payloads"))
 
@@ -55,5 +64,10 @@ class DataFolder:
         store = Store(self.spark, scratch_path(self.spark, "store"))
         return store.create(self.location("indicators"), self.location("observations"))
 
+    def scratch_landing(self) -> Landing:
+        """A new landing folder in scratch space that continues this folder's payloads and failed calls."""
+        failures = self._read("failed_calls", schemas.FAILED_CALLS)
+        return Landing(self.spark, scratch_path(self.spark, "landing"), self.payloads(), failures)
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return read_parquet(self.spark, self.location(table), schema)

@@ -4,15 +4,47 @@ Responses are packed into Parquet files, one subfolder per source: a file per re
 billions of small files. Loose JSON files can be brought in with ``read_json_files``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.schemas import PAYLOADS, require_columns
-from seriesmill.sources.files import Folder, read_parquet, stream_parquet
+from seriesmill.schemas import FAILED_CALLS, PAYLOADS, require_columns
+from seriesmill.sources.files import Folder, batch_size, read_parquet, stream_parquet
+from seriesmill.sources.table import KeyedTable
 
 _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
+@dataclass(frozen=True)
+class Landing:
+    """Every call made to the web sources: the payloads in the folder at ``path``, and the failures noted there.
+
+    Calls that are on record elsewhere can be given as ``earlier_payloads`` and ``earlier_failures``.
+    """
+
+    spark: SparkSession
+    path: str
+    earlier_payloads: DataFrame | None = None
+    earlier_failures: DataFrame | None = None
+
+    def payloads(self) -> DataFrame:
+        own = open_landing(self.spark, self.path)
+        return own if self.earlier_payloads is None else own.unionByName(self.earlier_payloads)
+
+    def failed_calls(self) -> DataFrame:
+        own = self._failures.scan(self._failures.locations())
+        return own if self.earlier_failures is None else own.unionByName(self.earlier_failures)
+
+    def record_failures(self, calls: DataFrame) -> None:
+        self._failures.upsert(calls)
+
+    @property
+    def _failures(self) -> KeyedTable:
+        # Readers of the payloads skip a folder whose name starts with an underscore.
+        return KeyedTable(self.spark, f"{self.path}/_failed_calls", FAILED_CALLS, key=["call_id"])
+
+
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     """All payloads in a landing folder, or in a single Parquet file of them."""
     return read_parquet(spark, path, PAYLOADS).select(*PAYLOADS.names)
@@ -61,8 +93,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_json_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_json_files`` as a stream. It reads each path once, so every fetch needs its own suffix."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _as_payloads(spark.readStream.load(path, "binaryFile", schema, **_JSON_FILES, **limit))
+    return _as_payloads(spark.readStream.load(path, "binaryFile", schema, **_JSON_FILES, **batch_size(files_per_batch)))
 
 
 def _as_payloads(files: DataFrame) -> DataFrame:

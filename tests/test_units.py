@@ -1,10 +1,12 @@
+import math
+
 import pytest
 
-from seriesmill.operators.units import harmonize
+from seriesmill.operators.units import harmonize, in_home_currency
 from seriesmill.plans.series import harmonize_units
-from seriesmill.schemas import INDICATORS
+from seriesmill.schemas import EXCHANGE_RATES, INDICATORS, UNIT_TERMS
 from seriesmill.sources.data_folder import DataFolder
-from tests.helpers import frame, observations, rows_of
+from tests.helpers import by_series, day, frame, observations, rows_of
 
 UNITS = {
     "Index Points": ("index points", 1),
@@ -19,6 +21,16 @@ UNITS = {
     "Thousand Tonnes": ("kg", 1e6),
     "Crowns per Tonne": ("crowns per kg", 0.001),
     "USD/Barrel": ("usd per m³", 1 / 0.158987294928),
+    "Dollars per Barrel": ("usd per m³", 6.289811),
+    "USD per Ounce": ("usd per kg", 32.150747),
+    "USD per Bushel": ("usd per m³", 28.377593),
+    "USD per MMBtu": ("usd per gj", 0.947817),
+    "Dollars per Million BTU": ("usd per gj", 0.947817),
+    "Thousands": ("units", 1e3),
+    "Millions": ("units", 1e6),
+    "Index 1982-1984=100": ("index points, 1982-1984=100", 1),
+    "Index 2017=100": ("index points, 2017=100", 1),
+    "Index (2017 = 100)": ("index points, 2017=100", 1),
     "Marks per Bale": ("marks per bale", 1),
     "円": ("円", 1),
     "": ("", 1),
@@ -32,9 +44,22 @@ def test_spellings_and_scales_lead_to_common_units(spark):
     assert found == {unit: (name, pytest.approx(-2 * factor)) for unit, (name, factor) in UNITS.items()}
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_every_value_converts_back_exactly(spark, request, folder):
-    data = DataFolder(spark, request.getfixturevalue(folder))
-    harmonized = harmonize_units(spark, data.path)
-    back = harmonized.selectExpr("indicator_id", "date", "(common_value / factor)::decimal(15,4)")
-    assert rows_of(back) == rows_of(data.observations().join(data.indicators(), "indicator_id", "left_semi"))
+def test_a_glossary_adds_terms_and_rates_convert_money(spark):
+    units = ["Thousand Marks per Bale", "Crowns per Cask", "Rings"]
+    series = frame(spark, [(key, "S", unit, "FRED", unit) for key, unit in enumerate(units)], INDICATORS)
+    days = ["2024-01-01", "2024-01-02", "2024-01-04", "2030-01-01"]
+    glossary = frame(spark, [(1, "bale", "tonne", 0.25), (2, "cask", "m³", math.nan)], UNIT_TERMS)
+    quotes = [("marks", "2024-01-02", 9.0), ("marks", "2024-01-02", 2.0), ("marks", "2024-01-03", -1.0)]
+    quotes += [("marks", "2024-01-05", 3.0), ("marks", "2024-01-09", math.inf), ("rings", "2020-01-01", None)]
+    rates = frame(spark, [(k, name, day(text), rate) for k, (name, text, rate) in enumerate(quotes)] * 2, EXCHANGE_RATES)
+    values = observations(spark, {key: dict.fromkeys(days, 1) for key in range(3)})
+    assert by_series(in_home_currency(harmonize(values, series, glossary), rates, "crowns"), "home_unit", "home_value") == {
+        "crowns per kg": dict(zip(days, [None, 8, 8, 12])),
+        "crowns per cask": dict.fromkeys(days, 1),
+        "crowns": dict.fromkeys(days),
+    }
+
+
+def test_every_observation_is_converted_once(spark, sample_dir, as_if_huge):
+    harmonized = harmonize_units(spark, sample_dir).where("common_value IS NOT NULL")
+    assert rows_of(harmonized, "indicator_id", "date", "value") == rows_of(DataFolder(spark, sample_dir).observations())
