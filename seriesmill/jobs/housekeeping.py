@@ -17,10 +17,10 @@ _LEDGER = columns(batch_seq=LONG, fetch_id=LONG, is_faulty=FLAG, is_new=FLAG)
 
 
 def compact_log(log: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
-    """Fold the runs of ``log`` that the snapshot at ``path`` lacks into it, and return the new snapshot.
+    """Fold what the snapshot at ``path`` lacks of ``log`` into it, and return the new snapshot.
 
     The snapshot has the winning row of every series and day, and ``n_versions``, the number of log rows
-    behind it. Each version has a ledger of the runs and fetches in it, so no run is counted twice. If a
+    behind it. Each version has a ledger of the runs and fetches in it, so none is counted twice. If a
     new run spoils a fetch that is already folded in, the snapshot is rebuilt; only then must ``log``
     still hold the earlier runs.
     """
@@ -29,18 +29,18 @@ def compact_log(log: DataFrame, indicators: DataFrame, path: str) -> DataFrame:
     draft = snapshot.draft()
     current = snapshot.locations()
     earlier = read_parquet(spark, _ledger_path(current[0]), _LEDGER) if current else None
-    new_runs = _other_runs(log, earlier) if current else log
+    new_rows = _not_in(log, earlier) if current else log
 
-    ledger = run_verdicts(new_runs, indicators).withColumn("is_new", F.lit(True))
+    ledger = run_verdicts(new_rows, indicators).withColumn("is_new", F.lit(True))
     if current:
         ledger = ledger.unionByName(earlier.withColumn("is_new", F.lit(False)))
     ledger.write.parquet(_ledger_path(draft.path))
     ledger = read_parquet(spark, _ledger_path(draft.path), _LEDGER)
 
     rebuilds = not current or _spoils_folded_fetch(ledger)
-    if rebuilds and current and not _other_runs(ledger, log).isEmpty():
+    if rebuilds and current and not _not_in(ledger, log).isEmpty():
         raise ValueError("a new run spoils a fetch that is already compacted; pass the whole log")
-    accepted = (log if rebuilds else new_runs).join(ledger.where("is_faulty"), "fetch_id", "left_anti")
+    accepted = (log if rebuilds else new_rows).join(ledger.where("is_faulty"), "fetch_id", "left_anti")
     rows = current_rows(conform(accepted))
     draft.write(rows if rebuilds else fold(snapshot.read().unionByName(rows))).publish()
     return snapshot.read()
@@ -51,8 +51,8 @@ def _ledger_path(location: str) -> str:
     return f"{table}/ledgers/{name}"
 
 
-def _other_runs(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return rows.join(known.select("batch_seq").distinct(), "batch_seq", "left_anti")
+def _not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
+    return rows.join(known.select("batch_seq", "fetch_id").distinct(), ["batch_seq", "fetch_id"], "left_anti")
 
 
 def _spoils_folded_fetch(ledger: DataFrame) -> bool:

@@ -46,6 +46,12 @@ def test_a_later_run_is_enough_unless_it_spoils_a_compacted_fetch(fold):
         fold(staged_rows(1, 9, 1, {D2: None}, run=3, first_pos=1))
 
 
+def test_a_fetch_added_to_a_compacted_run_is_folded_in(fold):
+    first = staged_rows(1, 0, 1, {D1: 1.0})
+    fold(first)
+    assert fold(first + staged_rows(2, 0, 1, {D2: 2.0})) == [(1, 1, 1), (2, 2, 1)]
+
+
 def test_a_compaction_that_stops_before_the_switch_loses_nothing(spark, fold, tmp_path, monkeypatch):
     def stop(_):
         raise InterruptedError
