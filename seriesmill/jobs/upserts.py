@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from seriesmill.operators.constraints import indicator_violations
 from seriesmill.operators.indicators import merge_config
-from seriesmill.operators.staging import StagedRows
-from seriesmill.schemas import SERIES_CONFIG, STORED_OBSERVATIONS, require_columns
+from seriesmill.operators.ordering import latest
+from seriesmill.operators.skew import size_in_bytes, sized
+from seriesmill.operators.staging import StagedRows, refused_fetches, storable_rows
+from seriesmill.schemas import FETCH_ORDER, SERIES_CONFIG, STORED_OBSERVATIONS, require_columns
 from seriesmill.sources.store import Store
-from seriesmill.sources.table import stage_and_publish
+from seriesmill.sources.table import Draft, stage_and_publish
 
 log = logging.getLogger(__name__)
 
@@ -35,16 +37,33 @@ def upsert_indicators(store: Store, config: DataFrame, taken: DataFrame | None =
 def upsert_observations(store: Store, staged: DataFrame) -> None:
     """Upsert cleaned rows, each fetch whole or not at all; refused fetches are recorded with their reason.
 
-    Only the incoming rows are written, so the cost does not depend on the size of the store. Values
-    remember their fetch, so an older fetch that arrives late overwrites nothing.
+    A fetch that an earlier call refused stays refused. One that this call accepts is final, and a bad row in a
+    later call only keeps its further rows out; use ``upsert_pieces`` where a fetch may still be incomplete.
+    A small batch is written beside the table and a large one is merged into it. Values remember their fetch,
+    so an older fetch that arrives late overwrites nothing.
     """
     require_columns(staged, STORED_OBSERVATIONS.names)
     if staged.isEmpty():
         log.warning("no rows to upsert into %s", store.path)
         return
-    rows = StagedRows(staged, store.read_indicators())
+    rows = StagedRows(store.without_refused(staged), store.read_indicators())
+
+    def stage_values() -> Draft:
+        incoming = sized(rows.incoming())
+        return store.observations.stage_upsert(store.behind_loads(incoming), size_in_bytes(incoming))
+
+    stage_and_publish(store.spark, lambda: store.refused_fetches.stage_upsert(rows.refused), stage_values)
+
+
+def upsert_pieces(store: Store, staged: DataFrame) -> None:
+    """Upsert rows of fetches that may arrive in several calls, in any order and any number of times.
+
+    A bad row in the last piece voids them all. The rows therefore go to ``store.open_fetches``: visible at
+    once, but final only after ``Store.settle``.
+    """
+    # Refusals come first, so that no reader sees rows that their own call has voided.
     stage_and_publish(
         store.spark,
-        lambda: store.refused_fetches.stage_upsert(rows.refused),
-        lambda: store.observations.stage_upsert(rows.incoming()),
+        lambda: store.refused_fetches.stage_upsert(refused_fetches(staged, store.read_indicators())),
+        lambda: store.open_fetches.stage_upsert(latest(storable_rows(staged), store.open_fetches.key, FETCH_ORDER)),
     )

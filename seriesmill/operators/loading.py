@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from seriesmill.functions.arrays import let
+from seriesmill.functions.texts import literal
 from seriesmill.operators.ordering import ALL_ROWS, EARLIER_ROWS, over
 from seriesmill.operators.payloads import KEPT_DAYS, KNOWN_SOURCES, daily_values, in_date_order, newest_payloads, parse
 from seriesmill.operators.routing import for_each_series, stored_routes, with_route
 from seriesmill.operators.skew import look_up
-from seriesmill.schemas import OBSERVATION_KEY, ROUTE, SERIES_KEY
+from seriesmill.schemas import FETCH_ORDER, OBSERVATION_KEY, ROUTE
 
 
 @dataclass(frozen=True)
@@ -22,20 +24,22 @@ class Cleaning:
     date_format: str | None = None
     fill_by_date: bool = False
 
+    def parse(self, payloads: DataFrame) -> DataFrame:
+        parsed = parse(payloads, self.date_format)
+        return in_date_order(parsed) if self.fill_by_date else parsed
+
 
 AS_SENT = Cleaning()
 
 
 def payloads_to_load(config: DataFrame, payloads: DataFrame, cleaning: Cleaning = AS_SENT) -> DataFrame:
-    """The newest payload of every route in the config, parsed, with ``n_days``, the days that it gives.
+    """The newest payload of every route in the config, parsed, with the number and span of the days it gives.
 
     Older payloads are never tried.
     """
-    newest = newest_payloads(payloads).join(with_route(config).select(*ROUTE).distinct(), ROUTE, "left_semi")
-    parsed = parse(newest, cleaning.date_format)
-    if cleaning.fill_by_date:
-        parsed = in_date_order(parsed)
-    return parsed.selectExpr("*", f"array_size(array_distinct({KEPT_DAYS})) AS n_days")
+    parsed = cleaning.parse(newest_payloads(payloads, with_route(config)))
+    span = "array_size(array_distinct(kept)) AS n_days, array_min(kept) AS first_date, array_max(kept) AS last_date"
+    return parsed.selectExpr("*", f"inline(array({let('kept', KEPT_DAYS, f'struct({span})')}))")
 
 
 def series_values(parsed: DataFrame, routes: DataFrame) -> DataFrame:
@@ -44,22 +48,48 @@ def series_values(parsed: DataFrame, routes: DataFrame) -> DataFrame:
     return daily_values(for_each_series(sound, routes), "indicator_id", "fetched_at", "fetch_id")
 
 
-def outcomes(series: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per routed series: its payload, its ``status``, the flaw if rejected, and the days that it loads."""
-    judged = parsed.select(*ROUTE, "payload_id", "flaw", "n_days")
-    return look_up(series, judged, ROUTE, by="indicator_name", how="left").selectExpr(
-        *SERIES_KEY,
+def plan_load(series: DataFrame, parsed: DataFrame, cleaning: Cleaning = AS_SENT) -> DataFrame:
+    """Per routed series: its payload, its ``status``, the flaw if rejected, and the days that it loads.
+
+    ``series`` may tell each one's ``last_load``, whose successor is ``this_load``. A payload is 'superseded' if
+    that was a newer one from the same route. A 'loaded' series ``is_due`` unless it was this very payload.
+    """
+    judged = parsed.select(*ROUTE, "fetched_at", "payload_id", "flaw", "n_days", "first_date", "last_date")
+    this_load = f"source, series_key, fetched_at, payload_id, {literal(repr(cleaning))} cleaning, first_date, last_date"
+    planned = look_up(series, judged, ROUTE, by="indicator_name", how="left")
+    planned = planned.selectExpr("*", f"struct({this_load}) AS this_load")
+    if "last_load" not in series.columns:
+        planned = planned.selectExpr("*", "IF(false, this_load, NULL) AS last_load")
+    return planned.selectExpr(
+        *series.columns,
         "payload_id",
         f"""CASE WHEN source NOT IN ({KNOWN_SOURCES}) THEN 'unknown_source'
                  WHEN payload_id IS NULL THEN 'no_payload'
                  WHEN flaw IS NOT NULL THEN 'rejected'
                  WHEN n_days = 0 THEN 'empty'
+                 WHEN (source, series_key) = (last_load.source, last_load.series_key)
+                      AND (fetched_at, payload_id) < (last_load.fetched_at, last_load.payload_id) THEN 'superseded'
                  ELSE 'loaded' END AS status""",
         "flaw AS reason",
-        "bigint(coalesce(n_days, 0)) AS n_rows",
+        "IF(status = 'loaded', n_days, 0L) AS n_rows",
+        "this_load",
+        "status = 'loaded' AND NOT (this_load <=> last_load) AS is_due",
     )
 
 
+def overriding(stacked: DataFrame, only_changes: bool) -> DataFrame:
+    """The new rows of ``KeyedTable.beside``, made to win: one that is older than the stored row takes on its age.
+
+    With ``only_changes``, a row is left out if some fetch has already stored its value.
+    """
+    day = over(OBSERVATION_KEY, ["is_new", *FETCH_ORDER, "layer"])
+    stamp = f"struct({', '.join(FETCH_ORDER)})"
+    new = stacked.selectExpr("*", f"lag(value) {day} AS old_value", f"lag({stamp}) {day} AS old").where("is_new")
+    if only_changes:
+        new = new.where("old.fetched_at IS NULL OR value <> old_value")
+    return new.selectExpr(*OBSERVATION_KEY, "value", f"inline(array(greatest({stamp}, old)))")
+
+
 def vanished(observations: DataFrame, indicators: DataFrame, config: DataFrame, payloads: DataFrame) -> DataFrame:
     """Stored observations whose day is no longer in the series' newest payload, if that is sound.
 

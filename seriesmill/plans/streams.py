@@ -34,7 +34,8 @@ def stream_upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     store = data.scratch_store()
     upsert_rows(data.staged_stream(), store, scratch_path(spark, "progress")).awaitTermination()
-    return store.read_observations(with_fetch=True).select(*OBSERVATION_KEY, "value", "fetch_id")
+    store.settle()
+    return store.observations.read().select(*OBSERVATION_KEY, "value", "fetch_id")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

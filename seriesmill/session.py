@@ -25,6 +25,7 @@ SETTINGS = {
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_STATE_PARTITION = 128 << 20
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,8 +44,10 @@ def shuffle_width(spark: SparkSession, wanted: float = math.inf) -> int:
 
 
 def session_for_state(spark: SparkSession, input_bytes: int) -> SparkSession:
-    """A session for a stateful stream over this much input, since Spark never coalesces state partitions."""
+    """A session for a stateful stream: state is off the heap, in as many partitions as this much input needs."""
     session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKS_DB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set(_PARTITIONS, shuffle_width(spark, input_bytes / _INPUT_BYTES_PER_STATE_PARTITION))
     return session
 

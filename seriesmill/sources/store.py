@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill import schemas
 from seriesmill.operators.ordering import latest
-from seriesmill.schemas import FETCH_ORDER, INT, LONG, OBSERVATION_KEY, TEXT, TIME, columns
+from seriesmill.operators.skew import size_in_bytes
+from seriesmill.schemas import DAY, FETCH_ORDER, INT, LONG, OBSERVATION_KEY, TEXT, TIME, columns
 from seriesmill.sources.table import KeyedTable, Table
 
 REJECTED_PAYLOADS = columns(
@@ -14,6 +15,12 @@ REFUSED_FETCHES = columns(fetch_id=LONG, first_pos=INT, reason=TEXT)
 LOAD_REPORT = columns(
     indicator_symbol=TEXT, indicator_name=TEXT, payload_id=LONG, status=TEXT, reason=TEXT, n_rows=LONG
 )
+LAST_LOADS = columns(
+    indicator_id=LONG,
+    last_load=columns(
+        source=TEXT, series_key=TEXT, fetched_at=TIME, payload_id=LONG, cleaning=TEXT, first_date=DAY, last_date=DAY
+    ),
+)
 
 
 class Store:
@@ -23,8 +30,10 @@ class Store:
         The series and their values. A series has at most one row a day, so the calendar bounds its
         size however large the store grows; it lies in one file, in date order.
     ``open_fetches``
-        Streamed rows of fetches that a bad row may yet void. They count as stored, but what they
-        replace is kept until ``settle``.
+        One row per fetch, series and day of the fetches that a bad row may yet void. They count as
+        stored, but what they replace is kept until ``settle``.
+    ``last_loads``
+        The payload that each series was last loaded from, and the span of days that it gave.
     ``rejected_payloads``, ``refused_fetches``
         What was not loaded, and why.
     ``load_report``
@@ -43,7 +52,10 @@ class Store:
             order=FETCH_ORDER,
             cluster_by=["indicator_id"],
         )
-        self.open_fetches = Table(spark, f"{self.path}/open_fetches", schemas.STORED_OBSERVATIONS)
+        self.open_fetches = KeyedTable(
+            spark, f"{self.path}/open_fetches", schemas.STORED_OBSERVATIONS, ["fetch_id", *OBSERVATION_KEY], FETCH_ORDER
+        )
+        self.last_loads = KeyedTable(spark, f"{self.path}/last_loads", LAST_LOADS, key=["indicator_id"])
         self.rejected_payloads = rejected_payloads_table(spark, f"{self.path}/rejected_payloads")
         self.refused_fetches = KeyedTable(
             spark, f"{self.path}/refused_fetches", REFUSED_FETCHES, key=["fetch_id"]
@@ -79,14 +91,34 @@ class Store:
         """Make the open fetches final. Call it when no more rows of theirs can arrive."""
         version, streamed = self.open_fetches.version(), self._streamed_rows()
         if streamed is not None:
-            self.observations.upsert(streamed)
+            open_bytes = size_in_bytes(self.open_fetches.scan(self.open_fetches.locations()))
+            self.observations.stage_upsert(streamed, open_bytes).publish()
             self.open_fetches.publish(version + 1, [])
 
+    def without_refused(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of every fetch that this store has refused."""
+        if not self.refused_fetches.exists():
+            return rows
+        return rows.join(self.refused_fetches.scan(self.refused_fetches.locations()), "fetch_id", "left_anti")
+
+    def behind_loads(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows, such that those older than their series' last load can add days to it but replace none.
+
+        A load does not rewrite the values that it confirms, so they keep an old fetch time. A late row
+        therefore gives up its own.
+        """
+        if not self.last_loads.exists():
+            return rows
+        is_late = """(fetched_at, fetch_id) < (last_load.fetched_at, last_load.payload_id)
+                     AND date BETWEEN last_load.first_date AND last_load.last_date"""
+        dated = rows.join(self.last_loads.read(), "indicator_id", "left")
+        return dated.selectExpr("* EXCEPT (last_load, fetched_at)", f"IF({is_late}, NULL, fetched_at) AS fetched_at")
+
     def _streamed_rows(self) -> DataFrame | None:
         if not self.open_fetches.locations():
             return None
-        standing = self.open_fetches.read().join(self.refused_fetches.read(), "fetch_id", "left_anti")
-        return latest(standing, OBSERVATION_KEY, FETCH_ORDER)
+        standing = self.without_refused(self.open_fetches.scan(self.open_fetches.locations()))
+        return self.behind_loads(latest(standing, OBSERVATION_KEY, FETCH_ORDER))
 
 
 def rejected_payloads_table(spark: SparkSession, path: str) -> KeyedTable:

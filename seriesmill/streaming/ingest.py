@@ -4,18 +4,18 @@ Every stored value remembers its fetch, and the newest fetch wins whenever it ar
 all the state there is: no watermark is needed, nothing is too late, and a replay changes nothing.
 """
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesmill.jobs.upserts import upsert_indicators
+from seriesmill.jobs.upserts import upsert_indicators, upsert_pieces
+from seriesmill.operators.loading import AS_SENT, Cleaning
 from seriesmill.operators.ordering import latest
-from seriesmill.operators.payloads import daily_values, parse, rejects
+from seriesmill.operators.payloads import daily_values, rejects
 from seriesmill.operators.routing import for_each_series
 from seriesmill.operators.skew import fits_broadcast
-from seriesmill.operators.staging import refused_fetches, storable_rows
 from seriesmill.schemas import FETCH_ORDER, ROUTE
 from seriesmill.session import run_together
 from seriesmill.sources.store import Store
@@ -24,7 +24,12 @@ from seriesmill.streaming.runner import start
 
 
 def ingest_payloads(
-    payloads: DataFrame, config: DataFrame, store: Store, checkpoint: str, every: str | None = None
+    payloads: DataFrame,
+    config: DataFrame,
+    store: Store,
+    checkpoint: str,
+    every: str | None = None,
+    cleaning: Cleaning = AS_SENT,
 ) -> StreamingQuery:
     """Load every sound payload of the stream, and set the others aside.
 
@@ -37,7 +42,7 @@ def ingest_payloads(
         return store.read_routes()
 
     def apply(batch: DataFrame) -> None:
-        parsed = parse(batch).persist()
+        parsed = cleaning.parse(batch).persist()
         try:
             routes, _ = run_together(store.spark, register, parsed.count)
             _load_all(store, parsed, routes)
@@ -57,7 +62,7 @@ def _load_all(store: Store, parsed: DataFrame, routes: DataFrame) -> None:
         incoming = for_each_series(newest, routes)
     stage_and_publish(
         store.spark,
-        lambda: store.observations.stage_upsert(incoming),
+        lambda: store.observations.stage_upsert(store.behind_loads(incoming)),
         lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
     )
 
@@ -65,16 +70,6 @@ def _load_all(store: Store, parsed: DataFrame, routes: DataFrame) -> None:
 def upsert_rows(staged: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of cleaned rows, ending where one batch upsert of them all would.
 
-    A fetch may arrive in pieces, and a bad row in the last piece voids them all. Its rows therefore go
-    to ``store.open_fetches``: visible at once, but final only after ``Store.settle``.
+    Call ``Store.settle`` once no more rows of their fetches can arrive; see ``upsert_pieces``.
     """
-
-    def apply(batch: DataFrame) -> None:
-        # Refusals come first, so that no reader sees rows that their own batch has voided.
-        stage_and_publish(
-            store.spark,
-            lambda: store.refused_fetches.stage_upsert(refused_fetches(batch, store.read_indicators())),
-            lambda: store.open_fetches.stage_append(storable_rows(batch)),
-        )
-
-    return start(staged, apply, checkpoint, every)
+    return start(staged, partial(upsert_pieces, store), checkpoint, every)

@@ -15,7 +15,6 @@ from seriesmill.streaming.runner import start
 
 FETCH_HEALTH = columns(source=TEXT, fetch_date=DAY, n_payloads=LONG, n_series=LONG, n_rejected=LONG, n_records=LONG)
 
-_SALTS = 1_024
 _STAMP = columns(fetched_at=TIME, payload_id=LONG)
 _FETCH_DAYS = columns(source=TEXT, series_key=TEXT, fetch_date=DAY, first=_STAMP, last=_STAMP, next=_STAMP)
 
@@ -30,8 +29,8 @@ class FetchHealth:
         """Count the stream, exactly, in Spark's state store.
 
         A stream cannot count distinct values, so each payload is seen twice, as itself and as a sighting
-        of its series, and repeats of either are dropped before a plain sum. Sightings are thinned in salted
-        groups first, so a series that is fetched all day floods no task. Bodies never enter the state.
+        of its series, and repeats of either are dropped before a plain sum. The state has one key for each
+        payload and one for each series and day, and no bodies. ``session_for_state`` keeps it on disk.
         """
         self._table.create()
         sightings = parse(payloads).selectExpr(
@@ -39,13 +38,11 @@ class FetchHealth:
             "date(fetched_at) AS fetch_date",
             "flaw IS NOT NULL AS is_rejected",
             "IF(flaw IS NULL, size(days), 0) AS n_records",
-            f"pmod(hash(payload_id), {_SALTS}) AS salt",
             "stack(2, payload_id, NULL, NULL, series_key) AS (payload_id, series_key)",
         )
         identity = [*self._table.key, "payload_id", "series_key"]
         counts = (
-            sightings.dropDuplicates([*identity, "salt"])
-            .dropDuplicates(identity)
+            sightings.dropDuplicates(identity)
             .groupBy(*self._table.key)
             .agg(
                 F.count("payload_id").alias("n_payloads"),

@@ -9,6 +9,7 @@ from seriesmill.jobs.period_tables import MonthTable
 from seriesmill.plans import streams_sql
 from seriesmill.plans.defaults import AS_OF
 from seriesmill.schemas import PAYLOADS, STAGED_OBSERVATIONS
+from seriesmill.session import session_for_state
 from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.files import stream_parquet
 from seriesmill.streaming.boards import LatestChangeBoard, follow_month_ends
@@ -78,6 +79,35 @@ def test_row_upserts(data, deliver):
     assert_ends_as(store.observations.read(), streams_sql.STORE_WITH_FETCHES, data)
 
 
+def test_rows_that_are_fed_again_add_nothing(data, tmp_path):
+    store, sizes = data.scratch_store(), []
+    for attempt in ("first", "second"):
+        upsert_rows(data.staged_stream(), store, f"{tmp_path}/{attempt}").awaitTermination()
+        sizes.append(store.open_fetches.read().count())
+    assert sizes == [store.open_fetches.read().select("fetch_id", "indicator_id", "date").distinct().count()] * 2
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, data, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("seriesmill.sources.files.BYTES_PER_BATCH", 1_000)
+    data.payloads().repartition(3).write.parquet(f"{tmp_path}/inbox")
+    backlog = stream_parquet(spark, f"{tmp_path}/inbox", PAYLOADS)
+    stream = ingest_payloads(backlog, data.series_config(), store, f"{tmp_path}/progress")
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2
+    named = store.read_observations(with_fetch=True).join(store.read_indicators(), "indicator_id")
+    assert_ends_as(named.withColumnRenamed("fetch_id", "payload_id"), streams_sql.INGESTED_VALUES, data)
+
+
+def test_each_payload_is_in_the_state_once_and_off_the_heap(spark, data, tmp_path):
+    payloads = DataFolder(session_for_state(spark, 0), data.path).payload_stream()
+    health = FetchHealth(spark, f"{tmp_path}/health")
+    stream = health.follow(payloads, f"{tmp_path}/progress")
+    stream.awaitTermination()
+    [state] = [operator for operator in stream.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert state.numRowsTotal == health.read().selectExpr("sum(n_payloads + n_series)").first()[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_a_late_bad_row_brings_back_what_its_fetch_had_replaced(spark, data, tmp_path):
     store = data.scratch_store()
 

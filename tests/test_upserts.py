@@ -2,9 +2,10 @@ from decimal import Decimal
 
 import pytest
 
-from seriesmill.jobs.upserts import ConstraintError, upsert_indicators, upsert_observations
+from seriesmill.jobs.upserts import ConstraintError, upsert_indicators, upsert_observations, upsert_pieces
 from seriesmill.operators.constraints import store_violations
 from seriesmill.schemas import INDICATORS, OBSERVATIONS, SERIES_CONFIG, STAGED_OBSERVATIONS
+from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.store import Store
 from tests.helpers import by_series, day, frame, rows_of, staged_rows, write_parquet
 
@@ -63,6 +64,29 @@ def test_one_bad_row_refuses_its_fetch_and_no_other(spark, tmp_path):
     assert rows_of(store.refused_fetches.read()) == [(1, 1, "value_range"), (3, 0, "unknown_id")]
 
 
+def test_a_refused_fetch_never_loads_later(spark, tmp_path):
+    store = store_with(spark, tmp_path, 1)
+    upsert(store, staged_rows(1, 0, 1, {D1: None}))
+    assert upsert(store, staged_rows(1, 0, 1, {D2: 1.0}, first_pos=1)) == {}
+
+
+def test_a_later_bad_row_voids_a_fetch_given_in_pieces_but_not_one_that_is_final(spark, tmp_path):
+    store = store_with(spark, tmp_path, 1, 2)
+    upsert_pieces(store, frame(spark, staged_rows(2, 0, 2, {D1: 2.0}), STAGED_OBSERVATIONS))
+    assert upsert(store, staged_rows(1, 0, 1, {D1: 1.0})) == {1: {D1: 1}, 2: {D1: 2}}
+    spoiled = [staged_rows(key, 0, key, {D2: 5.0, None: 6.0}, first_pos=1) for key in (1, 2)]
+    assert upsert(store, *spoiled) == {1: {D1: 1}}
+
+
+def test_a_large_upsert_is_merged_and_a_small_one_is_not(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    store = data.scratch_store()
+    upsert_observations(store, data.staged_observations())
+    assert len(store.observations.locations()) == 1
+    upsert_observations(store, frame(spark, staged_rows(-1, 0, 1, {D1: 1.0}), STAGED_OBSERVATIONS))
+    assert len(store.observations.locations()) == 2
+
+
 def test_empty_input_writes_nothing(store):
     version = store.observations.version()
     assert upsert(store) == {}
