@@ -7,6 +7,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from seriesmill.functions import labels
 from seriesmill.functions.periods import utc_now
 from seriesmill.jobs import nightly
 from seriesmill.jobs.fetch import due_calls, fetch
+from seriesmill.jobs.restore import restore
 from seriesmill.jobs.serving import publish_dashboard
 from seriesmill.jobs.upserts import upsert_observations
 from seriesmill.operators.charts import chart
@@ -29,7 +31,8 @@ from seriesmill.sources.catalog import read_config
 from seriesmill.sources.files import read_parquet
 from seriesmill.sources.providers import DEFAULT_INTERVAL, FULL_HISTORY_START, PROVIDERS
 from seriesmill.sources.store import Store
-from seriesmill.sources.web import HttpClient
+from seriesmill.sources.table import read_table
+from seriesmill.sources.web import HttpClient, Transport, download
 from seriesmill.streaming.ingest import ingest_payloads
 
 log = logging.getLogger(__name__)
@@ -49,14 +52,23 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch and land every series whose payload is missing or a day old. Keys come from <SOURCE>_API_KEY."""
+    config, landed, now = read_config(spark, args.config), landing.Landing(spark, args.landing), utc_now()
+    transport = _web(config)
+    return fetch(due_calls(config, landed, now, args.since, args.source_interval), transport, landed, now)
+
+
+def _web(config: DataFrame) -> Transport:
     keys = {name: key for name in PROVIDERS if (key := os.environ.get(f"{name}_API_KEY"))}
-    config = read_config(spark, args.config)
     for name in PROVIDERS.keys() - keys.keys():
         if not config.where(config.indicator_source == name).isEmpty():
             raise SystemExit(f"set {name}_API_KEY")
-    now = utc_now()
-    calls = due_calls(config, landing.open_landing(spark, args.landing), now, args.since, args.source_interval)
-    return fetch(calls, HttpClient(keys), args.landing, now)
+    return partial(download, client=HttpClient(keys))
+
+
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build the store from another store's export, and count the rules that the export broke."""
+    store = restore(spark, args.exported_indicators, args.exported_observations, args.store)
+    return read_table(spark, f"{store.path}/export_violations").orderBy("table_name", "rule")
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -66,7 +78,12 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the nightly load, creating the store if need be, and count the series by outcome."""
-    store = nightly.bootstrap(spark, args.config, args.landing, args.store, _cleaning(args))
+    store = Store(spark, args.store)
+    if args.fetch:
+        config, landed = read_config(spark, args.config), landing.Landing(spark, args.landing)
+        nightly.fetch_and_load(store, config, landed, _web(config), utc_now(), _cleaning(args))
+    else:
+        nightly.bootstrap(spark, args.config, args.landing, store.path, _cleaning(args))
     return store.load_report.read().groupBy("status", "reason").count().orderBy("status", "reason")
 
 
@@ -79,8 +96,8 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load the payloads that have landed since the last run, or keep doing so with --every."""
     stream = landing.stream_json_files if args.json else landing.stream_payloads
     landed = stream(spark, args.landing, args.files_per_batch)
-    store = Store(spark, args.store).create()
-    ingest_payloads(landed, read_config(spark, args.config), store, args.checkpoint, args.every).awaitTermination()
+    config, store = read_config(spark, args.config), Store(spark, args.store).create()
+    ingest_payloads(landed, config, store, args.checkpoint, args.every, _cleaning(args)).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -163,6 +180,9 @@ _OPTIONS = {
     "--fill-by-date": {"action": "store_true", "help": "fill gaps in date order instead of the order sent"},
     "--indicators": {"help": "Parquet data to start the indicators table from"},
     "--observations": {"help": "Parquet data to start the observations table from"},
+    "--exported-indicators": {"required": True, "help": "Parquet export of a series table, with row_id"},
+    "--exported-observations": {"required": True, "help": "Parquet export of its values, with row_id"},
+    "--fetch": {"action": "store_true", "help": "first fetch what is due, and load nothing stale"},
     "--files": {"required": True, "help": "folder of JSON files"},
     "--rows": {"required": True, "help": "Parquet table of staged rows"},
     "--requests": {"required": True, "help": "Parquet table of view requests"},
@@ -171,7 +191,7 @@ _OPTIONS = {
     "--source-interval": {"default": DEFAULT_INTERVAL, "help": "spacing to ask for (default: %(default)s)"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--json": {"action": "store_true", "help": "the landing folder holds loose JSON files, as 'land' reads them"},
-    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files (default: of 1 GB)"},
     "--every": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--ids": {"required": True, "type": int, "nargs": "+", "help": "indicator ids, as 'list' shows them"},
     "--start": {"type": _day, "default": DEFAULT_START, "help": "first day (default: %(default)s)"},
@@ -189,11 +209,12 @@ _RESULT = ("--out", "--show")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], Sequence[str]]] = {
     "init": (_init, ("--store", "--indicators", "--observations")),
+    "restore": (_restore, ("--exported-indicators", "--exported-observations", "--store", *_RESULT)),
     "fetch": (_fetch, ("--config", "--landing", "--since", "--source-interval", *_RESULT)),
     "land": (_land, ("--files", "--landing")),
-    "load": (_load, (*_LOAD, *_CLEANING, *_RESULT)),
+    "load": (_load, (*_LOAD, "--fetch", *_CLEANING, *_RESULT)),
     "start": (_start, (*_LOAD, *_CLEANING, *_RANGE)),
-    "follow": (_follow, (*_LOAD, "--checkpoint", "--json", "--every", "--files-per-batch")),
+    "follow": (_follow, (*_LOAD, *_CLEANING, "--checkpoint", "--json", "--every", "--files-per-batch")),
     "backfill": (_backfill, (*_LOAD, *_CLEANING, *_RANGE, *_RESULT)),
     "upsert": (_upsert, ("--store", "--rows")),
     "list": (_list, ("--store", *_RESULT)),

@@ -6,36 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant
-from seriesmill.operators.routing import fetch_plan, per_source, with_route
+from seriesmill.functions.strict_json import is_json
+from seriesmill.operators.ordering import number_rows
+from seriesmill.operators.routing import due_routes, per_source, with_route
 from seriesmill.schemas import ROUTE
-from seriesmill.sources.landing import land
+from seriesmill.sources.landing import Landing, land
 from seriesmill.sources.providers import DEFAULT_INTERVAL, FULL_HISTORY_START, PROVIDERS
 from seriesmill.sources.scratch import materialize
-from seriesmill.sources.web import Client, download, request_url
+from seriesmill.sources.web import Transport, request_url
+
+_ERROR = f"""CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status BETWEEN 400 AND 599 THEN 'http_error'
+                  WHEN NOT {is_json("body")} THEN 'not_json' END"""
 
 
 def due_calls(
     config: DataFrame,
-    landed: DataFrame,
+    landing: Landing,
     now: datetime,
     start: str = FULL_HISTORY_START,
     interval: str = DEFAULT_INTERVAL,
 ) -> DataFrame:
     """One call for every route without a fresh payload, with its ``url`` and the ``payload_id`` to land as.
 
-    ``in_budget`` is false for the calls that a source's daily limit puts off to a later day. Payloads
-    that have landed today count against that limit.
+    ``in_budget`` is false for the calls that a source's daily limit puts off. Every call made today counts
+    against that limit, landed or failed. Routes take turns, the one tried longest ago first, so one that has
+    just failed goes to the back and cannot starve the others.
     """
+    landed = landing.payloads().selectExpr("payload_id AS call_id", *ROUTE, "fetched_at AS called_at", "true AS landed")
+    made = landed.union(landing.failed_calls().selectExpr("call_id", *ROUTE, "called_at", "false"))
+    today = made.where(F.to_date("called_at") == F.to_date(instant(now)))
+    spent = today.groupBy("source").agg(F.count_distinct("call_id", "landed").alias("n_spent"))
+    tried = made.groupBy(*ROUTE).agg(F.max("called_at").alias("tried_at"))
     urls = with_route(config).groupBy(*ROUTE).agg(F.min(request_url(start, interval)).alias("url"))
-    today = landed.where(F.to_date("fetched_at") == F.to_date(instant(now)))
-    spent = today.groupBy("source").agg(F.count_distinct("payload_id").alias("n_spent"))
+    due = due_routes(config, landing.payloads(), now).join(urls, ROUTE).join(tried, ROUTE, "left")
+
     budget = per_source(lambda provider: provider.calls_per_day)
-    last_id = landed.selectExpr("coalesce(max(payload_id), 0)").scalar()
+    last_id = made.selectExpr("coalesce(max(call_id), 0)").scalar()
     source_number = F.array_position(F.lit(list(PROVIDERS)), F.col("source"))
     return (
-        fetch_plan(config, landed, now)
-        .join(urls, ROUTE)
-        .join(spent, "source", "left")
+        number_rows(due, ["tried_at", "series_key"], "call_no", keys=["source"])
+        .join(F.broadcast(spent.where(source_number > 0)), "source", "left")
         .select(
             (last_id + (F.col("call_no") - 1) * len(PROVIDERS) + source_number).alias("payload_id"),
             *ROUTE,
@@ -47,21 +57,24 @@ def due_calls(
     )
 
 
-def fetch(calls: DataFrame, client: Client, landing: str, now: datetime, pause_seconds: float = 0.5) -> DataFrame:
-    """Make the ``due_calls`` that are in budget and land the responses as fetched at ``now``.
+def fetch(calls: DataFrame, transport: Transport, landing: Landing, now: datetime) -> DataFrame:
+    """Make the ``due_calls`` that are in budget. Responses land as fetched at ``now``, and failures are recorded.
 
-    Returns every call's ``status``: 'landed', 'failed' (with its ``error``) or 'deferred'. A failed or
-    deferred route is simply due again in the next run.
+    Returns every call's ``status``: 'landed', 'failed' or 'deferred'. The ``error`` of a failed one is
+    'no_response', 'http_error' or 'not_json'. A failed or deferred route is due again in the next run.
     """
     calls = materialize(calls, "calls")
-    responses = materialize(download(calls.where("in_budget"), client, pause_seconds), "responses")
-    land(responses.where("error IS NULL").withColumn("fetched_at", instant(now)), landing)
-    results = responses.selectExpr("payload_id", "error", "bigint(octet_length(body)) AS n_bytes")
+    responses = materialize(transport(calls.where("in_budget")).selectExpr("*", f"{_ERROR} AS error"), "responses")
+    failed = responses.where("error IS NOT NULL").withColumnRenamed("payload_id", "call_id")
+    landing.record_failures(failed.withColumn("called_at", instant(now)))
+    land(responses.where("error IS NULL").withColumn("fetched_at", instant(now)), landing.path)
+    results = responses.selectExpr("payload_id", "http_status", "error", "bigint(octet_length(body)) AS n_bytes")
     return calls.join(results, "payload_id", "left").selectExpr(
         *ROUTE,
         "reason",
         "CASE WHEN NOT in_budget THEN 'deferred' WHEN error IS NULL THEN 'landed' ELSE 'failed' END AS status",
-        "IF(in_budget AND error IS NULL, payload_id, NULL) AS payload_id",
-        "n_bytes",
+        "IF(status = 'landed', payload_id, NULL) AS payload_id",
+        "IF(status = 'landed', n_bytes, NULL) AS n_bytes",
+        "http_status",
         "error",
     )

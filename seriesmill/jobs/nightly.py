@@ -2,24 +2,27 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmill.jobs.fetch import due_calls, fetch
 from seriesmill.jobs.serving import publish_monthly_index
 from seriesmill.jobs.upserts import upsert_indicators
-from seriesmill.operators.loading import AS_SENT, Cleaning, outcomes, payloads_to_load, series_values
+from seriesmill.operators.loading import AS_SENT, Cleaning, overriding, payloads_to_load, plan_load, series_values
 from seriesmill.operators.payloads import rejects
 from seriesmill.operators.revisions import compare_with_store
-from seriesmill.operators.routing import stored_routes
-from seriesmill.operators.skew import size_in_bytes
-from seriesmill.schemas import OBSERVATION_KEY
+from seriesmill.operators.routing import stored_routes, with_route
+from seriesmill.operators.skew import look_up, size_in_bytes
+from seriesmill.schemas import OBSERVATION_KEY, ROUTE
 from seriesmill.session import run_together
 from seriesmill.sources.catalog import read_config
-from seriesmill.sources.landing import read_payloads
+from seriesmill.sources.landing import Landing, read_payloads
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
+from seriesmill.sources.table import Draft
+from seriesmill.sources.web import Transport
 
 log = logging.getLogger(__name__)
 
@@ -35,34 +38,79 @@ def load(
     payloads: DataFrame,
     cleaning: Cleaning = AS_SENT,
     on_step: Callable[[str], None] = log.info,
+    unfetched: DataFrame | None = None,
 ) -> None:
     """Register the configured series and upsert each one's newest payload, if that is sound.
 
+    Its days replace the stored values, wherever those came from. Only the days that change are written, and a
+    series that has had this payload, or a newer one of its route, is left alone. So are the routes in
+    ``unfetched``, whose series are reported with its ``status`` and ``error``.
+
     Flawed payloads go to ``store.rejected_payloads`` and cost only their own series; every series'
     outcome goes to ``store.load_report``. New values appear all at once, so a load that stops at any
     point is put right by running it again.
     """
+    loadable = config if unfetched is None else with_route(config).join(unfetched, ROUTE, "left_anti").drop(*ROUTE)
     # Adopted data may hold values without a series, which a new series must not inherit along with their id.
     stored = store.observations.scan(store.observations.locations())
-    _, parsed = run_together(
+    _, parsed, is_first = run_together(
         store.spark,
         lambda: upsert_indicators(store, config, taken=stored),
-        lambda: materialize(payloads_to_load(config, payloads, cleaning), "parsed-payloads"),
+        lambda: materialize(payloads_to_load(loadable, payloads, cleaning), "parsed-payloads"),
+        stored.where("fetched_at IS NOT NULL").isEmpty,
     )
     on_step(REGISTERED)
-    routes = store.read_routes()
+    series = routes = store.read_routes()
+    if store.last_loads.exists():
+        series = routes.join(store.last_loads.read(), "indicator_id", "left")
+    plan = plan_load(series, parsed, cleaning)
+    due = plan.where("is_due")
+
+    def stage_values() -> Draft | None:
+        if is_first:
+            # No stored value comes from a fetch yet, so all of these win and there is nothing to compare.
+            return store.observations.stage_upsert(series_values(parsed, routes), size_in_bytes(parsed))
+        return _stage_changes(store, parsed, materialize(due.select("indicator_id", *ROUTE), "due-series"))
+
     drafts = run_together(
         store.spark,
-        lambda: store.observations.stage_upsert(series_values(parsed, routes), size_in_bytes(parsed)),
+        stage_values,
+        lambda: store.last_loads.stage_upsert(due.selectExpr("indicator_id", "this_load AS last_load")),
         lambda: store.rejected_payloads.stage_upsert(rejects(parsed)),
-        lambda: store.load_report.draft().write(outcomes(routes, parsed)),
+        lambda: store.load_report.draft().write(plan if unfetched is None else _with_fetch_status(plan, unfetched)),
     )
     on_step(WRITTEN)
-    for draft in drafts:
+    for draft in filter(None, drafts):
         draft.publish()
     on_step(PUBLISHED)
 
 
+def _stage_changes(store: Store, parsed: DataFrame, due: DataFrame) -> Draft | None:
+    if due.isEmpty():
+        return None
+    changes = overriding(store.observations.beside(series_values(parsed, due)), only_changes=True)
+    changes = materialize(changes, "changed-days")
+    return None if changes.isEmpty() else store.observations.stage_upsert(changes, size_in_bytes(changes))
+
+
+def _with_fetch_status(plan: DataFrame, unfetched: DataFrame) -> DataFrame:
+    calls = unfetched.selectExpr(*ROUTE, "status AS call_status", "error")
+    told = look_up(plan, calls, ROUTE, by="indicator_id", how="left")
+    return told.withColumns({"status": F.coalesce("call_status", "status"), "reason": F.coalesce("error", "reason")})
+
+
+def fetch_and_load(
+    store: Store, config: DataFrame, landing: Landing, transport: Transport, now: datetime, cleaning: Cleaning = AS_SENT
+) -> None:
+    """A whole night's run: fetch what is due and within budget, land it, and load.
+
+    A series whose call failed or was deferred is reported so and stays as it is; no stale payload stands in.
+    """
+    calls = fetch(due_calls(config, landing, now), transport, landing, now)
+    unfetched = materialize(calls.where("status <> 'landed'"), "unfetched")
+    load(store.create(), config, landing.payloads(), cleaning, unfetched=unfetched)
+
+
 def bootstrap(
     spark: SparkSession, config_path: str | None, landing_path: str, store_path: str, cleaning: Cleaning = AS_SENT
 ) -> Store:
@@ -98,6 +146,7 @@ def backfill(
     in_range = F.col("date").between(start, end)
     before = store.read_observations().where(in_range)
     routes = stored_routes(config, store.read_indicators())
-    store.observations.upsert(series_values(payloads_to_load(config, payloads, cleaning), routes).where(in_range))
+    values = series_values(payloads_to_load(config, payloads, cleaning), routes)
+    store.observations.upsert(overriding(store.observations.beside(values).where(in_range), only_changes=False))
     changes = compare_with_store(store.read_observations().where(in_range), before)
     return changes.selectExpr(*OBSERVATION_KEY, "old_value", "value AS new_value")

@@ -80,15 +80,20 @@ def freshness(config: DataFrame, payloads: DataFrame, now: datetime) -> DataFram
     return states.select("config_pos", "series_key", "payload_id", "age_seconds", "state")
 
 
+def due_routes(config: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
+    """Every configured route that needs fetching, its ``reason`` ('missing' or 'stale') and its last fetch time."""
+    routes = with_route(config).groupBy(*ROUTE).agg(F.expr("min(config_pos) AS config_pos"))
+    due = _with_cache_state(routes, payloads, now).where("state IN ('missing', 'stale')")
+    return due.selectExpr(*ROUTE, "state AS reason", "fetched_at")
+
+
 def fetch_plan(config: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     """One call for every route whose payload is missing or stale, the most overdue first.
 
     ``call_no`` numbers each source's calls, and ``day_offset`` tells how many days a call has to
     wait for the source's daily budget.
     """
-    routes = with_route(config).groupBy(*ROUTE).agg(F.expr("min(config_pos) AS config_pos"))
-    due = _with_cache_state(routes, payloads, now).where("state IN ('missing', 'stale')")
-    calls = number_rows(due, ["fetched_at", "series_key"], "call_no", keys=["source"])
+    calls = number_rows(due_routes(config, payloads, now), ["fetched_at", "series_key"], "call_no", keys=["source"])
     budget = per_source(lambda provider: provider.calls_per_day)
     day_offset = F.coalesce(F.floor((F.col("call_no") - 1) / budget), F.lit(0))
-    return calls.select(*ROUTE, F.col("state").alias("reason"), "call_no", day_offset.alias("day_offset"))
+    return calls.select(*ROUTE, "reason", "call_no", day_offset.alias("day_offset"))

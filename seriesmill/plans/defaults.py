@@ -7,3 +7,6 @@ from datetime import datetime
 
 AS_OF = datetime(2025, 7, 1)
 AS_OF_DAY = AS_OF.date()
+
+# When that day's run calls the web sources.
+FETCH_TIME = AS_OF.replace(hour=6)

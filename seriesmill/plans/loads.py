@@ -1,20 +1,23 @@
 """Loading the store from the config and the landed payloads."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmill.jobs import nightly, upserts
+from seriesmill.jobs import fetch, nightly, restore, upserts
 from seriesmill.operators import loading
 from seriesmill.operators.indicators import resolve_ids
 from seriesmill.operators.quality import control_totals
 from seriesmill.operators.routing import configured_series
 from seriesmill.operators.views import DEFAULT_START
-from seriesmill.plans.defaults import AS_OF_DAY
-from seriesmill.schemas import SERIES_KEY
+from seriesmill.plans.defaults import AS_OF_DAY, FETCH_TIME
+from seriesmill.schemas import OBSERVATION_KEY, SERIES_KEY
 from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.scratch import scratch_path
+from seriesmill.sources.store import LOAD_REPORT
 from seriesmill.sources.table import publish_table
+from seriesmill.sources.web import from_responses
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,34 @@ def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(store.read_observations(), store.read_indicators()).drop("indicator_id")
 
 
+def restore_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move an export that breaks the store's rules into a valid store, and return its values with their series."""
+    data = DataFolder(spark, data_dir)
+    exports = (data.location("exported_indicators"), data.location("exported_observations"))
+    store = restore.restore(spark, *exports, scratch_path(spark, "store"))
+    restored = store.read_observations().join(store.read_indicators(), "indicator_id")
+    return restored.select(*OBSERVATION_KEY, *SERIES_KEY, "indicator_source", "indicator_unit", "value")
+
+
+def fetch_source_payloads(spark: SparkSession, data_dir: str, now: datetime = FETCH_TIME) -> DataFrame:
+    """Land the ``source_responses`` of the routes that are due and within budget, and tell how each call went."""
+    data = DataFolder(spark, data_dir)
+    landing, transport = data.scratch_landing(), partial(from_responses, responses=data.source_responses())
+    return fetch.fetch(fetch.due_calls(data.series_config(), landing, now), transport, landing, now)
+
+
+def fetch_and_load(spark: SparkSession, data_dir: str, now: datetime = FETCH_TIME) -> DataFrame:
+    """Fetch and load in one run, and tell for every stored series how it fared and what it then holds."""
+    data = DataFolder(spark, data_dir)
+    store, transport = data.scratch_store(), partial(from_responses, responses=data.source_responses())
+    nightly.fetch_and_load(store, data.series_config(), data.scratch_landing(), transport, now)
+    # After a fetch, only a series without a route can lack both a payload and a call.
+    outcome = "IF(status IN ('unknown_source', 'no_payload'), 'unroutable', coalesce(status, 'unlisted')) AS outcome"
+    totals = control_totals(store.read_observations(), store.read_indicators())
+    reported = totals.join(store.load_report.read().select(*SERIES_KEY, "status"), SERIES_KEY, "left")
+    return reported.selectExpr(*SERIES_KEY, outcome, "n_rows", "last_date", "value_sum")
+
+
 def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every configured series' newest payload into the store, and return all its observations."""
     data = DataFolder(spark, data_dir)
@@ -37,8 +68,8 @@ def nightly_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every configured series what the nightly load does with it, or why it does nothing."""
     data = DataFolder(spark, data_dir)
     config = data.series_config()
-    report = loading.outcomes(configured_series(config), loading.payloads_to_load(config, data.payloads()))
-    return publish_table(report, scratch_path(spark, "load-report"))
+    plan = loading.plan_load(configured_series(config), loading.payloads_to_load(config, data.payloads()))
+    return publish_table(plan.select(*LOAD_REPORT.names), scratch_path(spark, "load-report"))
 
 
 def nightly_load_restart(spark: SparkSession, data_dir: str, stop_after: str = nightly.WRITTEN) -> DataFrame:

@@ -79,3 +79,66 @@ sent AS (
 SELECT indicator_id, date, value,
     CASE WHEN date < list_min(days) THEN 'before' WHEN date > list_max(days) THEN 'after' ELSE 'inside' END AS place
 FROM observations JOIN sent USING (indicator_id) WHERE NOT list_contains(days, date)"""
+
+_FETCH = r"""
+made AS (
+    SELECT DISTINCT payload_id AS call_id, source, series_key, fetched_at AS called_at, true AS has_landed FROM payloads
+    UNION ALL SELECT DISTINCT call_id, source, series_key, called_at, false FROM failed_calls),
+due AS (
+    SELECT source, series_key, IF(bool_or(has_landed), 'stale', 'missing') AS reason,
+        row_number() OVER (PARTITION BY source ORDER BY max(called_at) NULLS FIRST, series_key) AS call_no
+    FROM entries LEFT JOIN made USING (source, series_key) WHERE series_key IS NOT NULL GROUP BY source, series_key
+    HAVING bool_or(has_landed AND called_at > TIMESTAMP '2025-06-30 06:00') IS NOT TRUE),
+answered AS (
+    SELECT due.*, http_status, body,
+        CASE WHEN source = 'ALPHA_VANTAGE' AND call_no > 25 - (
+                 SELECT count(*) FROM made WHERE source = 'ALPHA_VANTAGE' AND called_at::DATE = DATE '2025-07-01')
+                 THEN 'deferred'
+             WHEN http_status IS NULL THEN 'no_response' WHEN http_status BETWEEN 400 AND 599 THEN 'http_error'
+             WHEN json_valid(body) IS NOT TRUE
+                  OR regexp_matches(regexp_replace(body, '(?s)"([^"\\]|\\.)*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}]')
+                 THEN 'not_json'
+             ELSE 'landed' END AS result,
+        (SELECT coalesce(max(call_id), 0) FROM made) + 2 * call_no - (source = 'FRED')::INT AS new_id
+    FROM due LEFT JOIN source_responses USING (source, series_key)),
+calls AS (SELECT *, IF(result IN ('landed', 'deferred'), result, 'failed') AS status FROM answered)"""
+
+CALL_OUTCOMES = f"""
+WITH {CONFIG}, {_FETCH}
+SELECT source, series_key, reason, status, IF(status = 'landed', new_id, NULL) AS payload_id,
+    IF(status = 'landed', strlen(body), NULL) AS n_bytes, IF(status = 'deferred', NULL, http_status) AS http_status,
+    IF(status = 'failed', result, NULL) AS error
+FROM calls"""
+
+OUTCOMES_AFTER_FETCH = f"""
+WITH fetched AS (WITH {CONFIG}, {_FETCH} SELECT * FROM calls),
+payloads_after AS (
+    SELECT payload_id, source, series_key, fetched_at, body FROM payloads
+    UNION ALL SELECT new_id, source, series_key, TIMESTAMP '2025-07-01 06:00', body FROM fetched WHERE status = 'landed'),
+{_LOAD.replace("FROM payloads", "FROM payloads_after")},
+outcomes AS (
+    SELECT {_SERIES},
+        CASE WHEN config_pos IS NULL THEN 'unlisted' WHEN routed.series_key IS NULL THEN 'unroutable'
+             WHEN status <> 'landed' THEN status WHEN flaw IS NOT NULL THEN 'rejected'
+             WHEN n_numbers = 0 THEN 'empty' ELSE 'loaded' END AS outcome
+    FROM series_after LEFT JOIN routed USING ({_SERIES}) LEFT JOIN fetched USING (source, series_key)
+        LEFT JOIN judged USING (payload_id)),
+values_after AS (
+    SELECT {_SERIES}, date, coalesce(taken.value, stored.value) AS value
+    FROM (FROM loaded JOIN outcomes USING ({_SERIES}) WHERE outcome = 'loaded') taken
+        FULL JOIN (FROM observations JOIN indicators USING (indicator_id)) stored USING ({_SERIES}, date))
+SELECT {_SERIES}, outcome, count(date) AS n_rows, max(date) AS last_date, sum(value)::DECIMAL(25,4) AS value_sum
+FROM outcomes LEFT JOIN values_after USING ({_SERIES}) GROUP BY ALL"""
+
+RESTORED_VALUES = f"""
+WITH kept AS (
+    SELECT * FROM exported_indicators WHERE COLUMNS(*) IS NOT NULL
+    QUALIFY count(DISTINCT ({_SERIES})) OVER (PARTITION BY indicator_id) = 1),
+series AS (
+    SELECT {_SERIES}, arg_min(indicator_id, row_id) AS stored_id, arg_max(indicator_source, row_id) AS source,
+        arg_max(indicator_unit, row_id) AS unit
+    FROM kept GROUP BY ALL)
+SELECT stored_id AS indicator_id, date, {_SERIES}, source AS indicator_source, unit AS indicator_unit,
+    arg_max(value, o.row_id) AS value
+FROM exported_observations o JOIN kept USING (indicator_id) JOIN series USING ({_SERIES})
+WHERE date IS NOT NULL AND o.value IS NOT NULL GROUP BY ALL"""

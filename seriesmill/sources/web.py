@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from seriesmill.schemas import LONG, TEXT, columns
+from seriesmill.schemas import INT, LONG, ROUTE, TEXT, columns
 from seriesmill.sources.providers import ALPHA_VANTAGE, DEFAULT_INTERVAL, FRED, FULL_HISTORY_START, METALS_SYMBOL
 
 # Takes one call's columns and returns the response text, or raises ``OSError``.
 Client = Callable[[Mapping[str, Any]], str]
 
-_RESPONSES = columns(payload_id=LONG, source=TEXT, series_key=TEXT, body=TEXT, error=TEXT)
+# Takes calls and returns, for each, its id and route with the ``http_status`` (null without an answer) and ``body``.
+Transport = Callable[[DataFrame], DataFrame]
+
+_RESPONSES = columns(payload_id=LONG, source=TEXT, series_key=TEXT, http_status=INT, body=TEXT)
 
 
 def request_url(start: str = FULL_HISTORY_START, interval: str = DEFAULT_INTERVAL) -> Column:
@@ -52,7 +55,7 @@ class HttpClient:
 
 
 def download(calls: DataFrame, client: Client, pause_seconds: float = 0.5, connections: int = 8) -> DataFrame:
-    """Make every call, giving its ``body`` or else an ``error``. One failure does not stop the others.
+    """Make every call, as a ``Transport`` does. One failure does not stop the others.
 
     The calls are dealt to ``connections`` tasks, each of which waits long enough that a source sees one
     call per ``pause_seconds`` from all of them together. Every action on the result calls again, so
@@ -71,11 +74,16 @@ def download(calls: DataFrame, client: Client, pause_seconds: float = 0.5, conne
     return in_turn.mapInArrow(call_in_turn, _RESPONSES)
 
 
-def _answer(client: Client, call: Mapping[str, Any]) -> dict[str, str | None]:
-    """Only the kind of an error is kept, because its message may quote the address with the key."""
+def from_responses(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """A ``Transport`` for a cluster without web access: a table with one response per route, downloaded elsewhere."""
+    return calls.join(responses, ROUTE, "left").select(*_RESPONSES.names)
+
+
+def _answer(client: Client, call: Mapping[str, Any]) -> dict[str, int | str | None]:
+    """Nothing but the status of an error is kept, because its message may quote the address with the key."""
     try:
-        return {"body": client(call), "error": None}
+        return {"http_status": 200, "body": client(call)}
     except urllib.error.HTTPError as error:
-        return {"body": None, "error": f"HTTP {error.code}"}
-    except (OSError, http.client.HTTPException) as error:
-        return {"body": None, "error": type(error).__name__}
+        return {"http_status": error.code, "body": None}
+    except (OSError, http.client.HTTPException):
+        return {"http_status": None, "body": None}

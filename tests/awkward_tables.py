@@ -41,6 +41,10 @@ def write_awkward_tables(folder, seed=0):
         "staged_observations": (_with_copies(rng, _staged(rng)), schemas.STAGED_OBSERVATIONS),
         "view_requests": (_requests(rng), schemas.VIEW_REQUESTS),
         "view_picks": (picks, schemas.VIEW_PICKS),
+        "failed_calls": (_with_copies(rng, _failed_calls(rng)), schemas.FAILED_CALLS),
+        "source_responses": (_responses(rng), schemas.SOURCE_RESPONSES),
+        "exported_indicators": (_with_copies(rng, _exported_series(rng, keys)), schemas.EXPORTED_INDICATORS),
+        "exported_observations": (_with_copies(rng, _exported_values(rng)), schemas.EXPORTED_OBSERVATIONS),
     }
     for name, (rows, schema) in tables.items():
         write_parquet(f"{folder}/{name}.parquet", rng.sample(rows, len(rows)), schema)
@@ -96,10 +100,37 @@ def _payloads(rng):
             record |= rng.choices([{}, {"note": {"value": 1}}, {"value": None}, {field: 2.25}], [80, 4, 1, 4])[0]
         envelope = {"interval": rng.choice(["monthly", None]), "observations" if source == "FRED" else "data": records}
         text = rng.choice(BROKEN_BODIES) if rng.random() < 0.12 else json.dumps(envelope, indent=rng.choice([None, 1]))
-        rows.append((payload_id, source, rng.choice(SYMBOLS), _time(rng), text))
+        key = rng.choice(SYMBOLS)
+        # Some routes have had no payload for days, and are due.
+        age = timedelta(days=3 if key in SYMBOLS[:4] else 0)
+        rows.append((payload_id, source, key, _time(rng) - age, text))
     return rows
 
 
+def _failed_calls(rng):
+    today = [(call_id, "ALPHA_VANTAGE", "gone", datetime(2025, 7, 1, 1), 429) for call_id in range(20)]
+    return today + [(key, rng.choice(SOURCES), rng.choice(SYMBOLS), _time(rng), None) for key in range(200, 210)]
+
+
+def _responses(rng):
+    bodies = {(source, key): text for _, source, key, _, text in _payloads(rng)}
+    return [(k, *route, rng.choice([200] * 5 + [304, 500, None]), text) for k, (route, text) in enumerate(bodies.items())]
+
+
+def _with_nulls(rng, row):
+    return [None if rng.random() < 0.04 else cell for cell in row]
+
+
+def _exported_series(rng, keys):
+    ids = rng.choices(range(20), k=45)
+    rows = [(key, *keys[key % 9 if rng.random() < 0.9 else 9], rng.choice(SOURCES), rng.choice(UNITS)) for key in ids]
+    return [(row_id, *_with_nulls(rng, row)) for row_id, row in enumerate(rows, -3)]
+
+
+def _exported_values(rng):
+    return [(key, *_with_nulls(rng, (rng.randrange(22), _day(rng), Decimal(rng.randrange(9))))) for key in range(700)]
+
+
 def _history(rng):
     rows = []
     for key in range(40):

@@ -57,6 +57,14 @@ def test_following_a_landing_folder(spark, run, landing, tmp_path, loose_files):
     assert by_series(Store(spark, f"{tmp_path}/store").read_observations()) == {2: {D1: 4, D2: 5}}
 
 
+def test_following_takes_the_cleaning_options_of_a_load(spark, run, tmp_path):
+    payload = (1, "FRED", "UNRATE", JUNE, body([("03/31/2024", "3"), (D2, "."), (D1, "1")]))
+    write_parquet(tmp_path / "inbox" / "payloads.parquet", [payload], schemas.PAYLOADS)
+    places = ("--landing", tmp_path / "inbox", "--store", tmp_path / "store", "--checkpoint", tmp_path / "progress")
+    run("follow", *places, "--date-format", "MM/dd/yyyy", "--fill-by-date")
+    assert by_series(Store(spark, f"{tmp_path}/store").read_observations()) == {2: {D1: 1, D2: 1, D3: 3}}
+
+
 def test_a_broken_store_fails_the_check(run, tmp_path):
     orphans = write_parquet(tmp_path / "orphans.parquet", [(1, day(D1), Decimal(1))], schemas.OBSERVATIONS)
     run("init", "--store", tmp_path / "store", "--observations", orphans)
@@ -68,6 +76,8 @@ def test_fetching_without_a_key_stops_before_any_call(run, tmp_path, monkeypatch
     monkeypatch.delenv("FRED_API_KEY", raising=False)
     with pytest.raises(SystemExit, match="_API_KEY"):
         run("fetch", "--landing", tmp_path)
+    with pytest.raises(SystemExit, match="_API_KEY"):
+        run("load", "--fetch", "--landing", tmp_path, "--store", tmp_path / "store")
 
 
 def test_ready_made_queries_run_by_name(run, sample_dir):

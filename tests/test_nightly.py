@@ -1,14 +1,18 @@
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from seriesmill.jobs import nightly
+from seriesmill.jobs.upserts import upsert_observations
 from seriesmill.operators.constraints import store_violations
 from seriesmill.operators.loading import Cleaning
-from seriesmill.schemas import OBSERVATIONS, PAYLOADS, SERIES_CONFIG
+from seriesmill.schemas import OBSERVATIONS, PAYLOADS, SERIES_CONFIG, SOURCE_RESPONSES, STAGED_OBSERVATIONS
+from seriesmill.sources.landing import Landing
 from seriesmill.sources.store import Store
 from seriesmill.sources.table import read_table
-from tests.helpers import at, body, by_series, day, frame, rows_of, write_parquet
+from seriesmill.sources.web import from_responses
+from tests.helpers import at, body, by_series, day, frame, rows_of, staged_rows, write_parquet
 
 D1, D2, D3 = "2024-01-31", "2024-02-29", "2024-03-31"
 
@@ -74,7 +78,7 @@ def test_a_later_load_revises_and_adds_but_never_deletes_or_goes_back(store):
     assert content(store) == AFTER_SECOND
     run(store, FIRST_NIGHT, CONFIG[:1])
     assert content(store) == AFTER_SECOND
-    assert rows_of(store.load_report.read(), "indicator_name") == [("Rate",)]
+    assert rows_of(store.load_report.read(), "indicator_name", "status", "n_rows") == [("Rate", "superseded", 0)]
 
 
 @pytest.mark.parametrize("last_step", [nightly.REGISTERED, nightly.WRITTEN])
@@ -117,3 +121,54 @@ def test_a_new_series_does_not_inherit_values_that_had_no_series(spark, tmp_path
     store = Store(spark, f"{tmp_path}/store").create(observations=orphans)
     run(store, FIRST_NIGHT)
     assert content(store) == AFTER_FIRST
+
+
+def test_a_load_writes_only_the_days_that_change(store, monkeypatch):
+    monkeypatch.setattr("seriesmill.sources.table.REWRITE_SHARE", 10)
+    run(store, FIRST_NIGHT)
+    written = store.observations.locations()
+    run(store, FIRST_NIGHT)
+    run(store, [*FIRST_NIGHT, (9, "FRED", "RATE", at(5), FIRST_NIGHT[0][-1])])
+    assert store.observations.locations() == written and store.observations.unused_folders() == []
+    assert ("Rate", "loaded", 2) in rows_of(store.load_report.read(), "indicator_name", "status", "n_rows")
+
+    run(store, [(10, "FRED", "RATE", at(24), body([(D1, "1"), (D2, "7"), (D3, "8")]))])
+    assert rows_of(store.observations.scan(store.observations.locations()[1:]), "value") == [(7,), (8,)]
+
+
+def test_a_late_fetch_cannot_replace_a_value_that_a_newer_load_confirmed(spark, store):
+    run(store, FIRST_NIGHT[:1])
+    run(store, [(9, "FRED", "RATE", at(24), FIRST_NIGHT[0][-1])])
+    late, newer = staged_rows(20, 12, 1, {D1: 5.0, "2024-02-01": 6.0}), staged_rows(21, 30, 1, {D2: 7.0})
+    upsert_observations(store, frame(spark, late + newer, STAGED_OBSERVATIONS))
+    assert content(store) == {"Rate": {D1: 1, "2024-02-01": 6, D2: 7}}
+
+
+def test_a_series_that_moves_to_another_route_takes_its_values_however_old(spark, store):
+    moved = [(0, "RATE", "Rate", "ALPHA_VANTAGE", "Percent", None)]
+    landed = [FIRST_NIGHT[0], (0, "ALPHA_VANTAGE", "RATE", at(-24), body([(D1, "8"), (D2, "9")], "data"))]
+    run(store, landed, CONFIG[:1])
+    nightly.backfill(store, frame(spark, moved, SERIES_CONFIG), frame(spark, landed, PAYLOADS), day(D2), day(D2))
+    assert content(store) == {"Rate": {D1: 1, D2: 9}}
+    run(store, landed, moved)
+    assert content(store) == {"Rate": {D1: 8, D2: 9}}
+    run(store, landed, CONFIG[:1])
+    assert content(store) == {"Rate": {D1: 1, D2: 2}}
+
+
+def test_a_large_first_load_is_written_in_buckets(store, monkeypatch):
+    monkeypatch.setattr("seriesmill.sources.buckets.BYTES_PER_BUCKET", 200)
+    run(store, FIRST_NIGHT)
+    assert store.observations.locations()[0].endswith("-buckets")
+    run(store, FIRST_NIGHT + SECOND_NIGHT)
+    assert content(store) == AFTER_SECOND
+
+
+def test_a_stale_payload_does_not_stand_in_for_a_failed_call(spark, store, tmp_path):
+    answers = frame(spark, [(1, "FRED", "RATE", 200, SECOND_NIGHT[0][-1])], SOURCE_RESPONSES)
+    landing = Landing(spark, f"{tmp_path}/landing", frame(spark, FIRST_NIGHT, PAYLOADS))
+    config = frame(spark, CONFIG[:2], SERIES_CONFIG)
+    nightly.fetch_and_load(store, config, landing, partial(from_responses, responses=answers), at(30))
+    assert content(store) == {"Rate": {D2: 2.5, D3: 2.5}}
+    report = rows_of(store.load_report.read(), "indicator_name", "status", "reason")
+    assert report == [("Gold", "failed", "no_response"), ("Rate", "loaded", None)]

@@ -4,6 +4,7 @@ import os
 import time
 import urllib.error
 from datetime import datetime
+from functools import partial
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -12,7 +13,7 @@ from py4j.protocol import Py4JJavaError
 from seriesmill.jobs.fetch import due_calls, fetch
 from seriesmill.schemas import PAYLOADS, SERIES_CONFIG
 from seriesmill.sources.catalog import read_config
-from seriesmill.sources.landing import land, open_landing, read_json_files, read_payloads
+from seriesmill.sources.landing import Landing, land, read_json_files, read_payloads
 from seriesmill.sources.web import HttpClient, download
 from tests.helpers import at, frame, rows_of
 
@@ -60,8 +61,8 @@ def test_loose_json_files_become_payloads(spark, tmp_path):
     assert read_json_files(spark, str(tmp_path)).first().payload_id != first_id
 
 
-def test_each_kind_of_series_has_its_own_request(spark):
-    calls = due_calls(read_config(spark), frame(spark, [], PAYLOADS), at(0), "2000-01-01", "weekly").collect()
+def test_each_kind_of_series_has_its_own_request(spark, tmp_path):
+    calls = due_calls(read_config(spark), Landing(spark, str(tmp_path)), at(0), "2000-01-01", "weekly").collect()
     asked = {call.series_key: {k: v for k, [v] in parse_qs(urlsplit(call.url).query).items()} for call in calls}
     assert len({call.payload_id for call in calls}) == 13
     assert asked["UNRATE"] == {"series_id": "UNRATE", "file_type": "json", "observation_start": "2000-01-01"}
@@ -69,28 +70,43 @@ def test_each_kind_of_series_has_its_own_request(spark):
     assert asked["GOLD_HISTORY"] == {"function": "GOLD_SILVER_HISTORY", "symbol": "GOLD", "interval": "weekly"}
 
 
-def test_fetching_keeps_to_the_cache_and_the_daily_budget(spark, tmp_path):
+def fetcher(spark, folder, series):
+    """Runs the fetch job against a made-up source, which refuses every key that starts with DOWN."""
+
     def client(call):
-        if call["series_key"] == "DOWN":
+        if call["series_key"].startswith("DOWN"):
             raise urllib.error.HTTPError(call["url"], 503, "unavailable", None, None)
-        return f"answer for {call['series_key']}"
+        return "<html>" if call["series_key"] == "PAGE" else f'["{call["series_key"]}"]'
 
-    series = [("UP", "FRED"), ("DOWN", "FRED"), *[(f"C{k:02}", "ALPHA_VANTAGE") for k in range(27)]]
     config = frame(spark, [(k, key, key, source, "x", None) for k, (key, source) in enumerate(series)], SERIES_CONFIG)
-    landing = str(tmp_path / "landing")
+    landing, transport = Landing(spark, str(folder)), partial(download, client=client, pause_seconds=0)
 
     def run(now):
-        results = fetch(due_calls(config, open_landing(spark, landing), now), client, landing, now, pause_seconds=0)
+        results = fetch(due_calls(config, landing, now), transport, landing, now)
         return {row.series_key: row.error or row.status for row in results.collect()}
 
-    unfinished = {"DOWN": "HTTP 503", "C25": "deferred", "C26": "deferred"}
+    return run
+
+
+def test_fetching_keeps_to_the_cache_and_the_daily_budget(spark, tmp_path):
+    series = [("UP", "FRED"), ("DOWN", "FRED"), ("PAGE", "FRED"), *[(f"C{k:02}", "ALPHA_VANTAGE") for k in range(27)]]
+    run = fetcher(spark, tmp_path, series)
+    failed = {"DOWN": "http_error", "PAGE": "not_json"}
+    unfinished = failed | {"C25": "deferred", "C26": "deferred"}
     all_landed = {key: "landed" for key, _ in series}
     assert run(at(0)) == all_landed | unfinished
     assert run(at(23.9)) == unfinished
-    assert run(at(24)) == all_landed | {"DOWN": "HTTP 503", "C23": "deferred", "C24": "deferred"}
-    landed = read_payloads(spark, landing).collect()
+    assert run(at(24)) == all_landed | failed | {"C23": "deferred", "C24": "deferred"}
+    landed = read_payloads(spark, str(tmp_path)).collect()
     assert len({row.payload_id for row in landed}) == len(landed) == 52
-    assert all(row.body == f"answer for {row.series_key}" for row in landed)
+    assert all(row.body == f'["{row.series_key}"]' for row in landed)
+
+
+def test_failed_calls_use_up_the_budget_but_starve_no_route(spark, tmp_path):
+    run = fetcher(spark, tmp_path, [(key, "ALPHA_VANTAGE") for key in [*(f"DOWN{k}" for k in range(25)), "UP"]])
+    assert run(at(0))["UP"] == "deferred"
+    assert set(run(at(1)).values()) == {"deferred"}
+    assert run(at(24))["UP"] == "landed"
 
 
 def test_calls_to_a_source_are_spaced_out(spark):
@@ -107,5 +123,5 @@ def test_tasks_add_the_api_key_to_the_request_and_keep_it_out_of_errors(spark, t
     calls = spark.range(2).selectExpr(
         "id payload_id", "'FRED' source", "'S' series_key", "'api_key' key_parameter", f"'file://{tmp_path}/' || id url"
     )
-    assert rows_of(download(calls, client, pause_seconds=0), "body", "error") == [(None, "URLError"), ("answer", None)]
+    assert rows_of(download(calls, client, pause_seconds=0), "body", "http_status") == [(None, None), ("answer", 200)]
     assert "made up" not in repr(client)
