@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import ascii_lower, save_step
+from seriesmill.session import shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+_GROUP_TOKENS = 3
 
 
 class Listed(NamedTuple):
@@ -72,40 +74,56 @@ def mine_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.9,
     min_examples: int = 10,
-    tokens_per_url: int = 10,
+    rule_tokens: int = 3,
 ) -> DataFrame:
     """Learn which combinations of tokens mark bad URLs, from rows of ``url`` and ``is_bad`` (null: not labelled).
 
-    A rule must fit the share ``min_support`` of the bad URLs, and ``min_examples`` of them; of all labelled URLs
-    that it fits, ``min_confidence`` must be bad; and no part of it may be a rule already. Returns ``itemset``,
-    ``support``, ``confidence`` and the ``key`` by which ``match_itemsets`` finds it.
-
-    FP-growth proposes combinations from each bad URL's ``tokens_per_url`` most telling tokens, since a URL of n
-    frequent tokens has 2 ** n of them. Support and confidence are then counted on all tokens of all rows.
+    A rule has up to ``rule_tokens`` tokens. It fits the share ``min_support`` of the bad URLs, and ``min_examples``
+    of them; of all labelled URLs that it fits, ``min_confidence`` are bad; and no part of it is a rule already.
+    Returns every such ``itemset`` with ``support``, ``confidence`` and the ``key`` that ``match_itemsets`` needs.
     """
     examples = labelled.where("is_bad IS NOT NULL").select(url_tokens("url").alias("tokens"), "is_bad")
     examples = save_step(examples.withColumn("example", F.monotonically_increasing_id()), "examples")
-    n_bad = examples.where("is_bad").count()
+    n_bad = max(examples.where("is_bad").count(), 1)
     least = max(min_examples, min_support * n_bad, 1)
-    tally = [F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad")]
+
+    def measured(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad"))
+        return counts.where(F.col("n_bad") >= least).selectExpr("*", f"n_bad / {n_bad} support", "n_bad / n confidence")
 
     occurrences = examples.selectExpr("example", "is_bad", "explode(tokens) AS token")
-    frequent = save_step(occurrences.groupBy("token").agg(*tally).where(F.col("n_bad") >= least), "tokens")
-    by_badness = "sort_array(collect_list(struct(-n_bad / n, token))).token"
-    baskets = occurrences.where("is_bad").join(frequent, "token").groupBy("example")
-    baskets = save_step(baskets.agg(F.expr(f"slice({by_badness}, 1, {tokens_per_url}) AS items")), "baskets")
-    growth = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n_bad, 1)))
-    itemsets = growth.setNumPartitions(labelled.sparkSession.sparkContext.defaultParallelism).fit(baskets).freqItemsets
-
-    members = itemsets.selectExpr("sort_array(items) AS itemset", "explode(items) AS token").join(frequent, "token")
+    frequent = save_step(measured(occurrences, "token"), "tokens")
+    # A token that is a rule by itself is part of no other, so it gets a basket of its own.
+    alone = F.when(F.col("confidence") >= min_confidence, F.col("token"))
+    baskets = occurrences.where("is_bad").join(frequent, "token").groupBy("example", alone)
+    itemsets = _frequent_itemsets(baskets.agg(F.expr("sort_array(collect_list(token)) tokens")), least, rule_tokens)
+
+    members = itemsets.selectExpr("itemset", "explode(itemset) AS token").join(frequent, "token")
     proposed = save_step(members.groupBy("itemset").agg(F.expr("min_by(token, (n, token)) AS key")), "itemsets")
-    counted = match_itemsets(examples, proposed).groupBy("itemset", "key").agg(*tally).where(F.col("n_bad") >= least)
-    rules = counted.selectExpr("itemset", "key", f"n_bad / {max(n_bad, 1)} AS support", "n_bad / n AS confidence")
+    rules = measured(match_itemsets(examples, proposed), "itemset", "key").drop("n", "n_bad")
     rules = save_step(rules.where(F.col("confidence") >= min_confidence), "rules")
     with_parts = match_itemsets(rules.selectExpr("itemset AS tokens"), rules).where("size(itemset) < size(tokens)")
     return save_step(rules.join(with_parts.selectExpr("tokens AS itemset"), "itemset", "anti"), "rules")
 
 
+def _frequent_itemsets(baskets: DataFrame, least: float, size: int) -> DataFrame:
+    """By FP-growth, at least all sets of up to ``size`` tokens that ``least`` baskets hold.
+
+    It would list all 2 ** n subsets of a long, frequent basket. So tokens are put in groups, and such a basket
+    is replaced by one for every choice of ``size`` groups, among which each of the wanted sets still occurs.
+    """
+    n_groups = f"int(greatest(ceil(size(tokens) / {_GROUP_TOKENS}), {size}))"
+    baskets = baskets.selectExpr("tokens", "slice(tokens, 1, 0) AS items", "-1 AS chosen")
+    for still_to_choose in range(size, 0, -1):
+        choices = f"explode(sequence(chosen + 1, {n_groups} - {still_to_choose})) AS chosen"
+        items = f"concat(items, slice(tokens, chosen * {_GROUP_TOKENS} + 1, {_GROUP_TOKENS})) AS items"
+        baskets = baskets.selectExpr("tokens", "items", choices).selectExpr("tokens", items, "chosen")
+    baskets = save_step(baskets.select("items"), "baskets")
+    share = min(1.0, (least - 0.5) / max(baskets.count(), 1))
+    found = FPGrowth(minSupport=share, numPartitions=shuffle_width(baskets.sparkSession)).fit(baskets).freqItemsets
+    return found.where(F.size("items") <= size).select(F.sort_array("items").alias("itemset"))
+
+
 def match_itemsets(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
     """Join rows to every ``itemset`` that lies within their ``tokens``.
 

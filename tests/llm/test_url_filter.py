@@ -15,7 +15,8 @@ def examples():
     """Made-up URLs, which are mostly bad if they have 'casino', or both 'free' and 'pills'."""
     draw, rows = random.Random(1), []
     for _ in range(600):
-        host, path = draw.sample(["casino", "free", "news", "shop", "wiki"], 2), draw.sample(["pills", "a", "b", "c"], 2)
+        host = draw.sample(["casino", "free", "news", "shop", "wiki"], 2)
+        path = draw.sample(["pills", "a", "b", "c"], 2)
         is_bad = ("casino" in host or ("free" in host and "pills" in path)) != (draw.random() < 0.03)
         tokens = {"host:test", "path:0", *(f"host:{word}" for word in host), *(f"path:{word}" for word in path)}
         rows.append((f"http://{'-'.join(host)}.test/{'/'.join(path)}/{draw.randrange(999)}", is_bad, tokens))
@@ -29,7 +30,7 @@ def rules(spark, examples):
 
 def test_mined_rules_are_the_minimal_confident_itemsets(rules, examples):
     vocabulary, expected = sorted(set().union(*(tokens for *_, tokens in examples))), {}
-    for itemset in (itemset for size in range(1, 7) for itemset in combinations(vocabulary, size)):
+    for itemset in (itemset for size in range(1, 4) for itemset in combinations(vocabulary, size)):
         fitted = [is_bad for _, is_bad, tokens in examples if tokens.issuperset(itemset)]
         if sum(fitted) >= max(10, 0.9 * len(fitted)) and not any(set(rule) < set(itemset) for rule in expected):
             expected[itemset] = sum(fitted) / len(fitted)
@@ -60,8 +61,8 @@ def test_the_longest_listed_rule_decides_and_otherwise_the_mined_ones(spark, as_
     assert all(row[1:5] == expected[dict(rows)[row.page_id]] for row in found)
 
 
-def test_a_long_url_with_many_copies_does_not_explode_the_search(spark):
-    url = "http://spam.test/" + "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    labelled = spark.createDataFrame([(url, True)] * 50 + [("http://fine.test/aa", False)] * 50, LABELLED)
-    found = mine_rules(labelled, tokens_per_url=6).collect()
-    assert len(found) == 6 and all(len(row.itemset) == 1 and row.confidence == 1 for row in found)
+def test_no_rule_is_lost_in_long_urls_that_share_most_tokens(spark):
+    shared = "http://site.test/" + "/".join(first + second for first in "mnopq" for second in "abcdef")
+    ends = {"/aa/zz": True, "/aa": False, "/zz": False, "/spam": True}
+    found = mine_rules(spark.createDataFrame([(shared + end, is_bad) for end, is_bad in ends.items()] * 10, LABELLED))
+    assert sorted(row.itemset for row in found.collect()) == [["path:aa", "path:zz"], ["path:spam"]]
