@@ -65,9 +65,8 @@ FORMATS = (
 NUMBER_KINDS = ("card", "phone", "ssn")
 CASELESS_KINDS = ("email", "ipv6", "name")
 
-_ANY_FORMAT = "|".join(f"(?:{lead})(?:{body})" for _, lead, body in FORMATS).join(
-    ["(?<![A-Za-z0-9])(?:", ")(?![A-Za-z0-9])"]
-)
+_ALTERNATIVES = "|".join(f"(?:{lead})(?:{body})" for _, lead, body in FORMATS)
+_ANY_FORMAT = f"(?<![A-Za-z0-9])(?:{_ALTERNATIVES})(?![A-Za-z0-9])"
 # Every format has one of these characters or starts, and looking for them is far cheaper.
 _FORMAT_CHARACTERS, _FORMAT_STARTS = "[0-9@=:_-]", ("AKIA", "ASIA")
 
@@ -96,13 +95,14 @@ def with_mentions(texts: DataFrame) -> DataFrame:
 
 
 def with_entity(mentions: DataFrame) -> DataFrame:
-    """Add each ``mention``'s ``body`` and its entity's ``kind`` and ``value``. A card with a wrong checksum has none."""
+    """Add the ``body`` of each ``mention``, and its ``kind`` and ``value``; a card with a wrong checksum has none."""
     mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
-    patterns = [(kind_name, rf"\A(?:{lead})({rest})\z") for kind_name, lead, rest in FORMATS]
-    parsed = F.coalesce(
-        *(F.when(mention.rlike(whole), F.array(F.lit(name), F.regexp_extract(mention, whole, 1))) for name, whole in patterns),
-        F.array(F.lit("name"), mention),
-    )
+
+    def read_as(known: Format) -> Column:
+        whole = rf"\A(?:{known.lead})({known.body})\z"
+        return F.when(mention.rlike(whole), F.array(F.lit(known.kind), F.regexp_extract(mention, whole, 1)))
+
+    parsed = F.coalesce(*map(read_as, FORMATS), F.array(F.lit("name"), mention))
     digits = F.regexp_replace(body, r"\D", "")
     value = (
         F.when((kind == "card") & (luhn_remainder(digits) != 0), None)

@@ -15,7 +15,7 @@ from seriesmill.llm.corpus import utf8_bytes
 from seriesmill.llm.html_tree import BLOCKS, HEADINGS, LISTS, RAW_TEXT, Element, parse
 
 # How browsers' default style sheets show elements.
-NEVER_SHOWN = (RAW_TEXT - {"textarea", "xmp"}).union("audio canvas datalist defs desc metadata rp template video".split())
+NEVER_SHOWN = RAW_TEXT.union("audio canvas datalist defs desc metadata rp template video".split()) - {"textarea", "xmp"}
 SET_APART = HEADINGS.union(LISTS, "blockquote dl figure hr listing p pre table xmp".split())
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 
@@ -53,9 +53,9 @@ def extract_text(pages: DataFrame, keys: Iterable[str] = ("page_id",)) -> DataFr
 
 def render(html: str) -> str:
     """The text that a reader of the page sees. Attributes and inline styles count; style sheets and scripts do not."""
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     flow = _Flow()
-    root = parse(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    unfinished = [_content(root, flow, _Style())]
+    unfinished = [_content(parse(html), flow, _Style())]
     while unfinished:
         if inner := next(unfinished[-1], None):
             unfinished.append(inner)

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import chain
 
 # Kinds of elements, as the HTML standard groups them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,7 +31,7 @@ _FAMILIES = {
     "#item scope": _SCOPES | (BLOCKS - {"address", "div", "p"}),
     "#block": _SCOPES | BLOCKS,
 }
-_KEYS = {tag: [tag, *(name for name in _FAMILIES if tag in _FAMILIES[name])] for tags in _FAMILIES.values() for tag in tags}
+_KEYS = {tag: [tag, *(name for name, tags in _FAMILIES.items() if tag in tags)] for tag in chain(*_FAMILIES.values())}
 
 # Every branch also ends at the end of the input, so that unfinished markup is read once and not again and again.
 _MARKUP = re.compile(

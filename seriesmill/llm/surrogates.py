@@ -61,7 +61,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # Only texts with mentions are written down and joined; all others go straight through.
     affected = with_mentions(rows.where(has_mentions(F.col("text"))))
     emptied = F.col("row").withField("text", F.lit("")).alias("row")
-    affected = save_step(affected.select(F.monotonically_increasing_id().alias("id"), emptied, "mentions", "gaps"), "cut")
+    affected = affected.select(F.monotonically_increasing_id().alias("id"), emptied, "mentions", "gaps")
+    affected = save_step(affected, "affected-texts")
     mentions = affected.select("id", F.posexplode("mentions").alias("place", "mention"))
     mentions = save_step(with_entity(mentions), "mentions")
     surrogates = assign_surrogates(mentions.where("value IS NOT NULL"), key)
@@ -102,8 +103,9 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     extra = max(0, attempt + 1 - DRAWS_IN_FORMAT)
     template = F.concat(value, F.lit("1" * extra))
     card = F.concat(F.left(value, F.lit(1)), _lookalike(F.substr(template, F.lit(3)), seed))
+    name = F.coalesce(F.try_element_at(_name_swaps(key), value), _name(value, salt, attempt, extra))
     surrogate = (
-        F.when(kind == "name", F.coalesce(F.try_element_at(_name_swaps(key), value), _name(value, salt, attempt, extra)))
+        F.when(kind == "name", name)
         .when(kind == "email", _email(value, seed, salt, extra))
         .when(kind == "card", F.concat(card, ((10 - luhn_remainder(F.concat(card, F.lit("0")))) % 10).cast("string")))
         .when(kind == "phone", _lookalike(template, seed, digits="23456789"))

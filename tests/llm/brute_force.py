@@ -89,8 +89,7 @@ def budgets(capacities, weight_of, total, depth=0):
     while (left := total - sum(shares.values())) > 1e-6 and (unfilled := [n for n in room if shares[n] < room[n]]):
         weight = sum(weight_of(depth, name) for name in unfilled)
         shares |= {name: min(room[name], shares[name] + left * weight_of(depth, name) / weight) for name in unfilled}
-    return {
-        path: budget
-        for name, paths in children.items()
-        for path, budget in budgets({path: capacities[path] for path in paths}, weight_of, shares[name], depth + 1).items()
-    }
+    found = {}
+    for name, paths in children.items():
+        found |= budgets({path: capacities[path] for path in paths}, weight_of, shares[name], depth + 1)
+    return found

@@ -11,9 +11,10 @@ ITEM = words(1, 30)
 
 
 def occurrences(text, phrase, slop):
+    word_at = dict(enumerate(text))
     for start in range(-slop, len(text)):
         lateness = [
-            min((late for late in range(slop + 1) if dict(enumerate(text)).get(start + at + late) == term), default=None)
+            min((late for late in range(slop + 1) if word_at.get(start + at + late) == term), default=None)
             for at, term in enumerate(phrase)
         ]
         if phrase and None not in lateness and min(lateness) == 0:

@@ -8,6 +8,7 @@ from seriesmill.llm.html_text import extract_text, render
 from tests.llm.tables import PAGES, frame
 
 TAGS = "a b blockquote br button caption dd div h1 h2 li ol option p pre span svg table tbody td th tr ul".split()
+SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *[""] * 15]
 
 
 @pytest.mark.parametrize(
@@ -20,8 +21,14 @@ TAGS = "a b blockquote br button caption dd div h1 h2 li ol option p pre span sv
         ("<dl><dt>term<dd>meaning<dt>next</dl><blockquote>said</blockquote>", "term\n  meaning\nnext\n\n  said"),
         ("<pre>\n  x  = 1\n\n  y</pre>a&nbsp;&nbsp;b", "  x  = 1\n\n  y\n\na  b"),
         ("<table><th>Name<th>N<tr><td>Al<td>1200<tr><td>東京都<td>3</table>", "Name    N\nAl      1200\n東京都  3"),
-        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>g<td>h", "a  b  c\n   d  f\n   e\ng     h"),
-        ("<table><caption>Cap</caption>stray<tr><td>a<td><table><td>b<td>c<tr><td>d</table>", "stray\n\nCap\na  b  c\n   d"),
+        (
+            "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<br>e<td>f<tr><td colspan=2>g<td>h",
+            "a  b  c\n   d  f\n   e\ng     h",
+        ),
+        (
+            "<table><caption>Cap</caption>stray<tr><td>a<td><table><td>b<td>c<tr><td>d</table>",
+            "stray\n\nCap\na  b  c\n   d",
+        ),
         ("<head><title>t</title><style>p{}</style><script>'</p><b>'</SCRIPT ><p>seen<!-- <p>no -->", "seen"),
         ("<p hidden>no<p>a<span style='color:red; DISPLAY: none'>no</span><template><p>no</template>", "a"),
         ("<div style='visibility:hidden'>no<b style='visibility:visible'>a</b></div>", "a"),
@@ -36,7 +43,7 @@ def test_layout(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *[""] * 15]), max_size=40))
+@given(st.lists(st.sampled_from(SOUP), max_size=40))
 def test_no_tag_soup_loses_or_repeats_a_word(parts):
     page = "".join(part or f" w{place} " for place, part in enumerate(parts))
     shown = [word for word in render(page).split() if word.startswith("w")]

@@ -40,12 +40,14 @@ def test_budgets_of_a_random_tree_are_whole_and_add_up(spark):
     capacities = {path: 2 * supply for path, supply in supplies.items()}
     found = budgets(spark, supplies, levels, None, max_epochs=2)
     assert sum(found.values()) == total
-    assert found == pytest.approx(brute_force.budgets(capacities, lambda at, name: levels[at].weights[name], total), abs=3)
+    exact = brute_force.budgets(capacities, lambda depth, name: levels[depth].weights[name], total)
+    assert found == pytest.approx(exact, abs=3)
 
 
 def test_each_leaf_is_a_prefix_of_its_seeded_epochs(spark, as_if_huge):
     rows = [(key, None, "en" if key % 4 == 0 else None, None, 10 + key % 7) for key in range(200)]
-    docs = documents(spark, [*rows, rows[0], (None, None, "en", None, 5), (500, None, "en"), (501, None, "en", None, 0)])
+    odd_rows = [rows[0], (None, None, "en", None, 5), (500, None, "en"), (501, None, "en", None, 0)]
+    docs = documents(spark, rows + odd_rows)
 
     def streams(docs, seed):
         found = defaultdict(list)

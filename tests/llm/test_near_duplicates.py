@@ -13,8 +13,8 @@ from tests.llm.tables import by_id, documents, prose, words
 
 
 def assert_groups_as_brute_force(result, texts):
-    found = by_id(result)
-    assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == brute_force.near_duplicate_groups(texts)
+    found, expected = by_id(result), brute_force.near_duplicate_groups(texts)
+    assert {key: (row.n_shingles, row.component_id) for key, row in found.items()} == expected
     assert all(row.kept == (row.doc_id == row.component_id) for row in found.values())
 
 
