@@ -46,7 +46,8 @@ def unit_terms(unit: str) -> str:
     scales = " ".join(f"WHEN '{word}' THEN {size}D" for word, size in SCALES.items())
     scale = f"CASE regexp_extract(side, r'{_SCALE}', 1) {scales} ELSE 1D END"
     term = let("rest", f"regexp_replace(side, r'{_SCALE}', '')", "IF(rest = '' AND side <> '', 'units', rest)")
-    return f"transform(split({tidy}, ' per | ?/ ?(?![0-9])', 2), side -> named_struct('scale', {scale}, 'term', {term}))"
+    sides = f"split({tidy}, ' per | ?/ ?(?![0-9])', 2)"
+    return f"transform({sides}, side -> named_struct('scale', {scale}, 'term', {term}))"
 
 
 def common_quantity(term: str) -> str:

@@ -63,9 +63,8 @@ def _judge_series(rows: DataFrame) -> DataFrame:
     """Add ``reason``: 'null_column', or 'ambiguous_id' if the complete rows of its id name several series."""
     name = f"struct({', '.join(SERIES_KEY)})"
     ids = rows.dropna().groupBy("indicator_id").agg(F.expr(f"min({name}) <> max({name}) AS is_ambiguous"))
-    return look_up(rows, ids, ["indicator_id"], by="row_id", how="left").selectExpr(
-        *rows.columns, f"CASE WHEN {_has_null(rows)} THEN 'null_column' WHEN is_ambiguous THEN 'ambiguous_id' END reason"
-    )
+    reason = f"CASE WHEN {_has_null(rows)} THEN 'null_column' WHEN is_ambiguous THEN 'ambiguous_id' END AS reason"
+    return look_up(rows, ids, ["indicator_id"], by="row_id", how="left").selectExpr(*rows.columns, reason)
 
 
 def _one_per_series(kept: DataFrame) -> DataFrame:

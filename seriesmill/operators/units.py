@@ -50,7 +50,8 @@ def in_home_currency(harmonized: DataFrame, rates: DataFrame, home: str) -> Data
     quotes = latest(rates.where(_is_usable("rate")), ["currency", "date"], ["rate_id"])
     spans = quotes.selectExpr("*", f"coalesce(lead(date) {over(['currency'], ['date'])} - 1, date) AS through")
     daily = materialize(spans.selectExpr("currency", "explode(sequence(date, through)) AS rate_day", "rate"), "rates")
-    currencies = rates.groupBy("currency").agg(F.expr(f"struct(max(date) FILTER (WHERE {_is_usable('rate')}) day) last"))
+    last_quote = f"struct(max(date) FILTER (WHERE {_is_usable('rate')}) AS day) AS last"
+    currencies = rates.groupBy("currency").agg(F.expr(last_quote))
     amounts = harmonized.selectExpr("*", "substring_index(common_unit, ' per ', 1) AS currency")
     amounts = look_up(amounts, materialize(currencies, "currencies"), ["currency"], by="indicator_id", how="left")
     amounts = amounts.selectExpr("*", "least(date, last.day) AS rate_day")

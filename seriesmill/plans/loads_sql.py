@@ -114,7 +114,8 @@ OUTCOMES_AFTER_FETCH = f"""
 WITH fetched AS (WITH {CONFIG}, {_FETCH} SELECT * FROM calls),
 payloads_after AS (
     SELECT payload_id, source, series_key, fetched_at, body FROM payloads
-    UNION ALL SELECT new_id, source, series_key, TIMESTAMP '2025-07-01 06:00', body FROM fetched WHERE status = 'landed'),
+    UNION ALL SELECT new_id, source, series_key, TIMESTAMP '2025-07-01 06:00', body
+    FROM fetched WHERE status = 'landed'),
 {_LOAD.replace("FROM payloads", "FROM payloads_after")},
 outcomes AS (
     SELECT {_SERIES},

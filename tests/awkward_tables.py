@@ -114,7 +114,8 @@ def _failed_calls(rng):
 
 def _responses(rng):
     bodies = {(source, key): text for _, source, key, _, text in _payloads(rng)}
-    return [(k, *route, rng.choice([200] * 5 + [304, 500, None]), text) for k, (route, text) in enumerate(bodies.items())]
+    statuses = [200] * 5 + [304, 500, None]
+    return [(k, *route, rng.choice(statuses), text) for k, (route, text) in enumerate(bodies.items())]
 
 
 def _with_nulls(rng, row):

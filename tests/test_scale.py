@@ -187,7 +187,8 @@ def test_views_leave_the_cold_series_of_a_large_store_in_place(spark, sample_dir
 
 
 def test_the_past_of_views_is_looked_up_without_shuffling_their_rows(spark, sample_dir, plan_of, as_if_huge):
-    shuffles = [step for step in plan_of(staging.read_range_as_of(spark, sample_dir)).split("\n\n") if ") Exchange" in step]
+    plan = plan_of(staging.read_range_as_of(spark, sample_dir))
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange" in step]
     assert shuffles and not any("view_id" in step and re.search(r"\bdate#", step) for step in shuffles)
 
 

@@ -51,9 +51,10 @@ def test_a_glossary_adds_terms_and_rates_convert_money(spark):
     glossary = frame(spark, [(1, "bale", "tonne", 0.25), (2, "cask", "m³", math.nan)], UNIT_TERMS)
     quotes = [("marks", "2024-01-02", 9.0), ("marks", "2024-01-02", 2.0), ("marks", "2024-01-03", -1.0)]
     quotes += [("marks", "2024-01-05", 3.0), ("marks", "2024-01-09", math.inf), ("rings", "2020-01-01", None)]
-    rates = frame(spark, [(k, name, day(text), rate) for k, (name, text, rate) in enumerate(quotes)] * 2, EXCHANGE_RATES)
+    rates = [(rate_id, name, day(text), rate) for rate_id, (name, text, rate) in enumerate(quotes)]
     values = observations(spark, {key: dict.fromkeys(days, 1) for key in range(3)})
-    assert by_series(in_home_currency(harmonize(values, series, glossary), rates, "crowns"), "home_unit", "home_value") == {
+    converted = in_home_currency(harmonize(values, series, glossary), frame(spark, rates * 2, EXCHANGE_RATES), "crowns")
+    assert by_series(converted, "home_unit", "home_value") == {
         "crowns per kg": dict(zip(days, [None, 8, 8, 12])),
         "crowns per cask": dict.fromkeys(days, 1),
         "crowns": dict.fromkeys(days),
