@@ -53,7 +53,7 @@ def newest_payloads(payloads: DataFrame, routes: DataFrame | None = None) -> Dat
     winners = latest(payloads.select(*ROUTE, *PAYLOAD_ORDER), ROUTE, PAYLOAD_ORDER)
     if routes is not None:
         winners = winners.join(routes.select(*ROUTE).distinct(), ROUTE, "left_semi")
-    return distinct_payloads(payloads.join(sized(winners.select("payload_id")), "payload_id", "left_semi"))
+    return distinct_payloads(spread(payloads.join(sized(winners.select("payload_id")), "payload_id", "left_semi")))
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:

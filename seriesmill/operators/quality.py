@@ -91,8 +91,8 @@ def duplicates(observations: DataFrame) -> DataFrame:
     """Series whose whole history is also stored under another id.
 
     A cheap fingerprint rules out nearly all series. Each of the rest is compared with the least series of its
-    fingerprint, so the result is exact, and however many copies there are, no pairs are formed. Should some
-    differ from it, they go round again. The observations are read twice.
+    fingerprint, so the result is exact, and however many copies there are, no pairs are formed. Any that
+    differ from it are compared among themselves in the same way. The observations are read twice.
     """
     identity = ["n_rows", "fingerprint"]
     series = observations.groupBy("indicator_id").agg(F.expr("count(*) n_rows"), F.expr(f"{_FINGERPRINT} fingerprint"))

@@ -1,5 +1,6 @@
 """Keeping work evenly spread when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_bucketed(rows: DataFrame) -> bool:
+    """Whether the rows are read from buckets, so that work by their key needs no shuffle. Runs no job."""
+    return "Bucketed: true" in rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """The rows, written down unless they are known to be small, so that joins and writes go by their true size."""
     return rows if fits_broadcast(rows) else materialize(rows, "sized")
@@ -43,6 +49,18 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return bool(loads.selectExpr(f"max(count) > {tolerated}").first()[0])
 
 
+def salt_counts(rows: DataFrame, key: str, rows_per_salt: int) -> dict[int, list[int]]:
+    """The integer keys with more than ``rows_per_salt`` rows, by the power of two of salts that each needs.
+
+    At most ``MAX_HOT_KEYS`` are collected. As literals they let a scan skip files, and they need no join.
+    """
+    hot = rows.groupBy(key).count().where(f"count > {rows_per_salt} AND {key} IS NOT NULL")
+    width, keys_by_salts = shuffle_width(rows.sparkSession), defaultdict(list)
+    for value, count in hot.orderBy(F.desc("count"), key).head(MAX_HOT_KEYS):
+        keys_by_salts[min(1 << ((count - 1) // rows_per_salt).bit_length(), width)].append(value)
+    return keys_by_salts
+
+
 class Lanes:
     """A salted equi-join for cases where the output, or the work on it, is far larger than the inputs.
 
@@ -62,10 +80,6 @@ class Lanes:
         n_lanes = f"least(ceil(count / {rows_per_lane}), {self._width}) AS _n_lanes"
         self._hot = hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, n_lanes)
 
-    def hot_keys(self) -> DataFrame:
-        """The keys that get several lanes, of which there are at most ``MAX_HOT_KEYS``."""
-        return self._hot.select(*self._keys)
-
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``lane``: one of its key's lanes for each row, chosen by the hash of the columns ``by``."""
         return self._with_lane(rows, f"pmod(xxhash64({', '.join(by)}), coalesce(_n_lanes, 1))")

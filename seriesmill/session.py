@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A load or a micro-batch uses more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Packing series into arrays would otherwise fall back on sorting after 128 series in a task.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -61,6 +61,8 @@ class Folder:
         """
         unfinished = self._to_path(f"{self.path}/_{name}-{uuid.uuid4().hex}")
         final = self._to_path(f"{self.path}/{name}")
+        if self._fs.exists(final):
+            raise FileExistsError(f"{self.path}/{name}")
         with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(text.encode())
         if self._fs.getUri().getScheme() == "file":

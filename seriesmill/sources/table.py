@@ -258,16 +258,11 @@ def stage_and_publish(spark: SparkSession, *stages: Callable[[], Draft]) -> None
         draft.publish()
 
 
-def stage_table(rows: DataFrame, path: str) -> Draft:
-    """Write ``rows`` as the next content of the table at ``path``."""
-    return Table(rows.sparkSession, path, rows.schema).draft().write(rows)
-
-
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path`` and return them as read back from it."""
-    draft = stage_table(rows, path)
-    draft.publish()
-    return draft.read()
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
 
 
 def publish_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmill.operators import components, quality
-from seriesmill.operators.charts import view_bases, view_points, view_status
+from seriesmill.operators.charts import view_points, view_series
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
 from seriesmill.operators.payloads import newest_payloads
@@ -19,7 +19,6 @@ from seriesmill.plans import dashboard, payloads, quality_sql, series, staging
 from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, columns
 from seriesmill.sources import buckets
 from seriesmill.sources.data_folder import DataFolder
-from seriesmill.sources.scratch import materialize
 from tests.helpers import assert_same_table, frame, rows_of, run_sql, setting
 
 
@@ -149,9 +148,7 @@ def test_payloads_are_parsed_once_in_the_jvm_and_bodies_are_not_shuffled(spark,
 
 def chart_rows(spark, data_dir):
     data = DataFolder(spark, data_dir)
-    views = dashboard.all_views(data)
-    status = materialize(view_status(views, view_bases(views, data.observations())), "status")
-    return view_points(views, status, data.observations())
+    return view_points(view_series(dashboard.all_views(data), data.observations()))
 
 
 @pytest.mark.parametrize(
