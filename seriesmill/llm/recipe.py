@@ -7,13 +7,13 @@ from seriesmill.llm.mixing import Level
 from seriesmill.llm.url_filter import ALLOW, BLOCK, Listed
 
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2", "src3"),
+    "encyclopedia": ("src1", "src2", "src3"),
     "books": ("src4", "src5", "src6"),
     "news": ("src7", "src8", "src9", "src10"),
 }
 OTHER_DOMAIN = "web"
 MIXTURE = (
-    Level("domain", {"web": 45, "reference": 20, "books": 20, "news": 15}),
+    Level("domain", {"web": 45, "encyclopedia": 20, "books": 20, "news": 15}),
     Level("lang", {"en": 50, "de": 17, "fr": 17, "es": 16}, other_weight=2),
     Level("source"),
 )

@@ -57,11 +57,15 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null, and texts without mentions stay as they are. Texts may have any length. Each row gives
     one row, also if it is repeated; no id is needed. Other columns pass through, and no rows give no rows.
     """
-    rows = docs.selectExpr("string(text) AS text", "struct(*) AS row")
+
+    def with_text(text: Column) -> Column:
+        return F.col("row").withField("text", text).alias("row")
+
     # Only texts with mentions are written down and joined; all others go straight through.
+    rows = docs.selectExpr("string(text) AS text", "struct(*) AS row")
+    untouched = rows.where(~has_mentions(F.col("text"))).select(with_text(F.col("text")))
     affected = with_mentions(rows.where(has_mentions(F.col("text"))))
-    emptied = F.col("row").withField("text", F.lit("")).alias("row")
-    affected = affected.select(F.monotonically_increasing_id().alias("id"), emptied, "mentions", "gaps")
+    affected = affected.select(F.monotonically_increasing_id().alias("id"), with_text(F.lit("")), "mentions", "gaps")
     affected = save_step(affected, "affected-texts")
     mentions = affected.select("id", F.posexplode("mentions").alias("place", "mention"))
     mentions = save_step(with_entity(mentions), "mentions")
@@ -69,9 +73,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     replaced = mentions.join(surrogates, ["kind", "value"], "left").withColumn("replacement", _in_mention_format())
     edits = replaced.groupBy("id").agg(F.expr("sort_array(collect_list((place, replacement))).replacement AS fillers"))
-    edited = affected.join(edits, "id").select(_interleave(F.col("gaps"), F.col("fillers")).alias("text"), "row")
-    result = rows.where(~has_mentions(F.col("text"))).select(F.col("row").withField("text", F.col("text")).alias("row"))
-    return result.union(edited.select(F.col("row").withField("text", F.col("text")))).select("row.*")
+    rewritten = with_text(_interleave(F.col("gaps"), F.coalesce("fillers", F.array())))
+    return untouched.union(affected.join(edits, "id", "left").select(rewritten)).select("row.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:

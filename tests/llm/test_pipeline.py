@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.tables import DOCUMENTS, by_id, documents, prose, write_tables
 
@@ -45,5 +47,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in mixture if row.epoch == 1} == private.keys() - {20}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:], ids=lambda value: getattr(value, "__name__", ""))
+def test_later_stages_take_odd_rows_by_themselves(spark, tmp_path, name, stage):
+    rows = [CLEAN[0], CLEAN[0], (None, text(1)), (2, None, None, None), (3, "", "en", "src1"), (4, text(4))]
+    result = stage(spark, documents(spark, rows), write_tables(tmp_path))
+    kept = result.where("epoch = 0") if name == "mixing" else result
+    assert by_id(kept).keys() == ({0, 4} if name == "mixing" else {0, 2, 3, 4})
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
