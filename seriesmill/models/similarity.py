@@ -35,27 +35,27 @@ BLOCK_ENTRIES = 4_000_000
 _MATCHES = pa.schema({"indicator_id": "int64", "similar_id": "int64", "correlation": "float64"})
 
 
-def similar_series(shapes: DataFrame, count: int = 5) -> DataFrame:
+def similar_series(shapes: DataFrame, count: int = 5, tolerance: float = 0.01) -> DataFrame:
     """For every series, ``count`` others by falling ``correlation``, numbered by ``place``.
 
     The correlations are exact. Where a true nearest series is missed, the next best takes its place.
-    No series is left with fewer than it could have.
+    A series stops looking once a wider look raises the mean of its correlations by at most ``tolerance``,
+    and none is left with fewer than it could have.
     """
     centres = fit_centres(shapes)
     # Of series with exactly one shape any ``count`` others are as good as the rest, so one more will do for all.
     findable = latest(shapes, ["shape"], ["indicator_id"], count + 1)
     members = _in_cells(findable, centres, slice(1))
-    searching, found, ranks = shapes, None, slice(WIDENING)
-    while True:
-        matches = _search(_in_cells(searching, centres, ranks), members, count).withColumn("is_new", F.lit(True))
-        if found is not None:
-            matches = matches.unionByName(found.drop("place").withColumn("is_new", F.lit(False)))
-        found = materialize(_best(matches, count), "matches")
-        is_done = F.expr(f"count(*) = {count} AND NOT bool_or(is_new) AS is_done")
-        searching = shapes.join(found.groupBy("indicator_id").agg(is_done).where("is_done"), "indicator_id", "anti")
-        if ranks.stop >= len(centres.value) or searching.isEmpty():
-            return found.drop("is_new")
-        ranks = slice(ranks.stop, ranks.stop * WIDENING)
+    found = materialize(_best(_search(_in_cells(shapes, centres, slice(WIDENING)), members, count), count), "matches")
+    searching, reach = shapes, WIDENING
+    while reach < len(centres.value) and not searching.isEmpty():
+        matches = _search(_in_cells(searching, centres, slice(reach, reach * WIDENING)), members, count)
+        before, found = found, materialize(_best(matches.unionByName(found.drop("place")), count), "matches")
+        both = found.union(before.withColumn("correlation", -F.col("correlation")))
+        is_done = F.expr(f"count(*) = {2 * count} AND sum(correlation) <= {count * tolerance} AS is_done")
+        searching = searching.join(both.groupBy("indicator_id").agg(is_done).where("is_done"), "indicator_id", "anti")
+        reach *= WIDENING
+    return found
 
 
 def fit_centres(shapes: DataFrame) -> Broadcast:
@@ -158,7 +158,6 @@ def _top_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
-    ranking = Window.partitionBy("indicator_id").orderBy(F.desc("correlation"), "is_new", "similar_id")
-    others = [name for name in matches.columns if name != "indicator_id"]
-    placed = matches.select("indicator_id", F.row_number().over(ranking).alias("place"), *others)
+    ranking = Window.partitionBy("indicator_id").orderBy(F.desc("correlation"), "similar_id")
+    placed = matches.select("indicator_id", F.row_number().over(ranking).alias("place"), "similar_id", "correlation")
     return placed.where(F.col("place") <= count)

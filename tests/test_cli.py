@@ -28,7 +28,9 @@ def landing(run, tmp_path):
     return tmp_path / "landing"
 
 
-def test_from_json_files_to_charts(spark, run, landing, tmp_path):
+def test_from_json_files_to_charts(spark, run, landing, tmp_path, monkeypatch):
+    # Beside a store of two rows, even one row would count as a large upsert and leave nothing to compact.
+    monkeypatch.setattr("seriesmill.sources.table.REWRITE_SHARE", 10)
     store = ("--store", tmp_path / "store")
     assert "loaded" in run("load", "--landing", landing, *store)
     listing = run("list", *store)
