@@ -18,7 +18,6 @@ The flaw is the first of these that applies, or null for a sound payload:
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seriesmill.functions import texts
 from seriesmill.functions.arrays import first_present, forward_filled, last_occurrences, let
