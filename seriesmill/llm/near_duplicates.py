@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.corpus import one_per_id, save_step, utf8_bytes
+from seriesmill.llm.corpus import one_per_id, save_step, utf8_bytes, with_ids
 from seriesmill.llm.minhash import SETS, SIGNED, CirculantMinHash
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.ordering import latest
@@ -38,8 +38,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, minhash: CirculantMinHas
     signed = save_step(texts.mapInArrow(minhash.sign, SIGNED), "signatures")
     originals = save_step(signed.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(doc_id) AS node")), "sets")
     members = _shared_buckets(signed.join(originals.selectExpr("node AS doc_id"), "doc_id", "semi"))
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
-    sets = save_step(candidates.mapInArrow(minhash.full_sets, SETS), "shingles")
+    sets = save_step(with_ids(texts, members).mapInArrow(minhash.full_sets, SETS), "shingles")
 
     around_leaders = connected_components(save_step(_links_to_leaders(members, sets, percent), "links"))
     followers = members.where("doc_id <> leader").selectExpr("bucket", "doc_id", "n_shingles", "doc_id AS node")
