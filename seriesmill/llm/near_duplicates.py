@@ -13,7 +13,7 @@ So whichever two documents share a bucket and are similar end in one group, howe
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import one_per_id, save_step, utf8_bytes, with_ids
@@ -43,7 +43,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, minhash: CirculantMinHas
     around_leaders = connected_components(save_step(_links_to_leaders(members, sets, percent), "links"))
     followers = members.where("doc_id <> leader").selectExpr("bucket", "doc_id", "n_shingles", "doc_id AS node")
     unsettled = _in_open_buckets(_merged(followers, around_leaders))
-    unsettled = _in_open_buckets(unsettled.join(_able_to_link(unsettled, sets, percent), "doc_id", "semi"))
+    unsettled = _in_open_buckets(_able_to_link(unsettled, sets, percent))
     across_tiles = connected_components(save_step(_links_in_buckets(unsettled, sets, percent), "links"))
 
     nodes = signed.select("doc_id", "n_shingles", "digest").join(originals, "digest", "left")
@@ -79,20 +79,24 @@ def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    return save_step(members.join(_spanning_components(members, "bucket"), "bucket", "semi"), "unsettled")
+    """The members of buckets that span components, with the size of their bucket's ``smallest`` set."""
+    still_open = _spanning_components(members, "bucket", F.min("n_shingles").alias("smallest"))
+    return save_step(members.drop("smallest").join(still_open, "bucket"), "unsettled")
 
 
-def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
+def _spanning_components(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """The values of ``key`` that occur in several components. Being a table, it lets Spark split a skewed join."""
-    spread = rows.groupBy(key).agg(F.expr("min(node) < max(node) AS spans"))
-    return save_step(spread.where("spans").select(key), "spanning")
+    spread = rows.groupBy(key).agg(F.expr("min(node) < max(node) AS spans"), *aggregates)
+    return save_step(spread.where("spans").drop("spans"), "spanning")
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    documents = members.select("doc_id", "n_shingles", "node").distinct().join(sets, "doc_id")
-    shingles = documents.selectExpr("doc_id", "n_shingles", "node", "explode(shingles) AS shingle")
-    foreign = shingles.join(_spanning_components(shingles, "shingle"), "shingle", "semi")
-    return foreign.groupBy("doc_id", "n_shingles").count().where(f"100 * count >= {percent} * n_shingles")
+    """The members that would be similar enough to a set that had all that they share with other components."""
+    documents = members.select("doc_id", "node").distinct().join(sets, "doc_id")
+    shingles = documents.selectExpr("doc_id", "node", "explode(shingles) AS shingle")
+    shared = shingles.join(_spanning_components(shingles, "shingle"), "shingle", "semi").groupBy("doc_id").count()
+    least_union = "n_shingles + greatest(smallest - count, 0)"
+    return members.join(save_step(shared, "shared"), "doc_id").where(f"100 * count >= {percent} * ({least_union})")
 
 
 def _links_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
