@@ -28,9 +28,12 @@ from seriesmill.llm.blocks import TextBlock, run_starts, scramble, text_blocks,
 from seriesmill.llm.corpus import one_per_id, save_step, utf8_bytes
 from seriesmill.llm.induced_sorting import permuted_common_prefixes, suffix_array
 
-# A shard holds about this much, and at most twice as much. Its arrays then fit a processor's cache.
+# Anchors are packed into shards of this size, whose arrays fit a processor's cache.
 SHARD_BYTES = 1 << 18
 
+# One anchor may fill a larger shard, up to this size. Sorting takes about 70 bytes of memory for each byte.
+ANCHOR_BYTES = 4 << 20
+
 # However often an anchor occurs in this much text, one row for it goes to the task that counts it.
 OUTLINE_BYTES = 8 << 20
 
@@ -77,7 +80,8 @@ def _first_windows(suspects: DataFrame, width: int, grams: list[int]) -> DataFra
     """The runs of suspect windows that occur nowhere earlier.
 
     An anchor inside a very common line has too many different pieces for one shard. Those are cut again by
-    longer grams, and at last by whole windows, which no two different pieces share.
+    longer grams, and at last by whole windows, which no two different pieces share. As that multiplies their
+    bytes, it is done only where memory demands it.
     """
     settled = []
     for gram in grams:
@@ -85,7 +89,7 @@ def _first_windows(suspects: DataFrame, width: int, grams: list[int]) -> DataFra
         earliest = pieces.groupBy("anchor", "text").agg(F.expr("min(struct(doc_id, start, has_anchor_twice)) AS at"))
         pieces = save_step(earliest.select("anchor", "text", "at.*"), "pieces")
         loads = pieces.groupBy("anchor").agg(F.sum(F.length("text")).alias("n_bytes"))
-        crowded = save_step(loads.where(f"n_bytes > {SHARD_BYTES}").select("anchor"), "crowded-anchors")
+        crowded = save_step(loads.where(f"n_bytes > {ANCHOR_BYTES}").select("anchor"), "crowded-anchors")
         if gram == width or crowded.isEmpty():
             settled.append(pieces)
             break
