@@ -10,7 +10,7 @@ from seriesmill.sources.scratch import materialize
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-# The most rows that ``with_ids`` broadcasts, each with 64 bits.
+# The most rows that ``likely_among`` broadcasts, each with 64 bits.
 BITMAP_WORDS = 1 << 21
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -51,12 +51,11 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return docs.join(repeated, "doc_id", "anti").unionByName(chosen).select(columns)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among ``ids``. A bitmap of fixed size stops most others before any shuffle."""
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``doc_id`` is in ``ids``, and few others. A bitmap of fixed size thus thins a join's wide side."""
     word, bit = f"pmod(hash(doc_id), {BITMAP_WORDS})", "shiftleft(1L, int(xxhash64(doc_id) & 63))"
     bitmap = ids.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    likely = docs.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "semi")
-    return likely.join(ids.select("doc_id").distinct(), "doc_id", "semi")
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "semi")
 
 
 def utf8_bytes(column: str) -> Column:

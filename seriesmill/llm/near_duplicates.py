@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.corpus import one_per_id, save_step, utf8_bytes, with_ids
+from seriesmill.llm.corpus import likely_among, one_per_id, save_step, utf8_bytes
 from seriesmill.llm.minhash import SETS, SIGNED, CirculantMinHash
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.ordering import latest
@@ -37,8 +37,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, minhash: CirculantMinHas
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), utf8_bytes("text")))
     signed = save_step(texts.mapInArrow(minhash.sign, SIGNED), "signatures")
     originals = save_step(signed.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(doc_id) AS node")), "sets")
-    members = _shared_buckets(signed.join(originals.selectExpr("node AS doc_id"), "doc_id", "semi"))
-    sets = save_step(with_ids(texts, members).mapInArrow(minhash.full_sets, SETS), "shingles")
+    members = _shared_buckets(signed.where("n_shingles > 0"), originals)
+    candidates = likely_among(texts, members).join(members.select("doc_id").distinct(), "doc_id", "semi")
+    sets = save_step(candidates.mapInArrow(minhash.full_sets, SETS), "shingles")
 
     around_leaders = connected_components(save_step(_links_to_leaders(members, sets, percent), "links"))
     followers = members.where("doc_id <> leader").selectExpr("bucket", "doc_id", "n_shingles", "doc_id AS node")
@@ -52,17 +53,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, minhash: CirculantMinHas
     return grouped.selectExpr("doc_id", "n_shingles", "node AS component_id", "doc_id = node AS kept")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """A row for each member of each bucket that has several, with the bucket's leader."""
-    members = signed.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = save_step(ends.where("leader < last").drop("last"), "leaders")
-    return save_step(members.join(leaders, "bucket"), "members")
+def _shared_buckets(signed: DataFrame, originals: DataFrame) -> DataFrame:
+    """A row for each of the ``originals`` in each bucket that has several, with the bucket's leader."""
+    set_id = "xxhash64(digest) AS set_id"
+    members = signed.selectExpr("doc_id", "n_shingles", set_id, "explode(buckets) AS bucket")
+    buckets = members.groupBy("bucket").agg(F.expr("min(doc_id) leader"), F.expr("min(set_id) < max(set_id) is_shared"))
+    leaders = save_step(buckets.where("is_shared").drop("is_shared"), "leaders")
+    members = members.drop("set_id").join(leaders, "bucket")
+    # Unlike a semi join, an inner one stays after the join above, where few and narrow rows are left.
+    return save_step(members.join(originals.selectExpr("node AS doc_id"), "doc_id"), "members")
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = save_step(members.select("doc_id", "leader", "n_shingles").distinct(), "pairs")
-    leader_sets = sets.selectExpr("doc_id AS leader", "shingles AS theirs", "bigint(size(shingles)) AS n_theirs")
+    leader_sets = likely_among(sets, pairs.selectExpr("leader AS doc_id")).selectExpr(
+        "doc_id AS leader", "shingles AS theirs", "bigint(size(shingles)) AS n_theirs"
+    )
     return (
         pairs.where("doc_id <> leader")
         .join(leader_sets, "leader")
@@ -92,7 +98,7 @@ def _spanning_components(rows: DataFrame, key: str, *aggregates: Column) -> Data
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members that would be similar enough to a set that had all that they share with other components."""
-    documents = members.select("doc_id", "node").distinct().join(sets, "doc_id")
+    documents = members.select("doc_id", "node").distinct().join(likely_among(sets, members), "doc_id")
     shingles = documents.selectExpr("doc_id", "node", "explode(shingles) AS shingle")
     shared = shingles.join(_spanning_components(shingles, "shingle"), "shingle", "semi").groupBy("doc_id").count()
     least_union = "n_shingles + greatest(smallest - count, 0)"
@@ -121,7 +127,8 @@ def _links_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Data
     def compare(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, percent)
 
-    return placed.join(sets, "doc_id").groupBy("bucket", "tile").applyInArrow(compare, "node long, merged long")
+    tiles = placed.join(likely_among(sets, members), "doc_id").groupBy("bucket", "tile")
+    return tiles.applyInArrow(compare, "node long, merged long")
 
 
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
