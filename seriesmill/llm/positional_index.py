@@ -59,15 +59,15 @@ class PositionalIndex:
         terms = save_step(self._by_rarity(phrases), "phrase-terms")
         terms = terms.selectExpr("*", f"explode(sequence(0, {slop})) AS lateness")
         # The lists of a phrase's two rarest terms, moved back by their offsets, leave few places to look at.
-        seeds = self.postings.join(terms.where("rarity <= 2"), "term")
+        rarest = terms.where("rarity <= 2")
+        seeds = self._postings_with("term", rarest).join(rarest, "term")
         places = seeds.groupBy("phrase_id", "doc_id", F.expr("position - offset - lateness AS start"))
         agreed = places.agg(F.expr("min(rarity) = 1 AND max(rarity) = least(max(n_terms), 2) AS has_both"))
         candidates = save_step(agreed.where("has_both").drop("has_both"), "candidates")
 
-        nearby = self.postings.join(save_step(candidates.select("doc_id").distinct(), "suspects"), "doc_id", "semi")
         expected = candidates.join(terms, "phrase_id").selectExpr("*", "start + offset + lateness AS position")
         return (
-            expected.join(nearby, ["doc_id", "position", "term"], "semi")
+            expected.join(self._postings_with("doc_id", candidates), ["doc_id", "position", "term"], "semi")
             .groupBy("phrase_id", "doc_id", "start", "n_terms", "offset")
             .agg(F.min("lateness").alias("lateness"))
             .groupBy("phrase_id", "doc_id", "start", "n_terms")
@@ -80,6 +80,10 @@ class PositionalIndex:
             .select("phrase_id", "doc_id", "start", "stop", "slack")
         )
 
+    def _postings_with(self, column: str, wanted: DataFrame) -> DataFrame:
+        """The distinct values are written down by themselves, so that they can filter the scan if they are few."""
+        return self.postings.join(save_step(wanted.select(column).distinct(), "wanted"), column, "semi")
+
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """The terms of each phrase, numbered from the rarest. A phrase with a term that never occurs has none."""
         terms = phrases.selectExpr("phrase_id", "size(terms) AS n_terms", "posexplode(terms) AS (offset, term)")
