@@ -68,21 +68,27 @@ class Lanes:
     shuffle partition is a ``lane``. A key gets one lane, or several if it has more than ``rows_per_lane``
     rows on the crowded side: those rows are dealt out over its lanes, and the other side's rows are
     copied to each. Windows and aggregates whose keys include ``lane`` then need no further shuffle.
+
+    Rows with a null key match nothing, and are dealt out over all lanes. A table of ``counts``, with the
+    keys and their ``count`` on the crowded side, saves the pass that would count them.
     """
 
-    def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_lane: int):
+    def __init__(self, crowded: DataFrame, keys: Sequence[str], rows_per_lane: int, counts: DataFrame | None = None):
         self._keys = list(keys)
         self._width = shuffle_width(crowded.sparkSession, size_in_bytes(crowded) / BYTES_PER_LANE)
         # Equal numbers of different types hash differently, so both sides use the crowded side's types.
         types = dict(crowded.dtypes)
         self._first_lane = f"hash({', '.join(f'CAST({key} AS {types[key]})' for key in keys)})"
-        hot = crowded.groupBy(*keys).count().where(f"count > {rows_per_lane}")
+        counts = crowded.groupBy(*keys).count() if counts is None else counts
+        hot = counts.where(f"count > {rows_per_lane}")
         n_lanes = f"least(ceil(count / {rows_per_lane}), {self._width}) AS _n_lanes"
         self._hot = hot.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS).selectExpr(*keys, n_lanes)
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add ``lane``: one of its key's lanes for each row, chosen by the hash of the columns ``by``."""
-        return self._with_lane(rows, f"pmod(xxhash64({', '.join(by)}), coalesce(_n_lanes, 1))")
+        has_null = " OR ".join(f"{key} IS NULL" for key in self._keys)
+        n_lanes = f"IF({has_null}, {self._width}, coalesce(_n_lanes, 1))"
+        return self._with_lane(rows, f"pmod(xxhash64({', '.join(by)}), {n_lanes})")
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Add ``lane``, with each row once in every lane of its key, and move the rows there."""
@@ -93,7 +99,7 @@ class Lanes:
         return rows.repartitionById(self._width, "lane")
 
     def join(self, dealt: DataFrame, copied: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows that an inner or left join on the keys would give, with their ``lane``."""
+        """The rows that an inner, left or semi join on the keys would give, with their ``lane``."""
         return self.move(dealt).join(copied.hint("merge"), [*self._keys, "lane"], how)
 
     def _with_lane(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -102,13 +108,16 @@ class Lanes:
         return salted.selectExpr("* EXCEPT (_n_lanes, _salt)", lane)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold any share, to a ``table`` that has one row per key.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, of which one key may hold any share, to a ``table`` that has few rows per key.
 
     Spark splits a skewed join by itself, but not if either side comes straight from an aggregate or a
     window. So unless one side is small, the hot keys are salted here, by the columns listed in ``by``.
+    ``counts`` is as in ``Lanes``.
     """
     if fits_broadcast(rows) or fits_broadcast(table):
         return rows.join(table, list(keys), how)
-    lanes = Lanes(rows, keys, TOLERATED_ROWS)
+    lanes = Lanes(rows, keys, TOLERATED_ROWS, counts)
     return lanes.join(lanes.deal(rows, [by]), lanes.copy(table), how).drop("lane")

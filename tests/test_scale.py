@@ -12,7 +12,7 @@ from seriesmill.operators.charts import view_points, view_series
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
 from seriesmill.operators.payloads import newest_payloads
-from seriesmill.operators.skew import Lanes, has_hot_group
+from seriesmill.operators.skew import Lanes, has_hot_group, look_up
 from seriesmill.operators.transforms import base_100, pct_change, resample
 from seriesmill.operators.views import Views, read_range
 from seriesmill.plans import dashboard, payloads, quality_sql, series, staging
@@ -196,3 +196,14 @@ def test_copies_are_told_apart_even_if_all_fingerprints_collide(spark, awkward_d
     found = quality.duplicates(stored.union(lookalike))
     assert_same_table(found.toArrow(), run_sql(quality_sql.DUPLICATE_SERIES, awkward_dir))
     assert "observations.parquet" not in plan_of(found)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_lookup_spreads_hot_and_null_keys_and_gives_the_rows_of_a_join(spark, as_if_huge, how, is_counted):
+    rows = spark.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(100).selectExpr("id AS key", "-id AS value")
+    counts = spark.createDataFrame([(7, 1_000)], "key long, count long") if is_counted else None
+    found = look_up(rows, table, ["key"], by="id", how=how, counts=counts)
+    assert rows_of(found) == rows_of(rows.join(table, "key", how))
+    assert max(count for _, count in rows_of(found.groupBy(F.spark_partition_id()).count())) < 500
