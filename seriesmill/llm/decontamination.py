@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import save_step
 from seriesmill.llm.positional_index import PositionalIndex, terms_of
+from seriesmill.operators.skew import look_up
 
 
 def contamination(
@@ -23,10 +24,10 @@ def contamination(
     """
     windows = save_step(item_windows(benchmark, window_words), "windows")
     index = PositionalIndex.build(docs, windows.selectExpr("explode(terms) AS term"))
-    matches = index.matches(windows.select("phrase_id", "terms").distinct(), slop)
+    matches = save_step(index.matches(windows.select("phrase_id", "terms").distinct(), slop), "matches")
     hit_words = "array_distinct(flatten(transform(collect_set((start, stop)), s -> sequence(s.start, s.stop - 1))))"
     hits = (
-        matches.join(windows.select("phrase_id", "item_id"), "phrase_id")
+        look_up(matches, windows.select("phrase_id", "item_id").distinct(), ["phrase_id"], by="doc_id")
         .groupBy("doc_id")
         .agg(F.expr(f"size({hit_words}) AS n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import one_per_id, save_step, split_words
 from seriesmill.operators.ordering import ALL_ROWS, EARLIER_ROWS, over
+from seriesmill.operators.skew import look_up
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def mix(
     sized = save_step(sized, "token-counts").where("n_tokens > 0")
     leaves = sized.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("supply"))
     budgets = save_step(leaf_budgets(save_step(leaves, "leaves"), levels, total_tokens, max_epochs), "budgets")
-    chosen = _token_prefixes(sized.join(budgets.where("budget > 0"), "path"), seed)
+    counts = budgets.selectExpr("path", "n_docs AS count")
+    chosen = _token_prefixes(look_up(sized, budgets.where("budget > 0"), ["path"], by="doc_id", counts=counts), seed)
     branches = (F.col("path")[depth].alias(level.column) for depth, level in enumerate(levels))
     return chosen.select("doc_id", *branches, "epoch", "token_offset", "n_tokens", "n_taken")
 

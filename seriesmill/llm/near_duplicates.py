@@ -20,6 +20,7 @@ from seriesmill.llm.corpus import likely_among, one_per_id, save_step, utf8_byte
 from seriesmill.llm.minhash import SETS, SIGNED, CirculantMinHash
 from seriesmill.operators.components import connected_components
 from seriesmill.operators.ordering import latest
+from seriesmill.operators.skew import TOLERATED_ROWS, look_up
 
 # A tile holds two blocks of a bucket's documents, each with about this many shingles.
 SHINGLES_PER_BLOCK = 200_000
@@ -47,19 +48,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, minhash: CirculantMinHas
     unsettled = _in_open_buckets(_able_to_link(unsettled, sets, percent))
     across_tiles = connected_components(save_step(_links_in_buckets(unsettled, sets, percent), "links"))
 
-    nodes = signed.select("doc_id", "n_shingles", "digest").join(originals, "digest", "left")
-    nodes = nodes.withColumn("node", F.coalesce("node", "doc_id"))
-    grouped = _merged(_merged(nodes, around_leaders), across_tiles)
-    return grouped.selectExpr("doc_id", "n_shingles", "node AS component_id", "doc_id = node AS kept")
+    groups = save_step(_merged(originals, around_leaders), "groups")
+    groups = look_up(groups, across_tiles, ["node"], by="digest", how="left")
+    groups = save_step(groups.selectExpr("digest", "coalesce(component, node) AS component"), "groups")
+    grouped = look_up(signed.select("doc_id", "n_shingles", "digest"), groups, ["digest"], by="doc_id", how="left")
+    grouped = grouped.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
+    return grouped.selectExpr("*", "doc_id = component_id AS kept")
 
 
 def _shared_buckets(signed: DataFrame, originals: DataFrame) -> DataFrame:
     """A row for each of the ``originals`` in each bucket that has several, with the bucket's leader."""
-    set_id = "xxhash64(digest) AS set_id"
-    members = signed.selectExpr("doc_id", "n_shingles", set_id, "explode(buckets) AS bucket")
-    buckets = members.groupBy("bucket").agg(F.expr("min(doc_id) leader"), F.expr("min(set_id) < max(set_id) is_shared"))
-    leaders = save_step(buckets.where("is_shared").drop("is_shared"), "leaders")
-    members = members.drop("set_id").join(leaders, "bucket")
+    members = signed.selectExpr("doc_id", "n_shingles", "xxhash64(digest) AS node", "explode(buckets) AS bucket")
+    members = _spanning_nodes(members, "bucket", F.min("doc_id").alias("leader")).drop("node")
     # Unlike a semi join, an inner one stays after the join above, where few and narrow rows are left.
     return save_step(members.join(originals.selectExpr("node AS doc_id"), "doc_id"), "members")
 
@@ -70,8 +70,7 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> Data
         "doc_id AS leader", "shingles AS theirs", "bigint(size(shingles)) AS n_theirs"
     )
     return (
-        pairs.where("doc_id <> leader")
-        .join(leader_sets, "leader")
+        look_up(pairs.where("doc_id <> leader"), save_step(leader_sets, "leader-sets"), ["leader"], by="doc_id")
         .where(f"100 * least(n_shingles, n_theirs) >= {percent} * greatest(n_shingles, n_theirs)")
         .join(sets, "doc_id")
         .where(f"{100 + percent}L * size(array_intersect(shingles, theirs)) >= {percent} * (n_shingles + n_theirs)")
@@ -80,27 +79,31 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
 
 def _merged(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``node`` by its component, if it has one."""
+    """Replace each ``node``, of which none has more rows than there are bands, by its component if it has one."""
     return rows.join(components, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that span components, with the size of their bucket's ``smallest`` set."""
-    still_open = _spanning_components(members, "bucket", F.min("n_shingles").alias("smallest"))
-    return save_step(members.drop("smallest").join(still_open, "bucket"), "unsettled")
+    still_open = _spanning_nodes(members.drop("smallest"), "bucket", F.min("n_shingles").alias("smallest"))
+    return save_step(still_open, "unsettled")
 
 
-def _spanning_components(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The values of ``key`` that occur in several components. Being a table, it lets Spark split a skewed join."""
-    spread = rows.groupBy(key).agg(F.expr("min(node) < max(node) AS spans"), *aggregates)
-    return save_step(spread.where("spans").drop("spans"), "spanning")
+def _spanning_nodes(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The rows whose ``key`` occurs with several values of ``node``, each with the ``aggregates`` of its key.
+
+    The same pass counts the rows of each key, by which the join back is salted.
+    """
+    keys = rows.groupBy(key).agg(F.expr("min(node) < max(node) AS spans"), F.count("*").alias("count"), *aggregates)
+    keys = save_step(keys.where(f"spans OR count > {TOLERATED_ROWS}"), "spanning")
+    return look_up(rows, keys.where("spans").drop("spans", "count"), [key], by="doc_id", counts=keys)
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members that would be similar enough to a set that had all that they share with other components."""
     documents = members.select("doc_id", "node").distinct().join(likely_among(sets, members), "doc_id")
     shingles = documents.selectExpr("doc_id", "node", "explode(shingles) AS shingle")
-    shared = shingles.join(_spanning_components(shingles, "shingle"), "shingle", "semi").groupBy("doc_id").count()
+    shared = _spanning_nodes(shingles, "shingle").groupBy("doc_id").count()
     least_union = "n_shingles + greatest(smallest - count, 0)"
     return members.join(save_step(shared, "shared"), "doc_id").where(f"100 * count >= {percent} * ({least_union})")
 
@@ -121,7 +124,8 @@ def _links_in_buckets(members: DataFrame, sets: DataFrame, percent: int) -> Data
     column = "transform(sequence(0L, n_rows - 1), r -> r * n_columns + pmod(hash(doc_id), n_columns))"
     own_row = "IF(node <> largest, pmod(xxhash64(doc_id), n_rows), NULL)"
     row = f"coalesce(sequence({own_row} * n_columns, ({own_row} + 1) * n_columns - 1), array())"
-    placed = members.join(grids, "bucket").selectExpr("*", f"explode(array_union({column}, {row})) AS tile")
+    placed = look_up(members, grids, ["bucket"], by="doc_id")
+    placed = placed.selectExpr("*", f"explode(array_union({column}, {row})) AS tile")
     placed = placed.selectExpr("bucket", "tile", "doc_id", "node", f"tile DIV n_columns <=> {own_row} AS is_probe")
 
     def compare(tile: pa.Table) -> pa.Table:

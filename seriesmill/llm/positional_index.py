@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import ascii_lower, one_per_id, save_step, split_words
 from seriesmill.operators.ordering import over
-from seriesmill.operators.skew import fits_broadcast
+from seriesmill.operators.skew import fits_broadcast, look_up
 
 # All of ASCII but letters and digits.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -56,18 +56,22 @@ class PositionalIndex:
         and some term is not late. Returns ``phrase_id``, ``doc_id``, ``start``, ``stop`` (just past the last
         word) and ``slack``: how late the latest term is, so 0 for an exact match. An empty phrase never occurs.
         """
-        terms = save_step(self._by_rarity(phrases), "phrase-terms")
+        counts = save_step(self.postings.groupBy("term").count(), "term-counts")
+        terms = save_step(_by_rarity(phrases, counts), "phrase-terms")
         terms = terms.selectExpr("*", f"explode(sequence(0, {slop})) AS lateness")
         # The lists of a phrase's two rarest terms, moved back by their offsets, leave few places to look at.
         rarest = terms.where("rarity <= 2")
-        seeds = self._postings_with("term", rarest).join(rarest, "term")
+        listed = look_up(self.postings, _values(rarest, "term"), ["term"], by="doc_id", how="semi", counts=counts)
+        seeds = look_up(listed, rarest, ["term"], by="doc_id", counts=counts)
         places = seeds.groupBy("phrase_id", "doc_id", F.expr("position - offset - lateness AS start"))
         agreed = places.agg(F.expr("min(rarity) = 1 AND max(rarity) = least(max(n_terms), 2) AS has_both"))
         candidates = save_step(agreed.where("has_both").drop("has_both"), "candidates")
 
-        expected = candidates.join(terms, "phrase_id").selectExpr("*", "start + offset + lateness AS position")
+        actual = self.postings.join(_values(candidates, "doc_id"), "doc_id", "semi")
         return (
-            expected.join(self._postings_with("doc_id", candidates), ["doc_id", "position", "term"], "semi")
+            look_up(candidates, terms, ["phrase_id"], by="doc_id")
+            .selectExpr("*", "start + offset + lateness AS position")
+            .join(actual, ["doc_id", "position", "term"], "semi")
             .groupBy("phrase_id", "doc_id", "start", "n_terms", "offset")
             .agg(F.min("lateness").alias("lateness"))
             .groupBy("phrase_id", "doc_id", "start", "n_terms")
@@ -80,17 +84,18 @@ class PositionalIndex:
             .select("phrase_id", "doc_id", "start", "stop", "slack")
         )
 
-    def _postings_with(self, column: str, wanted: DataFrame) -> DataFrame:
-        """The distinct values are written down by themselves, so that they can filter the scan if they are few."""
-        return self.postings.join(save_step(wanted.select(column).distinct(), "wanted"), column, "semi")
-
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """The terms of each phrase, numbered from the rarest. A phrase with a term that never occurs has none."""
-        terms = phrases.selectExpr("phrase_id", "size(terms) AS n_terms", "posexplode(terms) AS (offset, term)")
-        counted = terms.join(save_step(self.postings.groupBy("term").count(), "term-counts"), "term")
-        ranked = counted.selectExpr(
-            "* EXCEPT (count)",
-            f"row_number() {over(['phrase_id'], ['count', 'offset'])} AS rarity",
-            "count(*) OVER (PARTITION BY phrase_id) AS n_found",
-        )
-        return ranked.where("n_found = n_terms").drop("n_found")
+
+def _values(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values are written down by themselves, so that they can filter a scan if they are few."""
+    return save_step(rows.select(column).distinct(), "wanted")
+
+
+def _by_rarity(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """The terms of each phrase, numbered from the rarest. A phrase with a term that never occurs has none."""
+    terms = phrases.selectExpr("phrase_id", "size(terms) AS n_terms", "posexplode(terms) AS (offset, term)")
+    ranked = look_up(terms, counts, ["term"], by="phrase_id").selectExpr(
+        "* EXCEPT (count)",
+        f"row_number() {over(['phrase_id'], ['count', 'offset'])} AS rarity",
+        "count(*) OVER (PARTITION BY phrase_id) AS n_found",
+    )
+    return ranked.where("n_found = n_terms").drop("n_found")

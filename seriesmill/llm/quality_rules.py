@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm.corpus import WHITE_SPACE, save_step, split_words
 from seriesmill.llm.quantile_sketch import quantiles, sketch
 from seriesmill.operators.columns import computed_once
+from seriesmill.operators.skew import look_up
 
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -58,9 +59,9 @@ def apply_quality_rules(
         f"IF({formula} NOT BETWEEN limits['{name}'].low AND limits['{name}'].high, '{name}', NULL)"
         for name, formula, *_ in measures
     )
+    by_kind = statistics.withColumn("kind", F.struct("lang", "source"))
     return (
-        statistics.withColumn("kind", F.struct("lang", "source"))
-        .join(limits, "kind", "left")
+        look_up(by_kind, limits, ["kind"], by="doc_id, word_chars", how="left")
         .selectExpr(*statistics.columns, f"array_compact(array({failures})) AS failed")
         .selectExpr("*", "NOT base_failed AND size(failed) = 0 AS kept")
     )

@@ -26,6 +26,7 @@ from seriesmill.llm.entities import (
     with_mentions,
 )
 from seriesmill.operators.ordering import latest
+from seriesmill.operators.skew import look_up
 
 # An entity whose draws collide this often has a format with few values left. Each further draw is one longer.
 DRAWS_IN_FORMAT = 6
@@ -71,7 +72,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     mentions = save_step(with_entity(mentions), "mentions")
     surrogates = assign_surrogates(mentions.where("value IS NOT NULL"), key)
 
-    replaced = mentions.join(surrogates, ["kind", "value"], "left").withColumn("replacement", _in_mention_format())
+    replaced = look_up(mentions, surrogates, ["kind", "value"], by="id", how="left")
+    replaced = replaced.withColumn("replacement", _in_mention_format())
     edits = replaced.groupBy("id").agg(F.expr("sort_array(collect_list((place, replacement))).replacement AS fillers"))
     rewritten = with_text(_interleave(F.col("gaps"), F.coalesce("fillers", F.array())))
     return untouched.union(affected.join(edits, "id", "left").select(rewritten)).select("row.*")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.corpus import ascii_lower, save_step
+from seriesmill.operators.skew import look_up
 from seriesmill.session import shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
@@ -39,7 +40,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[Listed], mined: DataFrame) ->
     best = F.expr("min_by(struct(itemset AS mined_tokens, confidence), (-confidence, -support, itemset)) AS best")
     blocked = save_step(match_itemsets(unlisted, mined).groupBy("url").agg(best).select("url", "best.*"), "blocked")
     verdict = F.coalesce("verdict", F.when(F.col("confidence").isNull(), ALLOW).otherwise(BLOCK)).alias("verdict")
-    judged = parsed.join(blocked, "url", "left")
+    judged = look_up(parsed, blocked, ["url"], by="page_id", how="left")
     return judged.select("page_id", "host", "path", "rule", verdict, "mined_tokens", "confidence")
 
 
@@ -95,12 +96,12 @@ def mine_rules(
     frequent = save_step(measured(occurrences, "token"), "tokens")
     # A token that is a rule by itself is part of no other, so it gets a basket of its own.
     alone = F.when(F.col("confidence") >= min_confidence, F.col("token"))
-    baskets = occurrences.where("is_bad").join(frequent, "token").groupBy("example", alone)
+    baskets = look_up(occurrences.where("is_bad"), frequent, ["token"], by="example").groupBy("example", alone)
     itemsets = _frequent_itemsets(baskets.agg(F.expr("sort_array(collect_list(token)) tokens")), least, rule_tokens)
 
     members = itemsets.selectExpr("itemset", "explode(itemset) AS token").join(frequent, "token")
     proposed = save_step(members.groupBy("itemset").agg(F.expr("min_by(token, (n, token)) AS key")), "itemsets")
-    rules = measured(match_itemsets(examples, proposed), "itemset", "key").drop("n", "n_bad")
+    rules = measured(match_itemsets(examples, proposed, by="example"), "itemset", "key").drop("n", "n_bad")
     rules = save_step(rules.where(F.col("confidence") >= min_confidence), "rules")
     with_parts = match_itemsets(rules.selectExpr("itemset AS tokens"), rules).where("size(itemset) < size(tokens)")
     return save_step(rules.join(with_parts.selectExpr("tokens AS itemset"), "itemset", "anti"), "rules")
@@ -124,13 +125,13 @@ def _frequent_itemsets(baskets: DataFrame, least: float, size: int) -> DataFrame
     return found.where(F.size("items") <= size).select(F.sort_array("items").alias("itemset"))
 
 
-def match_itemsets(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
+def match_itemsets(rows: DataFrame, itemsets: DataFrame, by: str = "tokens") -> DataFrame:
     """Join rows to every ``itemset`` that lies within their ``tokens``.
 
     The itemsets form an inverted index: each is listed under its ``key``, its rarest token, and is tested only
-    against the rows that have that token.
+    against the rows that have that token. The rows of a very common one are spread over tasks ``by`` a column.
     """
-    listed = rows.selectExpr("*", "explode(tokens) AS key").join(itemsets, "key")
+    listed = look_up(rows.selectExpr("*", "explode(tokens) AS key"), itemsets, ["key"], by)
     return listed.where("forall(itemset, token -> array_contains(tokens, token))")
 
 
