@@ -27,9 +27,30 @@ GIVEN_NAMES = {
 SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sra Srta".split()
 TITLES = "Frau Herr Madame Miss Monsieur Señor Señora Господин Госпожа Κυρία Κύριος".split()
 
+# European countries by the number of characters in their international bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT",
+    28: "CY HU PL",
+    31: "MT",
+}
+
 _LETTER_OR_DIGIT = r"A-Za-z0-9À-ӿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _COUNTRY_CODE = r"\+(?:[17]|\d{2,3}(?=[ .(-])|\d\d)[ .-]?"
+_ANY_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_COUNTRIES.items()
+)
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?[ \t]*+"""
 
 
@@ -55,14 +76,18 @@ FORMATS = (
     ),
     Format("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     Format("secret", "gh[pousr]_|sk_live_|xox[abp]-", "[A-Za-z0-9][A-Za-z0-9-]{15,}+"),
+    Format("secret", "Bearer ", r"(?=[\w.~+/-]{0,99}\d)[\w.~+/-]{19,}[A-Za-z0-9]"),
+    Format("iban", "", rf"(?=[A-Z]{{2}}\d)(?:{_ANY_IBAN})"),
     Format("phone", f"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Format("phone", _COUNTRY_CODE, r"\(?\d(?:\)?[ .-]?\d){6,11}"),
     Format("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Format("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Format("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Format("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
+    Format("ipv6", "", rf"\p{{XDigit}}{{1,4}}+{_HEX_GROUP}{{7}}"),
+    # Only public addresses are looked for in the short form, which program code would otherwise resemble.
+    Format("ipv6", "", rf"[23]\p{{XDigit}}{{3}}{_HEX_GROUP}{{1,5}}:{_HEX_GROUP}{{1,5}}"),
 )
-NUMBER_KINDS = ("card", "phone", "ssn")
+NUMBER_KINDS = ("card", "iban", "phone", "ssn")
 CASELESS_KINDS = ("email", "ipv6", "name")
 
 _ALTERNATIVES = "|".join(f"(?:{lead})(?:{body})" for _, lead, body in FORMATS)
@@ -95,7 +120,7 @@ def with_mentions(texts: DataFrame) -> DataFrame:
 
 
 def with_entity(mentions: DataFrame) -> DataFrame:
-    """Add the ``body`` of each ``mention``, and its ``kind`` and ``value``; a card with a wrong checksum has none."""
+    """Add the ``body`` of each ``mention``, and its ``kind`` and ``value``, which a wrong checksum makes null."""
     mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
 
     def read_as(known: Format) -> Column:
@@ -103,9 +128,10 @@ def with_entity(mentions: DataFrame) -> DataFrame:
         return F.when(mention.rlike(whole), F.array(F.lit(known.kind), F.regexp_extract(mention, whole, 1)))
 
     parsed = F.coalesce(*map(read_as, FORMATS), F.array(F.lit("name"), mention))
-    digits = F.regexp_replace(body, r"\D", "")
+    digits = F.regexp_replace(body, "[^0-9A-Z]", "")
     value = (
         F.when((kind == "card") & (luhn_remainder(digits) != 0), None)
+        .when((kind == "iban") & (iban_remainder(digits) != 1), None)
         .when(kind.isin(*NUMBER_KINDS), digits)
         .when(kind.isin(*CASELESS_KINDS), F.lower(body))
         .otherwise(body)
@@ -126,3 +152,12 @@ def luhn_remainder(digits: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
     return F.aggregate(F.transform(characters(F.reverse(digits)), weighted), F.lit(0), lambda a, b: a + b) % 10
+
+
+def iban_remainder(account: Column) -> Column:
+    """The checksum of a bank account number without spaces, which is 1 if it is valid. Letters count from 10."""
+
+    def append(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    return F.aggregate(characters(F.concat(F.substr(account, F.lit(5)), F.left(account, F.lit(4)))), F.lit(0), append)

@@ -21,6 +21,7 @@ from seriesmill.llm.entities import (
     NUMBER_KINDS,
     characters,
     has_mentions,
+    iban_remainder,
     luhn_remainder,
     with_entity,
     with_mentions,
@@ -52,8 +53,9 @@ SCRIPTS = (
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The same rows and columns, with a surrogate in place of every mention in ``text``.
 
-    Numbers keep their grouping and cards their checksum. E-mail addresses move to reserved example domains.
-    A listed given name becomes another of its gender and script; other names keep script, case and ending.
+    Numbers keep their grouping, cards and bank accounts a valid checksum, and accounts their country. E-mail
+    addresses move to reserved example domains. A listed given name becomes another of its gender and script;
+    other names keep script, case and ending.
 
     Null texts stay null, and texts without mentions stay as they are. Texts may have any length. Each row gives
     one row, also if it is repeated; no id is needed. Other columns pass through, and no rows give no rows.
@@ -113,9 +115,11 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         F.when(kind == "name", name)
         .when(kind == "email", _email(value, seed, salt, extra))
         .when(kind == "card", F.concat(card, ((10 - luhn_remainder(F.concat(card, F.lit("0")))) % 10).cast("string")))
+        .when(kind == "iban", _account(template, seed))
         .when(kind == "phone", _lookalike(template, seed, digits="23456789"))
         .when(kind == "ssn", _lookalike(template, seed, digits="1234578"))
         .when(kind == "ipv4", _address(value, seed, extra))
+        .when(kind == "ipv6", F.concat(F.left(value, F.lit(1)), _lookalike(F.substr(template, F.lit(2)), seed)))
         .otherwise(_lookalike(template, seed))
     )
     seeded = entities.withColumn("seed", F.sha2(F.concat_ws(":", salt, F.lit(attempt), kind, value), 384))
@@ -145,6 +149,12 @@ def _email(value: Column, seed: Column, salt: Column, extra: int) -> Column:
     return F.concat(_lookalike(F.concat(local, F.lit("1" * extra)), seed), F.lit("@"), label, reserved)
 
 
+def _account(template: Column, seed: Column) -> Column:
+    """The same country, a new number, and the check digits that go with the two."""
+    country, number = F.left(template, F.lit(2)), _lookalike(F.substr(template, F.lit(5)), seed)
+    return F.format_string("%s%02d%s", country, 98 - iban_remainder(F.concat(country, F.lit("00"), number)), number)
+
+
 def _address(value: Column, seed: Column, extra: int) -> Column:
     """Octets keep their number of digits. Then any octets will do, and at last a fifth number is added."""
 
@@ -187,7 +197,7 @@ def _in_mention_format() -> Column:
     is_shouted = (body == F.upper(body)) & (body != F.lower(body))
     spelled = (
         F.when(surrogate.isNull(), body)
-        .when(kind.isin(*NUMBER_KINDS), _interleave(F.split(body, r"\d"), characters(surrogate)))
+        .when(kind.isin(*NUMBER_KINDS), _interleave(F.split(body, "[0-9A-Z]"), characters(surrogate)))
         .when(kind.isin(*CASELESS_KINDS) & is_shouted, F.upper(surrogate))
         .when(kind == "name", F.initcap(surrogate))
         .otherwise(surrogate)
