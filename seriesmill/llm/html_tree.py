@@ -25,6 +25,7 @@ _FAMILIES = {
     "#heading": HEADINGS,
     "#definition": {"dd", "dt"},
     "#row group": ROW_GROUPS,
+    "#table scope": CELLS | {"caption", "template"},
     "#foreign": {"math", "svg"},
     "#scope": _SCOPES,
     "#list scope": _SCOPES | LISTS,
@@ -138,8 +139,8 @@ class _TreeBuilder:
             self._close(tag, within="#block")
         elif tag in ("rp", "rt") and self.current.tag in ("rp", "rt"):
             self._close_from(len(self._open) - 1)
-        elif tag == "table" and self.current.tag in _TABLE_FRAME:
-            self._close_from(self._depth("table"))
+        elif tag == "table":
+            self._close(tag, within="#table scope")
         if tag in BLOCKS:
             self._close("p", within="#scope")
         if tag in HEADINGS and self.current.tag in HEADINGS:

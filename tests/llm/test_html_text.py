@@ -1,4 +1,5 @@
 import html
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -29,6 +30,7 @@ SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), *[""] * 1
             "<table><caption>Cap</caption>stray<tr><td>a<td><table><td>b<td>c<tr><td>d</table>",
             "stray\n\nCap\na  b  c\n   d",
         ),
+        ("<table><p>a<table>b<td>c", "a\n\nb\n\nc"),
         ("<head><title>t</title><style>p{}</style><script>'</p><b>'</SCRIPT ><p>seen<!-- <p>no -->", "seen"),
         ("<p hidden>no<p>a<span style='color:red; DISPLAY: none'>no</span><template><p>no</template>", "a"),
         ("<div style='visibility:hidden'>no<b style='visibility:visible'>a</b></div>", "a"),
@@ -50,6 +52,12 @@ def test_no_tag_soup_loses_or_repeats_a_word(parts):
     assert sorted(shown) == sorted(f"w{place}" for place, part in enumerate(parts) if not part)
 
 
+def test_no_short_run_of_tags_inside_a_table_loses_the_words_after_it():
+    names = "b button caption li p table td tr".split()
+    for tags in product([f"<{end}{name}>" for name in names for end in ("", "/")], repeat=3):
+        assert render(f"<table>{''.join(tags)} one <td> two").replace("-", " ").split() == ["one", "two"], tags
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab<>&;#\"'é", min_size=1), max_size=5))
 def test_escaped_paragraphs_come_back_as_they_were(paragraphs):
