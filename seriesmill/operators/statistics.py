@@ -1,5 +1,7 @@
 """Descriptive statistics over the stored series."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from seriesmill.operators.transforms import (
     with_empty_periods,
 )
 
+# The two sorts of ``rolling`` take about 400 bytes of a task's memory for each observation.
+ROLLING_ROWS_PER_TASK = 500_000
+
 
 def last_two_days(rows: DataFrame) -> DataFrame:
     """Per series: its latest ``date`` and ``value``, the ones before, and the change between them."""
@@ -86,9 +91,14 @@ def rolling(observations: DataFrame, days: int = 365) -> DataFrame:
     Spark recomputes a sliding frame for every row. Cut into blocks of ``days`` days, a frame is the
     tail of one block plus the head of the next, and both are running aggregates, so the cost does not
     depend on the frame's length. Each row therefore also appears in the next block, as its tail.
+
+    Spark would size the tasks by the shuffled bytes, a fortieth of what the sorts then hold. So the
+    rows are counted first, and a larger input gets more tasks instead of larger ones.
     """
+    cores = observations.sparkSession.sparkContext.defaultParallelism
+    width = max(math.ceil(observations.count() / ROLLING_ROWS_PER_TASK), cores)
     day = F.unix_date("date")
-    doubled = observations.repartition("indicator_id").withColumn("is_tail", F.explode(F.lit([False, True])))
+    doubled = observations.repartition(width, "indicator_id").withColumn("is_tail", F.explode(F.lit([False, True])))
     placed = doubled.select(
         "*",
         to_ticks(F.col("value")).alias("ticks"),

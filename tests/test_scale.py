@@ -2,12 +2,14 @@
 
 import random
 import re
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.operators import components, quality
+from seriesmill.operators import components, quality, statistics
 from seriesmill.operators.charts import view_points, view_series
 from seriesmill.operators.history import CHUNK_BITS, Delivery
 from seriesmill.operators.ordering import ChunkedWindow, latest
@@ -15,11 +17,11 @@ from seriesmill.operators.payloads import newest_payloads
 from seriesmill.operators.skew import Lanes, has_hot_group, look_up
 from seriesmill.operators.transforms import base_100, pct_change, resample
 from seriesmill.operators.views import Views, read_range
-from seriesmill.plans import dashboard, payloads, quality_sql, series, staging
-from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, columns
+from seriesmill.plans import dashboard, payloads, quality_sql, series, series_sql, staging
+from seriesmill.schemas import FETCH_ORDER, LONG, OBSERVATION_KEY, OBSERVATIONS, columns
 from seriesmill.sources import buckets
 from seriesmill.sources.data_folder import DataFolder
-from tests.helpers import assert_same_table, frame, rows_of, run_sql, setting
+from tests.helpers import assert_same_table, frame, rows_of, run_sql, setting, write_parquet
 
 
 @pytest.fixture
@@ -115,6 +117,27 @@ def test_base_100_and_percentage_change_share_one_shuffle(spark, sample_dir, pla
     assert count_shuffles(plan_of(base_100(pct_change(DataFolder(spark, sample_dir).observations())))) == 1
 
 
+@pytest.mark.parametrize("series_per_core", [200, 800])
+def test_more_series_make_more_rolling_tasks_not_larger_ones(spark, tmp_path, plan_of, monkeypatch, series_per_core):
+    monkeypatch.setattr(statistics, "ROLLING_ROWS_PER_TASK", 1_000)
+    rng = random.Random(7)
+    rows = [
+        (key, date(1969, 1, 1) + timedelta(offset), Decimal(rng.randint(-500, 500)) / 4)
+        for key in range(series_per_core * spark.sparkContext.defaultParallelism)
+        for offset in rng.sample(range(1_000), 10)
+    ]
+    write_parquet(tmp_path / "observations.parquet", rows, OBSERVATIONS)
+    smoothed = series.rolling_statistics(spark, str(tmp_path))
+    found = smoothed.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(found["task"].to_pylist()).values()) < 1_500
+    assert_same_table(found.drop_columns("task"), run_sql(series_sql.TRAILING_YEAR_STATISTICS, tmp_path))
+    assert count_shuffles(plan_of(smoothed)) == 1
+
+
+def test_rolling_statistics_of_no_observations_are_empty(spark):
+    assert rows_of(statistics.rolling(frame(spark, [], OBSERVATIONS))) == []
+
+
 def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "partial_max_by" in plan_of(series.resample_year_base_100(spark, sample_dir))
     staged = DataFolder(spark, sample_dir).staged_observations()
