stream_payload_ingest: bound the rows that a task sorts

Symptom: Ingest tasks held more rows the larger the input files and the batch were, which makes their sorts spill once memory is short.
Evidence: Payloads became one wide row per day before any shuffle, and those rows were sorted four times. On 0.04 GB the largest task, which sorts a whole input split, held 117 MB; 186 MB were shuffled and 0.21 GB of disk used.
Fix: Shuffle whole payloads by route, to one task per 500,000 records, and sort their days once, there. Busy routes are cut into pieces and merged afterwards. Reading the store back hashes the catalog instead of sorting the values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 812 s, shuffle 1.46 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 5.35 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 638 -> 126 MB; at 6 GB of input CPU 4051 -> 3484 s, shuffle 16.96 -> 6.38 GB, spill 2.57 -> 0.00 GB, read 20.95 -> 32.40 GB, longest task 50 -> 62 s, peak JVM execution memory of a task 973 -> 403 MB; with hot keys, at 1 GB of input CPU 1026 -> 912 s, shuffle 1.46 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 5.35 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 638 -> 126 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.periods import instant, seconds_between
 from seriesmill.operators.ordering import latest, number_rows
 from seriesmill.operators.payloads import KNOWN_SOURCES
-from seriesmill.operators.skew import Lanes, look_up
+from seriesmill.operators.skew import MAX_HOT_KEYS, Lanes, look_up
 from seriesmill.schemas import PAYLOAD_ORDER, ROUTE, SERIES_KEY
 from seriesmill.sources.providers import (
     ALPHA_VANTAGE,
@@ -62,6 +62,17 @@ def for_each_series(rows: DataFrame, routes: DataFrame) -> DataFrame:
     return lanes.join(dealt, lanes.copy(rows)).drop("lane")
 
 
+def busy_routes(sound: DataFrame, routes: DataFrame, records_per_piece: int) -> DataFrame:
+    """The routes of sound payloads that have too many records or series for one task, ``MAX_HOT_KEYS`` at most.
+
+    ``n_pieces`` tells how many pieces of ``records_per_piece`` a route's records would fill.
+    """
+    pieces = sound.groupBy(*ROUTE).agg(F.expr(f"ceil(sum(size(days)) / {records_per_piece}) AS n_pieces"))
+    series = routes.groupBy(*ROUTE).agg(F.count("*").alias("n_series"))
+    busy = pieces.join(series, ROUTE, "left").where(f"n_pieces > 1 OR n_series > {SERIES_PER_LANE}")
+    return busy.orderBy(F.desc("n_pieces"), F.desc("n_series"), *ROUTE).limit(MAX_HOT_KEYS).drop("n_series")
+
+
 def _with_cache_state(entries: DataFrame, payloads: DataFrame, now: datetime) -> DataFrame:
     newest = latest(payloads.select(*ROUTE, *PAYLOAD_ORDER), ROUTE, PAYLOAD_ORDER)
     age = F.floor(seconds_between(F.col("fetched_at"), instant(now))).cast("long")

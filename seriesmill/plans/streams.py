@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.periods import instant
 from seriesmill.jobs.period_tables import MonthTable
-from seriesmill.operators.skew import size_in_bytes
+from seriesmill.operators.skew import fits_broadcast, size_in_bytes
 from seriesmill.plans.defaults import AS_OF
 from seriesmill.schemas import OBSERVATION_KEY, SERIES_KEY
 from seriesmill.session import session_for_state
@@ -25,7 +25,10 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch_path(spark, "store")).create()
     progress = scratch_path(spark, "progress")
     ingest_payloads(data.payload_stream(), data.series_config(), store, progress).awaitTermination()
-    named = store.read_observations(with_fetch=True).join(store.read_indicators(), "indicator_id")
+    catalog = store.read_indicators()
+    # A task holds only its share of the catalog, where a merge join would have it sort its share of all values.
+    catalog = catalog if fits_broadcast(catalog) else catalog.hint("shuffle_hash")
+    named = store.read_observations(with_fetch=True).join(catalog, "indicator_id")
     return named.selectExpr(*SERIES_KEY, "date", "value", "fetch_id AS payload_id")
 
 

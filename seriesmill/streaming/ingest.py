@@ -4,6 +4,7 @@ Every stored value remembers its fetch, and the newest fetch wins whenever it ar
 all the state there is: no watermark is needed, nothing is too late, and a replay changes nothing.
 """
 
+import math
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,23 @@ from seriesmill.jobs.upserts import upsert_indicators, upsert_pieces
 from seriesmill.operators.loading import AS_SENT, Cleaning
 from seriesmill.operators.ordering import latest
 from seriesmill.operators.payloads import daily_values, rejects
-from seriesmill.operators.routing import for_each_series
+from seriesmill.operators.routing import busy_routes, for_each_series
 from seriesmill.operators.skew import fits_broadcast
 from seriesmill.schemas import FETCH_ORDER, ROUTE
 from seriesmill.session import run_together
+from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
 from seriesmill.sources.table import stage_and_publish
 from seriesmill.streaming.runner import start
 
+# A record takes 12 bytes inside its payload, and about ten times that as a row in a sort.
+RECORDS_PER_TASK = 500_000
+# Routes and their pieces find their tasks by hash, which is even only if each is a small part of a task.
+PIECES_PER_TASK = 5
+
+# The key comes first because it settles most comparisons in a sort; there are only a few sources.
+_ROUTE_ORDER = ["series_key", "source"]
+
 
 def ingest_payloads(
     payloads: DataFrame,
@@ -44,22 +54,43 @@ def ingest_payloads(
     def apply(batch: DataFrame) -> None:
         parsed = cleaning.parse(batch).persist()
         try:
-            routes, _ = run_together(store.spark, register, parsed.count)
-            _load_all(store, parsed, routes)
+            size = parsed.selectExpr("coalesce(sum(array_size(days)), 0)")
+            routes, [n_records] = run_together(store.spark, register, size.first)
+            _load_all(store, parsed, routes, n_records)
         finally:
             parsed.unpersist()
 
     return start(payloads, apply, checkpoint, every)
 
 
-def _load_all(store: Store, parsed: DataFrame, routes: DataFrame) -> None:
-    values = daily_values(parsed.withColumnRenamed("payload_id", "fetch_id"), *ROUTE, "fetched_at", "fetch_id")
-    newest = latest(values, ["series_key", "date", "source"], FETCH_ORDER)
+def _newest_days(payloads: DataFrame) -> DataFrame:
+    values = daily_values(payloads, *ROUTE, "fetched_at", "fetch_id")
+    return latest(values, [*_ROUTE_ORDER, "date"], FETCH_ORDER)
+
+
+def _incoming_values(parsed: DataFrame, routes: DataFrame, n_records: int) -> DataFrame:
+    """The newest value of every routed series and day.
+
+    Payloads are shuffled whole, to as many tasks as their records need, and only there become rows. An
+    ordinary route is settled in one task. A busy one is cut into pieces, whose newest days meet afterwards.
+    """
+    n_tasks = max(math.ceil(n_records / RECORDS_PER_TASK), parsed.sparkSession.sparkContext.defaultParallelism)
+    sound = parsed.where("flaw IS NULL").selectExpr(*ROUTE, "payload_id AS fetch_id", "fetched_at", "days", "numbers")
+    records_per_piece = n_records // (n_tasks * PIECES_PER_TASK) + 1
+    busy = F.broadcast(materialize(busy_routes(sound, routes, records_per_piece), "busy-routes"))
+    ordinary = sound.join(busy, ROUTE, "left_anti").repartition(n_tasks, *_ROUTE_ORDER)
+    pieces = sound.join(busy, ROUTE).repartition(n_tasks, *ROUTE, F.expr("pmod(xxhash64(fetch_id), n_pieces)"))
+    settled, merged = _newest_days(ordinary), _newest_days(pieces)
     if fits_broadcast(routes):
-        # A route's days are spread over all tasks by now, so this is even however many series share it.
-        incoming = newest.join(F.broadcast(routes), ROUTE)
-    else:
-        incoming = for_each_series(newest, routes)
+        # A busy route's days are spread over all tasks by now, so this is even however many series share it.
+        return settled.union(merged).join(F.broadcast(routes), ROUTE)
+    # The settled days are already in their route's partition and in its order, so they neither move nor sort again.
+    series = routes.select("indicator_id", *ROUTE).hint("merge")
+    return settled.join(series, _ROUTE_ORDER).unionByName(for_each_series(merged, routes))
+
+
+def _load_all(store: Store, parsed: DataFrame, routes: DataFrame, n_records: int) -> None:
+    incoming = _incoming_values(parsed, routes, n_records)
     stage_and_publish(
         store.spark,
         lambda: store.observations.stage_upsert(store.behind_loads(incoming)),

@@ -1,21 +1,22 @@
 """Each stream is stopped between deliveries, made to replay a batch, and must still end where SQL says."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from seriesmill.jobs.period_tables import MonthTable
-from seriesmill.plans import streams_sql
+from seriesmill.plans import streams, streams_sql
 from seriesmill.plans.defaults import AS_OF
-from seriesmill.schemas import PAYLOADS, STAGED_OBSERVATIONS
+from seriesmill.schemas import PAYLOADS, SERIES_CONFIG, STAGED_OBSERVATIONS
 from seriesmill.session import session_for_state
 from seriesmill.sources.data_folder import DataFolder
 from seriesmill.sources.files import stream_parquet
 from seriesmill.streaming.boards import LatestChangeBoard, follow_month_ends
 from seriesmill.streaming.ingest import ingest_payloads, upsert_rows
 from seriesmill.streaming.monitors import FetchHealth, FreshnessLapses
-from tests.helpers import assert_same_table, by_series, run_sql, staged_rows, write_parquet
+from tests.helpers import assert_same_table, at, body, by_series, rows_of, run_sql, setting, staged_rows, write_parquet
 
 SCHEMAS = {"payloads": PAYLOADS, "staged_observations": STAGED_OBSERVATIONS}
 
@@ -70,6 +71,58 @@ def test_payload_ingest(data, store, deliver):
     assert [table.version() for table in store.tables()] == versions
 
 
+def land(folder, payloads, series):
+    """Write payloads, given as (id, key, hours, records), and a config of the (key, name) pairs in ``series``."""
+    landed = [(number, "FRED", key, hours and at(hours), body(records)) for number, key, hours, records in payloads]
+    config = [(pos, key, name, "FRED", "Percent", None) for pos, (key, name) in enumerate(series)]
+    write_parquet(folder / "payloads.parquet", landed, PAYLOADS)
+    write_parquet(folder / "series_config.parquet", config, SERIES_CONFIG)
+    return str(folder)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_larger_batch_makes_more_tasks_not_larger_ones(spark, store, tmp_path, monkeypatch, threshold):
+    monkeypatch.setattr("seriesmill.streaming.ingest.RECORDS_PER_TASK", 500)
+    days = [str(date(2024, 1, 1) + timedelta(offset)) for offset in range(300)]
+    keys = [f"S{k}" for k in range(300 * spark.sparkContext.defaultParallelism)]
+    ordinary = [(k, key, 1, [(dated, str(k)) for dated in days[:5]]) for k, key in enumerate(keys)]
+    busy = [(-k, "BUSY", 1 + k % 7, [(dated, str(k)) for dated in days[k : k + 40]]) for k in range(1, 101)]
+    data = DataFolder(spark, land(tmp_path / "data", ordinary + busy, [(key, key) for key in (*keys, "BUSY")]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        ingest_payloads(data.payload_stream(), data.series_config(), store, f"{tmp_path}/progress").awaitTermination()
+
+    # Every task that sorts writes one file.
+    sizes = [pq.read_metadata(file).num_rows for file in Path(store.observations.path).rglob("*.parquet")]
+    assert max(sizes) < 1_000
+    named = store.read_observations(with_fetch=True).join(store.read_indicators(), "indicator_id")
+    assert_ends_as(named.withColumnRenamed("fetch_id", "payload_id"), streams_sql.INGESTED_VALUES, data)
+
+
+@pytest.mark.parametrize("n_other_records", [1, 10_000])
+def test_odd_payloads_load_alike_on_busy_and_ordinary_routes(spark, tmp_path, as_if_huge, n_other_records):
+    first, second, third = "2024-01-01", "2024-01-02", "2024-01-03"
+    # Made up for the test: a copy, equal and absent fetch times, no key, no number and a corrupted date.
+    payloads = [
+        (1, "A", 5, [(first, "1"), (second, ".")]),
+        (1, "A", 5, [(first, "1"), (second, ".")]),
+        (2, "A", 5, [(first, "9"), (first, "2")]),
+        (3, "A", None, [(second, "3"), (third, "3")]),
+        (4, None, 9, [(first, "4")]),
+        (5, "A", 9, [(first, ".")]),
+        (6, "A", 9, [(first, "6"), ("soon", "6")]),
+        (7, "SHARED", 1, [(first, "7")]),
+        (8, "UNLISTED", 1, [(first, "8")] * n_other_records),
+    ]
+    folder = land(tmp_path, payloads, [("A", "a"), ("SHARED", "x"), ("SHARED", "y"), ("SILENT", "z")])
+    found = streams.stream_payload_ingest(spark, folder).selectExpr("indicator_name", "string(date)", "payload_id")
+    assert rows_of(found) == [("a", first, 2), ("a", second, 1), ("a", third, 3), ("x", first, 7), ("y", first, 7)]
+
+
+@pytest.mark.parametrize("payloads", [[], [(1, "A", 1, [])]])
+def test_a_batch_without_records_loads_nothing(spark, tmp_path, payloads):
+    assert streams.stream_payload_ingest(spark, land(tmp_path, payloads, [("A", "a")])).isEmpty()
+
+
 def test_row_upserts(data, deliver):
     store = data.scratch_store()
     deliver("staged_observations", lambda rows, progress: upsert_rows(rows, store, progress))
