check_store_constraints: shuffle a series' rows together

Symptom: Checking staged rows shuffled three times the bytes of its input.
Evidence: On 0.08 GB, 194 of 227 MB were the staged rows, hashed by series and day with a derived day column. That scatters neighbouring rows, so the columns they repeat compress poorly.
Fix: Move staged rows and stored keys by series, repeating columns side by side, and derive the day afterwards. Large series and rows without an id are still spread by day. There is at least one task per 500,000 staged rows.
Effect: at 1 GB of input CPU 774 -> 791 s, shuffle 2.83 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.81 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 269 -> 126 MB; at 6 GB of input CPU 3566 -> 2865 s, shuffle 18.45 -> 10.19 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 5.00 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 471 -> 604 MB; with hot keys, at 1 GB of input CPU 948 -> 926 s, shuffle 2.86 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 302 -> 126 MB.

@@ -1,17 +1,24 @@
 """The store's rules, which Parquet does not enforce, as queries for what breaks them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.ordering import ChunkedWindow
-from seriesmill.operators.skew import has_hot_group, look_up, sized
+from seriesmill.operators.skew import BYTES_PER_LANE, MAX_HOT_KEYS, has_hot_group, look_up, size_in_bytes, sized
 from seriesmill.operators.staging import ROW_RULES
 from seriesmill.schemas import INDICATORS, OBSERVATION_KEY, SERIES_KEY
+from seriesmill.session import shuffle_width
+
+STAGED_ROWS_PER_TASK = 500_000
+# A series with more staged rows than this is spread over all tasks by day.
+WHOLE_SERIES_ROWS = 10_000
 
 _STAGED_RULES = ROW_RULES | {
     "unknown_id": "indicator_id IS NOT NULL AND is_unknown",
     "repeated_key": "indicator_id IS NOT NULL AND day IS NOT NULL AND batch_seq IN (previous_run, next_run)",
-    "stored_key": "is_stored",
+    "stored_key": "stored_day IS NOT NULL",
 }
 
 _STORED_RULES = {
@@ -34,20 +41,47 @@ def _broken_rules(rules: dict[str, str]) -> Column:
     return F.expr(f"explode(array({broken})) AS rule")
 
 
+def _moved_by_series(staged: DataFrame, stored: DataFrame, sizes: DataFrame) -> list[DataFrame]:
+    """Shuffle both tables alike, so that the rows of one series and day share a ``lane``.
+
+    Neighbouring rows of a series repeat most of their columns, and the shuffle compresses that away only if they
+    stay together. So a series moves whole, unless its ``count`` in ``sizes`` is large or it has no id.
+    """
+    n_rows = sizes.selectExpr("coalesce(sum(count), 0)").first()[0]
+    least_width = shuffle_width(staged.sparkSession, (size_in_bytes(staged) + size_in_bytes(stored)) / BYTES_PER_LANE)
+    width = max(math.ceil(n_rows / STAGED_ROWS_PER_TASK), least_width)
+    large = sizes.where(f"count > {WHOLE_SERIES_ROWS}").orderBy(F.desc("count"), "indicator_id").limit(MAX_HOT_KEYS)
+    marks = F.broadcast(large.selectExpr("indicator_id", "true AS is_large"))
+    lane = f"pmod(hash(bigint(indicator_id), IF(is_large OR indicator_id IS NULL, date(date), NULL)), {width}) AS lane"
+
+    def move(rows: DataFrame, *varying: str) -> DataFrame:
+        repeating = f"* EXCEPT (is_large, {', '.join(varying)})"
+        dealt = rows.join(marks, "indicator_id", "left").selectExpr(lane, repeating, *varying)
+        return dealt.repartitionById(width, "lane")
+
+    return [move(staged, "pos", "date", "value"), move(stored, "date")]
+
+
 def staged_violations(staged: DataFrame, indicators: DataFrame, observations: DataFrame) -> DataFrame:
     """Every distinct staged row, once for each ``rule`` that plainly inserting it would break.
 
     Beyond a row's own faults these are 'repeated_key' (its run has another row for that series and
     day) and 'stored_key' (the store has one).
     """
-    rows = staged.selectExpr("*", "date(date) AS day")
-    key = ["indicator_id", "day"]
-    window = ChunkedWindow(key, ["batch_seq", "fetch_id", "pos"], split=has_hot_group(rows, key))
-    neighboured = window.last_before(window.arrange(rows, distinct=True), "batch_seq", "previous_run")
-    stored = observations.selectExpr("indicator_id", "date AS day", "true AS is_stored")
-    checked = window.lead(neighboured, "batch_seq", "next_run").join(stored, key, "left")
+    rows, stored = staged, observations.select(*OBSERVATION_KEY)
+    sizes = sized(staged.groupBy("indicator_id").count())
+    key, day = ["indicator_id", "day"], "date(date) AS day"
+    split = has_hot_group(rows.selectExpr("*", day), key)
+    if not split:
+        rows, stored = _moved_by_series(rows, stored, sizes)
+        key = [*key, "lane"]
+    window = ChunkedWindow(key, ["batch_seq", "fetch_id", "pos"], split)
+    arranged = window.arrange(rows.selectExpr("*", day), distinct=True)
+    neighboured = window.lead(window.last_before(arranged, "batch_seq", "previous_run"), "batch_seq", "next_run")
+    stored = stored.withColumnRenamed("date", "day")
+    checked = neighboured.join(stored, key, "left").withColumn("stored_day", stored["day"]).drop("lane")
     # Unknown ids are few even where the catalog is large, so the rows seldom have to move to meet them.
-    unknown = sized(staged.select("indicator_id").distinct().join(indicators, "indicator_id", "left_anti"))
+    unknown = sized(sizes.select("indicator_id").join(indicators, "indicator_id", "left_anti"))
     return (
         look_up(checked, unknown.selectExpr("*", "true AS is_unknown"), ["indicator_id"], "fetch_id, pos", "left")
         .select(*staged.columns, _broken_rules(_STAGED_RULES))
