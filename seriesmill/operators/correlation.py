view_pair_correlation: shuffle only a pair's shorter history

Symptom: Correlating charted pairs shuffled nearly five times the bytes of its input.
Evidence: On 0.02 GB, 45 of 113 MB were pairs carrying their first series' monthly changes to the second, however long those were and even if the second had none. Another 24 MB were the same changes, shuffled once for each side.
Fix: Look up both lengths first and let each pair carry the shorter history, or nothing if a series has none. Both sides read one shuffle of the changes. Series in many pairs are still spread over several tasks. comovement_groups uses the same code.
Effect: at 1 GB of input CPU 508 -> 578 s, shuffle 1.52 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 1087 -> 1153 s, shuffle 7.68 -> 5.15 GB, spill 0.48 -> 0.49 GB, read 2.95 -> 2.25 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1511 -> 1511 MB.

@@ -34,21 +34,39 @@ def charted_pairs(picks: DataFrame) -> DataFrame:
 
 
 def _change_vectors(observations: DataFrame) -> DataFrame:
-    """Per series: its ``first`` month with a change, and its ``changes`` for every month from then on."""
+    """Per series: its ``vector``, and that vector's ``length`` in months.
+
+    A vector holds the ``first`` month with a change, and the ``changes`` for every month from then on.
+    """
     changes = "sort_array(collect_list((period, change))).change"
     return (
         with_empty_periods(monthly_changes(observations))
         .groupBy("indicator_id")
-        .agg(F.expr(f"struct(min(period) AS first, {changes} AS changes) AS vector"))
+        .agg(F.expr(f"struct(min(period) AS first, {changes} AS changes) AS vector"), F.count("*").alias("length"))
     )
 
 
-def _with_vector(pairs: DataFrame, all_pairs: DataFrame, vectors: DataFrame, side: str) -> DataFrame:
-    """Add the change vector of one side of each pair. One series may be in most of the pairs."""
-    key = f"id_{side}"
-    lanes = Lanes(all_pairs, [key], ROWS_PER_LANE)
-    named = vectors.selectExpr(f"indicator_id AS {key}", f"vector AS {side}")
-    return lanes.join(lanes.deal(pairs.drop("lane"), by=["id_a", "id_b"]), lanes.copy(named), "left")
+def _with_vector(pairs: DataFrame, lanes: Lanes, vectors: DataFrame, series: str) -> DataFrame:
+    """Add the columns of ``vectors`` for the one of each pair's series that the SQL ``series`` names."""
+    keyed = pairs.drop("lane").withColumn("indicator_id", F.expr(series))
+    return lanes.join(lanes.deal(keyed, by=["id_a", "id_b"]), lanes.copy(vectors), "left").drop("indicator_id")
+
+
+def _with_both_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add each pair's change vectors ``a`` and ``b``, and its ``lane``. One series may be in most of the pairs.
+
+    The vector that a pair picks up first is shuffled with it to the other, so the shorter one comes first.
+    """
+    ends = pairs.selectExpr("*", "explode(array(id_a, id_b)) AS indicator_id")
+    lanes = Lanes(ends, ["indicator_id"], ROWS_PER_LANE)
+    lengths, vectors = vectors.drop("vector"), vectors.drop("length")
+    for side in "ab":
+        pairs = _with_vector(pairs, lanes, lengths, f"id_{side}").withColumnRenamed("length", f"length_{side}")
+    a_first = "coalesce(length_a, 0) <= coalesce(length_b, 0) AS a_first"
+    pairs = pairs.selectExpr("* EXCEPT (length_a, length_b)", a_first)
+    pairs = _with_vector(pairs, lanes, vectors, "IF(a_first, id_a, id_b)").withColumnRenamed("vector", "shorter")
+    pairs = _with_vector(pairs, lanes, vectors, "IF(a_first, id_b, id_a)").withColumnRenamed("vector", "longer")
+    return pairs.selectExpr("*", "IF(a_first, shorter, longer) AS a", "IF(a_first, longer, shorter) AS b")
 
 
 def pair_correlations(picks: DataFrame, observations: DataFrame) -> DataFrame:
@@ -63,7 +81,7 @@ def pair_correlations(picks: DataFrame, observations: DataFrame) -> DataFrame:
         lambda: materialize(charted_pairs(picks), "charted-pairs"),
         lambda: materialize(_change_vectors(picked), "change-vectors"),
     )
-    both = _with_vector(_with_vector(pairs, pairs, vectors, "a"), pairs, vectors, "b")
+    both = _with_both_vectors(pairs, vectors)
 
     start = "greatest(a.first, b.first)"
     length = f"greatest(least(a.first + size(a.changes), b.first + size(b.changes)) - {start}, 0)"
